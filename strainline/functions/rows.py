@@ -1,4 +1,4 @@
-"""Generators that turn one row into a fixed number of rows."""
+"""Naming columns, and turning one row into a fixed number of rows."""
 
 from collections.abc import Iterable, Mapping
 
@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def exactly_named(name: str) -> Column:
+    """A column whose name comes from a file, and so may hold dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def fan_out(rows: Iterable[Mapping[str, object]]) -> Column:
     """Emit one row per mapping of column name to expression or constant."""
     structs = [F.struct(*(F.lit(cell).alias(name) for name, cell in row.items())) for row in rows]

@@ -1,8 +1,15 @@
 """Statistical aggregates that give null, never NaN or an error, where they are undefined."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strainline.functions.rows import exactly_named
+
+
+def null_counts(rows: DataFrame) -> Column:
+    """An array with the number of nulls in each column."""
+    return F.array(*(F.count_if(exactly_named(name).isNull()) for name in rows.columns))
+
 
 def pair_count(x: Column, y: Column) -> Column:
     """The number of rows in which both values are present."""

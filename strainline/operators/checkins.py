@@ -1,6 +1,6 @@
 """Matching hand-entered check-ins with wearable days."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strainline.functions.numbers import finite, sum_if
@@ -33,6 +33,18 @@ def history_order(rows: DataFrame) -> list[Column]:
     return [F.asc_nulls_last(name) for name in ["local_date", *ties] if name in rows.columns]
 
 
+def last_rows(rows: DataFrame, count: int) -> DataFrame:
+    """Each subject's last few check-ins by date, then id.
+
+    Spark applies the limit before the shuffle too, so a huge subject sends few rows per task.
+    """
+    newest_first = Window.partitionBy("subject_id").orderBy(
+        F.desc("local_date"), F.desc("checkin_id")
+    )
+    aged = rows.withColumn("age", F.row_number().over(newest_first))
+    return aged.where(F.col("age") <= count).drop("age")
+
+
 def latest_per_day(checkins: DataFrame, *aggregates: Column) -> DataFrame:
     """The check-in entered last for each subject and date, with any further aggregates."""
     latest = F.max(F.struct("entered_at", "checkin_id", *CHECKIN_ANSWERS)).alias("latest")

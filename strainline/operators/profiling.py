@@ -3,23 +3,17 @@
 from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strainline.functions.rows import fan_out
-from strainline.functions.statistics import pair_count, pearson
+from strainline.functions.statistics import null_counts, pair_count, pearson
 from strainline.operators.daily import finite_metrics, metric_values
-from strainline.operators.features import by_date
+from strainline.operators.outliers import implausible_day_counts
 from strainline.operators.quantiles import QUARTILES, exact_quantiles
 from strainline.schemas import METRICS
 
 
-def null_counts(rows: DataFrame) -> Column:
-    """Aggregate: an array with the number of nulls in each column."""
-    quoted = ("`" + name.replace("`", "``") + "`" for name in rows.columns)
-    return F.array(*(F.count_if(F.col(name).isNull()) for name in quoted))
-
-
 def profile_nulls(rows: DataFrame) -> DataFrame:
     """One row per column with its type, the table's row count and the column's null count."""
     totals = rows.agg(F.count("*").alias("row_count"), null_counts(rows).alias("nulls"))
@@ -35,10 +29,27 @@ def profile_nulls(rows: DataFrame) -> DataFrame:
     return totals.select(columns)
 
 
-def first_days(days: DataFrame, limit: int = 10) -> DataFrame:
-    """Each subject's earliest rows."""
-    numbered = days.withColumn("day_no", F.row_number().over(by_date()))
-    return numbered.where(F.col("day_no") <= limit).drop("day_no")
+def first_days(days: DataFrame, limit: int = 10, date: str = "local_date") -> DataFrame:
+    """Each subject's earliest rows, from a table with one row per subject and date."""
+    day_no = F.row_number().over(Window.partitionBy("subject_id").orderBy(date))
+    return days.withColumn("day_no", day_no).where(F.col("day_no") <= limit).drop("day_no")
+
+
+def summarize_subjects(type_counts: DataFrame, days: DataFrame) -> DataFrame:
+    """One row per subject: its records and types, and the gaps and faults in its days."""
+    first, last = F.min("local_date"), F.max("local_date")
+    records = type_counts.groupBy("subject_id").agg(
+        F.sum("record_count").alias("record_count"), F.count("record_type").alias("type_count")
+    )
+    calendar = days.groupBy("subject_id").agg(
+        F.count("*").alias("day_count"),
+        first.alias("first_date"),
+        last.alias("last_date"),
+        (F.datediff(last, first) + 1 - F.count("*")).alias("missing_day_count"),
+        *(F.count_if(F.col(metric).isNull()).alias(f"{metric}_nulls") for metric in METRICS),
+        *implausible_day_counts(),
+    )
+    return records.join(calendar, "subject_id", "left").fillna(0)
 
 
 def describe_subjects(days: DataFrame) -> DataFrame:

@@ -4,13 +4,14 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from strainline import schemas
 from strainline.functions.numbers import COMPARISONS, compare, finite
 from strainline.functions.rows import computed_once, fan_out
-from strainline.operators.features import LOOKBACK_ROWS, add_features
+from strainline.operators.checkins import last_rows, match_days
+from strainline.operators.features import LOOKBACK_ROWS, add_features, combine
 from strainline.operators.ordering import Grouping
 from strainline.operators.paging import apply_in_pages
 
@@ -69,26 +70,28 @@ def add_risk(rows: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFra
     return scored.withColumn("risk_level", level_of(F.col("risk_score")))
 
 
-def rescore_since(matched: DataFrame, changed_days: DataFrame) -> DataFrame:
-    """Score just the matched rows that a change on the given days can have affected.
+def score_checkins(days: DataFrame, checkins: DataFrame) -> DataFrame:
+    """Match days with check-ins, add the rolling features and score every row."""
+    return add_risk(combine(days, checkins))
 
-    Those are a subject's rows from its earliest changed date on. Of the older rows only the few
-    that feed their windows are shuffled, and subjects without a change are left alone.
+
+def first_changes(changed: DataFrame) -> DataFrame:
+    """For each subject with changed rows, the earliest date among them as ``since``."""
+    return changed.groupBy("subject_id").agg(F.min("local_date").alias("since")).dropna()
+
+
+def rescore_since(days: DataFrame, checkins: DataFrame, changes: DataFrame) -> DataFrame:
+    """Score just the rows that can have been affected, given the result of ``first_changes``.
+
+    Of a subject's older rows only the few that feed the later windows are sorted, and subjects
+    without a change are left alone.
     """
-    since = changed_days.groupBy("subject_id").agg(F.min("local_date").alias("since"))
-    history = matched.join(since, "subject_id")
+    touched = checkins.join(changes, "subject_id")
+    history = match_days(days.join(changes, "subject_id", "left_semi"), touched)
     affected = F.col("local_date") >= F.col("since")
-    newest_first = Window.partitionBy("subject_id").orderBy(
-        F.desc("local_date"), F.desc("checkin_id")
-    )
-    lead_in = (
-        history.where(~affected)
-        .withColumn("age", F.row_number().over(newest_first))
-        .where(F.col("age") <= LOOKBACK_ROWS)
-        .drop("age")
-    )
-    recent = history.where(affected)
-    featured = add_features(recent.unionByName(lead_in), Grouping.measure(recent, "subject_id"))
+    lead_in = last_rows(history.where(~affected), LOOKBACK_ROWS)
+    subjects = Grouping.measure(touched.where(affected), "subject_id")
+    featured = add_features(history.where(affected).unionByName(lead_in), subjects)
     return add_risk(featured.where(affected)).drop("since", "row_no", "group_rows")
 
 

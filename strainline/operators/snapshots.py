@@ -5,9 +5,20 @@ from pyspark.sql import functions as F
 
 from strainline.functions.numbers import sum_if
 from strainline.functions.rows import fan_out
-from strainline.operators.daily import reduce_to_days
+from strainline.operators.daily import metric_aggregates, with_contribution
 from strainline.operators.ordering import Grouping, with_history
 from strainline.schemas import DAY_KEY, METRICS, RECORD_FIELDS
+from strainline.sources.exports import VERDICT, is_usable
+
+
+def reduce_exports(exports: DataFrame) -> DataFrame:
+    """The daily metrics of each parsed export, and one undated row that stands for the file.
+
+    A file's records lie together, so they shrink to days before anything is shuffled.
+    """
+    with_blank_record = F.concat(F.array(F.lit(None)), "records")
+    records = exports.select(*VERDICT, F.inline_outer(with_blank_record))
+    return with_contribution(records).groupBy(*VERDICT, "local_date").agg(*metric_aggregates())
 
 
 def newest_exports(files: DataFrame) -> DataFrame:
@@ -16,13 +27,15 @@ def newest_exports(files: DataFrame) -> DataFrame:
     return files.groupBy("subject_id").agg(newest).select("subject_id", "newest.*")
 
 
-def days_of_exports(records: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The daily metrics of the chosen exports.
+def current_rows(reduced: DataFrame) -> DataFrame:
+    """The rows of ``reduce_exports`` that belong to each subject's newest usable export."""
+    files = reduced.where(is_usable() & F.col("local_date").isNull())
+    return reduced.join(newest_exports(files), ["subject_id", "export_id"], "left_semi")
 
-    A file's records lie together, so they shrink to days before anything is shuffled or joined.
-    """
-    days = reduce_to_days(records, "export_id").join(chosen, "export_id", "left_semi")
-    return days.select(*DAY_KEY, "export_id", *METRICS)
+
+def export_days(reduced: DataFrame) -> DataFrame:
+    """Reduced exports as a daily table that names the export behind each day."""
+    return reduced.where(F.col("local_date").isNotNull()).select(*DAY_KEY, "export_id", *METRICS)
 
 
 def link_exports(files: DataFrame) -> DataFrame:

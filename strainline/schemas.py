@@ -26,6 +26,9 @@ DAILY_TYPES = (*NUMERIC_TYPES, SLEEP_TYPE)
 # From least to most severe.
 RISK_LEVELS = ("low", "medium", "high")
 
+# Whose rows they are when a one-person file names no subject.
+SOLE_SUBJECT = 0
+
 DAY_KEY = ["subject_id", "local_date"]
 RECORD_FIELDS = ("record_type", "value_text", "unit", "start_date", "end_date")
 METRICS = ("resting_hr", "hrv", "sleep_hours", "workout_minutes")
@@ -68,6 +71,7 @@ RECORDS = {
     "received_at": "timestamp",
 }
 DAILY = {**DAY, **dict.fromkeys(METRICS, "double")}
+EXPORT_DAILY = {**DAY, "export_id": "bigint", **DAILY}
 CHECKINS = {"checkin_id": "bigint", **DAY, **CHECKIN_ANSWERS, "entered_at": "timestamp"}
 MATCHED = {**DAY, "checkin_id": "bigint", **DAILY, **CHECKIN_ANSWERS}
 COMBINED = {**MATCHED, **dict.fromkeys(ROLLING_FEATURES, "double")}

@@ -5,6 +5,9 @@ from pyspark.sql import SparkSession
 # Spark writes this file last, once every part of an output is in place.
 SUCCESS_MARKER = "_SUCCESS"
 
+# How the names of Spark's data files and of its bookkeeping files begin.
+_OUTPUT_PREFIXES = ("part-", "_", ".")
+
 
 def child(folder: str, *names: str) -> str:
     """The path of something inside a folder."""
@@ -18,9 +21,9 @@ def locate(spark: SparkSession, path: str):
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """The path with the scheme and root that Spark would assume for it."""
+    """The path as a URI, with the scheme and root that Spark would assume for it."""
     system, location = locate(spark, path)
-    return system.makeQualified(location).toString()
+    return system.makeQualified(location).toUri().toASCIIString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -35,16 +38,20 @@ def require(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"Input {path} does not exist")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail if writing a table to the path would replace anything but an earlier table."""
+    if not all(name.startswith(_OUTPUT_PREFIXES) for name in names_in(spark, path)):
+        raise FileExistsError(f"Output {path} holds files that are not part of a table")
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's entries; none if it is absent."""
+    system, location = locate(spark, folder)
+    entries = system.listStatus(location) if system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
 def finished_at(spark: SparkSession, path: str) -> int | None:
     """When Spark finished writing a folder, in epoch milliseconds; None if it never did."""
     system, marker = locate(spark, child(path, SUCCESS_MARKER))
     return system.getFileStatus(marker).getModificationTime() if system.exists(marker) else None
-
-
-def finished_children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of the sub-folders that Spark finished writing."""
-    system, location = locate(spark, folder)
-    if not system.exists(location):
-        return []
-    names = sorted(entry.getPath().getName() for entry in system.listStatus(location))
-    return [name for name in names if exists(spark, child(folder, name, SUCCESS_MARKER))]

@@ -5,23 +5,39 @@ They outlive any executor, so a lost machine never forces the work behind them t
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from strainline.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, empty shared folder that lasts until this application ends."""
     path = folders.child(_shared_folder(spark), f"strainline-{label}-{uuid.uuid4().hex}")
     system, location = folders.locate(spark, path)
     system.mkdirs(location)
-    system.deleteOnExit(location)
+    if clean_up := _clean_up.get():
+        clean_up.callback(system.delete, location, True)
+    else:
+        system.deleteOnExit(location)
     return path
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Make scratch folders last only until the block ends, as a never-ending stream needs."""
+    with ExitStack() as clean_up:
+        clean_up.callback(_clean_up.reset, _clean_up.set(clean_up))
+        yield
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once and return them as a table with no lineage behind it."""
     spark = rows.sparkSession
@@ -30,6 +46,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_with(rows: DataFrame, label: str, /, **totals: Column) -> tuple[DataFrame, dict]:
+    """Like ``materialize``, also giving aggregates over all rows at no further pass."""
+    observation = Observation()
+    observed = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
+    return materialize(observed, label), observation.get
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strainline import schemas
 from strainline.sources import folders
+from strainline.sources.tables import read_table
 
 TABLES = {
     "wearable_records": schemas.RECORDS,
@@ -21,12 +22,6 @@ def table_path(warehouse: str, name: str) -> str:
     return folders.child(warehouse, f"{name}.parquet")
 
 
-def read_parquet(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFrame:
-    """Read a Parquet file or folder with a declared layout; fail if it is absent."""
-    folders.require(spark, path)
-    return spark.read.schema(schemas.ddl(schema)).parquet(path)
-
-
-def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
+def load(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     """Read one of the warehouse's tables as it is stored."""
-    return read_parquet(spark, table_path(warehouse, name), TABLES[name])
+    return read_table(spark, table_path(warehouse, name), TABLES[name])
