@@ -115,13 +115,12 @@ def add_calendar_features(days: DataFrame) -> DataFrame:
     def frames(width: int) -> WindowSpec:
         return by_day_number().rangeBetween(1 - width, 0)
 
+    features = feature_columns(frames)
+
     def daily_load(width: int) -> Column:
-        return F.col(f"workout_load_{width}d_sum") / width
+        return features[f"workout_load_{width}d_sum"] / width
 
+    load_ratio = F.try_divide(daily_load(ACUTE_WIDTH), daily_load(CHRONIC_WIDTH))
     days_in_window = F.count("*").over(frames(CHRONIC_WIDTH)).cast("int")
-    return (
-        with_day_number(finite_metrics(days))
-        .withColumns({**feature_columns(frames), "days_in_window": days_in_window})
-        .withColumn("load_ratio", F.try_divide(daily_load(ACUTE_WIDTH), daily_load(CHRONIC_WIDTH)))
-        .drop("day_number")
-    )
+    columns = {**features, "load_ratio": load_ratio, "days_in_window": days_in_window}
+    return with_day_number(finite_metrics(days)).withColumns(columns).drop("day_number")
