@@ -1,7 +1,7 @@
 """Warning a day ahead: the chance that a subject's next date is of high risk."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,19 +30,23 @@ def forecast_next_day(scored: DataFrame) -> DataFrame:
     examples, seen = materialize_with(
         _examples(scored), "forecast", rows=F.count_if(trains), high=F.count_if(trains & is_high)
     )
-    examples = examples.withColumns(
-        {"features": array_to_vector("inputs"), "label": is_high.cast("double")}
-    )
-    later = examples.where(~trains)
     if 0 < seen["high"] < seen["rows"]:
-        learner = LogisticRegression(regParam=1 / seen["rows"], tol=1e-4)
-        later = learner.fit(examples.where(trains)).transform(later)
-        chance = vector_to_array("probability")[1]
+        chance = _learn_chance(examples.where(trains), penalty=1 / seen["rows"])
     else:
         chance = F.lit(seen["high"] / max(seen["rows"], 1))
+    later = examples.where(~trains)
     return later.select(*DAY_KEY, "today_score", "next_is_high", chance.alias("p_next_high"))
 
 
+def _learn_chance(training: DataFrame, penalty: float) -> Column:
+    """Fit a logistic regression, and give its estimate as an expression of ``inputs``."""
+    features, label = array_to_vector("inputs"), F.col("next_is_high").cast("double")
+    learner = LogisticRegression(regParam=penalty, tol=1e-4)
+    model = learner.fit(training.select(features.alias("features"), label.alias("label")))
+    terms = (F.col("inputs")[index] * w for index, w in enumerate(model.coefficients.toArray()))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
 def _examples(scored: DataFrame) -> DataFrame:
     """One row per date that has a scored next date. Its inputs look only backwards."""
 

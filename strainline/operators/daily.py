@@ -132,6 +132,9 @@ def finite_metrics(days: DataFrame) -> DataFrame:
 
 
 def metric_values(days: DataFrame, metrics: tuple[str, ...] = METRICS) -> DataFrame:
-    """The days in long form: one row per finite value, as ``metric`` and ``metric_value``."""
-    values = days.unpivot(DAY_KEY, list(metrics), "metric", "metric_value")
-    return values.where(finite(F.col("metric_value")).isNotNull())
+    """The days in long form: one row per finite value, as ``metric`` and ``metric_value``.
+
+    Unlike with ``unpivot``, Spark still knows afterwards how the rows are partitioned.
+    """
+    cells = fan_out({"metric": name, "metric_value": F.col(name)} for name in metrics)
+    return days.select(*DAY_KEY, cells).where(finite(F.col("metric_value")).isNotNull())

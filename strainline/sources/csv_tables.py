@@ -4,13 +4,14 @@ import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strainline import schemas
 from strainline.functions.numbers import parse_number, whole_number
 from strainline.functions.rows import computed_once, exactly_named
 from strainline.functions.statistics import null_counts
+from strainline.session import cached
 from strainline.sources import folders
 
 logger = logging.getLogger(__name__)
@@ -83,16 +84,15 @@ def read_combined_csv(spark: SparkSession, path: str) -> DataFrame:
 def write_csv(rows: DataFrame, path: str, order: Sequence[Column | str] = ()) -> WrittenTable:
     """Create or replace a folder of CSV files with headers, nulls as empty fields.
 
-    Taken by name, the files hold the rows in the given order. Rows and nulls are counted as they
-    are written, and logged.
+    Taken by name, the files hold the rows in the given order. Rows and nulls are counted and
+    logged.
     """
     folders.require_replaceable(rows.sparkSession, path)
-    tally = Observation()
-    ordered = rows.orderBy(*order) if order else rows
-    counted = ordered.observe(tally, F.count("*").alias("rows"), null_counts(rows).alias("nulls"))
-    counted.write.options(**_DIALECT).mode("overwrite").csv(path)
-    counts = tally.get
-    written = WrittenTable(path, counts["rows"], dict(zip(rows.columns, counts["nulls"])))
+    with cached(rows):
+        row_count, nulls = rows.agg(F.count("*"), null_counts(rows)).first()
+        ordered = rows.orderBy(*order) if order else rows
+        ordered.write.options(**_DIALECT).mode("overwrite").csv(path)
+    written = WrittenTable(path, row_count, dict(zip(rows.columns, nulls)))
     logger.info("Wrote %d rows to %s; nulls: %s", written.row_count, path, written.null_counts)
     return written
 

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from strainline.sources import folders
 
@@ -47,10 +47,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def materialize_with(rows: DataFrame, label: str, /, **totals: Column) -> tuple[DataFrame, dict]:
-    """Like ``materialize``, also giving aggregates over all rows at no further pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
-    return materialize(observed, label), observation.get
+    """Like ``materialize``, also giving some aggregates over the whole table."""
+    stored = materialize(rows, label)
+    return stored, stored.agg(*(total.alias(n) for n, total in totals.items())).first().asDict()
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -49,7 +49,7 @@ class ExportRefresh(StreamJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.subjects = self.keyed_table("daily_metrics", _EXPORT_ROWS, ["subject_id"])
-        self.rejections = self.append_table("rejected_exports", _REJECTED)
+        self.rejections = self.append_table("rejections", _REJECTED)
 
     def absorb(self, batch: DataFrame, version: int) -> None:
         once_each = batch.dropDuplicates(EXPORTS.identity).repartition(self._tasks(), "export_id")

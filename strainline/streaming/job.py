@@ -30,7 +30,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output: str):
         self.spark, self.output = spark, output
 
-    def run(self, *streams: DataFrame, every: str | None = None) -> DataFrame:
+    def run(self, *streams: DataFrame, every: str = "") -> DataFrame:
         """Work off what has arrived since the last run, and return the result.
 
         With an interval such as ``every="5 minutes"``, keep watching until the query is stopped.

@@ -8,6 +8,7 @@ from xml.sax.saxutils import quoteattr
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from strainline import schemas
 from strainline.sources.exports import RECORD_ATTRIBUTES
@@ -18,6 +19,9 @@ NOON = datetime(2023, 12, 20, 12, tzinfo=UTC)
 STAGE = "HKCategoryValueSleepAnalysis"
 SHEET_HEADER = "date,fatigue,soreness,readiness,bjj,lifting,intensity"
 
+# A limit on the rows of one group per task that the small inputs exceed.
+SMALL_TASK_ROWS = "60"
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -79,6 +83,10 @@ def as_arrow(rows: list[dict], schema: schemas.Schema) -> pa.Table:
     return pa.Table.from_pylist(rows, pa.schema({n: _ARROW_TYPES[k] for n, k in schema.items()}))
 
 
+def frame(spark: SparkSession, rows: list[dict], schema: schemas.Schema) -> DataFrame:
+    return spark.createDataFrame(as_arrow(rows, schema))
+
+
 def write_rows(path: Path, rows: list[dict], schema: schemas.Schema) -> str:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(as_arrow(rows, schema), path)

@@ -33,9 +33,10 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(v is not None, v) for v in row])
 
 
-def assert_same(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Require the same columns, types and rows in any order. Doubles may differ by 1e-9."""
-    found, wanted = _in_order(actual.toArrow()), _in_order(expected)
+    found = _in_order(actual.toArrow() if isinstance(actual, DataFrame) else actual)
+    wanted = _in_order(expected)
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in wanted.schema]
     assert found.num_rows == wanted.num_rows
     for name in found.column_names:

@@ -5,9 +5,7 @@ import pytest
 
 from strainline.operators.ordering import GROUP_ROWS_SETTING
 from strainline.session import build_session, unless_configured
-from tests.building import hostile_tables, write_warehouse
-
-pytest.register_assert_rewrite("tests.comparing")
+from tests.building import SMALL_TASK_ROWS, hostile_tables, write_warehouse
 
 
 @pytest.fixture(scope="session")
@@ -39,8 +37,30 @@ def hostile(tmp_path_factory) -> str:
     return write_warehouse(tmp_path_factory.mktemp("hostile"), **hostile_tables())
 
 
+@pytest.fixture(params=["sample", "hostile"])
+def warehouse(request) -> str:
+    """Each of the two warehouses in turn, the hostile one with ``small_tasks``."""
+    if request.param == "hostile":
+        request.getfixturevalue("small_tasks")
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def inbox(tmp_path) -> Path:
+    """An empty folder for a job's input files."""
+    folder = tmp_path / "inbox"
+    folder.mkdir()
+    return folder
+
+
+@pytest.fixture
+def output(tmp_path) -> str:
+    """A path for a job's output folder."""
+    return str(tmp_path / "output")
+
+
 @pytest.fixture
 def small_tasks(spark):
     """Make groups of a few dozen rows count as too large for one task."""
-    with unless_configured(spark, {GROUP_ROWS_SETTING: "60"}):
+    with unless_configured(spark, {GROUP_ROWS_SETTING: SMALL_TASK_ROWS}):
         yield

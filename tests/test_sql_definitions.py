@@ -1,16 +1,45 @@
 """Every query that has a SQL definition gives the same rows as DuckDB does with it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from strainline.operators.ordering import GROUP_ROWS_SETTING
 from strainline.plans.catalog import named_queries, sql_definitions
+from tests.building import SMALL_TASK_ROWS, write_warehouse
 from tests.comparing import assert_same, defined
 
+# These refuse to work on no rows, and say why.
+NEED_ROWS = {"chronological_split": "at least 20", "median_impute": "No training row"}
 
-@pytest.mark.parametrize("name", sql_definitions())
-def test_sample_data(spark, sample, name):
-    assert_same(named_queries()[name](spark, sample), defined(sample, name))
+
+@pytest.fixture(scope="module")
+def warehouses(sample, hostile, tmp_path_factory) -> dict[str, str]:
+    empty = write_warehouse(tmp_path_factory.mktemp("empty"))
+    return {"sample": sample, "hostile": hostile, "empty": empty}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, warehouses):
+    """Start the queries of all selected tests. One alone leaves most cores idle on so few rows."""
+    crowded = spark.newSession()
+    crowded.conf.set(GROUP_ROWS_SETTING, SMALL_TASK_ROWS)
+
+    def run(name: str, data: str):
+        session = crowded if data == "hostile" else spark
+        return named_queries()[name](session, warehouses[data]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("data", ["sample", "hostile", "empty"])
 @pytest.mark.parametrize("name", sql_definitions())
-def test_odd_rows_and_crowded_groups(spark, hostile, small_tasks, name):
-    assert_same(named_queries()[name](spark, hostile), defined(hostile, name))
+def test_query_agrees_with_its_definition(results, warehouses, name, data):
+    if data == "empty" and name in NEED_ROWS:
+        with pytest.raises(ValueError, match=NEED_ROWS[name]):
+            results[name, data].result()
+    else:
+        assert_same(results[name, data].result(), defined(warehouses[data], name))
