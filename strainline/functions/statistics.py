@@ -1,4 +1,6 @@
-"""Statistical aggregates that give null, never NaN or an error, where they are undefined."""
+"""Statistics that give null, never NaN or an error, where they are undefined."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,3 +29,14 @@ def pearson(x: Column, y: Column) -> Column:
     coefficient = F.try_divide(F.covar_pop(x, y), F.sqrt(F.covar_pop(x, x) * F.covar_pop(y, y)))
     bounded = F.when(F.abs(coefficient) > 1, F.signum(coefficient)).otherwise(coefficient)
     return F.when(both_vary & ~F.isnan(coefficient), bounded)
+
+
+def interpolated(value_at: Callable[[Column], Column], position: Column) -> Column:
+    """The value at a fractional position among sorted values, which are counted from 0."""
+    below, above = value_at(F.floor(position)), value_at(F.ceil(position))
+    return below + (above - below) * (position - F.floor(position))
+
+
+def quantile_of(series: Column, share: float) -> Column:
+    """An exact quantile of a sorted array; null if it is empty."""
+    return interpolated(lambda rank: F.get(series, rank.cast("int")), (F.size(series) - 1) * share)

@@ -15,11 +15,12 @@ from strainline.session import cached, run_together
 from strainline.sources import folders
 from strainline.sources.csv_tables import (
     WrittenTable,
+    publish_csv,
     read_checkin_csv,
     read_combined_csv,
     read_daily_csv,
-    write_csv,
 )
+from strainline.sources.scratch import materialize
 from strainline.sources.tables import read_table, write_table
 
 logger = logging.getLogger(__name__)
@@ -42,23 +43,24 @@ def combine_tables(spark: SparkSession, daily: str, checkins: str, output: str)
     answers = read_checkin_csv(spark, checkins).drop("entered_at")
     with cached(days), cached(answers):
         sizes = run_together(spark, days.count, answers.count)
-        written = save_combined(combine(days, answers), output)
+        written = _save_combined(combine(days, answers), output)
     logger.info("Of %d days and %d check-ins, %d rows matched", *sizes, written.row_count)
     return Combination(*sizes, written)
 
 
-def save_combined(rows: DataFrame, output: str) -> WrittenTable:
+def _save_combined(rows: DataFrame, output: str) -> WrittenTable:
     """Write combined rows in subject and date order. Further check-in columns come last."""
     known = [name for name in schemas.COMBINED if name in rows.columns]
     further = rows.drop(*known, "row_no", "group_rows").columns
     arranged = rows.select(*known, *map(exactly_named, further))
     order = ["subject_id", *history_order(rows)]
-    return write_csv(arranged, folders.child(output, COMBINED_TABLE), order)
+    return publish_csv(arranged, folders.child(output, COMBINED_TABLE), order)
 
 
 def load_scored(spark: SparkSession, combined: str) -> DataFrame:
     """Read the combined CSV and label it. Features are recomputed, so edits take effect."""
-    return add_risk(add_features(read_combined_csv(spark, combined)))
+    matched = read_combined_csv(spark, combined).drop(*schemas.ROLLING_FEATURES)
+    return add_risk(add_features(materialize(matched, "matched")))
 
 
 def score_records(spark: SparkSession, records: str, checkins: str, output: str) -> DataFrame:

@@ -7,7 +7,7 @@ from strainline.jobs.ingest import read_exports
 from strainline.operators.daily import reduce_to_days
 from strainline.operators.snapshots import current_rows, export_days, reduce_exports
 from strainline.sources import folders
-from strainline.sources.csv_tables import WrittenTable, write_csv
+from strainline.sources.csv_tables import WrittenTable, publish_csv
 from strainline.sources.exports import rejected_exports
 from strainline.sources.scratch import materialize
 from strainline.sources.tables import read_table, write_table
@@ -18,7 +18,7 @@ DAILY_TABLE = "daily_metrics"
 def daily_from_records(spark: SparkSession, records: str, output: str) -> WrittenTable:
     """Reduce a table of raw records to four metrics per subject and day."""
     days = reduce_to_days(read_table(spark, records, schemas.RECORDS))
-    return write_csv(days, folders.child(output, DAILY_TABLE), schemas.DAY_KEY)
+    return publish_csv(days, folders.child(output, DAILY_TABLE), schemas.DAY_KEY)
 
 
 def daily_from_exports(spark: SparkSession, exports: str, output: str) -> WrittenTable:
@@ -26,4 +26,4 @@ def daily_from_exports(spark: SparkSession, exports: str, output: str) -> Writte
     reduced = materialize(reduce_exports(read_exports(spark, exports)), "export-days")
     write_table(rejected_exports(reduced), folders.child(output, "rejected_exports"))
     days = export_days(current_rows(reduced))
-    return write_csv(days, folders.child(output, DAILY_TABLE), schemas.DAY_KEY)
+    return publish_csv(days, folders.child(output, DAILY_TABLE), schemas.DAY_KEY)

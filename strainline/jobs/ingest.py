@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strainline import schemas
-from strainline.operators.records import UNUSABLE_OUTCOMES, count_outcomes, with_outcome
+from strainline.operators.records import count_outcomes, tally_outcomes, unusable_records
 from strainline.operators.snapshots import changed_records, count_changes, link_exports
 from strainline.session import cached
 from strainline.sources import folders
@@ -83,7 +83,8 @@ def validate_sheets(spark: SparkSession, sheets: str, output: str) -> DataFrame:
 
 def audit_records(spark: SparkSession, records: str, output: str) -> DataFrame:
     """Put unusable raw records in ``quarantine``, and count all records as ``record_outcomes``."""
-    audited = with_outcome(read_table(spark, records, schemas.RECORDS))
-    unusable = audited.where(F.col("outcome").isin(*UNUSABLE_OUTCOMES))
-    written = write_tables(output, quarantine=unusable, record_outcomes=count_outcomes(audited))
+    tallies = materialize(tally_outcomes(read_table(spark, records, schemas.RECORDS)), "audit")
+    written = write_tables(
+        output, quarantine=unusable_records(tallies), record_outcomes=count_outcomes(tallies)
+    )
     return written["record_outcomes"]

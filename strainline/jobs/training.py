@@ -11,7 +11,7 @@ from strainline.model.classifier import predict_with_stored, probability, save_c
 from strainline.model.evaluation import confusion_cells, report_levels, tally_predictions
 from strainline.model.fitting import Trial, fit_trials
 from strainline.model.personal import fit_each_subject
-from strainline.model.preparation import feature_medians, fill_gaps
+from strainline.model.preparation import feature_medians, fill_gaps, tally_features
 from strainline.model.split import Split, split_by_time
 from strainline.session import cached
 from strainline.sources import folders
@@ -56,7 +56,8 @@ def fit_and_save(split: Split, output: str) -> DataFrame:
 
 def fill_and_save(split: Split, output: str) -> DataFrame:
     """Fill the gaps in both splits with the training rows' medians, and write those as ``medians``."""
-    found = feature_medians(split.train).collect()
+    with cached(tally_features(split.train)) as tallies:
+        found = feature_medians(tallies).collect()
     filled = fill_gaps(split.examples, dict(found))
     layout = {"feature": "string", "median": "double"}
     medians = small_table(filled.sparkSession, (row.asDict() for row in found), layout)

@@ -1,9 +1,8 @@
 """Linear classifiers of the risk level: keeping them in tables, and applying them in the JVM."""
 
-import json
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +19,6 @@ from strainline.schemas import (
 )
 from strainline.sources.tables import small_table, write_table
 
-_LEVEL = "name string, intercept double, weights array<double>, fills array<double>"
-_MODELS = f"map<string, array<struct<{_LEVEL}>>>"
-
 
 @dataclass(frozen=True, order=True)
 class Level:
@@ -85,18 +81,16 @@ def predict(
     ``applicable`` may give each row its own array of classifier names. Of equally likely levels the
     first by name is predicted. Use ``probability`` and ``log_probability`` on the result.
     """
-    models = {name: [*map(asdict, sorted(levels))] for name, levels in classifiers.items()}
-    places = range(max([1, *map(len, models.values())]))
-    names = F.lit(list(models)) if applicable is None else applicable
-    levels = F.from_json(F.lit(json.dumps(models)), _MODELS)[F.col("model_name")]
+    places = range(max([1, *map(len, classifiers.values())]))
+    names = F.lit(list(classifiers)) if applicable is None else applicable
+    coefficients = _side_by_side(rows.sparkSession, classifiers, places)
 
     def score(place: int) -> Column:
-        level = f"get(levels, {place})"
         terms = (
-            f"{level}.weights[{index}] * coalesce({feature}, {level}.fills[{index}])"
-            for index, feature in enumerate(MODEL_FEATURES)
+            f"{weight}_{place} * coalesce({feature}, {fill}_{place})"
+            for feature, weight, fill in zip(MODEL_FEATURES, WEIGHT_COLUMNS, FILL_COLUMNS)
         )
-        return F.expr(f"{level}.intercept + {' + '.join(terms)}")
+        return F.expr(f"intercept_{place} + {' + '.join(terms)}")
 
     def lead(place: int) -> Column:
         """A level's score less the best one, which keeps the exponentials finite."""
@@ -104,20 +98,16 @@ def predict(
         return F.when(own == best, 0.0).otherwise(F.nanvl(own - best, F.lit(-math.inf)))
 
     total_odds = sum(F.zeroifnull(F.exp(F.get("leads", place))) for place in places)
+    level_names = F.array(*(f"risk_level_{place}" for place in places))
     best_place = F.array_position("leads", 0.0).cast("int") - 1
     return (
         rows.select("*", F.explode(names).alias("model_name"))
-        .withColumn("levels", levels)
-        .select("*", computed_once(scores=F.array(*map(score, places))))
-        .select("*", computed_once(leads=F.array(*map(lead, places))))
+        .join(F.broadcast(coefficients), "model_name")
+        .select("*", computed_once(scores=F.array(*map(score, places)), level_names=level_names))
+        .select(*rows.columns, "model_name", "level_names", computed_once(leads=F.array(*map(lead, places))))
         .withColumns(
-            {
-                "level_names": F.col("levels.name"),
-                "predicted_level": F.get("levels", best_place)["name"],
-                "log_total_odds": F.log(total_odds),
-            }
+            {"predicted_level": F.get("level_names", best_place), "log_total_odds": F.log(total_odds)}
         )
-        .drop("levels", "scores")
     )
 
 
@@ -146,3 +136,18 @@ def log_probability(level: Column | str) -> Column:
 def probability(level: Column | str) -> Column:
     """A level's predicted probability; 0 if the model lacks it."""
     return F.zeroifnull(F.exp(log_probability(level)))
+
+
+def _side_by_side(
+    spark: SparkSession, classifiers: Mapping[str, Classifier], places: range
+) -> DataFrame:
+    """One row per given classifier, with its levels in order of name in numbered columns."""
+
+    def numbered(levels: Iterable[Mapping]) -> dict:
+        return {f"{n}_{place}": v for place, level in enumerate(levels) for n, v in level.items()}
+
+    rows = (
+        {"model_name": name, **numbered(level.as_row() for level in sorted(levels))}
+        for name, levels in classifiers.items()
+    )
+    return small_table(spark, rows, {"model_name": "string", **numbered(MODEL_LEVEL for _ in places)})

@@ -41,7 +41,7 @@ def measure_drift(scored: DataFrame) -> DataFrame:
 
     known = tallies.where(is_known).select("feature", "value", *_SPLITS)
     features = Grouping.measure(known, "feature")
-    steps = with_running_totals(known, features, [F.col("value")], _SPLITS)
+    steps = with_running_totals(known, features, "value", _SPLITS)
     train_share, test_share = (F.try_divide(f"running_{s}", f"{s}_values") for s in _SPLITS)
     # The summary has one row for each of the six features.
     distances = (

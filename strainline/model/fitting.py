@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from strainline.model.classifier import Classifier, predict
 from strainline.model.objective import NewtonSearch, Objective, minimise
-from strainline.model.preparation import feature_medians, require_medians
+from strainline.model.preparation import feature_medians, require_medians, tally_features
 from strainline.model.split import TEST, TRAIN
 from strainline.schemas import MODEL_FEATURES, RISK_LEVELS
-from strainline.session import run_together
+from strainline.session import cached, run_together
 
 logger = logging.getLogger(__name__)
 
@@ -124,18 +124,20 @@ def _lookup(splits_of: Mapping[object, Sequence[str]]) -> Column:
 def _learn_fills_and_counts(examples: DataFrame, trials: Sequence[Trial]) -> list[Fit]:
     """Take medians and level counts once for each distinct set of training rows."""
     row_sets = list(dict.fromkeys(trial.train for trial in trials))
-    training = examples.withColumn("row_set", F.explode(_lookup(dict(enumerate(row_sets)))))
-    found_medians, found_counts = run_together(
-        examples.sparkSession,
-        feature_medians(training, ["row_set"]).collect,
-        training.groupBy("row_set", label_index()).count().collect,
-    )
+    row_set = F.explode(_lookup(dict(enumerate(row_sets))))
+    labels = examples.groupBy("split_name", label_index()).count().withColumn("row_set", row_set)
+    with cached(tally_features(examples)) as tallies:
+        found_medians, found_counts = run_together(
+            examples.sparkSession,
+            lambda: feature_medians(tallies.withColumn("row_set", row_set), "row_set").collect(),
+            labels.groupBy("row_set", "label").sum("count").collect,
+        )
     medians = {train: {} for train in row_sets}
     level_rows = {train: [0] * len(RISK_LEVELS) for train in row_sets}
-    for row_set, feature, median in found_medians:
-        medians[row_sets[row_set]][feature] = median
-    for row_set, label, count in found_counts:
-        level_rows[row_sets[row_set]][label] = count
+    for index, feature, median in found_medians:
+        medians[row_sets[index]][feature] = median
+    for index, label, count in found_counts:
+        level_rows[row_sets[index]][label] = count
     return [Fit(trial, level_rows[trial.train], medians[trial.train]) for trial in trials]
 
 
@@ -148,9 +150,11 @@ def _guess(rows: DataFrame, objectives: Mapping[Trial, Objective]) -> dict[str,
         return pa.table({"trial": [name], "point": [point]})
 
     shares = {name: min(1.0, _GUESS_ROWS / objective.rows) for name, objective in by_name.items()}
+    widest = max(shares.values())
     guesses = (
-        rows.withColumn("trial", F.explode(_lookup({t.name: t.train for t in objectives})))
-        .sampleBy("trial", shares, seed=0)
+        rows.sample(widest, seed=0)
+        .withColumn("trial", F.explode(_lookup({trial.name: trial.train for trial in objectives})))
+        .sampleBy("trial", {name: share / widest for name, share in shares.items()}, seed=1)
         .repartition(len(objectives), "trial")
         .groupBy("trial")
         .applyInArrow(fit_sample, "trial string, point array<double>")
@@ -164,10 +168,12 @@ def _sum_over_rows(rows: DataFrame, searches: Mapping[Trial, NewtonSearch]) -> l
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(float)
         for batch in batches:
+            arrays = {
+                train: as_arrays(batch.filter(pc.is_in(batch["split_name"], pa.array(train))))
+                for train in {trial.train for trial in searches}
+            }
             for index, (trial, search) in enumerate(searches.items()):
-                own = batch.filter(pc.is_in(batch["split_name"], pa.array(trial.train)))
-                if own.num_rows:
-                    totals[index] += search.objective.sums(search.candidate, *as_arrays(own))
+                totals[index] += search.objective.sums(search.candidate, *arrays[trial.train])
         if totals:
             yield pa.record_batch({"search": list(totals), "sums": list(totals.values())})
 

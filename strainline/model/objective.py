@@ -62,11 +62,11 @@ class Objective:
         weights = self.level_weights[labels]
         is_label = np.arange(len(RISK_LEVELS))[:, None] == labels
         loss = np.sum(weights * (np.log(total_odds) - scores[labels, np.arange(len(labels))]))
-        gradient = np.einsum("ln,tn->lt", (chances - is_label) * weights, design)
+        gradient = (chances - is_label) * weights @ design.T
         hessian = np.zeros(_SHAPE + _SHAPE)
         for a, b in combinations_with_replacement(self.levels, 2):
             curvature = weights * chances[a] * ((a == b) - chances[b])
-            hessian[a, :, b] = hessian[b, :, a] = np.einsum("sn,tn->st", design * curvature, design)
+            hessian[a, :, b] = hessian[b, :, a] = design * curvature @ design.T
         return np.hstack([loss, gradient[self.free], hessian[self.free][:, self.free].ravel()])
 
     def classifier(self, point: np.ndarray) -> Classifier:
@@ -87,7 +87,7 @@ class Objective:
 
     def _scores(self, point: np.ndarray, design: np.ndarray) -> np.ndarray:
         scores = np.full((len(RISK_LEVELS), design.shape[1]), -np.inf)
-        scores[self.levels] = np.einsum("lt,tn->ln", self._coefficients(point)[self.levels], design)
+        scores[self.levels] = self._coefficients(point)[self.levels] @ design
         return scores
 
     def _coefficients(self, point: np.ndarray) -> np.ndarray:

@@ -25,6 +25,7 @@ from strainline.model.objective import minimise
 from strainline.model.split import MIN_ROWS, TEST, TRAIN, with_split
 from strainline.operators.ordering import max_group_rows
 from strainline.schemas import MODEL_FEATURES, MODEL_LEVEL, RISK_LEVELS, ddl
+from strainline.session import shuffle_partitions
 from strainline.sources.scratch import materialize, materialize_with, scratch_folder
 from strainline.sources.tables import arrow_schema, read_table, small_table
 
@@ -46,7 +47,6 @@ _HISTORIES_AT_ONCE = 64
 
 def fit_each_subject(scored: DataFrame) -> DataFrame:
     """One row of ``PERSONAL_FITS`` per subject. One that cannot be trained just says why."""
-    spark = scored.sparkSession
     columns = ["subject_id", "group_rows", "split_name", "risk_level", *MODEL_FEATURES]
     is_long = F.col("group_rows") > max(max_group_rows(scored), MIN_ROWS)
     examples, found = materialize_with(
@@ -60,7 +60,7 @@ def fit_each_subject(scored: DataFrame) -> DataFrame:
     fits = (
         examples.where(~is_long)
         .select("subject_id", "split_name", label_index(), *MODEL_FEATURES)
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "subject_id")
+        .repartition(shuffle_partitions(examples), "subject_id")
         .groupBy("subject_id")
         .applyInArrow(fit_history, ddl(PERSONAL_FITS))
     )

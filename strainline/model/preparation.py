@@ -2,17 +2,23 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strainline.operators.quantiles import exact_quantiles
 from strainline.schemas import MODEL_FEATURES
 
 
-def feature_medians(training: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The exact ``median`` of each ``feature`` that has a value. Read from a stored table."""
-    values = training.unpivot(list(keys), list(MODEL_FEATURES), "feature", "value")
-    return exact_quantiles(values, [*keys, "feature"], "value", {"median": 0.5})
+def tally_features(examples: DataFrame) -> DataFrame:
+    """The number of ``rows`` per split, ``feature`` and ``value``. Readings repeat a great deal."""
+    values = examples.unpivot("split_name", list(MODEL_FEATURES), "feature", "value")
+    return values.groupBy(*values.columns).agg(F.count("*").alias("rows"))
+
+
+def feature_medians(tallies: DataFrame, *keys: str) -> DataFrame:
+    """The exact ``median`` of each ``feature`` that has a value. The tallies are read twice."""
+    medians = exact_quantiles(tallies, [*keys, "feature"], "value", {"median": 0.5}, "rows")
+    return medians.select(*keys, "feature", "median")
 
 
 def require_medians(medians: Mapping[str, float], features: Sequence[str]) -> None:
@@ -30,15 +36,15 @@ def fill_gaps(examples: DataFrame, medians: Mapping[str, float]) -> DataFrame:
 
 def weigh_levels(training: DataFrame) -> DataFrame:
     """Each level's rows, its rank by frequency, and the weight that gives all levels equal say."""
-    rows = F.col("row_count")
-    levels = Window.partitionBy(F.lit(True))
+    counts = training.groupBy("risk_level").agg(F.count("*").alias("row_count"))
+    most_first = F.sort_array(F.collect_list(F.struct(-F.col("row_count"), *counts.columns)))
     return (
-        training.groupBy("risk_level")
-        .agg(F.count("*").alias("row_count"))
-        .withColumns(
-            {
-                "frequency_rank": F.row_number().over(levels.orderBy(rows.desc(), "risk_level")),
-                "class_weight": F.sum(rows).over(levels) / (F.count("*").over(levels) * rows),
-            }
+        counts.agg(most_first.alias("levels"), F.avg("row_count").alias("even_share"))
+        .select("even_share", F.posexplode("levels").alias("place", "level"))
+        .select(
+            "level.risk_level",
+            "level.row_count",
+            (F.col("place") + 1).alias("frequency_rank"),
+            (F.col("even_share") / F.col("level.row_count")).alias("class_weight"),
         )
     )

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strainline.model.classifier import log_probability
@@ -11,7 +11,7 @@ from strainline.model.evaluation import tally_predictions, headline_figures
 from strainline.model.fitting import Fit, Trial, fit_trials, label_index, predict_held_out
 from strainline.model.split import TEST, TRAIN, is_training_row, leading_rows, split_by_time
 from strainline.schemas import MODEL_FEATURES
-from strainline.sources.scratch import materialize
+from strainline.sources.scratch import materialize, materialize_with
 from strainline.sources.tables import small_table
 
 PENALTIES = (1, 10, 100, 1000, 10000)
@@ -88,16 +88,16 @@ def search_penalty(scored: DataFrame, penalties: Sequence[int] = PENALTIES) -> D
             (F.sum(weight * surprise) / F.sum(weight)).alias("validation_loss"),
         )
     )
-    penalty = F.col("model_name").cast("int")
-    best_first = Window.orderBy(F.asc_nulls_last("validation_loss"), penalty.desc())
-    return validated.join(_describe(examples, fits), "model_name").select(
-        penalty.alias("penalty"),
+    results = validated.join(_describe(examples, fits), "model_name").select(
+        F.col("model_name").cast("int").alias("penalty"),
         F.col("train_rows").alias("fit_rows"),
         "validation_rows",
         "validation_loss",
         "coefficient_norm",
-        (F.row_number().over(best_first) == 1).alias("chosen"),
     )
+    least_loss = F.min_by("penalty", F.struct("validation_loss", -F.col("penalty")))
+    results, best = materialize_with(results, "penalties", penalty=least_loss)
+    return results.withColumn("chosen", F.col("penalty") == best["penalty"])
 
 
 def _examples(scored: DataFrame, split: Column) -> DataFrame:

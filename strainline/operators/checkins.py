@@ -8,6 +8,7 @@ from strainline.operators.daily import finite_metrics
 from strainline.schemas import CHECKIN_ANSWERS, DAY_KEY
 
 _RATINGS = [name for name, kind in CHECKIN_ANSWERS.items() if kind == "double"]
+_SALTS = 64
 
 
 def finite_ratings(checkins: DataFrame) -> DataFrame:
@@ -15,30 +16,33 @@ def finite_ratings(checkins: DataFrame) -> DataFrame:
     return checkins.withColumns({name: finite(F.col(name)) for name in _RATINGS})
 
 
-def match_days(days: DataFrame, checkins: DataFrame) -> DataFrame:
+def match_days(days: DataFrame, checkins: DataFrame, *also_on: str) -> DataFrame:
     """One row per check-in that has a wearable day, holding the columns of both.
 
-    Both sides grow with the cohort, so the join strategy and skew handling are left to Spark.
+    Both sides grow with the cohort, so the join strategy is left to Spark.
     """
-    return finite_metrics(days).join(finite_ratings(checkins), DAY_KEY)
+    return finite_metrics(days).join(finite_ratings(checkins), [*DAY_KEY, *also_on])
 
 
-def history_order(rows: DataFrame) -> list[Column]:
-    """The order of a subject's rows: by date, then by check-in.
+def match_busy_days(days: DataFrame, checkins: DataFrame) -> DataFrame:
+    """``match_days`` for a few subjects with huge numbers of check-ins, salted over many tasks."""
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
+    own_salt = F.pmod(F.hash(*_tie_breakers(checkins)), F.lit(_SALTS))
+    salted = days.withColumn("_salt", every_salt), checkins.withColumn("_salt", own_salt)
+    return match_days(*salted, "_salt").drop("_salt")
 
-    Lines from hand-kept sheets have no id. They go by their answers, then by where they stood.
-    """
-    has_id = "checkin_id" in rows.columns
-    ties = ["checkin_id"] if has_id else [*CHECKIN_ANSWERS, "file_id", "line_no"]
-    return [F.asc_nulls_last(name) for name in ["local_date", *ties] if name in rows.columns]
+
+def history_order(rows: DataFrame) -> list[Column]:
+    """The order of a subject's rows: by date, then by check-in."""
+    return [F.asc_nulls_last(name) for name in ["local_date", *_tie_breakers(rows)]]
 
 
-def last_rows(rows: DataFrame, count: int) -> DataFrame:
-    """Each subject's last few check-ins by date, then id.
+def last_rows(rows: DataFrame, count: int, *apart: Column) -> DataFrame:
+    """Each subject's last few check-ins by date, then id, or those of each of its ``apart`` groups.
 
     Spark applies the limit before the shuffle too, so a huge subject sends few rows per task.
     """
-    newest_first = Window.partitionBy("subject_id").orderBy(
+    newest_first = Window.partitionBy("subject_id", *apart).orderBy(
         F.desc("local_date"), F.desc("checkin_id")
     )
     aged = rows.withColumn("age", F.row_number().over(newest_first))
@@ -75,3 +79,10 @@ def match_coverage(days: DataFrame, checkins: DataFrame) -> DataFrame:
         sum_if(~matched, day_count).alias("days_without_checkin"),
         sum_if(~matched, checkin_count).alias("checkins_without_day"),
     )
+
+
+def _tie_breakers(checkins: DataFrame) -> list[str]:
+    """Lines from hand-kept sheets have no id. They go by their answers, then by where they stood."""
+    if "checkin_id" in checkins.columns:
+        return ["checkin_id"]
+    return [name for name in (*CHECKIN_ANSWERS, "file_id", "line_no") if name in checkins.columns]

@@ -1,5 +1,6 @@
 """Reducing raw records to four metrics per subject and local day."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -131,10 +132,28 @@ def finite_metrics(days: DataFrame) -> DataFrame:
     return days.withColumns({metric: finite(F.col(metric)) for metric in METRICS})
 
 
-def metric_values(days: DataFrame, metrics: tuple[str, ...] = METRICS) -> DataFrame:
+def metric_values(days: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
     """The days in long form: one row per finite value, as ``metric`` and ``metric_value``.
 
     Unlike with ``unpivot``, Spark still knows afterwards how the rows are partitioned.
     """
     cells = fan_out({"metric": name, "metric_value": F.col(name)} for name in metrics)
     return days.select(*DAY_KEY, cells).where(finite(F.col("metric_value")).isNotNull())
+
+
+def metric_series(days: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
+    """One row per subject and ``metric`` with its sorted ``series``, ``mean`` and ``spread``.
+
+    A subject has one value per day at most, so the calendar bounds the arrays.
+    """
+    described = (
+        F.struct(
+            F.lit(name).alias("metric"),
+            F.sort_array(F.collect_list(name)).alias("series"),
+            F.avg(name).alias("mean"),
+            F.stddev(name).alias("spread"),
+        )
+        for name in metrics
+    )
+    subjects = finite_metrics(days).groupBy("subject_id").agg(F.array(*described).alias("metrics"))
+    return subjects.select("subject_id", F.inline_outer("metrics"))

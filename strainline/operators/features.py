@@ -9,9 +9,9 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from strainline.operators.checkins import history_order, match_days
+from strainline.operators.checkins import history_order, match_busy_days, match_days
 from strainline.operators.daily import finite_metrics
-from strainline.operators.ordering import Grouping, with_history
+from strainline.operators.ordering import Grouping, History
 
 ACUTE_WIDTH = 3
 CHRONIC_WIDTH = 7
@@ -90,23 +90,22 @@ def add_daily_features(
     return finite_metrics(days).withColumns(columns(row_frames(by_date())))
 
 
-def add_features(rows: DataFrame, subjects: Grouping | None = None) -> DataFrame:
+def add_features(rows: DataFrame) -> DataFrame:
     """Add or replace the rolling features of matched rows, of which a date may have any number.
 
     Rows also get their place in the subject's history, as ``row_no`` of ``group_rows``.
     """
-    return with_history(
-        finite_metrics(rows),
-        subjects or Grouping.measure(rows, "subject_id"),
-        history_order(rows),
-        lambda ordered: feature_columns(row_frames(ordered)),
-        LOOKBACK_ROWS,
-    )
+    return _feature_history(rows).add_to(finite_metrics(rows))
 
 
 def combine(days: DataFrame, checkins: DataFrame) -> DataFrame:
     """Match days with check-ins, then add features. Unmatched days feed no baseline."""
-    return add_features(match_days(days, checkins), Grouping.measure(checkins, "subject_id"))
+    history = _feature_history(checkins)
+    return Grouping.measure(checkins, "subject_id").route(
+        checkins,
+        ordinary=lambda rows: history.in_one_task(match_days(days, rows)),
+        crowded=lambda rows: history.in_chunks(match_busy_days(days, rows)),
+    )
 
 
 def add_calendar_features(days: DataFrame) -> DataFrame:
@@ -124,3 +123,10 @@ def add_calendar_features(days: DataFrame) -> DataFrame:
     days_in_window = F.count("*").over(frames(CHRONIC_WIDTH)).cast("int")
     columns = {**features, "load_ratio": load_ratio, "days_in_window": days_in_window}
     return with_day_number(finite_metrics(days)).withColumns(columns).drop("day_number")
+
+
+def _feature_history(checkins: DataFrame) -> History:
+    def columns(ordered: WindowSpec) -> dict[str, Column]:
+        return feature_columns(row_frames(ordered))
+
+    return History(["subject_id"], history_order(checkins), columns, LOOKBACK_ROWS)

@@ -1,51 +1,49 @@
-"""Fusing each subject's time intervals into runs."""
+"""Fusing each subject's time intervals, given as ``start_time`` and ``end_time``, into runs.
+
+A run has the columns of an interval, so runs can be fused again with newer intervals.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strainline.functions.times import DAY_SECONDS, HOUR_SECONDS, seconds_between
+from strainline.functions.times import DAY_SECONDS, seconds_between
+from strainline.operators.ordering import Accumulators
 
 
-def fuse_intervals(
-    intervals: DataFrame, gap_seconds: int, totals: Sequence[str] = (), latest: Sequence[str] = ()
-) -> DataFrame:
+def fuse_intervals(intervals: DataFrame, gap_seconds: int, kept: Accumulators) -> DataFrame:
     """Fuse intervals that start at most ``gap_seconds`` after the latest end so far.
 
-    Rows in and out hold ``subject_id``, ``start_time`` and ``end_time``, the summed ``totals`` and
-    the greatest of each ``latest`` column, so runs can be fused again with newer intervals.
-
     Intervals that start within one gap of each other always fuse, so they are combined before the
-    shuffle. What is left of a subject is then bounded by elapsed time, not by its row count. Short
-    gaps leave more, and are fused within each day first.
+    shuffle. What is left of a subject is then bounded by elapsed time, not by its row count.
     """
-    merged = [
-        F.min("start_time").alias("start_time"),
-        *(F.max(name).alias(name) for name in ("end_time", *latest)),
-        *(F.sum(name).alias(name) for name in totals),
-    ]
-    slot = _period(gap_seconds) if gap_seconds else F.col("start_time")
-    runs = intervals.groupBy("subject_id", slot.alias("slot")).agg(*merged)
-    if gap_seconds < HOUR_SECONDS:
-        by_day = runs.withColumn("day", _period(DAY_SECONDS))
-        runs = _fuse_within(by_day, ["subject_id", "day"], gap_seconds, merged)
-    return _fuse_within(runs, ["subject_id"], gap_seconds, merged)
+    slots = intervals.groupBy("subject_id", _period(gap_seconds)).agg(*run_aggregates(kept))
+    runs = mark_runs(slots, ["subject_id"], gap_seconds).groupBy("subject_id", "run")
+    return runs.agg(*run_aggregates(kept)).drop("run")
 
 
-def _period(seconds: int) -> Column:
-    return F.floor(F.unix_seconds("start_time") / seconds)
+def fuse_overlaps_by_day(intervals: DataFrame, kept: Accumulators) -> DataFrame:
+    """Shrink a huge subject's intervals, day by day, without changing the time that they cover."""
+    by_start = intervals.groupBy("subject_id", _period(1)).agg(*run_aggregates(kept))
+    keys = ["subject_id", "period"]
+    runs = mark_runs(by_start.withColumn("period", _period(DAY_SECONDS)), keys, gap_seconds=0)
+    return runs.groupBy(*keys, "run").agg(*run_aggregates(kept)).drop("period", "run")
 
 
-def _fuse_within(
-    intervals: DataFrame, keys: list[str], gap_seconds: int, merged: list[Column]
-) -> DataFrame:
+def mark_runs(intervals: DataFrame, keys: Sequence[str], gap_seconds: int) -> DataFrame:
+    """Add ``pause``, the seconds since the latest end so far, and the number of the ``run``."""
     by_start = Window.partitionBy(*keys).orderBy("start_time")
     reach = F.max("end_time").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        intervals.withColumn("breaks", seconds_between(reach, F.col("start_time")) > gap_seconds)
-        .withColumn("run", F.count_if("breaks").over(by_start))
-        .groupBy(*keys, "run")
-        .agg(*merged)
-        .drop("run")
-    )
+    paused = intervals.withColumn("pause", seconds_between(reach, F.col("start_time")))
+    return paused.withColumn("run", F.count_if(F.col("pause") > gap_seconds).over(by_start))
+
+
+def run_aggregates(kept: Accumulators) -> list[Column]:
+    """The ends of a run, and its other columns."""
+    accumulators = {"start_time": F.min, "end_time": F.max, **kept}
+    return [combine(name).alias(name) for name, combine in accumulators.items()]
+
+
+def _period(seconds: int) -> Column:
+    return F.floor(F.unix_seconds("start_time") / seconds).alias("period")

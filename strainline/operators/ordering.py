@@ -8,21 +8,30 @@ the same answer: which groups count as crowded affects speed only.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from strainline.session import shuffle_partitions
 from strainline.sources.scratch import materialize
 
-# Session setting for the number of rows above which a group is spread over several tasks.
+# Session setting for the number of rows up to which a group is always left to a single task.
 GROUP_ROWS_SETTING = "spark.strainline.maxGroupRows"
 DEFAULT_GROUP_ROWS = 20_000
 
 # Only the largest groups are spread. Any other then holds under a thousandth of the rows.
 MAX_CROWDED_GROUPS = 1000
 
+# Chunks are dealt to tasks by hash, which comes out even only if each task gets several.
+_CHUNKS_PER_TASK = 20
+
+Transform = Callable[[DataFrame], DataFrame]
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
+# Column name to an aggregate that can be applied to its own results again, like sum or max.
+Accumulators = Mapping[str, Callable[[str], Column]]
+
 
 @dataclass(frozen=True)
 class Grouping:
@@ -33,96 +42,116 @@ class Grouping:
 
     @classmethod
     def measure(cls, rows: DataFrame, *keys: str, size: Column | None = None) -> "Grouping":
-        """Find the crowded groups with one pre-aggregated pass over the key columns.
+        """Find the groups that exceed both ``max_group_rows`` and half a task's fair share.
 
-        ``rows`` may be any cheap stand-in with the same skew, such as the input of a join, or a
-        summary in which each row stands for ``size`` rows.
+        This takes one pre-aggregated pass over the key columns. ``rows`` may be any cheap stand-in
+        with the same skew, such as the input of a join, or a summary in which each row stands for
+        ``size`` rows.
         """
+        group_rows = F.sum(F.lit(1) if size is None else size).alias("group_rows")
         largest = (
             rows.groupBy(_marker(keys))
-            .agg(F.sum(F.lit(1) if size is None else size).alias("group_rows"))
+            .agg(group_rows)
             .where(F.col("group_rows") > max_group_rows(rows))
             .orderBy(F.desc("group_rows"))
-            .limit(MAX_CROWDED_GROUPS)
+            .take(MAX_CROWDED_GROUPS)
         )
-        return cls(keys, tuple(marker for marker, _ in largest.collect()))
+        if not largest:
+            return cls(keys)
+        fair_share = rows.agg(group_rows).first()[0] / shuffle_partitions(rows)
+        return cls(keys, tuple(marker for marker, count in largest if count > fair_share / 2))
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        """The rows of ordinary groups, and those of crowded groups if there are any."""
+    def route(self, rows: DataFrame, ordinary: Transform, crowded: Transform) -> DataFrame:
+        """Send the rows of each kind of group through their own transform, and unite them."""
         if not self.crowded:
-            return rows, None
+            return ordinary(rows)
         marker = _marker(self.keys)
         is_crowded = marker.isNotNull() & marker.isin([m for m in self.crowded if m is not None])
         if None in self.crowded:
             is_crowded |= marker.isNull()
-        return rows.where(~is_crowded), rows.where(is_crowded)
+        return ordinary(rows.where(~is_crowded)).unionByName(crowded(rows.where(is_crowded)))
 
 
 def max_group_rows(rows: DataFrame) -> int:
-    """How many rows of one group a single task is given, in the session of ``rows``."""
+    """The value of ``GROUP_ROWS_SETTING`` in the session of ``rows``."""
     return int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
-def with_history(
-    rows: DataFrame,
-    grouping: Grouping,
-    order: Sequence[Column],
-    columns: WindowColumns | None = None,
-    lookback: int = 0,
-) -> DataFrame:
-    """Add each row's place in its group (``row_no`` of ``group_rows``) and trailing windows.
+@dataclass(frozen=True)
+class History:
+    """Adds each row's place in its group (``row_no`` of ``group_rows``) and trailing windows.
 
     ``columns`` receives the ordered window and returns columns whose frames reach at most
     ``lookback`` rows back and none forward. Catalyst drops whatever the caller does not select.
     """
-    ordinary, crowded = grouping.split(rows)
-    group = Window.partitionBy(*grouping.keys).orderBy(*order)
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    result = ordinary.withColumns(
-        {
-            **(columns(group) if columns else {}),
+
+    keys: Sequence[str]
+    order: Sequence[Column]
+    columns: WindowColumns
+    lookback: int
+
+    def add_to(self, rows: DataFrame) -> DataFrame:
+        """Measure the groups, and take each by the route that suits it."""
+        return Grouping.measure(rows, *self.keys).route(rows, self.in_one_task, self.in_chunks)
+
+    def in_one_task(self, rows: DataFrame) -> DataFrame:
+        """The route for ordinary groups."""
+        group = Window.partitionBy(*self.keys).orderBy(*self.order)
+        whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        place = {
             "row_no": F.row_number().over(group).cast("bigint"),
             "group_rows": F.count("*").over(whole_group),
         }
-    )
-    if crowded is None:
-        return result
-    spread = number_rows(crowded, grouping.keys, order)
-    if columns:
-        spread = _trail_in_chunks(spread, grouping.keys, columns, lookback)
-    return result.unionByName(spread)
+        return rows.withColumns({**self.columns(group), **place})
+
+    def in_chunks(self, rows: DataFrame) -> DataFrame:
+        """The route for crowded groups: each chunk borrows the ``lookback`` rows before it."""
+        size = max_group_rows(rows) // _CHUNKS_PER_TASK + 1
+        own_chunk = F.floor(F.col("row_no") / size)
+        last_chunk = F.floor((F.col("row_no") + self.lookback) / size)
+        return (
+            number_rows(rows, self.keys, self.order)
+            .withColumn("_chunk", F.explode(F.sequence(own_chunk, last_chunk)))
+            .repartition(shuffle_partitions(rows), *self.keys, "_chunk")
+            .withColumns(self.columns(Window.partitionBy(*self.keys, "_chunk").orderBy("row_no")))
+            .where(F.col("_chunk") == own_chunk)
+            .drop("_chunk")
+        )
 
 
 def with_running_totals(
-    rows: DataFrame, grouping: Grouping, order: Sequence[Column], amounts: Sequence[str]
+    rows: DataFrame, grouping: Grouping, order: str, amounts: Sequence[str]
 ) -> DataFrame:
     """Add ``running_NAME`` for each amount: its sum up to the row, rows that tie included."""
-    keys = grouping.keys
-    ordinary, crowded = grouping.split(rows)
-    so_far = Window.partitionBy(*keys).orderBy(*order)
-    result = ordinary.withColumns({f"running_{name}": F.sum(name).over(so_far) for name in amounts})
-    if crowded is None:
-        return result
-
-    blocks = _sorted_blocks(crowded, keys, order)
+    how = {"keys": grouping.keys, "order": order, "accumulators": dict.fromkeys(amounts, F.sum)}
+    return grouping.route(rows, partial(accumulate, **how), partial(accumulate_in_blocks, **how))
+
+
+def accumulate(
+    rows: DataFrame, keys: Sequence[str], order: str, accumulators: Accumulators
+) -> DataFrame:
+    """Add ``running_NAME`` for each accumulator, over the group's rows up to the row's ``order``."""
+    so_far = Window.partitionBy(*keys).orderBy(order)
+    return rows.withColumns({f"running_{n}": f(n).over(so_far) for n, f in accumulators.items()})
+
+
+def accumulate_in_blocks(
+    rows: DataFrame, keys: Sequence[str], order: str, accumulators: Accumulators
+) -> DataFrame:
+    """``accumulate`` for crowded groups. Each block is led by a row that sums up those before it."""
+    blocks = _sorted_blocks(rows, keys, [F.col(order)])
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         blocks.groupBy(*keys, "_block")
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-        .select(
-            *keys,
-            "_block",
-            F.struct(*(F.sum(name).over(earlier).alias(name) for name in amounts)).alias("_before"),
-        )
+        .agg(*(combine(name).alias(name) for name, combine in accumulators.items()))
+        .withColumns({name: combine(name).over(earlier) for name, combine in accumulators.items()})
     )
-    in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
-    spread = _join_block_facts(blocks, carried, keys).withColumns(
-        {
-            f"running_{name}": F.sum(name).over(in_block) + F.zeroifnull(F.col("_before")[name])
-            for name in amounts
-        }
+    led = blocks.unionByName(carried, allowMissingColumns=True)
+    accumulated = accumulate(
+        led.repartition(shuffle_partitions(rows), "_block"), ["_block", *keys], order, accumulators
     )
-    return result.unionByName(spread.select(*result.columns))
+    as_given = {name: F.col(name).cast(rows.schema[name].dataType) for name in accumulators}
+    return accumulated.dropna(subset="_serial").withColumns(as_given).drop("_block", "_serial")
 
 
 def rank_all(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
@@ -134,24 +163,23 @@ def rank_all(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Add ``row_no`` and ``group_rows`` to the rows of at most ``MAX_CROWDED_GROUPS`` groups."""
     blocks = _sorted_blocks(rows, keys, order)
-    group = Window.partitionBy(*keys)
+    group, identity = Window.partitionBy(*keys), F.struct(*keys, "_block")
     rows_before = F.sum("_size").over(group.orderBy("_block")) - F.col("_size")
     shifts = (
         blocks.groupBy(*keys, "_block")
         .agg(F.count("*").alias("_size"), F.min("_serial").alias("_first"))
         .select(
-            *keys,
-            "_block",
+            identity.alias("_identity"),
             (rows_before + 1 - F.col("_first")).alias("_shift"),
             F.sum("_size").over(group).alias("_group_rows"),
         )
     )
+    place = {"row_no": F.col("_serial") + F.col("_shift"), "group_rows": F.col("_group_rows")}
+    # Blocks are sorted by group, so there are fewer shifts than shuffle partitions plus groups.
     return (
-        _join_block_facts(blocks, shifts, keys)
-        .withColumns(
-            {"row_no": F.col("_serial") + F.col("_shift"), "group_rows": F.col("_group_rows")}
-        )
-        .drop("_block", "_serial", "_shift", "_group_rows")
+        blocks.join(F.broadcast(shifts), identity == F.col("_identity"))
+        .withColumns(place)
+        .drop("_block", "_serial", *shifts.columns)
     )
 
 
@@ -166,32 +194,6 @@ def _sorted_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]
     Spark picks the range bounds anew on every run, so the marks are written down once and all
     later steps, retried ones too, see the same blocks.
     """
-    ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    ranged = rows.repartitionByRange(shuffle_partitions(rows), *keys, *order)
     marks = {"_block": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    return materialize(ranged.withColumns(marks), "blocks")
-
-
-def _join_block_facts(blocks: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Attach one row of facts per group and block.
-
-    Blocks are sorted by group, so there are fewer such rows than shuffle partitions plus
-    ``MAX_CROWDED_GROUPS``, whatever the size of the data.
-    """
-    identity = F.struct(*keys, "_block")
-    keyed = facts.withColumn("_identity", identity).drop(*keys, "_block")
-    return blocks.join(F.broadcast(keyed), identity == F.col("_identity")).drop("_identity")
-
-
-def _trail_in_chunks(
-    numbered: DataFrame, keys: Sequence[str], columns: WindowColumns, lookback: int
-) -> DataFrame:
-    """Window fixed-size chunks, lending each chunk the ``lookback`` rows that precede it."""
-    size = max_group_rows(numbered)
-    own_chunk = F.floor(F.col("row_no") / size)
-    last_chunk = F.floor((F.col("row_no") + lookback) / size)
-    return (
-        numbered.withColumn("_chunk", F.explode(F.sequence(own_chunk, last_chunk)))
-        .withColumns(columns(Window.partitionBy(*keys, "_chunk").orderBy("row_no")))
-        .where(F.col("_chunk") == own_chunk)
-        .drop("_chunk")
-    )
+    return materialize(ranged.sortWithinPartitions(*keys, *order).withColumns(marks), "blocks")

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strainline.functions.numbers import TOLERANCE, compare
-from strainline.operators.daily import metric_values
-from strainline.schemas import DAY_KEY, ddl
+from strainline.functions.rows import fan_out
+from strainline.operators.daily import finite_metrics, metric_series
+from strainline.schemas import DAY_KEY, METRICS, ddl
 
 # The physiologically plausible range of resting heart rate (per minute) and sleep (hours).
 PLAUSIBLE_RANGES = {"resting_hr": (30, 120), "sleep_hours": (1, 16)}
@@ -38,7 +39,12 @@ def implausible_day_counts() -> list[Column]:
 def flag_outliers(days: DataFrame, fence_width: float = 1.5) -> DataFrame:
     """The values that are implausible, or outside the fences around the subject's quartiles."""
     value = F.col("metric_value")
-    quartiles = F.percentile(value, [0.25, 0.75]).over(Window.partitionBy("subject_id", "metric"))
+    subject = Window.partitionBy("subject_id")
+    quartiles = {f"{m}_quartiles": F.percentile(m, [0.25, 0.75]).over(subject) for m in METRICS}
+    cells = fan_out(
+        {"metric": metric, "metric_value": F.col(metric), "quartiles": F.col(own_quartiles)}
+        for metric, own_quartiles in zip(METRICS, quartiles)
+    )
     first, third = F.col("quartiles")[0], F.col("quartiles")[1]
     low_fence = first - fence_width * (third - first)
     high_fence = third + fence_width * (third - first)
@@ -46,8 +52,9 @@ def flag_outliers(days: DataFrame, fence_width: float = 1.5) -> DataFrame:
     for metric, (low, high) in PLAUSIBLE_RANGES.items():
         implausible |= (F.col("metric") == metric) & ~value.between(low, high)
     return (
-        metric_values(days.repartition("subject_id"))
-        .withColumn("quartiles", quartiles)
+        finite_metrics(days)
+        .withColumns(quartiles)
+        .select(*DAY_KEY, cells)
         .select(
             *DAY_KEY,
             "metric",
@@ -73,9 +80,8 @@ def clip_to_personal_range(days: DataFrame, sigmas: float = 3.0) -> DataFrame:
         return _clip_all(series, sigmas)
 
     return (
-        metric_values(days.repartition("subject_id"))
-        .groupBy("subject_id", "metric")
-        .agg(F.sort_array(F.collect_list("metric_value")).alias("series"))
+        metric_series(days)
+        .where(F.size("series") > 0)
         .select("subject_id", "metric", clip("series").alias("clipped"))
         .select("subject_id", "metric", "clipped.*")
     )

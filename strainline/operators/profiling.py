@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strainline.functions.rows import fan_out
-from strainline.functions.statistics import null_counts, pair_count, pearson
-from strainline.operators.daily import finite_metrics, metric_values
+from strainline.functions.statistics import null_counts, pair_count, pearson, quantile_of
+from strainline.operators.daily import finite_metrics, metric_series, metric_values
 from strainline.operators.outliers import implausible_day_counts
 from strainline.operators.quantiles import QUARTILES, exact_quantiles
 from strainline.schemas import METRICS
@@ -55,27 +55,19 @@ def summarize_subjects(type_counts: DataFrame, days: DataFrame) -> DataFrame:
 def describe_subjects(days: DataFrame) -> DataFrame:
     """Count, mean, spread, extremes and exact quartiles of each subject's metrics and dates.
 
-    Dates are described as days since 1970, without a spread. A subject has one value per day at
-    most, so its quartiles are found in memory.
+    Dates are described as days since 1970, without a spread.
     """
-    columns = {**{name: F.col(name) for name in METRICS}, "local_date": F.unix_date("local_date")}
-    values = fan_out(
-        {"column_name": name, "value": column.cast("double")} for name, column in columns.items()
-    )
-    quartiles = F.percentile("value", list(QUARTILES.values()))
-    return (
-        finite_metrics(days)
-        .repartition("subject_id")
-        .select("subject_id", values)
-        .groupBy("subject_id", "column_name")
-        .agg(
-            F.count("value").alias("value_count"),
-            F.avg("value").alias("mean_value"),
-            F.when(F.col("column_name") != "local_date", F.stddev("value")).alias("std_value"),
-            F.min("value").alias("min_value"),
-            *(quartiles[index].alias(name) for index, name in enumerate(QUARTILES)),
-            F.max("value").alias("max_value"),
-        )
+    numbered = days.withColumn("local_date", F.unix_date("local_date").cast("double"))
+    series, metric = F.col("series"), F.col("metric")
+    return metric_series(numbered, [*METRICS, "local_date"]).select(
+        "subject_id",
+        metric.alias("column_name"),
+        F.size(series).cast("bigint").alias("value_count"),
+        F.col("mean").alias("mean_value"),
+        F.when(metric != "local_date", F.col("spread")).alias("std_value"),
+        F.array_min(series).alias("min_value"),
+        *(quantile_of(series, share).alias(name) for name, share in QUARTILES.items()),
+        F.array_max(series).alias("max_value"),
     )
 
 
@@ -96,19 +88,15 @@ def describe_cohort(days: DataFrame) -> DataFrame:
             F.max("value").alias("max_value"),
         )
     )
-    quartiles = exact_quantiles(values, ["metric"], "value", QUARTILES)
+    quartiles = exact_quantiles(values, ["metric"], "value", QUARTILES).select("metric", *QUARTILES)
     described = moments.join(quartiles, "metric", "left")
     return described.select(*moments.drop("max_value").columns, *QUARTILES, "max_value")
 
 
 def cohort_trend(days: DataFrame) -> DataFrame:
     """The cohort's mean and exact quartiles of each metric on each date."""
-    values = metric_values(days)
-    keys = ["local_date", "metric"]
-    means = values.groupBy(*keys).agg(
-        F.count("*").alias("subject_count"), F.avg("metric_value").alias("mean_value")
-    )
-    return means.join(exact_quantiles(values, keys, "metric_value", QUARTILES), keys)
+    bands = exact_quantiles(metric_values(days), ["local_date", "metric"], "metric_value", QUARTILES)
+    return bands.withColumnRenamed("value_count", "subject_count")
 
 
 def correlate_pairs(

@@ -5,13 +5,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strainline.operators.ordering import Grouping, with_running_totals
+from strainline.functions.rows import computed_once
+from strainline.functions.statistics import interpolated
+from strainline.operators.ordering import Grouping, max_group_rows, with_running_totals
 from strainline.sources.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-# Histogram cells per factor of e, so each spans about 0.1% of its values' size.
-_CELL_RESOLUTION = 1024
+# Bare values are small, so a task can hold those of this many groups of the usual greatest size.
+_GROUPS_IN_MEMORY = 20
+
+# Histogram cells per factor of e, so each spans about 0.4% of its values' size.
+_CELL_RESOLUTION = 256
 
 
 def exact_quantiles(
@@ -21,40 +26,52 @@ def exact_quantiles(
     quantiles: Mapping[str, float],
     weight: str | None = None,
 ) -> DataFrame:
-    """Exact, linearly interpolated quantiles of a finite column, one named column for each.
+    """Each group's ``value_count``, ``mean_value`` and exact, linearly interpolated quantiles.
+
+    Values must be finite or null, and count ``weight`` times. Groups without any are left out.
+    ``rows`` is read more than once and should be a stored table.
 
-    Spark's ``percentile`` gathers a group's distinct values in one task. Here a first pass builds
-    a coarse histogram, which shows in which cells the wanted ranks lie, and a second pass sorts
-    the distinct values of those cells alone. ``rows`` is read twice and should be a stored table.
-    Each row counts ``weight`` times. Groups without a value are left out.
+    Spark's ``percentile`` gathers a group's distinct values in one task, so it is used only if
+    there are few values in all.
     """
-    value = F.col(column)
-    cell = (F.signum(value) * F.floor(F.log1p(F.abs(value)) * _CELL_RESOLUTION)).cast("int")
-    count = F.col(weight) if weight else F.lit(1)
-    values = rows.where(value.isNotNull()).select(
-        *keys, cell.alias("cell"), value.alias("value"), count.alias("count")
+    value, count = F.col("value"), F.col("count")
+    values = rows.where(F.col(column).isNotNull()).select(
+        *keys, F.col(column).alias("value"), (F.col(weight) if weight else F.lit(1)).alias("count")
     )
-    cell_key = [*keys, "cell"]
-    positions = {name: (F.col("total") - 1) * share for name, share in quantiles.items()}
+    if not values.offset(_GROUPS_IN_MEMORY * max_group_rows(rows)).isEmpty():
+        return _narrow_down(values, keys, quantiles)
+    found = F.percentile(value, list(quantiles.values()), count)
+    return values.groupBy(*keys).agg(
+        F.sum(count).alias("value_count"),
+        (F.sum(count * value) / F.sum(count)).alias("mean_value"),
+        *(found[index].alias(name) for index, name in enumerate(quantiles)),
+    )
+
+
+def _narrow_down(
+    values: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]
+) -> DataFrame:
+    """Find the cells of a coarse histogram in which the wanted ranks lie, and sort those alone."""
+    value = F.col("value")
+    cell = (F.signum(value) * F.floor(F.log1p(F.abs(value)) * _CELL_RESOLUTION)).cast("int")
+    values = values.select("*", computed_once(cell=cell))
+    cell_key, totals = [*keys, "cell"], ["value_count", "mean_value"]
+    positions = {name: (F.col("value_count") - 1) * share for name, share in quantiles.items()}
 
     cells = materialize(_cells_holding(values, keys, list(positions.values())), "cells")
     candidates = (
         values.join(cells, cell_key)
-        .groupBy(*cell_key, "before", "total", "value")
+        .groupBy(*cell_key, *totals, "before", "value")
         .agg(F.sum("count").alias("count"))
     )
     grouping = Grouping.measure(cells, *cell_key, size=F.col("most_distinct"))
-    ranked = with_running_totals(candidates, grouping, [F.col("value")], ["count"])
+    ranked = with_running_totals(candidates, grouping, "value", ["count"])
 
     def value_at(rank: Column) -> Column:
         return F.min(F.when(F.col("before") + F.col("running_count") > rank, F.col("value")))
 
-    def interpolated(position: Column) -> Column:
-        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-        return below + (above - below) * (position - F.floor(position))
-
-    results = (interpolated(position).alias(name) for name, position in positions.items())
-    return ranked.groupBy(*keys, "total").agg(*results).drop("total")
+    results = (interpolated(value_at, place).alias(name) for name, place in positions.items())
+    return ranked.groupBy(*keys, *totals).agg(*results)
 
 
 def _cells_holding(values: DataFrame, keys: Sequence[str], positions: list[Column]) -> DataFrame:
@@ -67,11 +84,16 @@ def _cells_holding(values: DataFrame, keys: Sequence[str], positions: list[Colum
         holds_a_rank |= (F.ceil(position) >= before) & (F.floor(position) < before + size)
     return (
         values.groupBy(*keys, "cell")
-        .agg(F.sum("count").alias("size"), most_distinct.alias("most_distinct"))
+        .agg(
+            F.sum("count").alias("size"),
+            F.sum(F.col("count") * F.col("value")).alias("value_sum"),
+            most_distinct.alias("most_distinct"),
+        )
         .withColumns(
             {
                 "before": F.sum(size).over(group.orderBy("cell")) - size,
-                "total": F.sum(size).over(group),
+                "value_count": F.sum(size).over(group),
+                "mean_value": F.sum("value_sum").over(group) / F.sum(size).over(group),
             }
         )
         .where(holds_a_rank)

@@ -81,19 +81,37 @@ def with_outcome(records: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     measured = computed_once(_sleep_seconds=F.when(is_asleep(), seconds_between(start, end)))
-    return records.select("*", measured).withColumn("outcome", outcome).drop("_sleep_seconds")
+    return records.select("*", measured).select(*records.columns, computed_once(outcome=outcome))
 
 
-def count_outcomes(audited: DataFrame) -> DataFrame:
-    """Count each subject's records per outcome, and those among them with an unexpected unit."""
+def tally_outcomes(records: DataFrame) -> DataFrame:
+    """Audit all records in one pass, for ``count_outcomes`` and ``unusable_records`` to read.
+
+    Sound and irrelevant records shrink to counts, while each unusable one keeps a row of its own.
+    """
     odd_unit = F.lit(False)
     for record_type, unit in schemas.EXPECTED_UNITS.items():
         odd_unit |= is_type(record_type) & ~F.col("unit").eqNullSafe(unit)
-    return audited.groupBy("subject_id", "outcome").agg(
-        F.count("*").alias("record_count"), F.count_if(odd_unit).alias("odd_unit_count")
+    whole_record = F.struct("_serial", *records.columns)
+    unusable = F.when(F.col("outcome").isin(*UNUSABLE_OUTCOMES), whole_record).alias("unusable")
+    return (
+        with_outcome(records.withColumn("_serial", F.monotonically_increasing_id()))
+        .groupBy("subject_id", "outcome", unusable)
+        .agg(F.count("*").alias("record_count"), F.count_if(odd_unit).alias("odd_unit_count"))
     )
 
 
+def count_outcomes(tallies: DataFrame) -> DataFrame:
+    """Count each subject's records per outcome, and those among them with an unexpected unit."""
+    counts = (F.sum(name).alias(name) for name in ("record_count", "odd_unit_count"))
+    return tallies.groupBy("subject_id", "outcome").agg(*counts)
+
+
+def unusable_records(tallies: DataFrame) -> DataFrame:
+    """The unusable records, unchanged, each with its outcome."""
+    return tallies.where(F.isnotnull("unusable")).select("unusable.*", "outcome").drop("_serial")
+
+
 def count_types(records: DataFrame) -> DataFrame:
     """Count the records per subject and type. A null type is a type of its own."""
     return records.groupBy("subject_id", "record_type").agg(F.count("*").alias("record_count"))

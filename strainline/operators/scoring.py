@@ -1,7 +1,7 @@
 """Scoring rows for overload with rules that award points."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from strainline import schemas
 from strainline.functions.numbers import COMPARISONS, compare, finite
-from strainline.functions.rows import computed_once, fan_out
+from strainline.functions.rows import computed_once
 from strainline.operators.checkins import last_rows, match_days
 from strainline.operators.features import LOOKBACK_ROWS, add_features, combine
 from strainline.operators.ordering import Grouping
-from strainline.operators.paging import apply_in_pages
+from strainline.operators.paging import Page, apply_in_pages
+from strainline.sources.scratch import materialize
 
 # The least scores that are of medium and of high risk.
 MEDIUM_SCORE = 3
@@ -76,22 +77,26 @@ def score_checkins(days: DataFrame, checkins: DataFrame) -> DataFrame:
 
 
 def first_changes(changed: DataFrame) -> DataFrame:
-    """For each subject with changed rows, the earliest date among them as ``since``."""
-    return changed.groupBy("subject_id").agg(F.min("local_date").alias("since")).dropna()
+    """For each subject with changed rows, the earliest date among them as ``since``.
+
+    The result is stored, because Spark splits a skewed join only if neither side is an aggregate.
+    """
+    earliest = changed.groupBy("subject_id").agg(F.min("local_date").alias("since"))
+    return materialize(earliest.dropna(), "changes")
 
 
 def rescore_since(days: DataFrame, checkins: DataFrame, changes: DataFrame) -> DataFrame:
     """Score just the rows that can have been affected, given the result of ``first_changes``.
 
-    Of a subject's older rows only the few that feed the later windows are sorted, and subjects
+    Of a subject's older rows only the few that feed the later windows are kept, and subjects
     without a change are left alone.
     """
     touched = checkins.join(changes, "subject_id")
     history = match_days(days.join(changes, "subject_id", "left_semi"), touched)
     affected = F.col("local_date") >= F.col("since")
-    lead_in = last_rows(history.where(~affected), LOOKBACK_ROWS)
-    subjects = Grouping.measure(touched.where(affected), "subject_id")
-    featured = add_features(history.where(affected).unionByName(lead_in), subjects)
+    # An affected row is a group of its own, so the limit thins out the older rows only.
+    needed = last_rows(history, LOOKBACK_ROWS, F.when(affected, F.col("checkin_id")))
+    featured = add_features(materialize(needed, "rescoring"))
     return add_risk(featured.where(affected)).drop("since", "row_no", "group_rows")
 
 
@@ -102,7 +107,7 @@ def score_rule_sets(rows: DataFrame, rule_table: DataFrame, keep: Sequence[str])
     """
     testable = set(RULE_INPUTS) & set(rows.columns)
 
-    def verdict(rule_set: str, entries: Sequence[Row]) -> dict[str, object]:
+    def verdict(rule_set: str, entries: Sequence[Row]) -> Column:
         rules = sorted(
             Rule(e.rule_name, e.input_column, e.comparison, e.threshold, e.points)
             for e in entries
@@ -110,14 +115,19 @@ def score_rule_sets(rows: DataFrame, rule_table: DataFrame, keep: Sequence[str])
             and e.comparison in COMPARISONS
             and math.isfinite(e.threshold)
         )
-        return {
-            "rule_set": rule_set,
-            "risk_score": total_points(rules),
-            "fired_rules": F.concat_ws(",", *(F.when(rule.fires(), rule.name) for rule in rules)),
-        }
-
-    def score(rule_sets: Mapping[str, Sequence[Row]]) -> DataFrame:
-        return rows.select(*keep, fan_out(verdict(*entry) for entry in rule_sets.items()))
+        fired = F.concat_ws(",", *(F.when(rule.fires(), rule.name) for rule in rules))
+        return F.struct(
+            F.lit(rule_set).alias("rule_set"),
+            total_points(rules).alias("risk_score"),
+            fired.alias("fired_rules"),
+        )
+
+    def score(rule_sets: Page) -> DataFrame:
+        """Give each set a step of its own. All in one method would be too long for the JIT."""
+        judged, names = rows, [f"verdict_{number}" for number in range(len(rule_sets))]
+        for name, rule_set in zip(names, rule_sets.items()):
+            judged = judged.select("*", computed_once(**{name: verdict(*rule_set)}))
+        return judged.select(*keep, F.inline(F.array(*names)))
 
     level = level_of(F.col("risk_score")).alias("risk_level")
     scored = apply_in_pages(rule_table, "rule_set", score)

@@ -1,60 +1,56 @@
 """Whole sleeps, and what was measured during them."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strainline.functions.numbers import parse_number, sum_if
-from strainline.functions.rows import computed_once, fan_out
+from strainline.functions.rows import computed_once
 from strainline.functions.times import HOUR_SECONDS, parse_instant, seconds_between, written_date
-from strainline.operators.intervals import fuse_intervals
-from strainline.operators.ordering import Grouping, with_running_totals
-from strainline.operators.records import is_asleep, is_type
+from strainline.operators.intervals import fuse_overlaps_by_day, mark_runs
+from strainline.operators.ordering import Grouping, accumulate, accumulate_in_blocks
+from strainline.operators.records import is_asleep, is_type, sleep_segments
 from strainline.schemas import DAY_KEY, HRV_TYPE
-from strainline.sources.scratch import materialize
 
 # Being awake for longer than this ends a sleep.
 MAX_WAKE_SECONDS = HOUR_SECONDS
 
 
-def assemble_sleeps(segments: DataFrame, max_wake_seconds: int = MAX_WAKE_SECONDS) -> DataFrame:
+def assemble_sleeps(records: DataFrame, max_wake_seconds: int = MAX_WAKE_SECONDS) -> DataFrame:
     """Join asleep segments into whole sleeps, dated by waking.
 
-    Segments are first fused into unbroken stretches, whose lengths add up to the true time asleep
-    however often the segments overlap. Each pause between two stretches is an awakening.
+    Each uncovered pause within a sleep is an awakening. The true time asleep is the sleep's length
+    less those pauses, however often its segments overlap.
     """
-    seconds = F.col("sleep_seconds")
+    seconds, pause = F.col("sleep_seconds"), F.col("pause")
 
     def seconds_in(stage: str) -> Column:
         return F.when(F.col("stage").endswith(stage), seconds).otherwise(0.0)
 
-    def hours(name: str) -> Column:
-        return (F.col(name) / HOUR_SECONDS).alias(f"{name}_hours")
-
-    of_segments = {
-        "segment_count": F.lit(1),
-        "summed": seconds,
-        "deep": seconds_in("Deep"),
-        "rem": seconds_in("REM"),
-    }
-    of_stretches = {
-        "stretch_count": F.lit(1),
-        "asleep": seconds_between(F.col("start_time"), F.col("end_time")),
-    }
-    stretches = fuse_intervals(segments.withColumns(of_segments), 0, [*of_segments], ["local_date"])
-    sleeps = fuse_intervals(
-        stretches.withColumns(of_stretches),
-        max_wake_seconds,
-        [*of_segments, *of_stretches],
-        ["local_date"],
+    lengths = {"summed": seconds, "deep": seconds_in("Deep"), "rem": seconds_in("REM")}
+    kept = {"local_date": F.max, "segments": F.sum, **dict.fromkeys(lengths, F.sum)}
+    segments = Grouping.measure(records, "subject_id").route(
+        sleep_segments(records).withColumns({"segments": F.lit(1), **lengths}),
+        ordinary=lambda rows: rows.drop("stage", "sleep_seconds"),
+        crowded=partial(fuse_overlaps_by_day, kept=kept),
     )
-    return sleeps.select(
-        "subject_id",
-        F.col("start_time").alias("sleep_start"),
-        F.col("end_time").alias("sleep_end"),
-        F.col("local_date").alias("wake_date"),
-        "segment_count",
-        *map(hours, ("summed", "deep", "rem", "asleep")),
-        (F.col("stretch_count") - 1).alias("awakenings"),
+    start, end = F.min("start_time"), F.max("end_time")
+    is_awakening = (pause > 0) & (pause <= max_wake_seconds)
+    asleep_seconds = seconds_between(start, end) - sum_if(is_awakening, pause)
+    return (
+        mark_runs(segments, ["subject_id"], max_wake_seconds)
+        .groupBy("subject_id", "run")
+        .agg(
+            start.alias("sleep_start"),
+            end.alias("sleep_end"),
+            F.max("local_date").alias("wake_date"),
+            F.sum("segments").alias("segment_count"),
+            *((F.sum(name) / HOUR_SECONDS).alias(f"{name}_hours") for name in lengths),
+            (asleep_seconds / HOUR_SECONDS).alias("asleep_hours"),
+            F.count_if(is_awakening).alias("awakenings"),
+        )
+        .drop("run")
     )
 
 
@@ -62,13 +58,18 @@ def hrv_by_sleep_state(records: DataFrame) -> DataFrame:
     """Count and average each day's variability readings, apart for asleep and awake.
 
     Instead of pairing readings with segments, both go on one timeline per subject. A reading is
-    asleep if more segments have started than ended by its instant.
+    asleep if the segments that have started by its instant reach beyond it.
     """
-    timeline = materialize(_timeline(records), "timeline")
-    swept = with_running_totals(
-        timeline, Grouping.measure(timeline, "subject_id"), [F.col("instant")], ["opened"]
-    )
-    asleep = F.col("running_opened") > 0
+    sweep = {"keys": ["subject_id"], "order": "start", "accumulators": {"end": F.max}}
+
+    def sweep_crowded(events: DataFrame) -> DataFrame:
+        merged = (F.sum(name).alias(name) for name in ("readings", "reading_sum"))
+        instants = events.groupBy(*DAY_KEY, "start").agg(F.max("end").alias("end"), *merged)
+        return accumulate_in_blocks(instants, **sweep)
+
+    subjects = Grouping.measure(records, "subject_id")
+    swept = subjects.route(_timeline(records), partial(accumulate, **sweep), sweep_crowded)
+    asleep = F.coalesce(F.col("running_end") > F.col("start"), F.lit(False))
     figures = []
     for state, applies in (("asleep", asleep), ("awake", ~asleep)):
         readings = sum_if(applies, F.col("readings"))
@@ -78,31 +79,17 @@ def hrv_by_sleep_state(records: DataFrame) -> DataFrame:
 
 
 def _timeline(records: DataFrame) -> DataFrame:
-    """Per subject and instant, the net number of segments opened and the readings taken."""
+    """Asleep segments, which have an ``end``, and variability readings, which have a date."""
     is_hrv = is_type(HRV_TYPE)
     parsed = computed_once(
         start=parse_instant(F.col("start_date")),
         end=F.when(~is_hrv, parse_instant(F.col("end_date"))),
-        reading=F.when(is_hrv, parse_number(F.col("value_text"))),
         local_date=F.when(is_hrv, written_date(F.col("start_date"))),
-    )
-    events = fan_out(
-        [
-            {"instant": F.col("start"), "opened": F.when(is_hrv, 0).otherwise(1)},
-            {"instant": F.col("end"), "opened": -1},
-        ]
+        reading_sum=F.when(is_hrv, parse_number(F.col("value_text"))),
     )
     return (
         records.where(is_hrv | is_asleep())
-        .select("subject_id", "record_type", parsed)
-        .where(F.col("reading").isNotNull() | (F.col("end") > F.col("start")))
-        .select(*DAY_KEY, "reading", events)
-        .where(F.col("instant").isNotNull())
-        .groupBy(*DAY_KEY, "instant")
-        .agg(
-            F.sum("opened").alias("opened"),
-            F.count("reading").alias("readings"),
-            F.sum("reading").alias("reading_sum"),
-        )
-        .where((F.col("opened") != 0) | (F.col("readings") > 0))
+        .select("subject_id", parsed)
+        .where(F.col("start").isNotNull())
+        .withColumn("readings", F.col("reading_sum").isNotNull().cast("bigint"))
     )

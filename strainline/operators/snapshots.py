@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from strainline.functions.numbers import sum_if
 from strainline.functions.rows import fan_out
 from strainline.operators.daily import metric_aggregates, with_contribution
-from strainline.operators.ordering import Grouping, with_history
+from strainline.operators.ordering import History
 from strainline.schemas import DAY_KEY, METRICS, RECORD_FIELDS
 from strainline.sources.exports import VERDICT, is_usable
 
@@ -40,14 +40,13 @@ def export_days(reduced: DataFrame) -> DataFrame:
 
 def link_exports(files: DataFrame) -> DataFrame:
     """Add ``previous_export_id``, the subject's export received just before."""
-    linked = with_history(
-        files,
-        Grouping.measure(files, "subject_id"),
-        [F.col("received_at"), F.col("export_id")],
-        lambda ordered: {"previous_export_id": F.lag("export_id").over(ordered)},
+    history = History(
+        keys=["subject_id"],
+        order=[F.col("received_at"), F.col("export_id")],
+        columns=lambda ordered: {"previous_export_id": F.lag("export_id").over(ordered)},
         lookback=1,
     )
-    return linked.drop("row_no", "group_rows")
+    return history.add_to(files).drop("row_no", "group_rows")
 
 
 def changed_records(records: DataFrame, linked: DataFrame) -> DataFrame:

@@ -12,12 +12,10 @@ from strainline.session import run_together
 from strainline.sources.csv_tables import read_checkin_csv, read_combined_csv
 from strainline.sources.warehouse import load, table_path
 
-_SIDES = ("daily_history", "checkins")
-
 
 def checkin_csv_scan(spark: SparkSession, warehouse: str) -> DataFrame:
     """The check-ins as a job sees them after they were handed over as CSV."""
-    return read_checkin_csv(spark, as_csv(spark, warehouse, "checkins"))
+    return read_checkin_csv(spark, as_csv(load(spark, warehouse, "checkins")))
 
 
 def checkin_corrections_upsert(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -37,7 +35,7 @@ def merge_coverage(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def combined_dataset(spark: SparkSession, warehouse: str) -> DataFrame:
     """Matched days and check-ins with rolling baselines and training load."""
-    inputs = run_together(spark, *(partial(as_csv, spark, warehouse, side) for side in _SIDES))
+    inputs = run_together(spark, *(partial(as_csv, side) for side in _both_sides(spark, warehouse)))
     combination = combined.combine_tables(spark, *inputs, output_folder(spark))
     return read_combined_csv(spark, combination.combined.path)
 
@@ -53,4 +51,4 @@ def activity_next_day_recovery(spark: SparkSession, warehouse: str) -> DataFrame
 
 
 def _both_sides(spark: SparkSession, warehouse: str) -> list[DataFrame]:
-    return [load(spark, warehouse, side) for side in _SIDES]
+    return [load(spark, warehouse, side) for side in ("daily_history", "checkins")]

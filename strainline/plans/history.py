@@ -19,7 +19,7 @@ _SLEEP_WIDTHS = (3, 7, 14, 28)
 
 def daily_csv_scan(spark: SparkSession, warehouse: str) -> DataFrame:
     """The stored days as a job sees them after they were handed over as CSV."""
-    return read_daily_csv(spark, as_csv(spark, warehouse, _HISTORY))
+    return read_daily_csv(spark, as_csv(load(spark, warehouse, _HISTORY)))
 
 
 def head_rows(spark: SparkSession, warehouse: str) -> DataFrame:

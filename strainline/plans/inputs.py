@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strainline.jobs.combined import save_combined
 from strainline.operators.features import combine
 from strainline.operators.scoring import add_risk
-from strainline.sources import folders
+from strainline.schemas import COMBINED
 from strainline.sources.csv_tables import write_csv
 from strainline.sources.scratch import scratch_folder
 from strainline.sources.uploads import EXPORTS, SHEETS, unpack_archive
@@ -31,14 +30,16 @@ def as_files(spark: SparkSession, warehouse: str, archive: str) -> str:
     return folder
 
 
-def as_csv(spark: SparkSession, warehouse: str, table: str) -> str:
-    """A scratch folder that holds one of the warehouse's tables as CSV."""
-    return write_csv(load(spark, warehouse, table), folders.child(output_folder(spark), table)).path
+def as_csv(rows: DataFrame) -> str:
+    """A scratch folder that holds the rows as CSV."""
+    folder = scratch_folder(rows.sparkSession, "csv")
+    write_csv(rows, folder)
+    return folder
 
 
 def combined_csv(spark: SparkSession, warehouse: str) -> str:
-    """A scratch folder that holds the combined rows as the second main job saves them."""
-    return save_combined(combined_rows(spark, warehouse), output_folder(spark)).path
+    """A scratch folder that holds the combined table as CSV."""
+    return as_csv(combined_rows(spark, warehouse).select(*COMBINED))
 
 
 def output_folder(spark: SparkSession) -> str:

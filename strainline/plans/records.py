@@ -37,7 +37,7 @@ def sleep_intervals(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def sleep_nights(spark: SparkSession, warehouse: str) -> DataFrame:
     """Whole sleeps dated by waking, with true time asleep and awakenings."""
-    return sleep.assemble_sleeps(records.sleep_segments(load(spark, warehouse, _RECORDS)))
+    return sleep.assemble_sleeps(load(spark, warehouse, _RECORDS))
 
 
 def overnight_hrv(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression takes longer than building it.
@@ -28,6 +30,23 @@ def build_session(
     return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's shuffle partitions, or one per core on a single machine that has set none.
+
+    Asking for the number outright keeps Spark from merging partitions that are light in bytes but
+    not in work.
+    """
+    spark = rows.sparkSession
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
+
+
 @contextmanager
 def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the deployment has left open."""

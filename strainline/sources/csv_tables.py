@@ -6,10 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from strainline import schemas
-from strainline.functions.numbers import parse_number, whole_number
-from strainline.functions.rows import computed_once, exactly_named
+from strainline.functions.numbers import finite, whole_number
+from strainline.functions.rows import exactly_named
 from strainline.functions.statistics import null_counts
 from strainline.session import cached
 from strainline.sources import folders
@@ -22,6 +23,10 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_ALIASES = {"date": "local_date"}
+
+# Flags are read as doubles at first, since a spreadsheet may have written 1 as 1.0.
+_READ_AS = {"int": "double"}
 
 # What tells apart the check-ins that come from sheets, which have no id.
 _LINE_ORIGIN = {"file_id": "bigint", "line_no": "bigint"}
@@ -47,21 +52,19 @@ def read_csv(
     """
     folders.require(spark, path)
     reader = spark.read.options(**_DIALECT, enforceSchema=False)
-    text = reader.csv(path)
-    if not {*text.columns} <= {*schema, "date"}:
-        # Free text may hold line breaks. Only without it can a file be split between tasks.
-        text = reader.csv(path, text.schema, multiLine=True)
-    if "local_date" not in text.columns:
-        text = text.withColumnRenamed("date", "local_date")
-    if "subject_id" not in text.columns:
-        text = text.withColumn("subject_id", F.lit(schemas.SOLE_SUBJECT))
-
-    header = text.columns
-    if absent := [name for name in schema if name not in header and name not in optional]:
+    header = reader.csv(path).columns
+    names = header if "local_date" in header else [_ALIASES.get(name, name) for name in header]
+    if absent := [name for name in schema if name not in {*names, *optional, "subject_id"}]:
         raise ValueError(f"{path} lacks the required columns {', '.join(absent)}")
-    typed = {name: _typed(F.col(name), kind) for name, kind in schema.items() if name in header}
-    extras = [exactly_named(name) for name in header if name not in schema]
-    return text.select(computed_once(**typed), *extras)
+
+    kinds = (schema.get(name, "string") for name in names)
+    fields = map(StructField, header, (DataType.fromDDL(_READ_AS.get(k, k)) for k in kinds))
+    extras = [exactly_named(name) for name in names if name not in schema]
+    # Free text may hold line breaks. Only without it can a file be split between tasks.
+    rows = reader.csv(path, StructType(list(fields)), multiLine=bool(extras)).toDF(*names)
+    if "subject_id" not in names:
+        rows = rows.withColumn("subject_id", F.lit(schemas.SOLE_SUBJECT).cast("bigint"))
+    return rows.select(*(_clean(n, kind) for n, kind in schema.items() if n in rows.columns), *extras)
 
 
 def read_daily_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -81,25 +84,23 @@ def read_combined_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, {**schemas.COMBINED, **_LINE_ORIGIN}, optional)
 
 
-def write_csv(rows: DataFrame, path: str, order: Sequence[Column | str] = ()) -> WrittenTable:
-    """Create or replace a folder of CSV files with headers, nulls as empty fields.
-
-    Taken by name, the files hold the rows in the given order. Rows and nulls are counted and
-    logged.
-    """
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Create or replace a folder of CSV files with headers, nulls as empty fields."""
     folders.require_replaceable(rows.sparkSession, path)
+    rows.write.options(**_DIALECT).mode("overwrite").csv(path)
+
+
+def publish_csv(rows: DataFrame, path: str, order: Sequence[Column | str]) -> WrittenTable:
+    """Write CSV files that, taken by name, hold the rows in order. Logs their rows and nulls."""
     with cached(rows):
         row_count, nulls = rows.agg(F.count("*"), null_counts(rows)).first()
-        ordered = rows.orderBy(*order) if order else rows
-        ordered.write.options(**_DIALECT).mode("overwrite").csv(path)
+        write_csv(rows.orderBy(*order), path)
     written = WrittenTable(path, row_count, dict(zip(rows.columns, nulls)))
     logger.info("Wrote %d rows to %s; nulls: %s", written.row_count, path, written.null_counts)
     return written
 
 
-def _typed(text: Column, kind: str) -> Column:
+def _clean(name: str, kind: str) -> Column:
     if kind == "double":
-        return parse_number(text)
-    if kind == "int":
-        return whole_number(parse_number(text))
-    return text.try_cast(kind)
+        return finite(F.col(name)).alias(name)
+    return whole_number(F.col(name)).alias(name) if kind == "int" else F.col(name)

@@ -64,11 +64,13 @@ def parse_sheets(uploads: DataFrame) -> DataFrame:
 def sheet_checkins(sheets: DataFrame) -> DataFrame:
     """One typed row per line of the accepted sheets. Unknown columns are kept in ``extras``."""
     other_names = F.array_except("header", F.lit([*REQUIRED_COLUMNS, "notes"]))
-    return sheets.select("file_id", "subject_id", "header", F.inline("lines")).select(
+    lines = sheets.select("file_id", "subject_id", "header", F.inline("lines"))
+    return _with_typed_fields(lines).select(
         "file_id",
         "subject_id",
         "line_no",
-        _typed_fields(),
+        "local_date",
+        *CHECKIN_ANSWERS,
         _field("notes").alias("notes"),
         F.map_from_arrays(other_names, F.transform(other_names, _field)).alias("extras"),
     )
@@ -86,8 +88,7 @@ def judge_sheets(sheets: DataFrame) -> DataFrame:
         out_of_range |= ~F.col(name).between(least, greatest)
     lines, dated_lines = F.count("line_no"), F.count("local_date")
     return (
-        sheets.select(*VERDICT, "header", F.inline_outer("lines"))
-        .select(*VERDICT, "line_no", _typed_fields())
+        _with_typed_fields(sheets.select(*VERDICT, "header", F.inline_outer("lines")))
         .groupBy(*VERDICT)
         .agg(
             lines.alias("row_count"),
@@ -103,13 +104,15 @@ def _field(name: Column | str) -> Column:
     return F.nullif(F.get("fields", (F.array_position("header", name) - 1).cast("int")), F.lit(""))
 
 
-def _typed_fields() -> Column:
-    def answer(name: str) -> Column:
-        number = parse_number(_field(name))
-        return whole_number(number) if CHECKIN_ANSWERS[name] == "int" else number
-
-    answers = {name: answer(name) for name in CHECKIN_ANSWERS}
-    return computed_once(local_date=parse_date(_field("date")), **answers)
+def _with_typed_fields(lines: DataFrame) -> DataFrame:
+    texts = computed_once(**{name: _field(name) for name in REQUIRED_COLUMNS})
+    numbers = computed_once(**{name: parse_number(F.col(name)) for name in CHECKIN_ANSWERS})
+    flags = {n: whole_number(F.col(n)) for n, kind in CHECKIN_ANSWERS.items() if kind == "int"}
+    return (
+        lines.select("*", texts)
+        .select(*lines.columns, parse_date(F.col("date")).alias("local_date"), numbers)
+        .withColumns(flags)
+    )
 
 
 def _parts_of_sheet(file: BinaryIO | None) -> Iterator[dict]:

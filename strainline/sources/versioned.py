@@ -78,6 +78,14 @@ class KeyedTable:
             rows = self._current(rows)
         return rows.select(*self.columns, *(["version"] if with_version else []))
 
+    def read_for(self, subjects: DataFrame, before: int) -> DataFrame:
+        """The rows of some subjects, each joined with its subject's single row in ``subjects``.
+
+        The semi join comes first because, unlike the join, it is pushed below the merging.
+        """
+        own_rows = self.read(before).join(subjects, "subject_id", "left_semi")
+        return own_rows.join(subjects, "subject_id") if len(subjects.columns) > 1 else own_rows
+
     def changed_in(self, version: int) -> DataFrame:
         """The rows that one version wrote."""
         changes = self._changes.read(version + 1, since=version)

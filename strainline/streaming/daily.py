@@ -7,6 +7,7 @@ from strainline import schemas
 from strainline.operators.daily import contributions, metric_aggregates
 from strainline.operators.snapshots import current_rows, export_days, reduce_exports
 from strainline.schemas import DAY_KEY
+from strainline.session import shuffle_partitions
 from strainline.sources.exports import parse_exports, rejected_exports
 from strainline.sources.files import list_files
 from strainline.sources.scratch import materialize
@@ -52,12 +53,14 @@ class ExportRefresh(StreamJob):
         self.rejections = self.append_table("rejections", _REJECTED)
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        once_each = batch.dropDuplicates(EXPORTS.identity).repartition(self._tasks(), "export_id")
+        spread = batch.repartition(shuffle_partitions(batch), *EXPORTS.identity)
+        once_each = spread.dropDuplicates(EXPORTS.identity)
         reduced = materialize(reduce_exports(parse_exports(once_each)), "export-days")
         self.rejections.append(version, rejected_exports(reduced))
 
         recency = F.struct("received_at", "export_id")
-        held = self.subjects.read(version).where(F.col("local_date").isNull())
+        stored = self.subjects.read_for(reduced.select("subject_id").distinct(), before=version)
+        held = stored.where(F.col("local_date").isNull())
         newer = (
             current_rows(reduced)
             .join(held.select("subject_id", recency.alias("held")), "subject_id", "left")
@@ -72,6 +75,3 @@ class ExportRefresh(StreamJob):
         """The rejected files with their reasons, the watched folder's empty ones included."""
         empty = uploads_among(list_files(self.spark, folder).where(F.col("size") == 0), EXPORTS)
         return self.rejections.read().unionByName(rejected_exports(parse_exports(empty))).distinct()
-
-    def _tasks(self) -> int:
-        return self.spark.sparkContext.defaultParallelism

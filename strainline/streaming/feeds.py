@@ -13,6 +13,7 @@ from strainline.sources.uploads import UploadKind, unpack_archive, uploads_among
 
 REPLAY_BATCHES = 3
 
+_MIN_FILES_PER_BATCH = 4
 _MAX_FILE_ROWS = 1_000_000
 _FILE_LAYOUT = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -39,7 +40,7 @@ def replay_table(table: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored table as a stream that arrives in about the given number of batches."""
     spark = table.sparkSession
     folder = folders.child(scratch_folder(spark, "replay"), "rows")
-    file_rows = min(math.ceil(table.count() / batches), _MAX_FILE_ROWS)
+    file_rows = min(math.ceil(table.count() / batches / _MIN_FILES_PER_BATCH), _MAX_FILE_ROWS)
     table.write.option("maxRecordsPerFile", file_rows).parquet(folder)
     files = len(folders.names_in(spark, folder)) - 1
     return watch_table(spark, folder, dict(table.dtypes), math.ceil(files / batches))

@@ -6,18 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from strainline.schemas import Schema
-from strainline.session import unless_configured
+from strainline.session import SHUFFLE_PARTITIONS_SETTING, shuffle_partitions, unless_configured
 from strainline.sources import folders
 from strainline.sources.scratch import short_lived_scratch
 from strainline.sources.versioned import AppendTable, KeyedTable
 
-# No watermark ever retires state, so it is kept on disk and checkpointed by its changes.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class StreamJob(ABC):
@@ -43,9 +37,8 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._on_batch)
         )
-        with unless_configured(self.spark, _STATE_SETTINGS):
-            query = writer.start()
-        query.awaitTermination()
+        with unless_configured(self.spark, _stream_settings(shuffle_partitions(streams[0]))):
+            writer.start().awaitTermination()
         return self.result()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -71,3 +64,15 @@ class StreamJob(ABC):
     def _on_batch(self, batch: DataFrame, version: int) -> None:
         with short_lived_scratch():
             self.absorb(batch, version)
+
+
+def _stream_settings(tasks: int) -> dict[str, str]:
+    return {
+        SHUFFLE_PARTITIONS_SETTING: str(tasks),
+        # No watermark ever retires state, so it is kept on disk and saved by its changes.
+        "spark.sql.streaming.stateStore.providerClass": _STATE_STORE,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # A batch may be thousands of small files, which should not cost a task each.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks),
+        "spark.sql.files.openCostInBytes": "256k",
+    }

@@ -38,9 +38,14 @@ class DistinctRecords(StreamJob):
         return stream.select(*_RECORD, day.alias("day"))
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        """Copies share their subject and start day, so only those parts of the table are compared."""
+        """Copies share their subject and start day, so only those landed rows are compared.
+
+        Files are sorted by day, which lets the scan skip the days that the batch lacks.
+        """
         touched = batch.select("subject_id", "day").distinct()
-        known = self.landed.read(version).join(touched, touched.columns, "left_semi")
+        days = touched.agg(F.collect_set("day")).first()[0]
+        same_days = self.landed.read(version).where(F.col("day").isin(days))
+        known = same_days.join(touched, touched.columns, "left_semi")
         unseen = (
             batch.withColumn("known", F.lit(False))
             .unionByName(known.withColumn("known", F.lit(True)))
@@ -48,7 +53,7 @@ class DistinctRecords(StreamJob):
             .agg(F.bool_or("known").alias("known"))
             .where(~F.col("known"))
         )
-        self.landed.append(version, unseen)
+        self.landed.append(version, unseen.sortWithinPartitions("day"))
 
     def result(self) -> DataFrame:
         return self.landed.read().drop("day")
@@ -67,9 +72,11 @@ class IngestQuality(StreamJob):
     def absorb(self, batch: DataFrame, version: int) -> None:
         self.tallies.append(version, self._tally(batch))
         touched = self.tallies.read(since=version).select("hour_start").distinct()
+        first_hour = touched.agg(F.min(F.unix_seconds("hour_start"))).first()[0]
         totals = (F.sum(name).alias(name) for name in ("record_count", *_FAULT_COUNTS))
         hours = (
             self.tallies.read()
+            .where(F.col("hour_start") >= F.timestamp_seconds(F.lit(first_hour)))
             .join(touched, "hour_start", "left_semi")
             .groupBy("hour_start")
             .agg(F.count_distinct("subject_id").alias("subject_count"), *totals)

@@ -38,7 +38,7 @@ class RiskAlerts(StreamJob):
         super().__init__(spark, output)
         self.days = self.keyed_table("daily_metrics", schemas.DAILY, DAY_KEY)
         self.checkins = self.append_table("checkins", schemas.CHECKINS)
-        self.alerts = self.keyed_table("alerts", _ALERTS, ["checkin_id"])
+        self.alerts = self.keyed_table("alerts", _ALERTS, [*DAY_KEY, "checkin_id"])
 
     def prepare(self, records: DataFrame, checkins: DataFrame) -> DataFrame:
         dated = checkins.where(F.col("local_date").isNotNull())
@@ -53,13 +53,13 @@ class RiskAlerts(StreamJob):
                 partial(self.checkins.append, version, batch.where(~is_day)),
             )
             changes = first_changes(batch)
-            rescored = rescore_since(self.days.read(), self.checkins.read(), changes)
-            standing = self.alerts.read(version).join(changes, "subject_id")
-            self.alerts.revise(
-                version,
-                standing.where(F.col("local_date") >= F.col("since")),
-                rescored.where(F.col("risk_score") >= HIGH_SCORE),
-            )
+        rescored = rescore_since(self.days.read(), self.checkins.read(), changes)
+        standing = self.alerts.read_for(changes, before=version)
+        self.alerts.revise(
+            version,
+            standing.where(F.col("local_date") >= F.col("since")),
+            rescored.where(F.col("risk_score") >= HIGH_SCORE),
+        )
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -31,7 +31,9 @@ class LiveSleeps(StreamJob):
 
     def absorb(self, batch: DataFrame, version: int) -> None:
         arrived = materialize(self._fuse(batch), "sleeps")
-        stored = self.sleeps.read(version).join(arrived, "subject_id", "left_semi")
+        earliest = arrived.groupBy("subject_id").agg(F.min("start_time").alias("earliest"))
+        in_reach = seconds_between(F.col("end_time"), F.col("earliest")) <= MAX_WAKE_SECONDS
+        stored = self.sleeps.read_for(earliest, before=version).where(in_reach).drop("earliest")
         self.sleeps.revise(version, stored, self._fuse(stored.unionByName(arrived)))
 
     def result(self) -> DataFrame:
@@ -45,7 +47,7 @@ class LiveSleeps(StreamJob):
 
     @staticmethod
     def _fuse(spans: DataFrame) -> DataFrame:
-        return fuse_intervals(spans, MAX_WAKE_SECONDS, list(_SLEEP_TOTALS))
+        return fuse_intervals(spans, MAX_WAKE_SECONDS, dict.fromkeys(_SLEEP_TOTALS, F.sum))
 
 
 class SilenceWatch(StreamJob):
@@ -67,7 +69,7 @@ class SilenceWatch(StreamJob):
         stored = self.runs.read(version)
         spans = stored.select(*_SPAN).unionByName(batch)
         runs, newest = materialize_with(
-            fuse_intervals(spans, SILENCE_HOURS * HOUR_SECONDS),
+            fuse_intervals(spans, SILENCE_HOURS * HOUR_SECONDS, kept={}),
             "upload-runs",
             arrival=F.max(F.unix_micros("end_time")),
         )

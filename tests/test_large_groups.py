@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from strainline.operators.ordering import Grouping, rank_all, with_history, with_running_totals
+from strainline.operators.ordering import Grouping, History, rank_all, with_running_totals
 from strainline.operators.quantiles import exact_quantiles
 from tests.comparing import assert_same, tuples
 
@@ -29,18 +29,16 @@ def test_only_the_large_groups_count_as_crowded(rows):
 
 @pytest.mark.parametrize("lookback", [1, 6, 150])
 def test_trailing_windows_and_row_numbers(rows, lookback):
-    def history(grouping):
-        def columns(ordered):
-            return {"trailing": F.sum("amount").over(ordered.rowsBetween(-lookback, 0))}
+    def columns(ordered):
+        return {"trailing": F.sum("amount").over(ordered.rowsBetween(-lookback, 0))}
 
-        return with_history(rows, grouping, [F.col("tick"), F.col("id")], columns, lookback)
-
-    assert_same(history(Grouping.measure(rows, "key")), history(PLAIN).toArrow())
+    history = History(["key"], [F.col("tick"), F.col("id")], columns, lookback)
+    assert_same(history.add_to(rows), history.in_one_task(rows).toArrow())
 
 
 def test_running_totals_include_ties(rows):
     def totals(grouping):
-        return with_running_totals(rows.fillna(0, "amount"), grouping, [F.col("tick")], ["amount"])
+        return with_running_totals(rows, grouping, "tick", ["amount"])
 
     assert_same(totals(Grouping.measure(rows, "key")), totals(PLAIN).toArrow())
 

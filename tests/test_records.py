@@ -4,7 +4,7 @@ from datetime import date
 
 from strainline import schemas
 from strainline.operators.daily import reduce_to_days
-from strainline.operators.records import of_type, sleep_segments
+from strainline.operators.records import of_type
 from strainline.operators.sleep import assemble_sleeps, hrv_by_sleep_state
 from strainline.schemas import EXERCISE_TYPE, HRV_TYPE, RESTING_HR_TYPE, SLEEP_TYPE
 from tests.building import STAGE, at, day, frame, record, segment, stamp
@@ -47,7 +47,7 @@ def test_readings_count_for_their_start_day_and_sleep_for_its_end_day(spark):
 def test_a_sleep_survives_an_hour_awake_and_counts_overlaps_once(spark):
     night = [segment(10, 14, "AsleepDeep"), segment(11, 12), segment(14, 15), segment(16, 17)]
     records = frame(spark, [*night, segment(18.25, 19, "AsleepREM")], schemas.RECORDS)
-    sleeps = assemble_sleeps(sleep_segments(records)).drop("subject_id", "sleep_start", "sleep_end")
+    sleeps = assemble_sleeps(records).drop("subject_id", "sleep_start", "sleep_end")
     assert tuples(sleeps) == [(day(1), 1, 0.75, 0, 0.75, 0.75, 0), (day(1), 4, 7, 4, 0, 6, 1)]
 
 

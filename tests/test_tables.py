@@ -6,7 +6,7 @@ import pytest
 
 from strainline import schemas
 from strainline.session import unless_configured
-from strainline.sources.csv_tables import read_checkin_csv, read_daily_csv, write_csv
+from strainline.sources.csv_tables import publish_csv, read_checkin_csv, read_daily_csv
 from strainline.sources.scratch import SHARED_FOLDER_SETTING, scratch_folder, short_lived_scratch
 from strainline.sources.tables import write_table
 from strainline.sources.versioned import SNAPSHOT_INTERVAL, KeyedTable
@@ -22,7 +22,7 @@ def pairs(spark, values: dict):
 
 def test_csv_is_written_in_order_with_empty_fields_and_read_back_exactly(spark, output):
     days = frame(spark, [daily(1, 2, hrv=1 / 3), daily(1, hrv=1e-7), daily(0)], schemas.DAILY)
-    written = write_csv(days, output, schemas.DAY_KEY)
+    written = publish_csv(days, output, schemas.DAY_KEY)
     parts = [part.read_text().splitlines() for part in sorted(Path(output).glob("part-*"))]
     assert {part[0] for part in parts} == {",".join(schemas.DAILY)}
     assert [line for part in parts for line in part[1:]] == [
