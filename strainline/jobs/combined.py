@@ -67,5 +67,7 @@ def score_records(spark: SparkSession, records: str, checkins: str, output: str)
     """Go from tables of raw records and check-ins straight to scored ``risk_days``."""
     days = reduce_to_days(read_table(spark, records, schemas.RECORDS))
     scored = score_checkins(days, read_table(spark, checkins, schemas.CHECKINS))
-    columns = [*schemas.DAY_KEY, "checkin_id", *schemas.METRICS, "fatigue", "soreness", *schemas.RISK]
-    return write_table(scored.select(*columns), folders.child(output, "risk_days"))
+    risk_days = scored.select(
+        *schemas.DAY_KEY, "checkin_id", *schemas.METRICS, "fatigue", "soreness", *schemas.RISK
+    )
+    return write_table(risk_days, folders.child(output, "risk_days"))

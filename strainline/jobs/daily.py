@@ -22,7 +22,7 @@ def daily_from_records(spark: SparkSession, records: str, output: str) -> Writte
 
 
 def daily_from_exports(spark: SparkSession, exports: str, output: str) -> WrittenTable:
-    """Reduce each subject's newest well-formed XML export to days, and list ``rejected_exports``."""
+    """Reduce each subject's newest usable XML export to days, and list ``rejected_exports``."""
     reduced = materialize(reduce_exports(read_exports(spark, exports)), "export-days")
     write_table(rejected_exports(reduced), folders.child(output, "rejected_exports"))
     days = export_days(current_rows(reduced))

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from functools import partial
+from dataclasses import fields
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from strainline.jobs.combined import COMBINED_TABLE, combine_tables
 from strainline.jobs.daily import DAILY_TABLE, daily_from_exports
 from strainline.jobs.ingest import land_sheets
-from strainline.jobs.training import TRAINING_TABLES, Evaluation, train_pooled
+from strainline.jobs.training import Evaluation, train_pooled
 from strainline.sources import folders
 from strainline.sources.csv_tables import write_csv
 from strainline.sources.files import list_files
@@ -29,7 +29,7 @@ def run_all(spark: SparkSession, exports: str, sheets: str, output: str) -> Eval
     daily, checkins, combined = (
         folders.child(output, name) for name in (DAILY_TABLE, CHECKIN_TABLE, COMBINED_TABLE)
     )
-    results = [folders.child(output, name) for name in TRAINING_TABLES]
+    results = [folders.child(output, table.name) for table in fields(Evaluation)]
     stages = [
         (daily_from_exports, [exports], [daily]),
         (_checkins_from_sheets, [sheets], [checkins]),
@@ -50,8 +50,10 @@ def _checkins_from_sheets(spark: SparkSession, sheets: str, output: str) -> None
 
 
 def _up_to_date(spark: SparkSession, tables: Sequence[str], inputs: Sequence[str]) -> bool:
-    finished = list(map(partial(folders.finished_at, spark), tables))
-    return None not in finished and all(_changed_at(spark, path) <= min(finished) for path in inputs)
+    finished = [folders.finished_at(spark, table) for table in tables]
+    if None in finished:
+        return False
+    return all(_changed_at(spark, path) <= min(finished) for path in inputs)
 
 
 def _changed_at(spark: SparkSession, path: str) -> int:

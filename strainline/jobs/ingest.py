@@ -76,7 +76,7 @@ def land_sheets(spark: SparkSession, sheets: str, output: str) -> DataFrame:
 
 
 def validate_sheets(spark: SparkSession, sheets: str, output: str) -> DataFrame:
-    """Write for each check-in sheet whether it is usable and what is doubtful: ``sheet_verdicts``."""
+    """Write ``sheet_verdicts``: whether each check-in sheet is usable, and what is doubtful."""
     verdicts = judge_sheets(read_sheets(spark, sheets))
     return write_table(verdicts, folders.child(output, "sheet_verdicts"))
 

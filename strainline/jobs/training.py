@@ -18,14 +18,12 @@ from strainline.sources import folders
 from strainline.sources.scratch import materialize
 from strainline.sources.tables import read_table, small_table, write_table, write_tables
 
-# What training one classifier for all subjects leaves in the output folder.
-TRAINING_TABLES = ("model", "classification_report", "confusion_matrix")
-
 
 @dataclass(frozen=True)
 class Evaluation:
-    """The stored results of training one classifier."""
+    """The tables that training one classifier leaves in the output folder, by their names."""
 
+    split_sizes: DataFrame
     model: DataFrame
     classification_report: DataFrame
     confusion_matrix: DataFrame
@@ -38,13 +36,15 @@ def train_pooled(spark: SparkSession, combined: str, output: str) -> Evaluation:
     """
     split = split_by_time(load_scored(spark, combined))
     model = fit_and_save(split, output)
+    sizes = split.examples.groupBy("split_name", "risk_level").agg(F.count("*").alias("row_count"))
     with cached(tally_predictions(predict_with_stored(split.test, model))) as tallies:
         results = write_tables(
             output,
+            split_sizes=sizes,
             classification_report=report_levels(tallies),
             confusion_matrix=confusion_cells(tallies),
         )
-    return Evaluation(model, **results)
+    return Evaluation(model=model, **results)
 
 
 def fit_and_save(split: Split, output: str) -> DataFrame:
@@ -55,7 +55,7 @@ def fit_and_save(split: Split, output: str) -> DataFrame:
 
 
 def fill_and_save(split: Split, output: str) -> DataFrame:
-    """Fill the gaps in both splits with the training rows' medians, and write those as ``medians``."""
+    """Fill the gaps in both splits with the training rows' medians, and write ``medians``."""
     with cached(tally_features(split.train)) as tallies:
         found = feature_medians(tallies).collect()
     filled = fill_gaps(split.examples, dict(found))
@@ -66,7 +66,7 @@ def fill_and_save(split: Split, output: str) -> DataFrame:
 
 
 def train_personal(spark: SparkSession, combined: str, output: str) -> DataFrame:
-    """Fit and test a classifier per subject, writing ``personal_models`` and ``personal_results``."""
+    """Fit and test a classifier per subject: ``personal_models`` and ``personal_results``."""
     return fit_each_and_save(load_scored(spark, combined), output)
 
 

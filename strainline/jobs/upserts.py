@@ -1,5 +1,6 @@
 """Keeping stored tables current. Each job can be stopped and run again without harm."""
 
+import operator
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,12 +72,15 @@ class CurrentCheckins:
 
     def read(self) -> DataFrame:
         """The current check-ins, with the number ever entered for their date."""
-        total = F.aggregate(F.map_values("batch_counts"), F.lit(0).cast("bigint"), lambda a, b: a + b)
+        total = F.aggregate(F.map_values("batch_counts"), F.lit(0).cast("bigint"), operator.add)
         return self._table.read().select(*_CURRENT_CHECKIN, total.alias("version_count"))
 
 
 def apply_corrections(spark: SparkSession, checkins: str, output: str) -> DataFrame:
-    """Load check-ins into ``current_checkins`` by quarter of entry; set ``undated_checkins`` aside."""
+    """Upsert check-ins into ``current_checkins``, one batch per UTC quarter of entry.
+
+    Those without a date are set aside in ``undated_checkins``.
+    """
     entered = read_table(spark, checkins, schemas.CHECKINS)
     undated = entered.where(F.col("local_date").isNull())
     write_table(undated, folders.child(output, "undated_checkins"))
@@ -103,7 +107,8 @@ def rescore_arrivals(
     days = read_table(spark, history, schemas.DAILY)
     entered = read_table(spark, checkins, schemas.CHECKINS)
     is_arrival = F.col("entered_at") >= cutoff
-    table = KeyedTable(spark, folders.child(output, "stored_scores"), _STORED_SCORES, ["checkin_id"])
+    path = folders.child(output, "stored_scores")
+    table = KeyedTable(spark, path, _STORED_SCORES, ["checkin_id"])
     if table.next_version() == 0:
         earlier = score_checkins(days, entered.where(~is_arrival))
         table.upsert(0, earlier.withColumn("old_risk_score", F.lit(None)))
@@ -117,5 +122,9 @@ def rescore_arrivals(
 
     was_kept = F.col("version") < version
     action = F.when(was_kept, "kept").when(old_score.isNull(), "inserted").otherwise("rescored")
-    outcome = {"old_risk_score": F.when(was_kept, score).otherwise(old_score), "merge_action": action}
-    return table.read(with_version=True).withColumns(outcome).drop("version")
+    return (
+        table.read(with_version=True)
+        .withColumn("merge_action", action)
+        .withColumn("old_risk_score", F.when(was_kept, score).otherwise(old_score))
+        .drop("version")
+    )

@@ -97,17 +97,19 @@ def predict(
         own, best = F.get("scores", place), F.array_max("scores")
         return F.when(own == best, 0.0).otherwise(F.nanvl(own - best, F.lit(-math.inf)))
 
-    total_odds = sum(F.zeroifnull(F.exp(F.get("leads", place))) for place in places)
     level_names = F.array(*(f"risk_level_{place}" for place in places))
+    scores = computed_once(level_names=level_names, scores=F.array(*map(score, places)))
+    leads = computed_once(leads=F.array(*map(lead, places)))
+    total_odds = sum(F.zeroifnull(F.exp(F.get("leads", place))) for place in places)
     best_place = F.array_position("leads", 0.0).cast("int") - 1
+    # The broadcast side is no larger than the classifiers that were passed in.
     return (
         rows.select("*", F.explode(names).alias("model_name"))
         .join(F.broadcast(coefficients), "model_name")
-        .select("*", computed_once(scores=F.array(*map(score, places)), level_names=level_names))
-        .select(*rows.columns, "model_name", "level_names", computed_once(leads=F.array(*map(lead, places))))
-        .withColumns(
-            {"predicted_level": F.get("level_names", best_place), "log_total_odds": F.log(total_odds)}
-        )
+        .select(*rows.columns, "model_name", scores)
+        .select("*", leads)
+        .withColumn("predicted_level", F.get("level_names", best_place))
+        .withColumn("log_total_odds", F.log(total_odds))
     )
 
 
@@ -150,4 +152,5 @@ def _side_by_side(
         {"model_name": name, **numbered(level.as_row() for level in sorted(levels))}
         for name, levels in classifiers.items()
     )
-    return small_table(spark, rows, {"model_name": "string", **numbered(MODEL_LEVEL for _ in places)})
+    layout = {"model_name": "string", **numbered(MODEL_LEVEL for _ in places)}
+    return small_table(spark, rows, layout)

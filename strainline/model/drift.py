@@ -54,13 +54,14 @@ def measure_drift(scored: DataFrame) -> DataFrame:
 
 def _tally_values(scored: DataFrame) -> DataFrame:
     """Per feature and rounded value, each split's rows and the sum of their exact values."""
-    in_split = {split: F.col("split_name") == split for split in _SPLITS}
+    figures = []
+    for split in _SPLITS:
+        belongs = F.col("split_name") == split
+        figures.append(F.count_if(belongs).alias(split))
+        figures.append(sum_if(belongs, F.col("exact")).alias(f"{split}_sum"))
     return (
         with_split(scored)
         .unpivot("split_name", list(MODEL_FEATURES), "feature", "exact")
         .groupBy("feature", F.round("exact", _DECIMALS).alias("value"))
-        .agg(
-            *(F.count_if(rows).alias(split) for split, rows in in_split.items()),
-            *(F.sum(F.when(rows, F.col("exact"))).alias(f"{s}_sum") for s, rows in in_split.items()),
-        )
+        .agg(*figures)
     )

@@ -12,10 +12,15 @@ from pyspark.sql import functions as F
 from strainline.functions.numbers import ratio_or_zero, sum_if
 from strainline.functions.rows import fan_out
 from strainline.model.classifier import probability
+from strainline.operators.ordering import Grouping, with_running_totals
 from strainline.schemas import RISK_LEVELS
+from strainline.sources.scratch import materialize
 
 MACRO_AVERAGE, WEIGHTED_AVERAGE = "macro avg", "weighted avg"
 
+# Probabilities that agree to this many decimals tie, so rounding error never orders two rows.
+_RANKING_DECIMALS = 9
+
 
 def tally_predictions(predictions: DataFrame, models: DataFrame | None = None) -> DataFrame:
     """The number of ``rows`` per model, true ``risk_level`` and ``predicted_level``."""
@@ -69,7 +74,11 @@ def report_levels(tallies: DataFrame) -> DataFrame:
     return (
         tallies.withColumn("level", F.explode(F.lit(list(RISK_LEVELS))))
         .groupBy("model_name", "level")
-        .agg(right.alias("right"), truly.alias("support"), *(f.alias(n) for n, f in figures.items()))
+        .agg(
+            right.alias("right"),
+            truly.alias("support"),
+            *(figure.alias(name) for name, figure in figures.items()),
+        )
         .withColumn("accuracy", accuracy)
         .select("*", counted_in)
         .groupBy("model_name", "label")
@@ -124,6 +133,47 @@ def alert_curve(predictions: DataFrame, models: DataFrame | None = None) -> Data
     )
 
 
+def calibration(predictions: DataFrame, bands: int = 10) -> DataFrame:
+    """Per model and band of high-risk probability, what was predicted against what was true.
+
+    Balanced training overstates the scarce level, so this shows what a probability really means.
+    """
+    chance = probability("high")
+    band = F.least(F.floor(chance * bands), F.lit(bands - 1)).cast("int").alias("band")
+    return predictions.groupBy("model_name", band).agg(
+        F.count("*").alias("row_count"),
+        F.avg(chance).alias("mean_p_high"),
+        (F.count_if(F.col("risk_level") == "high") / F.count("*")).alias("high_share"),
+    )
+
+
+def ranking_quality(predictions: DataFrame) -> DataFrame:
+    """Per model, how well its probability ranks truly high rows first, whatever the threshold.
+
+    The area under the ROC curve counts ties half. Both figures are exact, and null if undefined.
+    """
+    is_high = F.col("risk_level") == "high"
+    doubt = (-F.round(probability("high"), _RANKING_DECIMALS)).alias("doubt")
+    tallies = predictions.groupBy("model_name", doubt).agg(
+        F.count_if(is_high).alias("high"), F.count_if(~is_high).alias("other")
+    )
+    tallies = materialize(tallies, "ranking")
+    models = Grouping.measure(tallies, "model_name")
+    high, other, caught = F.col("high"), F.col("other"), F.col("running_high")
+    pairs_in_order = F.sum(other * (caught - high / 2))
+    precision = caught / (caught + F.col("running_other"))
+    return (
+        with_running_totals(tallies, models, "doubt", ["high", "other"])
+        .groupBy("model_name")
+        .agg(
+            F.sum(high + other).alias("test_rows"),
+            F.sum(high).alias("high_rows"),
+            F.try_divide(F.try_divide(pairs_in_order, F.sum(high)), F.sum(other)).alias("roc_auc"),
+            F.try_divide(F.sum(high * precision), F.sum(high)).alias("average_precision"),
+        )
+    )
+
+
 def _count_per_model(predictions: DataFrame, models: DataFrame | None, *keys: Column) -> DataFrame:
     counts = predictions.groupBy("model_name", *keys).agg(F.count("*").alias("rows"))
     if models is not None:

@@ -68,7 +68,7 @@ class Fit:
         """The classifier, or an error that says why there is none."""
         require_medians(self.medians, self.trial.features)
         if self.obstacle:
-            raise ValueError("All training rows have the same risk level, so none can be told apart")
+            raise ValueError("Nothing can be learned: all training rows have the same risk level")
         return self.classifier
 
 
@@ -79,7 +79,10 @@ def fit_trials(examples: DataFrame, trials: Sequence[Trial]) -> list[Fit]:
     objectives = {trial: fit.objective() for trial, fit in feasible.items()}
     rows = examples.select("split_name", label_index(), *MODEL_FEATURES)
     guesses = _guess(rows, objectives) if objectives else {}
-    searches = {trial: NewtonSearch(objectives[trial], guesses.get(trial.name)) for trial in feasible}
+    searches = {
+        trial: NewtonSearch(objective, guesses.get(trial.name))
+        for trial, objective in objectives.items()
+    }
     while running := {trial: search for trial, search in searches.items() if not search.done}:
         for search, sums in zip(running.values(), _sum_over_rows(rows, running)):
             search.advance(sums)

@@ -72,12 +72,10 @@ def _examples(scored: DataFrame) -> DataFrame:
     return (
         scored.groupBy(*DAY_KEY)
         .agg(F.max("risk_score").alias("today_score"), *(F.avg(held(n)).alias(n) for n in _SIGNALS))
-        .withColumns(
-            {"inputs": F.array(*inputs), "next_is_high": next_day("today_score") >= HIGH_SCORE}
-        )
+        .withColumn("inputs", F.array(*inputs))
+        .withColumn("next_is_high", next_day("today_score") >= HIGH_SCORE)
         .where(F.col("next_is_high").isNotNull())
-        .withColumns(
-            {"row_no": F.row_number().over(by_date()), "group_rows": F.count("*").over(whole_history)}
-        )
+        .withColumn("row_no", F.row_number().over(by_date()))
+        .withColumn("group_rows", F.count("*").over(whole_history))
         .select(*DAY_KEY, score, "inputs", "next_is_high", is_training_row().alias("trains"))
     )

@@ -25,8 +25,8 @@ class Objective:
     """Class-balanced log loss, plus ``penalty`` times half the summed squared weights.
 
     A *point* holds the coefficients that are free to move. Absent levels and unused features have
-    none. The mildest level serves as the origin of the intercepts and, with only two levels, of
-    the weights too. Features are centred on their medians, which turns every gap into a zero.
+    none. The mildest level's intercept is held at zero and, with only two levels, so are its
+    weights. Features are centred on their medians, which turns every gap into a zero.
     """
 
     def __init__(
@@ -46,6 +46,10 @@ class Objective:
         self.free[self.levels[0], : 1 if len(self.levels) > 2 else None] = False
         self.ridge = penalty * (np.nonzero(self.free)[1] > 0)
 
+        # At the origin all levels are equally likely. A guess that does worse is given up.
+        self.origin = np.zeros(len(self.ridge))
+        self.loss_at_origin = self.rows * np.log(len(self.levels))
+
     def scores(self, point: np.ndarray, values: np.ndarray) -> np.ndarray:
         """Each level's score for some rows. ``values`` has one row per feature, NaN for gaps."""
         return self._scores(point, self._design(values))
@@ -69,6 +73,17 @@ class Objective:
             hessian[a, :, b] = hessian[b, :, a] = design * curvature @ design.T
         return np.hstack([loss, gradient[self.free], hessian[self.free][:, self.free].ravel()])
 
+    def with_penalty(
+        self, point: np.ndarray, sums: np.ndarray
+    ) -> tuple[float, np.ndarray, np.ndarray]:
+        """The full loss, gradient and Hessian, given the sums over all rows."""
+        (loss,), gradient, hessian = np.split(sums, [1, 1 + len(point)])
+        return (
+            float(loss + self.ridge @ point**2 / 2),
+            gradient + self.ridge * point,
+            hessian.reshape(len(point), -1) + np.diag(self.ridge),
+        )
+
     def classifier(self, point: np.ndarray) -> Classifier:
         """The classifier at a point, in the features' own units."""
         coefficients = self._coefficients(point)[self.levels]
@@ -76,10 +91,8 @@ class Objective:
         intercepts = coefficients[:, 0] - weights @ self.fills
         if len(self.levels) > 2:
             intercepts -= intercepts.mean()
-        return [
-            Level(RISK_LEVELS[level], intercept, own_weights, self.fills.tolist())
-            for level, intercept, own_weights in zip(self.levels, intercepts.tolist(), weights.tolist())
-        ]
+        names, fills = [RISK_LEVELS[level] for level in self.levels], self.fills.tolist()
+        return [Level(*own, fills) for own in zip(names, intercepts.tolist(), weights.tolist())]
 
     def _design(self, values: np.ndarray) -> np.ndarray:
         centred = np.where(np.isnan(values), 0.0, values - self.fills[:, None])
@@ -104,37 +117,41 @@ class NewtonSearch:
 
     def __init__(self, objective: Objective, guess: Sequence[float] | None = None):
         self.objective = objective
-        self.best = np.zeros(len(objective.ridge))
-        self.done = False
+        self.candidate = objective.origin if guess is None else np.array(guess)
+        self.best, self.loss = self.candidate, np.inf
         self.iterations = 0
-        # At the origin all levels are equally likely, and a guess has to do better than that.
-        self.loss = np.inf if guess is None else objective.rows * np.log(len(objective.levels))
-        self.candidate = self.best if guess is None else np.array(guess)
-        self._expected_gain = None
+        self._expected_gain = np.inf
+
+    @property
+    def done(self) -> bool:
+        """Whether another step would gain next to nothing, or none is allowed."""
+        return self._expected_gain < _TOLERANCE * self.loss or self.iterations == MAX_ITERATIONS
 
     def advance(self, sums: np.ndarray) -> None:
         """Take in the sums at the candidate, and choose the next one."""
-        point, ridge = self.candidate, self.objective.ridge
-        loss = sums[0] + ridge @ point**2 / 2
-        if loss < self.loss:
-            gradient = sums[1 : 1 + len(point)] + ridge * point
-            hessian = sums[1 + len(point) :].reshape(len(point), -1) + np.diag(ridge)
-            scale = 1 / np.sqrt(np.maximum(np.diag(hessian), np.finfo(float).eps))
-            step = -scale * np.linalg.lstsq(hessian * np.outer(scale, scale), scale * gradient)[0]
-            self.best, self.loss, self.candidate = point, float(loss), point + step
+        loss, gradient, hessian = self.objective.with_penalty(self.candidate, sums)
+        if self.iterations == 0 and self.candidate.any() and loss > self.objective.loss_at_origin:
+            self.candidate = self.objective.origin
+        elif loss < self.loss:
+            step = _newton_step(np.nan_to_num(gradient), np.nan_to_num(hessian))
+            self.best, self.loss = self.candidate, loss
+            self.candidate = self.best + step
             self._expected_gain = -gradient @ step / 2
-        elif self._expected_gain is None:
-            self.loss, self.candidate, self._expected_gain = np.inf, self.best, np.inf
         else:
-            self.candidate = (self.best + point) / 2
+            self.candidate = (self.best + self.candidate) / 2
             self._expected_gain /= 2
         self.iterations += 1
-        self.done = self._expected_gain < _TOLERANCE * self.loss or self.iterations == MAX_ITERATIONS
 
 
 def minimise(objective: Objective, values: np.ndarray, labels: np.ndarray) -> NewtonSearch:
     """Finish a search on rows that one task holds, which may be a sample of the objective's."""
-    search = NewtonSearch(objective)
+    search, scale = NewtonSearch(objective), objective.rows / len(labels)
     while not search.done:
-        search.advance(objective.sums(search.candidate, values, labels) * objective.rows / len(labels))
+        search.advance(scale * objective.sums(search.candidate, values, labels))
     return search
+
+
+def _newton_step(gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
+    """Solve with the diagonal scaled to 1, since the features differ in size by many orders."""
+    scale = 1 / np.sqrt(np.maximum(np.diag(hessian), np.finfo(float).eps))
+    return -scale * np.linalg.lstsq(hessian * np.outer(scale, scale), scale * gradient)[0]

@@ -67,6 +67,23 @@ def fit_each_subject(scored: DataFrame) -> DataFrame:
     return fits.unionByName(_fit_long(examples.where(is_long))) if found["long_rows"] else fits
 
 
+def compare_with_pooled(examples: DataFrame) -> DataFrame:
+    """Each subject's test accuracy under its own classifier and under the pooled one."""
+    (pooled,) = fit_trials(examples, [Trial()])
+    pooled.require_classifier()
+    is_right = F.col("predicted_level") == F.col("risk_level")
+    shared = (
+        predict_held_out(examples, [pooled])
+        .groupBy("subject_id")
+        .agg((F.count_if(is_right) / F.count("*")).alias("pooled_accuracy"))
+    )
+    own = fit_each_subject(examples).select(
+        "subject_id", "status", "train_rows", "test_rows", F.col("accuracy").alias("own_accuracy")
+    )
+    gain = F.col("own_accuracy") - F.col("pooled_accuracy")
+    return own.join(shared, "subject_id").withColumn("gain", gain)
+
+
 def _fit_in_task(history: pa.Table) -> dict:
     trains = history["split_name"].to_numpy() == TRAIN
     sizes = {

@@ -44,7 +44,8 @@ def profile_subjects(days: DataFrame, profiles: int = 4, starts: int = 8) -> Dat
         .orderBy("centre")
         .collect()
     )
-    profile = F.array_position(F.lit([group.prediction for group in groups]), F.col("prediction")) - 1
+    by_heart_rate = F.lit([group.prediction for group in groups])
+    profile = F.array_position(by_heart_rate, F.col("prediction")) - 1
     centre = F.lit([group.centre for group in groups])[profile]
     distance = F.sqrt(sum((own - centre[axis]) ** 2 for axis, own in enumerate(point)))
     return grouped.select(

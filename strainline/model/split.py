@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strainline.schemas import DAY_KEY, MODEL_FEATURES, RISK_LEVELS
+from strainline.schemas import DAY_KEY, MODEL_FEATURES
 from strainline.sources.scratch import materialize_with
 
 logger = logging.getLogger(__name__)
@@ -59,15 +59,12 @@ def split_by_time(
     """Store scored rows as examples and log the split. Fails below ``min_rows`` rows in all."""
     wanted = [*DAY_KEY, "checkin_id", "row_no", "group_rows", *MODEL_FEATURES, "risk_level"]
     rows = with_split(scored.select(*(name for name in wanted if name in scored.columns)), share)
-    trains = F.col("split_name") == TRAIN
-    per_level = {name: F.count_if(trains & (F.col("risk_level") == name)) for name in RISK_LEVELS}
-    examples, counts = materialize_with(rows, "examples", test=F.count_if(~trains), **per_level)
-    test_rows = counts.pop("test")
-    train_rows = sum(counts.values())
-    if train_rows + test_rows < min_rows:
+    counts = {name: F.count_if(F.col("split_name") == name) for name in (TRAIN, TEST)}
+    examples, sizes = materialize_with(rows, "examples", **counts)
+    if sum(sizes.values()) < min_rows:
         raise ValueError(
             f"Training needs at least {min_rows} check-ins that have wearable data, "
-            f"but there are {train_rows + test_rows}"
+            f"but there are {sum(sizes.values())}"
         )
-    logger.info("Split into %d training and %d test rows; training: %s", train_rows, test_rows, counts)
-    return Split(examples, train_rows, test_rows)
+    logger.info("Split into %d training rows and %d test rows", sizes[TRAIN], sizes[TEST])
+    return Split(examples, sizes[TRAIN], sizes[TEST])

@@ -82,7 +82,7 @@ def match_coverage(days: DataFrame, checkins: DataFrame) -> DataFrame:
 
 
 def _tie_breakers(checkins: DataFrame) -> list[str]:
-    """Lines from hand-kept sheets have no id. They go by their answers, then by where they stood."""
+    """Lines from sheets have no id. They go by their answers, then by where they stood."""
     if "checkin_id" in checkins.columns:
         return ["checkin_id"]
     return [name for name in (*CHECKIN_ANSWERS, "file_id", "line_no") if name in checkins.columns]

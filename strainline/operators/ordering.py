@@ -130,7 +130,7 @@ def with_running_totals(
 def accumulate(
     rows: DataFrame, keys: Sequence[str], order: str, accumulators: Accumulators
 ) -> DataFrame:
-    """Add ``running_NAME`` for each accumulator, over the group's rows up to the row's ``order``."""
+    """Add ``running_NAME`` for each accumulator, over the group up to the row's ``order``."""
     so_far = Window.partitionBy(*keys).orderBy(order)
     return rows.withColumns({f"running_{n}": f(n).over(so_far) for n, f in accumulators.items()})
 
@@ -138,7 +138,7 @@ def accumulate(
 def accumulate_in_blocks(
     rows: DataFrame, keys: Sequence[str], order: str, accumulators: Accumulators
 ) -> DataFrame:
-    """``accumulate`` for crowded groups. Each block is led by a row that sums up those before it."""
+    """``accumulate`` for crowded groups. A row that sums up earlier blocks leads each block."""
     blocks = _sorted_blocks(rows, keys, [F.col(order)])
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (

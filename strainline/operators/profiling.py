@@ -95,7 +95,8 @@ def describe_cohort(days: DataFrame) -> DataFrame:
 
 def cohort_trend(days: DataFrame) -> DataFrame:
     """The cohort's mean and exact quartiles of each metric on each date."""
-    bands = exact_quantiles(metric_values(days), ["local_date", "metric"], "metric_value", QUARTILES)
+    values = metric_values(days)
+    bands = exact_quantiles(values, ["local_date", "metric"], "metric_value", QUARTILES)
     return bands.withColumnRenamed("value_count", "subject_count")
 
 

@@ -1,8 +1,9 @@
-"""How training on one day shows in the following days."""
+"""How training shows in the following days, and whether a week leaves room to recover."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strainline.functions.times import week_start
 from strainline.operators.checkins import latest_per_day
 from strainline.operators.daily import finite_metrics
 from strainline.operators.features import by_day_number, next_day, with_day_number
@@ -54,3 +55,24 @@ def recovery_after_activity(days: DataFrame, checkins: DataFrame) -> DataFrame:
         .groupBy("subject_id", "activity")
         .agg(F.count("*").alias("day_count"), *(F.avg(name).alias(name) for name in effects))
     )
+
+
+def weekly_strain(days: DataFrame) -> DataFrame:
+    """Each subject's weekly load, monotony and strain, after Foster (1998).
+
+    Monotony is the mean daily exercise over its standard deviation, so it is high when there are
+    no easy days; strain is load times monotony. A recorded day without exercise is a day of rest.
+    """
+    minutes = F.zeroifnull("workout_minutes")
+    varies = F.min(minutes) < F.max(minutes)
+    return (
+        finite_metrics(days)
+        .groupBy("subject_id", week_start(F.col("local_date")).alias("week_start"))
+        .agg(
+            F.count("*").alias("day_count"),
+            F.count_if(minutes == 0).alias("rest_days"),
+            F.sum(minutes).alias("weekly_load"),
+            F.when(varies, F.try_divide(F.avg(minutes), F.stddev(minutes))).alias("monotony"),
+        )
+        .withColumn("strain", F.col("weekly_load") * F.col("monotony"))
+    )

@@ -11,7 +11,7 @@ from strainline.operators.daily import finite_metrics
 from strainline.operators.features import next_day
 from strainline.operators.ordering import rank_all
 from strainline.operators.scoring import HIGH_SCORE, MEDIUM_SCORE, level_of
-from strainline.schemas import DAY_KEY, RISK_LEVELS
+from strainline.schemas import DAY_KEY, METRICS, RISK_LEVELS
 from strainline.sources.scratch import materialize
 
 SLEEP_GOAL_HOURS = 7
@@ -50,6 +50,23 @@ def find_episodes(scored: DataFrame) -> DataFrame:
     )
 
 
+def profile_around_episodes(days: DataFrame, scored: DataFrame, span: int = 7) -> DataFrame:
+    """How far each metric lies from the subject's own mean around the start of an episode."""
+    subject = Window.partitionBy("subject_id")
+    deviations = {metric: F.col(metric) - F.avg(metric).over(subject) for metric in METRICS}
+    return (
+        find_episodes(scored)
+        .withColumn("day_offset", F.explode(F.sequence(F.lit(-span), F.lit(span))))
+        .withColumn("local_date", F.date_add("first_date", "day_offset"))
+        .join(finite_metrics(days).withColumns(deviations), DAY_KEY)
+        .groupBy("day_offset")
+        .agg(
+            F.count("*").alias("day_count"),
+            *(F.avg(metric).alias(f"{metric}_deviation") for metric in METRICS),
+        )
+    )
+
+
 def count_transitions(scored: DataFrame) -> DataFrame:
     """How often each level is followed by each level on the very next date, zero cells included."""
     today, tomorrow = F.col("risk_level"), F.col("next_level")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from strainline.functions.rows import computed_once
 from strainline.operators.quantiles import exact_quantiles
 from strainline.operators.scoring import HIGH_SCORE, STANDARD_RULES, Rule, level_of, total_points
-from strainline.schemas import RISK_LEVELS
+from strainline.schemas import DAY_KEY, RISK_LEVELS
 from strainline.sources.scratch import materialize
 
 _STANDARD = {rule.name: rule for rule in STANDARD_RULES}
@@ -83,6 +83,21 @@ def count_rule_patterns(scored: DataFrame) -> DataFrame:
     )
 
 
+def checkin_rate_per_score(scored_days: DataFrame, checkins: DataFrame) -> DataFrame:
+    """The share of days that have a check-in, at each score of the wearable data alone.
+
+    Only days with a check-in are ever trained on, so a share that falls with the score means that
+    the classifier sees too few of the bad days.
+    """
+    rated = checkins.select(*DAY_KEY, F.lit(True).alias("rated")).dropna().distinct()
+    return (
+        scored_days.join(rated, DAY_KEY, "left")
+        .groupBy("risk_score")
+        .agg(F.count("*").alias("day_count"), F.count("rated").alias("rated_days"))
+        .withColumn("checkin_rate", F.col("rated_days") / F.col("day_count"))
+    )
+
+
 def readiness_per_score(scored: DataFrame) -> DataFrame:
     """Self-rated readiness at each score, in absolute terms and against the subject's own mean.
 

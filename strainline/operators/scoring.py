@@ -12,7 +12,6 @@ from strainline.functions.numbers import COMPARISONS, compare, finite
 from strainline.functions.rows import computed_once
 from strainline.operators.checkins import last_rows, match_days
 from strainline.operators.features import LOOKBACK_ROWS, add_features, combine
-from strainline.operators.ordering import Grouping
 from strainline.operators.paging import Page, apply_in_pages
 from strainline.sources.scratch import materialize
 

@@ -116,6 +116,11 @@ def lagged_load_correlation(spark: SparkSession, warehouse: str) -> DataFrame:
     return recovery.correlate_lagged_load(load(spark, warehouse, _HISTORY))
 
 
+def training_monotony(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Each subject's weeks by load, by lack of variation, and by the strain of both together."""
+    return recovery.weekly_strain(load(spark, warehouse, _HISTORY))
+
+
 def subject_clusters(spark: SparkSession, warehouse: str) -> DataFrame:
     """The subjects grouped into four recovery profiles."""
     return profile_subjects(load(spark, warehouse, _HISTORY))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strainline.jobs import end_to_end, training
-from strainline.model import drift, evaluation, forecast, studies
+from strainline.model import drift, evaluation, forecast, personal, studies
 from strainline.model.classifier import list_terms, predict_with_stored, probability
 from strainline.model.preparation import weigh_levels
 from strainline.model.split import is_training_row, split_by_time
@@ -27,9 +27,8 @@ _ROW_KEY = (*DAY_KEY, "checkin_id")
 
 def chronological_split(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each subject's rows divided into earlier ones for training and later ones for testing."""
-    examples = split_by_time(scored_rows(spark, warehouse)).examples
-    subject_rows = F.col("group_rows").alias("subject_rows")
-    return examples.select(*_ROW_KEY, "row_no", subject_rows, "split_name")
+    places = combined_rows(spark, warehouse).select(*_ROW_KEY, "row_no", "group_rows")
+    return split_by_time(places).examples.withColumnRenamed("group_rows", "subject_rows")
 
 
 def median_impute(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -65,7 +64,8 @@ def logistic_fit(spark: SparkSession, warehouse: str) -> DataFrame:
 def predict_risk(spark: SparkSession, warehouse: str) -> DataFrame:
     """What the saved pooled classifier predicts for every held-out row."""
     split = split_by_time(scored_rows(spark, warehouse), min_rows=0)
-    predictions = predict_with_stored(split.test, training.fit_and_save(split, output_folder(spark)))
+    model = training.fit_and_save(split, output_folder(spark))
+    predictions = predict_with_stored(split.test, model)
     chances = (probability(level).alias(f"p_{level}") for level in RISK_LEVELS)
     return predictions.select(*_ROW_KEY, "risk_level", "predicted_level", *chances)
 
@@ -78,10 +78,14 @@ def train_and_evaluate(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def files_to_evaluated_model(spark: SparkSession, warehouse: str) -> DataFrame:
     """The confusion matrix of a classifier trained all the way from uploaded files."""
-    unpack = (partial(as_files, spark, warehouse, name) for name in ("export_files", "checkin_files"))
-    trained = end_to_end.run_all(spark, *run_together(spark, *unpack), output_folder(spark))
+    exports, sheets = run_together(
+        spark,
+        partial(as_files, spark, warehouse, "export_files"),
+        partial(as_files, spark, warehouse, "checkin_files"),
+    )
+    cells = end_to_end.run_all(spark, exports, sheets, output_folder(spark)).confusion_matrix
     actual_rows = F.sum("row_count").over(Window.partitionBy("actual_level")).alias("actual_rows")
-    return trained.confusion_matrix.select("actual_level", "predicted_level", "row_count", actual_rows)
+    return cells.select("actual_level", "predicted_level", "row_count", actual_rows)
 
 
 def train_personal_models(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -89,6 +93,11 @@ def train_personal_models(spark: SparkSession, warehouse: str) -> DataFrame:
     return training.fit_each_and_save(scored_rows(spark, warehouse), output_folder(spark))
 
 
+def personal_versus_pooled(spark: SparkSession, warehouse: str) -> DataFrame:
+    """For each subject, what a classifier of its own gains over the pooled one."""
+    return personal.compare_with_pooled(split_by_time(scored_rows(spark, warehouse)).examples)
+
+
 def saved_model_scoring(spark: SparkSession, warehouse: str) -> DataFrame:
     """What each stored classifier predicts for every combined row."""
     rows, models = combined_rows(spark, warehouse), load(spark, warehouse, "saved_models")
@@ -110,6 +119,18 @@ def high_risk_threshold_curve(spark: SparkSession, warehouse: str) -> DataFrame:
     return evaluation.alert_curve(*_held_out(spark, warehouse))
 
 
+def high_risk_calibration(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Each stored classifier's high-risk probabilities against how often they came true."""
+    predictions, _ = _held_out(spark, warehouse)
+    return evaluation.calibration(predictions)
+
+
+def high_risk_ranking(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Each stored classifier's exact ROC area and average precision for high risk."""
+    predictions, _ = _held_out(spark, warehouse)
+    return evaluation.ranking_quality(predictions)
+
+
 def walk_forward_validation(spark: SparkSession, warehouse: str) -> DataFrame:
     """The classifier's test figures over four successive splits in time."""
     return studies.validate_forward(scored_rows(spark, warehouse))

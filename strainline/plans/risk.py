@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strainline import schemas
 from strainline.jobs import combined, upserts
-from strainline.operators import risk_history, rule_analysis, scoring
+from strainline.operators import features, risk_history, rule_analysis, scoring
 from strainline.plans.inputs import combined_csv, combined_rows, output_folder, scored_rows
 from strainline.sources.warehouse import load, table_path
 
@@ -52,11 +52,23 @@ def readiness_by_risk_score(spark: SparkSession, warehouse: str) -> DataFrame:
     return rule_analysis.readiness_per_score(scored_rows(spark, warehouse))
 
 
+def checkin_rate_by_risk(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Whether subjects skip their check-in more often on days that look bad from the wrist."""
+    days = scoring.add_risk(features.add_daily_features(load(spark, warehouse, "daily_history")))
+    return rule_analysis.checkin_rate_per_score(days, load(spark, warehouse, "checkins"))
+
+
 def high_risk_episodes(spark: SparkSession, warehouse: str) -> DataFrame:
     """Runs of high-risk days, and how long the return to low risk took."""
     return risk_history.find_episodes(scored_rows(spark, warehouse))
 
 
+def episode_lead_up(spark: SparkSession, warehouse: str) -> DataFrame:
+    """How the four metrics typically move in the weeks before and after an episode begins."""
+    days = load(spark, warehouse, "daily_history")
+    return risk_history.profile_around_episodes(days, scored_rows(spark, warehouse))
+
+
 def risk_level_transitions(spark: SparkSession, warehouse: str) -> DataFrame:
     """How risk levels carry over from one day to the next."""
     return risk_history.count_transitions(scored_rows(spark, warehouse))

@@ -1,6 +1,7 @@
 -- Uses: held_out_predictions
 WITH by_actual AS (
-    SELECT model_name, risk_level AS truth, predicted_level AS guess, unnest([0, 1, 2]) AS actual_index
+    SELECT
+        model_name, risk_level AS truth, predicted_level AS guess, unnest([0, 1, 2]) AS actual_index
     FROM held_out_predictions
 ), cells AS (
     SELECT

@@ -14,7 +14,9 @@ WITH cells AS (
         count(amount) FILTER (NOT trains) OVER up_to
             / nullif(count(amount) FILTER (NOT trains) OVER whole, 0) AS test_share
     FROM cells
-    WINDOW whole AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY round(amount, 6))
+    WINDOW
+        whole AS (PARTITION BY feature),
+        up_to AS (PARTITION BY feature ORDER BY round(amount, 6))
 )
 SELECT
     feature,

@@ -2,7 +2,8 @@
 WITH high AS (
     SELECT
         *,
-        local_date - CAST(row_number() OVER (PARTITION BY subject_id ORDER BY local_date) AS INT) AS run
+        local_date - CAST(row_number() OVER (PARTITION BY subject_id ORDER BY local_date) AS INT)
+            AS run
     FROM scored_dates
     WHERE risk_score >= 6
 ), episodes AS (

@@ -3,7 +3,8 @@ WITH missing AS (
     SELECT
         subject_id,
         local_date,
-        local_date - CAST(row_number() OVER (PARTITION BY subject_id ORDER BY local_date) AS INT) AS gap
+        local_date - CAST(row_number() OVER (PARTITION BY subject_id ORDER BY local_date) AS INT)
+            AS gap
     FROM calendar_spine
     WHERE NOT observed
 )

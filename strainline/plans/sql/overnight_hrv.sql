@@ -2,7 +2,9 @@
 WITH readings AS (
     SELECT subject_id, local_date, hrv, EXISTS (
         SELECT 1 FROM sleep_intervals s
-        WHERE s.subject_id = c.subject_id AND s.start_time <= c.start_time AND s.end_time > c.start_time
+        WHERE s.subject_id = c.subject_id
+          AND s.start_time <= c.start_time
+          AND s.end_time > c.start_time
     ) AS asleep
     FROM contributions c
     WHERE hrv IS NOT NULL

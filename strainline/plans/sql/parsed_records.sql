@@ -4,7 +4,9 @@ WITH times AS (
         text,
         CAST(left(text, 10) AS DATE) AS written_date,
         make_timestamp(epoch_us(strptime(text, '%Y-%m-%d %H:%M:%S %z'))) AS instant
-    FROM (SELECT start_date FROM wearable_records UNION SELECT end_date FROM wearable_records) t(text)
+    FROM (
+        SELECT start_date FROM wearable_records UNION SELECT end_date FROM wearable_records
+    ) t(text)
     WHERE regexp_full_match(text, '\d{4}-\d\d-\d\d \d\d:\d\d:[0-5]\d [+-]\d\d[0-5]\d')
       AND left(text, 4) > '0000'
       AND right(text, 4) <= '1800'

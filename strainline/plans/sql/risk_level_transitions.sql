@@ -12,7 +12,8 @@ SELECT
     from_level,
     to_level,
     count(subject_id) AS transition_count,
-    transition_count / nullif(sum(transition_count) OVER (PARTITION BY from_level), 0) AS probability
+    transition_count / nullif(sum(transition_count) OVER (PARTITION BY from_level), 0)
+        AS probability
 FROM cells
 LEFT JOIN moves USING (from_level, to_level)
 GROUP BY from_level, to_level

@@ -9,7 +9,8 @@ WITH paused AS (
         PARTITION BY subject_id ORDER BY start_time ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
     )
 ), numbered AS (
-    SELECT *, count(*) FILTER (pause > 3600) OVER (PARTITION BY subject_id ORDER BY place) AS sleep_no
+    SELECT
+        *, count(*) FILTER (pause > 3600) OVER (PARTITION BY subject_id ORDER BY place) AS sleep_no
     FROM paused
 )
 SELECT

@@ -29,12 +29,14 @@ def export_inspection(spark: SparkSession, warehouse: str) -> DataFrame:
 def export_to_daily_metrics(spark: SparkSession, warehouse: str) -> DataFrame:
     """The daily metrics of each subject's newest well-formed export."""
     exports = as_files(spark, warehouse, "export_files")
-    return read_daily_csv(spark, daily.daily_from_exports(spark, exports, output_folder(spark)).path)
+    written = daily.daily_from_exports(spark, exports, output_folder(spark))
+    return read_daily_csv(spark, written.path)
 
 
 def export_changes(spark: SparkSession, warehouse: str) -> DataFrame:
     """Per export, the records added, removed and unchanged since the subject's previous one."""
-    return ingest.compare_exports(spark, table_path(warehouse, "export_files"), output_folder(spark))
+    archive = table_path(warehouse, "export_files")
+    return ingest.compare_exports(spark, archive, output_folder(spark))
 
 
 def checkin_csv_ingest(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -64,7 +64,8 @@ def read_csv(
     rows = reader.csv(path, StructType(list(fields)), multiLine=bool(extras)).toDF(*names)
     if "subject_id" not in names:
         rows = rows.withColumn("subject_id", F.lit(schemas.SOLE_SUBJECT).cast("bigint"))
-    return rows.select(*(_clean(n, kind) for n, kind in schema.items() if n in rows.columns), *extras)
+    known = [_clean(name, kind) for name, kind in schema.items() if name in rows.columns]
+    return rows.select(*known, *extras)
 
 
 def read_daily_csv(spark: SparkSession, path: str) -> DataFrame:

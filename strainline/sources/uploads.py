@@ -66,7 +66,7 @@ def read_uploads(spark: SparkSession, path: str, kind: UploadKind) -> DataFrame:
         return uploads_in_archive(read_table(spark, path, kind.archive), kind)
     files, total = materialize_with(list_files(spark, path), "listing", size=F.sum("size"))
     tasks = max(spark.sparkContext.defaultParallelism, (total["size"] or 0) // _TASK_BYTES)
-    return uploads_among(files.repartition(tasks, "uri"), kind)
+    return uploads_among(files, kind, tasks)
 
 
 def no_uploads(spark: SparkSession, kind: UploadKind) -> DataFrame:
@@ -80,22 +80,29 @@ def uploads_in_archive(archive: DataFrame, kind: UploadKind) -> DataFrame:
     return archive.select(*kind.identity, F.lit(None).cast("string").alias("uri"), content)
 
 
-def uploads_among(files: DataFrame, kind: UploadKind) -> DataFrame:
-    """The uploads in a table or stream of files, given by ``uri`` and time ``modified``."""
+def uploads_among(files: DataFrame, kind: UploadKind, tasks: int) -> DataFrame:
+    """The uploads in a table of files, given by ``uri`` and time ``modified``, dealt out to tasks.
+
+    An upload that was delivered to two places counts once.
+    """
     uri = F.col("uri")
 
     def number(pattern: str, group: int) -> Column:
         return F.regexp_extract(uri, pattern, group).try_cast("bigint")
 
     subject, upload, received = (number(_NAME_PATTERN, group) for group in (1, 2, 3))
-    sole_subject = F.lit(schemas.SOLE_SUBJECT)
-    arrived = uri.endswith(f".{kind.extension}")
-    return files.where(arrived | uri.endswith(f".{kind.extension}{MISSING_SUFFIX}")).select(
-        F.coalesce(upload, F.xxhash64(uri)).alias(kind.id_column),
-        F.coalesce(subject, number(_FOLDER_PATTERN, 1), sole_subject).alias("subject_id"),
-        F.coalesce(F.timestamp_micros(received), "modified").alias("received_at"),
-        F.when(arrived, uri).alias("uri"),
-        F.lit(None).cast("binary").alias("content"),
+    identity = {
+        kind.id_column: F.coalesce(upload, F.xxhash64(uri)),
+        "subject_id": F.coalesce(subject, number(_FOLDER_PATTERN, 1), F.lit(schemas.SOLE_SUBJECT)),
+        "received_at": F.coalesce(F.timestamp_micros(received), "modified"),
+    }
+    arrived = F.lower(uri).endswith(f".{kind.extension}")
+    return (
+        files.where(arrived | uri.endswith(f".{kind.extension}{MISSING_SUFFIX}"))
+        .withColumns(identity)
+        .repartition(tasks, *identity)
+        .groupBy(*identity)
+        .agg(F.max(F.when(arrived, uri)).alias("uri"), F.lit(None).cast("binary").alias("content"))
     )
 
 

@@ -89,7 +89,8 @@ class KeyedTable:
     def changed_in(self, version: int) -> DataFrame:
         """The rows that one version wrote."""
         changes = self._changes.read(version + 1, since=version)
-        return changes.where((F.col("version") == version) & ~F.col("deleted")).select(*self.columns)
+        written = changes.where((F.col("version") == version) & ~F.col("deleted"))
+        return written.select(*self.columns)
 
     def upsert(self, version: int, rows: DataFrame) -> None:
         """Let the rows take the place of all stored rows that share their key."""
@@ -101,7 +102,8 @@ class KeyedTable:
         before = old.select(*self.key, F.struct(*values).alias("old"))
         after = new.select(*self.key, F.struct(*values).alias("new"))
         differing = before.join(after, self.key, "full").where(~F.equal_null("old", "new"))
-        self._commit(version, differing.select(*self.key, "new.*", F.isnull("new").alias("deleted")))
+        changes = differing.select(*self.key, "new.*", F.isnull("new").alias("deleted"))
+        self._commit(version, changes)
 
     def _commit(self, version: int, changes: DataFrame) -> None:
         changes = changes.withColumn("version", F.lit(version))

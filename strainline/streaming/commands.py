@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from strainline.schemas import CHECKINS, DAILY, RECORDS, SAVED_MODELS
 from strainline.sources import folders
 from strainline.sources.tables import read_table, write_table
-from strainline.sources.uploads import EXPORTS
 from strainline.streaming.daily import ExportRefresh, LiveDailyMetrics
-from strainline.streaming.feeds import watch_table, watch_uploads
+from strainline.streaming.feeds import watch_files, watch_table
 from strainline.streaming.landing import DistinctRecords, IngestQuality
 from strainline.streaming.risk import LatestPredictions, RiskAlerts
 from strainline.streaming.sessions import LiveSleeps, SilenceWatch
@@ -20,7 +19,7 @@ from strainline.streaming.sessions import LiveSleeps, SilenceWatch
 def follow_exports(spark: SparkSession, exports: str, output: str, every: str = "") -> DataFrame:
     """Keep each subject's daily metrics equal to the newest usable XML export in a folder."""
     job = ExportRefresh(spark, output)
-    days = job.run(watch_uploads(spark, exports, EXPORTS), every=every)
+    days = job.run(watch_files(spark, exports), every=every)
     write_table(job.rejected(exports), folders.child(output, "rejected_exports"))
     return days
 

@@ -31,8 +31,15 @@ class LiveDailyMetrics(StreamJob):
         self.days = self.keyed_table("daily_metrics", _LIVE_DAYS, DAY_KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        arrivals = F.count("*").alias("record_count"), F.max("received_at").alias("last_received_at")
-        return contributions(stream).groupBy(*DAY_KEY).agg(*metric_aggregates(), *arrivals)
+        return (
+            contributions(stream)
+            .groupBy(*DAY_KEY)
+            .agg(
+                *metric_aggregates(),
+                F.count("*").alias("record_count"),
+                F.max("received_at").alias("last_received_at"),
+            )
+        )
 
     def absorb(self, batch: DataFrame, version: int) -> None:
         self.days.upsert(version, batch)
@@ -42,7 +49,7 @@ class LiveDailyMetrics(StreamJob):
 
 
 class ExportRefresh(StreamJob):
-    """Keeps each subject's days equal to those of the newest usable export in a stream of uploads.
+    """Keeps each subject's days equal to those of the newest usable export in a stream of files.
 
     An undated row is stored along with the days, so even an export without any bars older ones.
     """
@@ -53,9 +60,8 @@ class ExportRefresh(StreamJob):
         self.rejections = self.append_table("rejections", _REJECTED)
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        spread = batch.repartition(shuffle_partitions(batch), *EXPORTS.identity)
-        once_each = spread.dropDuplicates(EXPORTS.identity)
-        reduced = materialize(reduce_exports(parse_exports(once_each)), "export-days")
+        uploads = uploads_among(batch, EXPORTS, shuffle_partitions(batch))
+        reduced = materialize(reduce_exports(parse_exports(uploads)), "export-days")
         self.rejections.append(version, rejected_exports(reduced))
 
         recency = F.struct("received_at", "export_id")
@@ -73,5 +79,6 @@ class ExportRefresh(StreamJob):
 
     def rejected(self, folder: str) -> DataFrame:
         """The rejected files with their reasons, the watched folder's empty ones included."""
-        empty = uploads_among(list_files(self.spark, folder).where(F.col("size") == 0), EXPORTS)
-        return self.rejections.read().unionByName(rejected_exports(parse_exports(empty))).distinct()
+        empty = list_files(self.spark, folder).where(F.col("size") == 0)
+        unseen = parse_exports(uploads_among(empty, EXPORTS, shuffle_partitions(empty)))
+        return self.rejections.read().unionByName(rejected_exports(unseen)).distinct()

@@ -3,13 +3,12 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from strainline.schemas import Schema, ddl
 from strainline.sources import folders
 from strainline.sources.scratch import scratch_folder
-from strainline.sources.uploads import UploadKind, unpack_archive, uploads_among
+from strainline.sources.uploads import UploadKind, unpack_archive
 
 REPLAY_BATCHES = 3
 
@@ -25,15 +24,10 @@ def watch_table(
     return _reader(spark, folder, files_per_batch).schema(ddl(schema)).parquet(folder)
 
 
-def watch_uploads(
-    spark: SparkSession, folder: str, kind: UploadKind, files_per_batch: int | None = None
-) -> DataFrame:
-    """The uploads that appear in a folder. Spark passes over files that have no bytes."""
+def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The ``uri`` and time ``modified`` of the files that appear in a folder, unless empty."""
     files = _reader(spark, folder, files_per_batch).load(folder, "binaryFile", _FILE_LAYOUT)
-    located = files.select(
-        F.col("_metadata.file_path").alias("uri"), F.col("modificationTime").alias("modified")
-    )
-    return uploads_among(located, kind)
+    return files.select("_metadata.file_path", "modificationTime").toDF("uri", "modified")
 
 
 def replay_table(table: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
@@ -49,7 +43,7 @@ def replay_table(table: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
 def replay_archive(archive: DataFrame, folder: str, kind: UploadKind) -> DataFrame:
     """Unpack an archive into a folder, and stream that in ``REPLAY_BATCHES`` batches."""
     files = unpack_archive(archive, folder, kind)
-    return watch_uploads(archive.sparkSession, folder, kind, math.ceil(files / REPLAY_BATCHES))
+    return watch_files(archive.sparkSession, folder, math.ceil(files / REPLAY_BATCHES))
 
 
 def _reader(spark: SparkSession, folder: str, files_per_batch: int | None) -> DataStreamReader:

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,9 +42,9 @@ class StreamJob(ABC):
             writer.start().awaitTermination()
         return self.result()
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """Transform the stream before it is cut into batches."""
-        return stream
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        """Turn the job's input streams into the one that is cut into batches."""
+        return reduce(DataFrame.unionByName, streams)
 
     @abstractmethod
     def absorb(self, batch: DataFrame, version: int) -> None:

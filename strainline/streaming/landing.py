@@ -89,9 +89,9 @@ class IngestQuality(StreamJob):
     @staticmethod
     def _tally(records: DataFrame) -> DataFrame:
         received_at, delay = F.col("received_at"), F.col("delay")
-        timed = computed_once(delay=seconds_between(parse_instant(F.col("start_date")), received_at))
+        start = parse_instant(F.col("start_date"))
         return (
-            records.select("*", timed)
+            records.select("*", computed_once(delay=seconds_between(start, received_at)))
             .groupBy(utc_hour(received_at).alias("hour_start"), "subject_id")
             .agg(
                 F.count("*").alias("record_count"),

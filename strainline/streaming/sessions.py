@@ -74,12 +74,11 @@ class SilenceWatch(StreamJob):
             arrival=F.max(F.unix_micros("end_time")),
         )
         present = F.timestamp_micros(F.lit(newest["arrival"]).cast("bigint"))
-        resumed_at = F.lead("start_time").over(Window.partitionBy("subject_id").orderBy("start_time"))
+        in_order = Window.partitionBy("subject_id").orderBy("start_time")
         hours = seconds_between(F.col("end_time"), F.coalesce("resumed_at", present)) / HOUR_SECONDS
-        followed = runs.withColumn("resumed_at", resumed_at)
-        self.runs.revise(
-            version, stored, followed.withColumn("silent_hours", F.when(hours > SILENCE_HOURS, hours))
-        )
+        followed = runs.withColumn("resumed_at", F.lead("start_time").over(in_order))
+        timed = followed.withColumn("silent_hours", F.when(hours > SILENCE_HOURS, hours))
+        self.runs.revise(version, stored, timed)
 
     def result(self) -> DataFrame:
         silences = self.runs.read().where(F.col("silent_hours").isNotNull())

@@ -31,7 +31,8 @@ def records_in(xml_text: str | None) -> list[tuple] | None:
 
 def usable_exports(warehouse: str) -> list[dict]:
     """The well-formed exports with their records, oldest first."""
-    files = [{**f, "records": records_in(f["xml_text"])} for f in read_rows(warehouse, "export_files")]
+    files = read_rows(warehouse, "export_files")
+    files = [{**file, "records": records_in(file["xml_text"])} for file in files]
     usable = [file for file in files if file["records"] is not None]
     return sorted(usable, key=lambda file: (file["received_at"], file["export_id"]))
 
@@ -44,7 +45,7 @@ def days_of_newest_exports(warehouse: str) -> pa.Table:
         for fields in file["records"]
     ]
     days = defined(warehouse, "daily_metrics", wearable_records=as_arrow(records, schemas.RECORDS))
-    named = [{**day, "export_id": newest[day["subject_id"]]["export_id"]} for day in days.to_pylist()]
+    named = [{**newest[day["subject_id"]], **day} for day in days.to_pylist()]
     return as_arrow(named, schemas.EXPORT_DAILY)
 
 
@@ -128,10 +129,12 @@ class Problem:
         point = np.zeros(self.shape)
         for _ in range(200):
             p = np.exp(self.log_chances(point, self.train))[:, fitted]
-            gradient = ((weight[:, None] * p - truth[:, fitted]).T @ x).ravel() + ridge * point.ravel()
+            residual = weight[:, None] * p - truth[:, fitted]
+            gradient = (residual.T @ x).ravel() + ridge * point.ravel()
             covariance = p[:, :, None] * (np.eye(p.shape[1]) - p[:, None, :])
-            hessian = np.einsum("n,nab,ni,nj->aibj", weight, covariance, x, x).reshape(point.size, -1)
-            step = np.linalg.solve(hessian + np.diag(ridge + 1e-8), gradient).reshape(self.shape)
+            curvature = np.einsum("n,nab,ni,nj->aibj", weight, covariance, x, x)
+            hessian = curvature.reshape(point.size, -1) + np.diag(ridge + 1e-8)
+            step = np.linalg.solve(hessian, gradient).reshape(self.shape)
             if gradient @ step.ravel() < 1e-10:
                 return point
             while self.loss(point - step) > self.loss(point):

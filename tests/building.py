@@ -33,10 +33,25 @@ _ARROW_TYPES = {
 
 _ODD_NUMBERS = [" 64 ", "+57", "49.", ".5", "052", "6.2e1", "-3", "", "n/a", "NaN", "inf", "1e999"]
 _ODD_NUMBERS += ["57,5", "1d", "0x1p3", "６３", "60\n", "\t60", ".", "1e", None]
-_ODD_TIMES = ["", "unknown", "2024-01-05 08:00:00", "2024-02-30 08:00:00 +0100", None]
-_ODD_TIMES += ["2024-01-05 24:00:00 +0000", "2024-01-05 08:00:60 +0000", "0000-00-00 00:00:00 +0000"]
-_ODD_TIMES += ["2024-01-05 08:00:00 +0160", "2024-01-05 08:00:00 +0100 ", "2024-1-5 8:00:00 +0100"]
-_ODD_TIMES += ["1500-01-05 08:00:00 +0100", "1969-12-31 23:59:59 -0030", "2024-01-05 08:00:00 +01:00"]
+_ODD_TIMES = [
+    None,
+    "",
+    "unknown",
+    "2024-01-05 08:00:00",
+    "2024-02-30 08:00:00 +0100",
+    "2024-01-05 24:00:00 +0000",
+    "2024-01-05 08:00:60 +0000",
+    "0000-00-00 00:00:00 +0000",
+    "2024-01-05 08:00:00 +0160",
+    "2024-01-05 08:00:00 +0100 ",
+    "2024-01-05 08:00:00 +01:00",
+    "2024-1-5 8:00:00 +0100",
+    "1500-01-05 08:00:00 +0100",
+    "1969-12-31 23:59:59 -0030",
+]
+_ODD_DATES = ["", "2024-02-30", " 2024-01-05", "soon"]
+_ODD_ANSWERS = ["", "1.0", "0.5", " 8", "33", '"6,5"', "NaN", "1e12", '"7"']
+_NOTES = ["", " sore ", '"a, b"', '"said ""go"""', '"two\r\nlines"', "a\\", "💪"]
 _NOT_FINITE = [None, math.nan, math.inf, -math.inf]
 
 
@@ -58,7 +73,8 @@ def record(kind, value, start, end=None, subject=1, unit=None, received=NOON) ->
 
 
 def segment(start_hour: float, end_hour: float, stage: str = "Asleep", **others) -> dict:
-    return record(schemas.SLEEP_TYPE, STAGE + stage, stamp(at(start_hour)), stamp(at(end_hour)), **others)
+    start, end = stamp(at(start_hour)), stamp(at(end_hour))
+    return record(schemas.SLEEP_TYPE, STAGE + stage, start, end, **others)
 
 
 def daily(number: int, subject: int = 1, **metrics) -> dict:
@@ -156,8 +172,12 @@ def _hostile_days(dice: random.Random, subjects: set[int]) -> list[dict]:
         odd = _NOT_FINITE if subject in (1, 2) else [*_NOT_FINITE, -1.0, 0.5, 250.0, 90000.0]
         return {name: _mostly(dice, value, odd) for name, value in usual.items()}
 
-    kept = [(s, n) for s in sorted(subjects) for n in range(70) if n // 8 != s and dice.random() < 0.85]
-    return [daily(number, subject, **metrics(subject)) for subject, number in kept]
+    return [
+        daily(number, subject, **metrics(subject))
+        for subject in sorted(subjects)
+        for number in range(70)
+        if number // 8 != subject and dice.random() < 0.85
+    ]
 
 
 def _hostile_checkins(dice: random.Random, subjects: list[int]) -> list[dict]:
@@ -170,7 +190,8 @@ def _hostile_checkins(dice: random.Random, subjects: list[int]) -> list[dict]:
         }
         flags = {name: _mostly(dice, dice.randrange(2), [2, None]) for name in ("bjj", "lifting")}
         entered = at(24 * number + dice.choice([-12, 0, 0, 11.99, 12, 500]))
-        return checkin(checkin_id, _mostly(dice, number, [None]), subject, entered, **ratings, **flags)
+        number = _mostly(dice, number, [None])
+        return checkin(checkin_id, number, subject, entered, **ratings, **flags)
 
     return [one(checkin_id) for checkin_id in dice.sample(range(10**6), 800)]
 
@@ -189,11 +210,11 @@ def _hostile_exports(dice: random.Random, subjects: list[int], records: list[dic
 def _hostile_sheets(dice: random.Random, subjects: list[int]) -> list[dict]:
     def field(name: str) -> str:
         if name == "date":
-            return _mostly(dice, str(day(dice.randrange(55))), ["", "2024-02-30", " 2024-01-05", "soon"])
+            return _mostly(dice, str(day(dice.randrange(55))), _ODD_DATES)
         if name == "notes":
-            return dice.choice(["", " sore ", '"a, b"', '"said ""go"""', '"two\r\nlines"', "a\\", "💪"])
+            return dice.choice(_NOTES)
         usual = dice.randrange(2) if name in ("bjj", "lifting") else dice.randrange(1, 11)
-        return _mostly(dice, str(usual), ["", "1.0", "0.5", " 8", "33", '"6,5"', "NaN", "1e12", '"7"'])
+        return _mostly(dice, str(usual), _ODD_ANSWERS)
 
     def one(file_id: int) -> dict:
         names = [*SHEET_HEADER.split(","), *dice.sample(["notes", "weight_kg", "fatigue", ""], 2)]
@@ -224,8 +245,9 @@ def _hostile_rules() -> list[dict]:
 
 def _hostile_models(dice: random.Random) -> list[dict]:
     def level(model: str, name: str, scale: float) -> dict:
-        numbers = [scale * dice.uniform(-1, 1) for _ in range(7)] + [dice.random() for _ in range(6)]
-        return dict(zip(schemas.SAVED_MODELS, [model, name, *numbers]))
+        weights = [scale * dice.uniform(-1, 1) for _ in range(7)]
+        fills = [dice.random() for _ in range(6)]
+        return dict(zip(schemas.SAVED_MODELS, [model, name, *weights, *fills]))
 
     return [
         *(level("gentle", name, 0.01) for name in schemas.RISK_LEVELS),

@@ -3,7 +3,6 @@
 from datetime import timedelta
 
 import numpy as np
-import pytest
 
 from strainline import schemas
 from strainline.model.profiles import profile_subjects
@@ -83,7 +82,8 @@ def least_spread(points: np.ndarray, tries: int = 300) -> float:
 def test_profiles_are_a_good_stable_grouping(spark, warehouse):
     days = defined(warehouse, "finite_days").to_pandas()
     means = days.groupby("subject_id")[list(schemas.METRICS)].mean().dropna()
-    found = history.subject_clusters(spark, warehouse).toPandas().set_index("subject_id").sort_index()
+    found = history.subject_clusters(spark, warehouse).toPandas()
+    found = found.set_index("subject_id").sort_index()
     np.testing.assert_allclose(found.iloc[:, :4], means)
 
     points = (means - means.mean()) / means.std(ddof=0)

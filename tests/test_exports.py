@@ -67,7 +67,10 @@ def test_the_change_table_holds_added_and_removed_records(spark, inbox, output):
     (inbox / "1_2_200.xml").write_text(heart_rates(50, 60, 70))
     compare_exports(spark, str(inbox), output)
     changes = spark.read.parquet(f"{output}/record_changes").where("export_id = 2")
-    assert tuples(changes, "value_text", "change", "copies") == [("50", "removed", 1), ("70", "added", 1)]
+    assert tuples(changes, "value_text", "change", "copies") == [
+        ("50", "removed", 1),
+        ("70", "added", 1),
+    ]
 
 
 def test_only_real_record_elements_count(spark, inbox, output):
@@ -108,6 +111,14 @@ def test_a_rerun_replaces_the_tables_and_lists_rejections(spark, inbox, output):
     ]
 
 
+def test_an_export_delivered_twice_counts_once(spark, inbox):
+    for folder in (inbox / "monday", inbox / "retries" / "tuesday"):
+        folder.mkdir(parents=True)
+        (folder / "1_1_0.xml").write_text(heart_rates(50))
+    (inbox / "1_1_0.xml.missing").touch()
+    assert tuples(inspect_exports(spark, str(inbox)), "status", "record_count") == [("ok", 1)]
+
+
 def test_an_absent_folder_gives_no_rows_and_the_full_schema(spark, tmp_path, output):
     landed = land_exports(spark, str(tmp_path / "absent"), output)
     assert dict(landed.dtypes) == LANDED

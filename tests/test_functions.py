@@ -17,8 +17,8 @@ def evaluate(spark, function, inputs, kind="string") -> dict:
 
 def test_only_finite_ascii_decimals_are_numbers(spark):
     readable = {" 64 ": 64, "+57": 57, "49.": 49, "-.5": -0.5, "052": 52, "6.2E+1": 62}
-    unreadable = ["", " ", ".", "1e", "NaN", "inf", "1e999", "57,5", "1d", "0x1p3", "６３", "6\n", None]
-    expected = readable | dict.fromkeys(unreadable)
+    unreadable = ["", " ", ".", "1e", "NaN", "inf", "1e999", "57,5", "1d", "0x1p3", "６３", "6\n"]
+    expected = readable | dict.fromkeys([*unreadable, None])
     assert evaluate(spark, parse_number, expected) == expected
 
 

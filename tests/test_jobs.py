@@ -39,7 +39,7 @@ def interrupt_last_write(folder: str) -> None:
     max(Path(folder).rglob("_SUCCESS")).unlink()
 
 
-def test_combining_reports_its_counts_and_training_recomputes_features(spark, inbox, output, caplog):
+def test_combining_reports_counts_and_loading_recomputes_features(spark, inbox, output, caplog):
     days, checkins = inbox / "days.csv", inbox / "checkins.csv"
     metrics = "".join(f"{day(n)},60,,5,70\n" for n in range(3))
     days.write_text(f"date,resting_hr,hrv,sleep_hours,workout_minutes\n{metrics}")
@@ -73,7 +73,7 @@ def test_a_stopped_run_resumes_at_the_first_unfinished_stage(spark, hostile, inb
         return cells, {part.parent.name for part in set(Path(output).glob("*/part-*")) - before}
 
     cells, written = run()
-    later_tables = {"combined", "model", "classification_report", "confusion_matrix"}
+    later_tables = {"combined", "split_sizes", "model", "classification_report", "confusion_matrix"}
     assert written >= {"daily_metrics", "rejected_exports", "refused_sheets", *later_tables}
     assert run() == (cells, set())
 
@@ -134,12 +134,14 @@ def test_stopped_or_repeated_rescoring_leaves_each_check_in_once(spark, hostile,
     interrupt_last_write(output)
     assert_same(rescore_arrivals(spark, *inputs, cutoff, output), expected)
     again = rescore_arrivals(spark, *inputs, cutoff, output).where("merge_action = 'kept'")
-    assert_same(again.select("checkin_id", "risk_score"), expected.select(["checkin_id", "risk_score"]))
+    scores = ["checkin_id", "risk_score"]
+    assert_same(again.select(scores), expected.select(scores))
 
 
 def test_check_in_batches_may_come_in_any_order_twice_or_grown(spark, output):
     first, correction = checkin(9, 0, entered=at(0), fatigue=9.0), checkin(1, 0, entered=at(2))
-    batches = [("b", [correction]), ("a", [first]), ("b", [correction, checkin(2, 0, entered=at(1))])]
+    straggler = checkin(2, 0, entered=at(1))
+    batches = [("b", [correction]), ("a", [first]), ("b", [correction, straggler])]
     current = CurrentCheckins(spark, output)
     for name, rows in batches:
         current.load(name, frame(spark, rows, schemas.CHECKINS))
@@ -159,7 +161,8 @@ def test_restarted_corrections_count_once_and_undated_ones_are_set_aside(spark,
 
 def test_one_person_can_run_the_three_jobs_from_the_command_line(spark, inbox, output, capsys):
     records = [segment(24 * n, 24 * n + 5 + n % 3) for n in range(30)]
-    records += [record(k, str(30 + n % 7), stamp(at(24 * n))) for k in schemas.NUMERIC_TYPES for n in range(30)]
+    for kind in schemas.NUMERIC_TYPES:
+        records += [record(kind, str(30 + n % 7), stamp(at(24 * n))) for n in range(30)]
     (inbox / "Export.xml").write_text(export_text(records))
     answers = [f"{day(n)},{6 + n % 4},{5 + n % 5},5,0,1,5" for n in range(30)]
     (inbox / "ratings.csv").write_text("\n".join([SHEET_HEADER, *answers]))

@@ -20,7 +20,8 @@ def rows(spark):
     number = F.col("id")
     key = F.when(number % 2 == 0, 1).when(number % 4 == 1, number % 50 + 2)
     amount = F.when(number % 7 != 0, F.hash(number) % 100)
-    return spark.range(1000).withColumns({"key": key, "tick": F.hash(number) % 40, "amount": amount})
+    tick = F.hash(number) % 40
+    return spark.range(1000).withColumns({"key": key, "tick": tick, "amount": amount})
 
 
 def test_only_the_large_groups_count_as_crowded(rows):

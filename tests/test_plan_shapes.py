@@ -20,7 +20,10 @@ def plan_of(spark, capsys):
         rows.explain()
         return capsys.readouterr().out
 
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.maxMetadataStringLength": "999",
+    }
     with unless_configured(spark, settings):
         yield explain
 

@@ -47,7 +47,7 @@ def test_rules_can_be_replaced_and_those_on_absent_columns_are_skipped(spark):
 def test_windows_count_rows_and_reach_across_gaps(spark):
     given = [(0, 50, None), (1, None, 60), (2, 52, 60), (3, 60, 1)]
     given += [(19, None, None), (20, 58, None), (21, 70, None), (22, 60, 10)]
-    days = [daily(number, resting_hr=rate, workout_minutes=minutes) for number, rate, minutes in given]
+    days = [daily(n, resting_hr=rate, workout_minutes=minutes) for n, rate, minutes in given]
     scored = add_risk(add_daily_features(frame(spark, days, schemas.DAILY))).orderBy("local_date")
     columns = [name for name in schemas.ROLLING_FEATURES if name.startswith(("resting", "workout"))]
     assert scored.select(*columns, "risk_score").collect() == [
@@ -64,7 +64,8 @@ def test_windows_count_rows_and_reach_across_gaps(spark):
 
 def test_a_long_rule_table_is_worked_off_in_pages(spark):
     sets = range(PAGE_SIZE + 3)
-    rules = [dict(zip(schemas.RISK_RULES, [f"{n:02}", "tired", "fatigue", ">", 1.0, n])) for n in sets]
+    tired = {"rule_name": "tired", "input_column": "fatigue", "comparison": ">", "threshold": 1.0}
+    rules = [{**tired, "rule_set": f"{n:02}", "points": n} for n in sets]
     rows = frame(spark, [{"fatigue": 5.0}], {"fatigue": "double"})
     scored = score_rule_sets(rows, frame(spark, rules, schemas.RISK_RULES), keep=[])
     assert tuples(scored, "rule_set", "risk_score") == [(f"{n:02}", n) for n in sets]

@@ -33,10 +33,12 @@ def test_every_sheet_gets_a_verdict(spark, warehouse):
         repeated = len(dates) - len(set(dates))
         return len(rows), len(rows) - len(dates), repeated, sum(map(is_out_of_range, rows))
 
-    assert tuples(uploads.checkin_file_validation(spark, warehouse)) == sorted(
-        (file["file_id"], file["subject_id"], *verdict(file["csv_text"]), *counts(checkins_in(file)))
-        for file in read_rows(warehouse, "checkin_files")
-    )
+    def expected(file: dict) -> tuple:
+        identity = file["file_id"], file["subject_id"]
+        return *identity, *verdict(file["csv_text"]), *counts(checkins_in(file))
+
+    files = read_rows(warehouse, "checkin_files")
+    assert tuples(uploads.checkin_file_validation(spark, warehouse)) == sorted(map(expected, files))
 
 
 def test_extra_columns_are_kept_and_refusals_name_what_is_missing(spark, inbox, output):

@@ -8,7 +8,17 @@ import pytest
 from strainline import schemas
 from strainline.sources.warehouse import table_path
 from strainline.streaming import commands
-from tests.building import at, checkin, day, export_text, read_rows, record, segment, stamp, write_rows
+from tests.building import (
+    at,
+    checkin,
+    day,
+    export_text,
+    read_rows,
+    record,
+    segment,
+    stamp,
+    write_rows,
+)
 from tests.comparing import assert_same, defined, tuples
 
 
@@ -41,7 +51,8 @@ def test_a_restart_neither_loses_nor_repeats_input(
     spark, hostile, inbox, output, follow, inputs, definition
 ):
     def run(part: slice):
-        records, checkins = (read_rows(hostile, name)[part] for name in ("wearable_records", "checkins"))
+        records = read_rows(hostile, "wearable_records")[part]
+        checkins = read_rows(hostile, "checkins")[part]
         paths = {
             "records": deliver(inbox / "records", records),
             "checkins": deliver(inbox / "checkins", checkins, schemas.CHECKINS),
@@ -66,7 +77,7 @@ def test_a_late_segment_fuses_two_stored_sleeps(spark, inbox, output):
 
 def test_a_silence_is_stored_while_open_and_closed_when_uploads_resume(spark, inbox, output):
     def run(*uploads):
-        rows = [record(None, None, None, subject=subject, received=at(hour)) for subject, hour in uploads]
+        rows = [{"subject_id": subject, "received_at": at(hour)} for subject, hour in uploads]
         silences = commands.follow_silences(spark, deliver(inbox, rows), output)
         return tuples(silences.selectExpr("subject_id", "resumed_at IS NULL", "silent_hours"))
 

@@ -67,7 +67,8 @@ def test_a_folder_of_other_files_is_never_replaced(spark, inbox):
 def test_a_keyed_table_follows_a_dictionary_across_a_snapshot(spark, output):
     table, expected = KeyedTable(spark, output, PAIRS, ["key"]), {}
     for version in range(SNAPSHOT_INTERVAL + 2):
-        old = {key: expected.pop(key) for key in (version - 3, version - 4) if key % 3 and key in expected}
+        revised = [key for key in (version - 3, version - 4) if key % 3 and key in expected]
+        old = {key: expected.pop(key) for key in revised}
         new = {version: version or None, version - 3: -version}
         table.revise(version, pairs(spark, old), pairs(spark, new))
         expected |= new

@@ -73,7 +73,7 @@ def test_the_training_job_reports_the_optimum(spark, warehouse):
 def test_training_from_files_gives_the_confusion_of_the_optimum(spark, warehouse):
     lines = [row for file in read_rows(warehouse, "checkin_files") for row in checkins_in(file)]
     lines.sort(key=lambda row: [(row[name] is None, row[name]) for name in ("fatigue", "soreness")])
-    numbered = [{**row, "checkin_id": number, "entered_at": NOON} for number, row in enumerate(lines)]
+    numbered = [{**row, "checkin_id": n, "entered_at": NOON} for n, row in enumerate(lines)]
     days, checkins = days_of_newest_exports(warehouse), as_arrow(numbered, schemas.CHECKINS)
     train, test = both_splits(examples_of(warehouse, daily_history=days, checkins=checkins))
     actual, predicted = test.risk_level, Problem(train).predict(test)
@@ -111,6 +111,28 @@ def test_personal_models_are_saved_for_trained_subjects_only(spark, small_tasks,
     assert saved == [(3, "high"), (3, "low"), (4, "high"), (4, "medium")]
 
 
+def test_each_subject_is_tested_under_its_own_and_the_pooled_classifier(spark, hostile):
+    examples = examples_of(hostile)
+    pooled = Problem(both_splits(examples)[0])
+    found = {row.subject_id: row for row in models.personal_versus_pooled(spark, hostile).collect()}
+    assert set(found) == set(examples.subject_id)
+    for subject, rows in examples.groupby("subject_id"):
+        row, (train, test) = found[subject], both_splits(rows)
+        pooled.assert_test_figures({"accuracy": row.pooled_accuracy}, test)
+        if row.status == "trained":
+            Problem(train).assert_test_figures({"accuracy": row.pooled_accuracy + row.gain}, test)
+        else:
+            assert row.gain is None
+
+
+def test_a_reading_that_overflows_does_not_stop_the_other_subjects(spark, output):
+    absurd, sound = history(["low", "high"] * 10, subject=1), history(["low", "high"] * 10, 2)
+    absurd.loc[0, "sleep_hours"] = 1e200
+    results = fit_each_and_save(spark.createDataFrame(pd.concat([absurd, sound])), output)
+    found = results.where("subject_id = 2").first().asDict()
+    Problem(sound[:16]).assert_test_figures(found, sound[16:])
+
+
 def test_walk_forward_folds(spark, warehouse):
     rows = examples_of(warehouse)
     found = {row.fold: row for row in models.walk_forward_validation(spark, warehouse).collect()}
@@ -207,7 +229,8 @@ def test_a_feature_without_training_values_is_named(spark, output, job):
 
 
 def test_a_fold_that_cannot_be_trained_has_counts_but_no_figures(spark):
-    folds = tuples(validate_forward(spark.createDataFrame(history(["low"] * 5 + ["high", "low"] * 10))))
+    scored = spark.createDataFrame(history(["low"] * 5 + ["high", "low"] * 10))
+    folds = tuples(validate_forward(scored))
     assert folds[0] == (1, 5, 5, None, None, None)
     assert None not in folds[1]
 
