@@ -5,7 +5,6 @@ the sums travel. Newton's method needs a handful of such passes where L-BFGS nee
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations_with_replacement
 
 import numpy as np
 
@@ -17,8 +16,12 @@ MAX_ITERATIONS = 1000
 # A search ends when one more step would lower the loss by less than this share of it.
 _TOLERANCE = 1e-11
 
+# Keeps the Hessian invertible where rounding has flattened it.
+_DAMPING = 1e-13
+
 # One row of coefficients per level: its intercept, then a weight for each feature.
 _SHAPE = (len(RISK_LEVELS), 1 + len(MODEL_FEATURES))
+_LEVEL_PAIRS = np.triu_indices(len(RISK_LEVELS))
 
 
 class Objective:
@@ -66,11 +69,11 @@ class Objective:
         weights = self.level_weights[labels]
         is_label = np.arange(len(RISK_LEVELS))[:, None] == labels
         loss = np.sum(weights * (np.log(total_odds) - scores[labels, np.arange(len(labels))]))
-        gradient = (chances - is_label) * weights @ design.T
+        gradient = ((chances - is_label) * weights) @ design.T
+        a, b = _LEVEL_PAIRS
+        curvature = weights * chances[a] * ((a == b)[:, None] - chances[b])
         hessian = np.zeros(_SHAPE + _SHAPE)
-        for a, b in combinations_with_replacement(self.levels, 2):
-            curvature = weights * chances[a] * ((a == b) - chances[b])
-            hessian[a, :, b] = hessian[b, :, a] = design * curvature @ design.T
+        hessian[a, :, b] = hessian[b, :, a] = (curvature[:, None] * design) @ design.T
         return np.hstack([loss, gradient[self.free], hessian[self.free][:, self.free].ravel()])
 
     def with_penalty(
@@ -154,4 +157,6 @@ def minimise(objective: Objective, values: np.ndarray, labels: np.ndarray) -> Ne
 def _newton_step(gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
     """Solve with the diagonal scaled to 1, since the features differ in size by many orders."""
     scale = 1 / np.sqrt(np.maximum(np.diag(hessian), np.finfo(float).eps))
-    return -scale * np.linalg.lstsq(hessian * np.outer(scale, scale), scale * gradient)[0]
+    scaled = hessian * np.outer(scale, scale)
+    np.fill_diagonal(scaled, 1 + _DAMPING)
+    return -scale * np.linalg.solve(scaled, scale * gradient)
