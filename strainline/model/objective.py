@@ -80,7 +80,7 @@ class Objective:
         self, point: np.ndarray, sums: np.ndarray
     ) -> tuple[float, np.ndarray, np.ndarray]:
         """The full loss, gradient and Hessian, given the sums over all rows."""
-        (loss,), gradient, hessian = np.split(sums, [1, 1 + len(point)])
+        loss, gradient, hessian = sums[0], sums[1 : 1 + len(point)], sums[1 + len(point) :]
         return (
             float(loss + self.ridge @ point**2 / 2),
             gradient + self.ridge * point,

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from strainline.model.evaluation import tally_predictions, headline_figures
+from strainline.model.evaluation import headline_figures, tally_predictions
 from strainline.model.fitting import (
     Fit,
     Trial,

@@ -58,7 +58,8 @@ def _standardised(name: str, centre: float, spread: float) -> Column:
 
 
 def _best_grouping(points: DataFrame, profiles: int, starts: int) -> KMeansModel:
-    learners = [KMeans(k=profiles, seed=seed, maxIter=300, tol=1e-3) for seed in range(starts)]
+    settings = {"k": profiles, "initSteps": profiles, "maxIter": 300, "tol": 1e-3}
+    learners = [KMeans(seed=seed, **settings) for seed in range(starts)]
     with cached(points.select("features")) as kept:
         models = run_together(points.sparkSession, *(partial(one.fit, kept) for one in learners))
     return min(models, key=lambda model: model.summary.trainingCost)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strainline.model.classifier import log_probability
-from strainline.model.evaluation import tally_predictions, headline_figures
+from strainline.model.evaluation import headline_figures, tally_predictions
 from strainline.model.fitting import Fit, Trial, fit_trials, label_index, predict_held_out
 from strainline.model.split import TEST, TRAIN, is_training_row, leading_rows, split_by_time
 from strainline.schemas import MODEL_FEATURES

@@ -17,10 +17,7 @@ def finite_ratings(checkins: DataFrame) -> DataFrame:
 
 
 def match_days(days: DataFrame, checkins: DataFrame, *also_on: str) -> DataFrame:
-    """One row per check-in that has a wearable day, holding the columns of both.
-
-    Both sides grow with the cohort, so the join strategy is left to Spark.
-    """
+    """One row per check-in that has a wearable day, holding the columns of both."""
     return finite_metrics(days).join(finite_ratings(checkins), [*DAY_KEY, *also_on])
 
 
@@ -28,8 +25,8 @@ def match_busy_days(days: DataFrame, checkins: DataFrame) -> DataFrame:
     """``match_days`` for a few subjects with huge numbers of check-ins, salted over many tasks."""
     every_salt = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
     own_salt = F.pmod(F.hash(*_tie_breakers(checkins)), F.lit(_SALTS))
-    salted = days.withColumn("_salt", every_salt), checkins.withColumn("_salt", own_salt)
-    return match_days(*salted, "_salt").drop("_salt")
+    salted_days = days.withColumn("_salt", every_salt).hint("shuffle_hash")
+    return match_days(salted_days, checkins.withColumn("_salt", own_salt), "_salt").drop("_salt")
 
 
 def history_order(rows: DataFrame) -> list[Column]:

@@ -99,11 +99,14 @@ def add_features(rows: DataFrame) -> DataFrame:
 
 
 def combine(days: DataFrame, checkins: DataFrame) -> DataFrame:
-    """Match days with check-ins, then add features. Unmatched days feed no baseline."""
+    """Match days with check-ins, then add features. Unmatched days feed no baseline.
+
+    Both tables grow with the cohort and look deceptively small on disk, so neither is broadcast.
+    """
     history = _feature_history(checkins)
     return Grouping.measure(checkins, "subject_id").route(
         checkins,
-        ordinary=lambda rows: history.in_one_task(match_days(days, rows)),
+        ordinary=lambda rows: history.in_one_task(match_days(days.hint("merge"), rows)),
         crowded=lambda rows: history.in_chunks(match_busy_days(days, rows)),
     )
 

@@ -147,9 +147,8 @@ def accumulate_in_blocks(
         .withColumns({name: combine(name).over(earlier) for name, combine in accumulators.items()})
     )
     led = blocks.unionByName(carried, allowMissingColumns=True)
-    accumulated = accumulate(
-        led.repartition(shuffle_partitions(rows), "_block"), ["_block", *keys], order, accumulators
-    )
+    one_task_each = led.repartitionById(shuffle_partitions(rows), "_block")
+    accumulated = accumulate(one_task_each, ["_block", *keys], order, accumulators)
     as_given = {name: F.col(name).cast(rows.schema[name].dataType) for name in accumulators}
     return accumulated.dropna(subset="_serial").withColumns(as_given).drop("_block", "_serial")
 

@@ -89,7 +89,7 @@ def checkin_rate_per_score(scored_days: DataFrame, checkins: DataFrame) -> DataF
     Only days with a check-in are ever trained on, so a share that falls with the score means that
     the classifier sees too few of the bad days.
     """
-    rated = checkins.select(*DAY_KEY, F.lit(True).alias("rated")).dropna().distinct()
+    rated = checkins.select(*DAY_KEY).distinct().withColumn("rated", F.lit(True))
     return (
         scored_days.join(rated, DAY_KEY, "left")
         .groupBy("risk_score")

@@ -76,4 +76,6 @@ def _stream_settings(tasks: int) -> dict[str, str]:
         # A batch may be thousands of small files, which should not cost a task each.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks),
         "spark.sql.files.openCostInBytes": "256k",
+        # Filters on Spark's default timestamp encoding cannot skip any part of a file.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     }

@@ -9,13 +9,7 @@ from pyspark.sql import functions as F
 
 from strainline import schemas
 from strainline.functions.rows import computed_once
-from strainline.functions.times import (
-    HOUR_SECONDS,
-    parse_instant,
-    seconds_between,
-    utc_hour,
-    written_date,
-)
+from strainline.functions.times import HOUR_SECONDS, parse_instant, seconds_between, utc_hour
 from strainline.streaming.job import StreamJob
 
 # A record that arrives more than this long after it started is late.
@@ -34,7 +28,7 @@ class DistinctRecords(StreamJob):
         self.landed = self.append_table("records", {**_RECORD, "day": "int"})
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        day = F.zeroifnull(F.unix_date(written_date(F.col("start_date"))))
+        day = F.zeroifnull(F.unix_date(F.substring("start_date", 1, 10).try_cast("date")))
         return stream.select(*_RECORD, day.alias("day"))
 
     def absorb(self, batch: DataFrame, version: int) -> None:
