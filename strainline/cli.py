@@ -76,7 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master URL, if not started by spark-submit")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for job in COMMANDS:
-        description = inspect.getdoc(job)
+        description = inspect.getdoc(job).replace("``", "")
         name, summary = job.__name__.replace("_", "-"), description.partition("\n")[0]
         _add_arguments(commands.add_parser(name, help=summary, description=description), job)
     return parser

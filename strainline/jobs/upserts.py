@@ -62,7 +62,9 @@ class CurrentCheckins:
         count = F.create_map(F.lit(batch_name), F.count("*")).alias("count")
         arrived = latest_per_day(checkins, count).select(*DAY_KEY, entry.alias("arrived"), "count")
         others = F.map_filter("batch_counts", lambda name, _: name != batch_name).alias("others")
-        stored = self._table.read(version).select(*DAY_KEY, entry.alias("stored"), others)
+        earliest = checkins.agg(F.min("local_date")).first()[0]
+        in_reach = self._table.read(version).where(F.col("local_date") >= earliest)
+        stored = in_reach.select(*DAY_KEY, entry.alias("stored"), others)
         merged = arrived.join(stored, DAY_KEY, "left").select(
             *DAY_KEY,
             F.greatest("arrived", "stored").alias("entry"),

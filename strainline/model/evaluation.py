@@ -17,6 +17,7 @@ from strainline.schemas import RISK_LEVELS
 from strainline.sources.scratch import materialize
 
 MACRO_AVERAGE, WEIGHTED_AVERAGE = "macro avg", "weighted avg"
+_LABELS = [*RISK_LEVELS, MACRO_AVERAGE, WEIGHTED_AVERAGE]
 
 # Probabilities that agree to this many decimals tie, so rounding error never orders two rows.
 _RANKING_DECIMALS = 9
@@ -41,6 +42,7 @@ def confusion_cells(tallies: DataFrame) -> DataFrame:
         .groupBy("model_name", "actual_level", "cell_level", "actual_index", "predicted_index")
         .agg(sum_if(in_cell, F.col("rows")).alias("row_count"))
         .withColumnRenamed("cell_level", "predicted_level")
+        .sortWithinPartitions("model_name", "actual_index", "predicted_index")
     )
 
 
@@ -87,6 +89,7 @@ def report_levels(tallies: DataFrame) -> DataFrame:
             F.sum(support).alias("support"),
             F.max("accuracy").alias("accuracy"),
         )
+        .sortWithinPartitions("model_name", F.array_position(F.lit(_LABELS), F.col("label")))
     )
 
 

@@ -1,7 +1,7 @@
 """The loss that the classifier minimises, and Newton's method on it.
 
 Loss, gradient and Hessian are sums over rows, so tasks compute them for their own rows and only
-the sums travel. Newton's method needs a handful of such passes where L-BFGS needs dozens.
+the sums travel. Newton's method needs a handful of such passes, however the features are scaled.
 """
 
 from collections.abc import Mapping, Sequence

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from strainline.functions.numbers import parse_number
 from strainline.functions.rows import computed_once
 from strainline.functions.times import written_date
+from strainline.session import shuffle_partitions
 
 # Quantile sketches misplace a rank by at most one part in this many.
 QUANTILE_ACCURACY = 5000
@@ -22,11 +23,15 @@ _MERGE_LANES = 32
 def estimate_reading_quantiles(
     records: DataFrame, percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99)
 ) -> DataFrame:
-    """Quantiles of the numbers in each record type. Every estimate is an observed value."""
+    """Quantiles of the numbers in each record type. Every estimate is an observed value.
+
+    One task merges a type's sketches, so the input is coalesced to keep those few.
+    """
     shares = [percent / 100 for percent in percents]
     return (
         records.select("record_type", computed_once(reading=parse_number(F.col("value_text"))))
         .dropna()
+        .coalesce(shuffle_partitions(records))
         .groupBy("record_type")
         .agg(
             F.count("*").alias("value_count"),

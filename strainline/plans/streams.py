@@ -15,9 +15,10 @@ from strainline.streaming.sessions import LiveSleeps, SilenceWatch
 
 def stream_export_refresh(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each subject's days, kept equal to those of its newest usable export."""
-    archive = load(spark, warehouse, "export_files")
-    exports = replay_archive(archive, scratch_folder(spark, "exports"), EXPORTS)
-    return ExportRefresh(spark, output_folder(spark)).run(exports)
+    job, folder = ExportRefresh(spark, output_folder(spark)), scratch_folder(spark, "exports")
+    days = job.run(replay_archive(load(spark, warehouse, "export_files"), folder, EXPORTS))
+    job.list_rejected(folder)
+    return days
 
 
 def stream_daily_metrics(spark: SparkSession, warehouse: str) -> DataFrame:

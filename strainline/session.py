@@ -13,6 +13,10 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Passes of a fit and batches of a stream repeat the same plans. These let them share code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

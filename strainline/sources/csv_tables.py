@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, StructType
 
 from strainline import schemas
 from strainline.functions.numbers import finite, whole_number
@@ -51,17 +51,24 @@ def read_csv(
     wrong, if the path or a column that is not ``optional`` is absent, or if headers disagree.
     """
     folders.require(spark, path)
-    reader = spark.read.options(**_DIALECT, enforceSchema=False)
-    header = reader.csv(path).columns
+    header = spark.read.options(**_DIALECT).csv(path).columns
     names = header if "local_date" in header else [_ALIASES.get(name, name) for name in header]
     if absent := [name for name in schema if name not in {*names, *optional, "subject_id"}]:
         raise ValueError(f"{path} lacks the required columns {', '.join(absent)}")
 
-    kinds = (schema.get(name, "string") for name in names)
-    fields = map(StructField, header, (DataType.fromDDL(_READ_AS.get(k, k)) for k in kinds))
+    layout = StructType()
+    for written, name in zip(header, names):
+        kind = schema.get(name, "string")
+        layout.add(written, DataType.fromDDL(_READ_AS.get(kind, kind)))
     extras = [exactly_named(name) for name in names if name not in schema]
-    # Free text may hold line breaks. Only without it can a file be split between tasks.
-    rows = reader.csv(path, StructType(list(fields)), multiLine=bool(extras)).toDF(*names)
+    reader = spark.read.options(
+        **_DIALECT,
+        # Free text may hold line breaks. Only without it can a file be split between tasks.
+        multiLine=bool(extras),
+        # Not enforcing the layout is what makes Spark check each further file's header against it.
+        enforceSchema=folders.is_file(spark, path),
+    )
+    rows = reader.csv(path, layout).toDF(*names)
     if "subject_id" not in names:
         rows = rows.withColumn("subject_id", F.lit(schemas.SOLE_SUBJECT).cast("bigint"))
     known = [_clean(name, kind) for name, kind in schema.items() if name in rows.columns]

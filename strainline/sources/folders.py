@@ -32,6 +32,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a file and not a folder."""
+    system, location = locate(spark, path)
+    return system.getFileStatus(location).isFile()
+
+
 def require(spark: SparkSession, path: str) -> None:
     """Fail, naming the path, if an input is absent."""
     if not exists(spark, path):

@@ -1,9 +1,9 @@
 """Files that subjects send in, held either in a folder or in an archive table.
 
-In a folder, a file is named ``SUBJECT_UPLOAD_RECEIVED.xml`` or ``.csv``, with the time of receipt
-in epoch microseconds. An upload whose content was lost is marked by that name plus ``.missing``.
-Files with any other name are read too: they belong to the subject that names their folder, as in
-``subject_42/Export.xml``, or else to ``SOLE_SUBJECT``, and count as received when last modified.
+In a folder, tags in a file's path say what it is, as in ``subject_42/upload_7-received_123.xml``,
+where the time is in epoch microseconds. Without its tag, the subject is ``SOLE_SUBJECT``, the id is
+a hash of the path, and the time is that of the last change. An upload whose content was lost is
+marked by a file whose name ends in ``.xml.missing`` or ``.csv.missing``.
 
 An archive is a Parquet table, with a name ending in ``.parquet``, that has one row per file.
 
@@ -29,8 +29,6 @@ from strainline.sources.tables import arrow_schema, read_table, small_table
 
 MISSING_SUFFIX = ".missing"
 
-_NAME_PATTERN = r"/(-?[0-9]+)_(-?[0-9]+)_(-?[0-9]+)\.[^/]*\z"
-_FOLDER_PATTERN = r"/subject_(-?[0-9]+)/[^/]*\z"
 _TASK_BYTES = 128 * 2**20
 _PARTS_PER_BATCH = 128
 
@@ -87,14 +85,13 @@ def uploads_among(files: DataFrame, kind: UploadKind, tasks: int) -> DataFrame:
     """
     uri = F.col("uri")
 
-    def number(pattern: str, group: int) -> Column:
-        return F.regexp_extract(uri, pattern, group).try_cast("bigint")
+    def tagged(tag: str) -> Column:
+        return F.regexp_extract(uri, rf"\A.*\b{tag}_(-?[0-9]+)\b", 1).try_cast("bigint")
 
-    subject, upload, received = (number(_NAME_PATTERN, group) for group in (1, 2, 3))
     identity = {
-        kind.id_column: F.coalesce(upload, F.xxhash64(uri)),
-        "subject_id": F.coalesce(subject, number(_FOLDER_PATTERN, 1), F.lit(schemas.SOLE_SUBJECT)),
-        "received_at": F.coalesce(F.timestamp_micros(received), "modified"),
+        kind.id_column: F.coalesce(tagged("upload"), F.xxhash64(uri)),
+        "subject_id": F.coalesce(tagged("subject"), F.lit(schemas.SOLE_SUBJECT)),
+        "received_at": F.coalesce(F.timestamp_micros(tagged("received")), "modified"),
     }
     arrived = F.lower(uri).endswith(f".{kind.extension}")
     return (
@@ -146,9 +143,9 @@ def unpack_archive(archive: DataFrame, folder: str, kind: UploadKind) -> int:
             yield batch.select(["uri"])
 
     root = folders.qualified(archive.sparkSession, folder)
-    stem = F.concat_ws("_", "subject_id", kind.id_column, F.unix_micros("received_at"))
-    lost = F.when(F.col("content").isNull(), MISSING_SUFFIX)
-    name = F.concat_ws("", stem, F.lit(f".{kind.extension}"), lost)
+    tags = "subject_id", kind.id_column, F.unix_micros("received_at")
+    lost = F.when(F.col("content").isNull(), MISSING_SUFFIX).otherwise("")
+    name = F.format_string(f"subject_%d-upload_%d-received_%d.{kind.extension}%s", *tags, lost)
     uri = F.concat_ws("/", F.lit(root), F.spark_partition_id(), name).alias("uri")
     placed = uploads_in_archive(archive, kind).select(uri, "content")
     return placed.mapInArrow(write, "uri string").count()

@@ -7,8 +7,7 @@ keeps watching instead.
 from pyspark.sql import DataFrame, SparkSession
 
 from strainline.schemas import CHECKINS, DAILY, RECORDS, SAVED_MODELS
-from strainline.sources import folders
-from strainline.sources.tables import read_table, write_table
+from strainline.sources.tables import read_table
 from strainline.streaming.daily import ExportRefresh, LiveDailyMetrics
 from strainline.streaming.feeds import watch_files, watch_table
 from strainline.streaming.landing import DistinctRecords, IngestQuality
@@ -20,7 +19,7 @@ def follow_exports(spark: SparkSession, exports: str, output: str, every: str =
     """Keep each subject's daily metrics equal to the newest usable XML export in a folder."""
     job = ExportRefresh(spark, output)
     days = job.run(watch_files(spark, exports), every=every)
-    write_table(job.rejected(exports), folders.child(output, "rejected_exports"))
+    job.list_rejected(exports)
     return days
 
 

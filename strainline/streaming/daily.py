@@ -8,9 +8,11 @@ from strainline.operators.daily import contributions, metric_aggregates
 from strainline.operators.snapshots import current_rows, export_days, reduce_exports
 from strainline.schemas import DAY_KEY
 from strainline.session import shuffle_partitions
+from strainline.sources import folders
 from strainline.sources.exports import parse_exports, rejected_exports
 from strainline.sources.files import list_files
 from strainline.sources.scratch import materialize
+from strainline.sources.tables import write_table
 from strainline.sources.uploads import EXPORTS, uploads_among
 from strainline.streaming.job import StreamJob
 
@@ -77,8 +79,9 @@ class ExportRefresh(StreamJob):
     def result(self) -> DataFrame:
         return export_days(self.subjects.read())
 
-    def rejected(self, folder: str) -> DataFrame:
-        """The rejected files with their reasons, the watched folder's empty ones included."""
+    def list_rejected(self, folder: str) -> DataFrame:
+        """Write ``rejected_exports``, adding the folder's empty files, which no batch sees."""
         empty = list_files(self.spark, folder).where(F.col("size") == 0)
         unseen = parse_exports(uploads_among(empty, EXPORTS, shuffle_partitions(empty)))
-        return self.rejections.read().unionByName(rejected_exports(unseen)).distinct()
+        rejected = self.rejections.read().unionByName(rejected_exports(unseen)).distinct()
+        return write_table(rejected, folders.child(self.output, "rejected_exports"))

@@ -10,6 +10,9 @@ from strainline.sources import folders
 from strainline.sources.scratch import scratch_folder
 from strainline.sources.uploads import UploadKind, unpack_archive
 
+# A long backlog is worked off in batches of this many files, each of which outlasts a stop.
+FILES_PER_BATCH = 100_000
+
 REPLAY_BATCHES = 3
 
 _MIN_FILES_PER_BATCH = 4
@@ -18,13 +21,15 @@ _FILE_LAYOUT = "path string, modificationTime timestamp, length bigint, content
 
 
 def watch_table(
-    spark: SparkSession, folder: str, schema: Schema, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, schema: Schema, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The rows of the Parquet files that appear in a folder."""
     return _reader(spark, folder, files_per_batch).schema(ddl(schema)).parquet(folder)
 
 
-def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def watch_files(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The ``uri`` and time ``modified`` of the files that appear in a folder, unless empty."""
     files = _reader(spark, folder, files_per_batch).load(folder, "binaryFile", _FILE_LAYOUT)
     return files.select("_metadata.file_path", "modificationTime").toDF("uri", "modified")
@@ -46,8 +51,9 @@ def replay_archive(archive: DataFrame, folder: str, kind: UploadKind) -> DataFra
     return watch_files(archive.sparkSession, folder, math.ceil(files / REPLAY_BATCHES))
 
 
-def _reader(spark: SparkSession, folder: str, files_per_batch: int | None) -> DataStreamReader:
+def _reader(spark: SparkSession, folder: str, files_per_batch: int) -> DataStreamReader:
     folders.require(spark, folder)
     # By default Spark ignores a new file that is over a week older than the newest one it knows.
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    return spark.readStream.options(
+        maxFileAge="36500d", maxFilesPerTrigger=max(files_per_batch, 1), recursiveFileLookup=True
+    )

@@ -51,7 +51,7 @@ def days_of_newest_exports(warehouse: str) -> pa.Table:
 
 def lines_in(csv_text: str | None) -> list[list[str]]:
     lines, line = [], []
-    for field in _CSV_FIELD.finditer((csv_text or "").removeprefix("﻿")):
+    for field in _CSV_FIELD.finditer((csv_text or "").removeprefix("\ufeff")):
         quoted, plain, ending = field.groups()
         if line or ending == "," or plain != "":
             line.append(plain if quoted is None else quoted.replace('""', '"'))

@@ -52,6 +52,7 @@ _ODD_TIMES = [
 _ODD_DATES = ["", "2024-02-30", " 2024-01-05", "soon"]
 _ODD_ANSWERS = ["", "1.0", "0.5", " 8", "33", '"6,5"', "NaN", "1e12", '"7"']
 _NOTES = ["", " sore ", '"a, b"', '"said ""go"""', '"two\r\nlines"', "a\\", "💪"]
+_LEAD_INS = ["", "\ufeff", "\n"]
 _NOT_FINITE = [None, math.nan, math.inf, -math.inf]
 
 
@@ -221,8 +222,8 @@ def _hostile_sheets(dice: random.Random, subjects: list[int]) -> list[dict]:
         dice.shuffle(names)
         lines = [",".join(map(field, names[: _mostly(dice, None, [0, 3])])) for _ in range(12)]
         text = dice.choice(["\n", "\r\n"]).join([",".join(names), *lines, lines[0] + ",surplus"])
-        damaged = [None, "", "﻿\n", text.replace(",", ";"), text.replace("bjj", "BJJ")]
-        text = dice.choice(["", "﻿", "\n"]) + text if dice.random() < 0.8 else dice.choice(damaged)
+        damaged = [None, "", "\ufeff\n", text.replace(",", ";"), text.replace("bjj", "BJJ")]
+        text = dice.choice(_LEAD_INS) + text if dice.random() < 0.8 else dice.choice(damaged)
         return dict(zip(schemas.CHECKIN_FILES, [file_id, dice.choice(subjects), NOON, text]))
 
     return [one(file_id) for file_id in range(50)]

@@ -63,8 +63,8 @@ def test_changes_are_counted_against_the_previous_usable_export(spark, warehouse
 
 
 def test_the_change_table_holds_added_and_removed_records(spark, inbox, output):
-    (inbox / "1_1_100.xml").write_text(heart_rates(50, 50, 60))
-    (inbox / "1_2_200.xml").write_text(heart_rates(50, 60, 70))
+    (inbox / "upload_1-received_100.xml").write_text(heart_rates(50, 50, 60))
+    (inbox / "upload_2-received_200.xml").write_text(heart_rates(50, 60, 70))
     compare_exports(spark, str(inbox), output)
     changes = spark.read.parquet(f"{output}/record_changes").where("export_id = 2")
     assert tuples(changes, "value_text", "change", "copies") == [
@@ -74,7 +74,7 @@ def test_the_change_table_holds_added_and_removed_records(spark, inbox, output):
 
 
 def test_only_real_record_elements_count(spark, inbox, output):
-    (inbox / "1_1_0.xml").write_text(
+    (inbox / "upload_1-received_0.xml").write_text(
         """<?xml version="1.0"?><!DOCTYPE x [<!ENTITY who "me">]>
         <x><!-- <Record type="comment"/> --><![CDATA[<Record type="cdata"/>]]>
         <record type="lower"/><LabRecord type="lab"/><RecordSummary type="summary"/>
@@ -90,17 +90,17 @@ def test_only_real_record_elements_count(spark, inbox, output):
 
 def test_a_large_file_counts_whole_or_not_at_all(spark, inbox):
     text = heart_rates(*range(70_000))
-    (inbox / "1_1_0.xml").write_text(text)
-    (inbox / "1_2_0.xml").write_text(text[:-1])
+    (inbox / "upload_1-received_0.xml").write_text(text)
+    (inbox / "upload_2-received_0.xml").write_text(text[:-1])
     inspected = inspect_exports(spark, str(inbox))
     assert tuples(inspected, "status", "record_count") == [("malformed", 0), ("ok", 70_000)]
 
 
 def test_a_rerun_replaces_the_tables_and_lists_rejections(spark, inbox, output):
-    (inbox / "1_1_0.xml").write_text(heart_rates(50, 50))
-    (inbox / "1_2_0.xml").write_text("<a></b>")
-    (inbox / "1_3_0.xml").touch()
-    (inbox / "1_4_0.xml.missing").touch()
+    (inbox / "upload_1-received_0.xml").write_text(heart_rates(50, 50))
+    (inbox / "upload_2-received_0.xml").write_text("<a></b>")
+    (inbox / "upload_3-received_0.xml").touch()
+    (inbox / "upload_4-received_0.xml.missing").touch()
     (inbox / "readme.txt").write_text("not an export")
     land_exports(spark, str(inbox), output)
     assert land_exports(spark, str(inbox), output).count() == 2
@@ -114,8 +114,8 @@ def test_a_rerun_replaces_the_tables_and_lists_rejections(spark, inbox, output):
 def test_an_export_delivered_twice_counts_once(spark, inbox):
     for folder in (inbox / "monday", inbox / "retries" / "tuesday"):
         folder.mkdir(parents=True)
-        (folder / "1_1_0.xml").write_text(heart_rates(50))
-    (inbox / "1_1_0.xml.missing").touch()
+        (folder / "upload_1-received_0.xml").write_text(heart_rates(50))
+    (inbox / "upload_1-received_0.xml.missing").touch()
     assert tuples(inspect_exports(spark, str(inbox)), "status", "record_count") == [("ok", 1)]
 
 
@@ -128,7 +128,7 @@ def test_an_absent_folder_gives_no_rows_and_the_full_schema(spark, tmp_path, out
 def test_freely_named_files_take_their_subject_from_the_folder(spark, inbox, output):
     (inbox / "subject_42").mkdir()
     (inbox / "subject_42" / "März 100% #1.xml").write_text(heart_rates(50, 60))
-    (inbox / "Export.xml").write_text(heart_rates(70))
+    (inbox / "2024_03_01.xml").write_text(heart_rates(70))
     days = read_daily_csv(spark, daily_from_exports(spark, str(inbox), output).path)
     assert tuples(days, "subject_id", "local_date", "resting_hr") == [
         (schemas.SOLE_SUBJECT, day(0), 70),

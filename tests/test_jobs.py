@@ -81,7 +81,7 @@ def test_a_stopped_run_resumes_at_the_first_unfinished_stage(spark, hostile, inb
     next(Path(output).glob("combined/part-*")).write_text("half a li")
     assert run() == (cells, later_tables)
 
-    Path(exports, "1_999_0.xml").write_text("<cut")
+    Path(exports, "upload_999-received_0.xml").write_text("<cut")
     assert run() == (cells, {"daily_metrics", "rejected_exports", *later_tables})
 
 

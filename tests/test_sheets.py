@@ -42,18 +42,19 @@ def test_every_sheet_gets_a_verdict(spark, warehouse):
 
 
 def test_extra_columns_are_kept_and_refusals_name_what_is_missing(spark, inbox, output):
-    (inbox / "1_1_0.csv").write_text(f"weight.kg,{SHEET_HEADER},mood\n75,2024-01-01,1,2,3,0,1,4\n")
-    (inbox / "1_2_0.csv").write_text("date,fatigue,readiness,bjj,lifting\n" * 2500)
+    header = f"weight.kg,{SHEET_HEADER},mood"
+    (inbox / "upload_1.csv").write_text(f"{header}\n75,2024-01-01,1,2,3,0,1,4\n")
+    (inbox / "upload_2.csv").write_text("date,fatigue,readiness,bjj,lifting\n" * 2500)
     landed = land_sheets(spark, str(inbox), output)
     assert tuples(landed, "soreness", "extras") == [(2, {"weight.kg": "75", "mood": None})]
     refused = spark.read.parquet(f"{output}/refused_sheets")
-    assert tuples(refused) == [(2, 1, "bad_header", "soreness,intensity")]
+    assert tuples(refused) == [(2, schemas.SOLE_SUBJECT, "bad_header", "soreness,intensity")]
 
 
 def test_long_sheets_and_long_notes_are_read_whole(spark, inbox, output):
     note = "line\n" * 100_000
     lines = [f"2024-01-01,{number},1,1,0,0,0," for number in range(1, 2501)]
-    (inbox / "1_1_0.csv").write_text("\n".join([f"{SHEET_HEADER},notes", *lines]) + f'"{note}"')
+    (inbox / "upload_1.csv").write_text("\n".join([f"{SHEET_HEADER},notes", *lines]) + f'"{note}"')
     rows = tuples(land_sheets(spark, str(inbox), output), "line_no", "fatigue", "notes")
     assert rows == [(number, number, note if number == 2500 else None) for number in range(1, 2501)]
 

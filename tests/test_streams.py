@@ -104,12 +104,12 @@ def test_only_a_newer_usable_export_replaces_a_subjects_days(spark, inbox, outpu
         (inbox / name).write_text(export_text(readings))
         return tuples(commands.follow_exports(spark, str(inbox), output), "export_id", "local_date")
 
-    assert run("1_5_100.xml", 0, 24) == [(5, day(0)), (5, day(1))]
+    assert run("upload_5-received_100.xml", 0, 24) == [(5, day(0)), (5, day(1))]
     # Two damaged exports, made up for the test, that are newer than all usable ones.
-    (inbox / "1_8_900.xml").write_text("<cut")
-    (inbox / "1_9_900.xml").touch()
-    assert run("1_6_100.xml", 24) == [(6, day(1))]
+    (inbox / "upload_8-received_900.xml").write_text("<cut")
+    (inbox / "upload_9-received_900.xml").touch()
+    assert run("upload_6-received_100.xml", 24) == [(6, day(1))]
     forget_last_commit(output)
-    assert run("1_1_300.xml") == []
-    assert run("1_7_200.xml", 0) == []
+    assert run("upload_1-received_300.xml") == []
+    assert run("upload_7-received_200.xml", 0) == []
     assert tuples(spark.read.parquet(f"{output}/rejected_exports"), "export_id") == [(8,), (9,)]

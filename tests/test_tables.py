@@ -41,6 +41,13 @@ def test_a_one_person_csv_binds_by_name_and_keeps_its_extra_columns(spark, inbox
     assert row == (schemas.SOLE_SUBJECT, day(0), 1.5, None, 3, None, 1, 6, "two\nlines")
 
 
+def test_a_spreadsheets_byte_order_mark_and_unnamed_column_do_no_harm(spark, inbox):
+    text = f"\ufeff{SHEET_HEADER},notes,\r\n2023-12-20,1,2,3,0,1,4,sore,\r\n"
+    (inbox / "saved.csv").write_text(text, encoding="utf-8", newline="")
+    (row,) = read_checkin_csv(spark, str(inbox / "saved.csv")).collect()
+    assert row == (schemas.SOLE_SUBJECT, day(0), 1, 2, 3, 0, 1, 4, "sore", None)
+
+
 def test_absent_csv_columns_and_paths_are_named(spark, inbox):
     (inbox / "short.csv").write_text("date,fatigue,readiness,bjj,intensity\n")
     with pytest.raises(ValueError, match="short.csv lacks the required columns soreness, lifting"):
