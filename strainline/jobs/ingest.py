@@ -18,7 +18,7 @@ from strainline.sources.exports import (
     rejected_exports,
 )
 from strainline.sources.scratch import materialize
-from strainline.sources.sheets import judge_sheets, parse_sheets, refused_sheets, sheet_checkins
+from strainline.sources.sheets import assess_sheets, parse_sheets, refused_sheets, sheet_checkins
 from strainline.sources.tables import read_table, write_table, write_tables
 from strainline.sources.uploads import EXPORTS, SHEETS, no_uploads, read_uploads
 
@@ -77,7 +77,7 @@ def land_sheets(spark: SparkSession, sheets: str, output: str) -> DataFrame:
 
 def validate_sheets(spark: SparkSession, sheets: str, output: str) -> DataFrame:
     """Write ``sheet_verdicts``: whether each check-in sheet is usable, and what is doubtful."""
-    verdicts = judge_sheets(read_sheets(spark, sheets))
+    verdicts = assess_sheets(read_sheets(spark, sheets))
     return write_table(verdicts, folders.child(output, "sheet_verdicts"))
 
 

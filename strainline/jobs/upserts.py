@@ -27,12 +27,17 @@ _CURRENT_CHECKIN = {**schemas.DAY, "checkin_id": "bigint", **schemas.CHECKINS}
 _STORED_CHECKINS = {**_CURRENT_CHECKIN, "batch_counts": "map<string, bigint>"}
 
 
+def stored_days(spark: SparkSession, output: str) -> KeyedTable:
+    """The table that ``merge_fresh_days`` keeps in an output folder."""
+    return KeyedTable(spark, folders.child(output, "stored_days"), _STORED_DAYS, DAY_KEY)
+
+
 def merge_fresh_days(spark: SparkSession, history: str, records: str, output: str) -> DataFrame:
     """Merge the days of newly landed records into ``stored_days``, which starts as the history.
 
     A fresh day replaces a stored one whole. Returns the table with what this run did to each day.
     """
-    table = KeyedTable(spark, folders.child(output, "stored_days"), _STORED_DAYS, DAY_KEY)
+    table = stored_days(spark, output)
     if table.next_version() == 0:
         days = finite_metrics(read_table(spark, history, schemas.DAILY))
         table.upsert(0, days.withColumn("merge_action", F.lit("inserted")))
@@ -98,6 +103,11 @@ def apply_corrections(spark: SparkSession, checkins: str, output: str) -> DataFr
     return current.read()
 
 
+def stored_scores(spark: SparkSession, output: str) -> KeyedTable:
+    """The table that ``rescore_arrivals`` keeps in an output folder."""
+    return KeyedTable(spark, folders.child(output, "stored_scores"), _STORED_SCORES, ["checkin_id"])
+
+
 def rescore_arrivals(
     spark: SparkSession, history: str, checkins: str, cutoff: datetime, output: str
 ) -> DataFrame:
@@ -109,8 +119,7 @@ def rescore_arrivals(
     days = read_table(spark, history, schemas.DAILY)
     entered = read_table(spark, checkins, schemas.CHECKINS)
     is_arrival = F.col("entered_at") >= cutoff
-    path = folders.child(output, "stored_scores")
-    table = KeyedTable(spark, path, _STORED_SCORES, ["checkin_id"])
+    table = stored_scores(spark, output)
     if table.next_version() == 0:
         earlier = score_checkins(days, entered.where(~is_arrival))
         table.upsert(0, earlier.withColumn("old_risk_score", F.lit(None)))

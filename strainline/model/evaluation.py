@@ -1,4 +1,4 @@
-"""Judging predictions against the rule-based labels, for any number of models at once.
+"""Comparing predictions with the rule-based labels, for any number of models at once.
 
 Each measure first shrinks the predictions to a few counts per model. ``models`` is a table with a
 ``model_name`` column; each of these is reported even if it has no predictions.
@@ -114,7 +114,7 @@ def headline_figures(tallies: DataFrame) -> DataFrame:
 def alert_curve(predictions: DataFrame, models: DataFrame | None = None) -> DataFrame:
     """What alerting at each whole percent of high-risk probability would catch and cost."""
     chance = probability("high")
-    # Scaling by 100 rounds, so the last percent reached is settled by the comparison itself.
+    # Scaling by 100 is inexact, so the last percent reached is settled by the comparison itself.
     nearest = F.rint(chance * 100)
     last_reached = F.when(chance >= nearest / 100, nearest).otherwise(nearest - 1).alias("reached")
     truly_high = (F.col("risk_level") == "high").alias("truly_high")

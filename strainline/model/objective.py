@@ -115,7 +115,8 @@ class Objective:
 class NewtonSearch:
     """Proposes a ``candidate`` point and is told the sums there, until it is ``done``.
 
-    It then holds the ``best`` point and its ``loss``. A step that does not help is halved.
+    It then holds the ``best`` point and its ``loss``. A step that does not help is halved, and
+    later steps grow back to full length gradually.
     """
 
     def __init__(self, objective: Objective, guess: Sequence[float] | None = None):
@@ -123,7 +124,7 @@ class NewtonSearch:
         self.candidate = objective.origin if guess is None else np.array(guess)
         self.best, self.loss = self.candidate, np.inf
         self.iterations = 0
-        self._expected_gain = np.inf
+        self._stride, self._expected_gain = 1.0, np.inf
 
     @property
     def done(self) -> bool:
@@ -138,10 +139,12 @@ class NewtonSearch:
         elif loss < self.loss:
             step = _newton_step(np.nan_to_num(gradient), np.nan_to_num(hessian))
             self.best, self.loss = self.candidate, loss
-            self.candidate = self.best + step
+            self._stride = min(1.0, 4 * self._stride)
+            self.candidate = self.best + self._stride * step
             self._expected_gain = -gradient @ step / 2
         else:
             self.candidate = (self.best + self.candidate) / 2
+            self._stride /= 2
             self._expected_gain /= 2
         self.iterations += 1
 

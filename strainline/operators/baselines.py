@@ -49,7 +49,7 @@ def track_baselines(
     series = ["subject_id", "metric"]
     is_first = F.row_number().over(Window.partitionBy(*series).orderBy("local_date")) == 1
     return (
-        metric_values(days, metrics)
+        metric_values(days.repartition("subject_id"), metrics)
         .select(*_VALUES, is_first.alias("first"))
         .sortWithinPartitions(*series, "local_date")
         .mapInArrow(scan, ddl(_TRACKED))

@@ -38,7 +38,7 @@ def exact_quantiles(
     values = rows.where(F.col(column).isNotNull()).select(
         *keys, F.col(column).alias("value"), (F.col(weight) if weight else F.lit(1)).alias("count")
     )
-    if not values.offset(_GROUPS_IN_MEMORY * max_group_rows(rows)).isEmpty():
+    if _has_more_than(values, _GROUPS_IN_MEMORY * max_group_rows(rows)):
         return _narrow_down(values, keys, quantiles)
     found = F.percentile(value, list(quantiles.values()), count)
     return values.groupBy(*keys).agg(
@@ -48,6 +48,11 @@ def exact_quantiles(
     )
 
 
+def _has_more_than(rows: DataFrame, count: int) -> bool:
+    """Unlike counting, this reads only as many partitions as it takes to tell."""
+    return bool(rows.select().offset(count).take(1))
+
+
 def _narrow_down(
     values: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame:

@@ -123,10 +123,10 @@ def score_rule_sets(rows: DataFrame, rule_table: DataFrame, keep: Sequence[str])
 
     def score(rule_sets: Page) -> DataFrame:
         """Give each set a step of its own. All in one method would be too long for the JIT."""
-        judged, names = rows, [f"verdict_{number}" for number in range(len(rule_sets))]
+        rated, names = rows, [f"verdict_{number}" for number in range(len(rule_sets))]
         for name, rule_set in zip(names, rule_sets.items()):
-            judged = judged.select("*", computed_once(**{name: verdict(*rule_set)}))
-        return judged.select(*keep, F.inline(F.array(*names)))
+            rated = rated.select("*", computed_once(**{name: verdict(*rule_set)}))
+        return rated.select(*keep, F.inline(F.array(*names)))
 
     level = level_of(F.col("risk_score")).alias("risk_level")
     scored = apply_in_pages(rule_table, "rule_set", score)

@@ -1,4 +1,4 @@
-"""Queries that prepare, fit, apply and judge classifiers."""
+"""Queries that prepare, fit, apply and evaluate classifiers."""
 
 from functools import partial
 

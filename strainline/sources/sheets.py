@@ -81,7 +81,7 @@ def refused_sheets(sheets: DataFrame) -> DataFrame:
     return sheets.where(F.col("status") != "accepted").select(*VERDICT).distinct()
 
 
-def judge_sheets(sheets: DataFrame) -> DataFrame:
+def assess_sheets(sheets: DataFrame) -> DataFrame:
     """One row per sheet with its verdict and the number of its doubtful lines."""
     out_of_range = F.lit(False)
     for name, (least, greatest) in ANSWER_RANGES.items():

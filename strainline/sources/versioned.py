@@ -68,23 +68,18 @@ class KeyedTable:
     def read(self, before: int | None = None, with_version: bool = False) -> DataFrame:
         """The table as it stands, or as it stood before a version.
 
-        Filters and semi joins on the key are pushed below the merging of versions. With
-        ``with_version``, the column ``version`` tells when each row was last changed.
+        Filters on the key are pushed below the merging of versions. With ``with_version``, the
+        column ``version`` tells when each row was last changed.
         """
-        before = self.next_version() if before is None else before
-        snapshot = max(before - 1, 0) // SNAPSHOT_INTERVAL * SNAPSHOT_INTERVAL
-        rows = self._changes.read(before, since=snapshot)
-        if before - snapshot > 1:
-            rows = self._current(rows)
+        rows = self._merged(self.next_version() if before is None else before)
         return rows.select(*self.columns, *(["version"] if with_version else []))
 
-    def read_for(self, subjects: DataFrame, before: int) -> DataFrame:
-        """The rows of some subjects, each joined with its subject's single row in ``subjects``.
+    def read_for(self, wanted: DataFrame, before: int) -> DataFrame:
+        """The table joined with ``wanted``, which is unique by the key columns that it has.
 
-        The semi join comes first because, unlike the join, it is pushed below the merging.
+        The join comes first, so only the versions of the wanted rows are merged.
         """
-        own_rows = self.read(before).join(subjects, "subject_id", "left_semi")
-        return own_rows.join(subjects, "subject_id") if len(subjects.columns) > 1 else own_rows
+        return self._merged(before, wanted).drop("version", "deleted")
 
     def changed_in(self, version: int) -> DataFrame:
         """The rows that one version wrote."""
@@ -112,7 +107,14 @@ class KeyedTable:
             changes = self._current(stored.unionByName(changes))
         self._changes.append(version, changes)
 
+    def _merged(self, before: int, wanted: DataFrame | None = None) -> DataFrame:
+        snapshot = max(before - 1, 0) // SNAPSHOT_INTERVAL * SNAPSHOT_INTERVAL
+        changes = self._changes.read(before, since=snapshot)
+        if wanted is not None:
+            changes = changes.join(wanted, [name for name in self.key if name in wanted.columns])
+        return self._current(changes) if before - snapshot > 1 else changes
+
     def _current(self, changes: DataFrame) -> DataFrame:
         recency = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
         newest = changes.withColumn("recency", recency).where(F.col("recency") == 1)
-        return newest.where(~F.col("deleted"))
+        return newest.where(~F.col("deleted")).drop("recency")

@@ -18,8 +18,8 @@ _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStore
 class StreamJob(ABC):
     """Folds each micro-batch into tables in an output folder.
 
-    Batch n writes version n of every table and reads only what came before it. A batch that Spark
-    repeats after a stop therefore writes the same again, and each input row takes effect once.
+    Batch n writes version n of every table, from nothing but its own rows and earlier versions. A
+    batch that Spark repeats after a stop therefore writes the same again, and takes effect once.
     """
 
     def __init__(self, spark: SparkSession, output: str):

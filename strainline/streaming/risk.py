@@ -80,17 +80,16 @@ class LatestPredictions(StreamJob):
 
     def absorb(self, batch: DataFrame, version: int) -> None:
         with cached(match_days(self.days, batch).select(*schemas.MATCHED)) as arrived:
-            self.recent.upsert(version, self._recent_with(arrived, self.recent.read(version)))
+            self.recent.upsert(version, self._recent_with(arrived, version))
         changed = self.recent.changed_in(version)
         self.predictions.upsert(version, self._predict_latest(changed))
 
     def result(self) -> DataFrame:
         return self.predictions.read()
 
-    @staticmethod
-    def _recent_with(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    def _recent_with(self, arrived: DataFrame, version: int) -> DataFrame:
         added = arrived.groupBy("subject_id").agg(F.count("*").alias("added"))
-        kept = stored.join(added, "subject_id", "left_semi")
+        kept = self.recent.read_for(added.select("subject_id"), before=version)
         earlier = kept.groupBy("subject_id").agg(F.max("matched_checkins").alias("earlier"))
         totals = added.join(earlier, "subject_id", "left").select(
             "subject_id", (F.col("added") + F.zeroifnull("earlier")).alias("matched_checkins")

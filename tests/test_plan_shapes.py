@@ -4,12 +4,17 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from strainline.jobs.ingest import read_sheets
 from strainline.operators.daily import reduce_to_days
 from strainline.plans import history, models, records, risk
 from strainline.plans.inputs import scored_rows
+from strainline.schemas import DAILY, DAY_KEY
 from strainline.session import unless_configured
-from strainline.sources.warehouse import load
+from strainline.sources.sheets import sheet_checkins
+from strainline.sources.versioned import KeyedTable
+from strainline.sources.warehouse import load, table_path
 
 
 @pytest.fixture
@@ -54,6 +59,8 @@ def test_previews_are_limited_before_the_shuffle(spark, sample, plan_of):
         history.metric_outliers,
         history.calendar_window_features,
         history.lagged_load_correlation,
+        history.adaptive_baselines,
+        history.personal_plausible_ranges,
     ],
 )
 def test_daily_history_is_scanned_and_shuffled_once(spark, sample, plan_of, query):
@@ -78,3 +85,28 @@ def test_daily_history_is_scanned_and_shuffled_once(spark, sample, plan_of, quer
 def test_no_pairing_of_all_rows_no_single_task_and_no_python(spark, sample, plan_of, query):
     plan = plan_of(query(spark, sample))
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python|InArrow", plan)
+
+
+def test_a_crowded_subject_is_spread_over_all_tasks(spark, hostile, small_tasks):
+    crowded = scored_rows(spark, hostile).where("subject_id = 5")
+    per_task = crowded.groupBy(F.spark_partition_id()).agg(F.count("sleep_3d_avg")).collect()
+    sizes = [size for _, size in per_task]
+    assert len(sizes) == 4 and max(sizes) < sum(sizes) / 2
+
+
+def test_only_the_wanted_subjects_versions_are_merged(spark, hostile, output, plan_of):
+    table, days = KeyedTable(spark, output, DAILY, DAY_KEY), load(spark, hostile, "daily_history")
+    for version in range(2):
+        table.upsert(version, days)
+    plan = plan_of(table.read_for(spark.range(3).toDF("subject_id"), before=2))
+    assert plan.index("Window [") < plan.index("Join")
+    assert "EqualTo(subject_id,1)" in plan_of(table.read().where("subject_id = 1"))
+
+
+def test_generated_methods_are_short_enough_for_the_jit(spark, sample, capsys):
+    with unless_configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        reduce_to_days(load(spark, sample, "wearable_records")).explain("codegen")
+        sheet_checkins(read_sheets(spark, table_path(sample, "checkin_files"))).explain("codegen")
+        risk.rule_set_scoring(spark, sample).explain("codegen")
+        models.high_risk_calibration(spark, sample).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
