@@ -110,7 +110,8 @@ def score_rule_sets(rows: DataFrame, rule_table: DataFrame, keep: Sequence[str])
         rules = sorted(
             Rule(e.rule_name, e.input_column, e.comparison, e.threshold, e.points)
             for e in entries
-            if e.input_column in testable
+            if None not in e.asDict().values()
+            and e.input_column in testable
             and e.comparison in COMPARISONS
             and math.isfinite(e.threshold)
         )

@@ -3,9 +3,11 @@
 from datetime import timedelta
 
 import numpy as np
+import pytest
 
 from strainline import schemas
 from strainline.model.profiles import profile_subjects
+from strainline.operators.sketches import estimate_active_subjects, estimate_reading_quantiles
 from strainline.plans import history, models, records
 from tests.brute_force import both_splits, examples_of
 from tests.building import daily, frame
@@ -49,6 +51,21 @@ def test_active_subjects_are_exact_for_a_small_cohort(spark, warehouse):
     ]
 
 
+def test_estimates_hold_for_a_cohort_too_large_for_the_sketches(spark):
+    subjects = 150_000
+    cohort = spark.range(0, subjects, 1, 7).selectExpr(
+        "id AS subject_id",
+        "'Steps' AS record_type",
+        "string(id) AS value_text",
+        "format_string('2024-03-0%d 08:00:00 +0000', 1 + id % 2) AS start_date",
+    )
+    _, second_day = tuples(estimate_active_subjects(cohort))
+    assert second_day[2:] == pytest.approx((subjects / 2, subjects, subjects), rel=0.05)
+    assert tuples(estimate_active_subjects(cohort.union(cohort)))[1][2:] == second_day[2:]
+    for _, percent, _, estimate in estimate_reading_quantiles(cohort).collect():
+        assert_near_rank(np.arange(subjects), estimate, percent / 100)
+
+
 def test_the_forecast_beats_todays_score_and_the_base_rate(spark, sample):
     dates = defined(sample, "scored_dates").to_pandas()
     day_before = dates.assign(local_date=dates.local_date - timedelta(1))

@@ -62,6 +62,14 @@ def test_windows_count_rows_and_reach_across_gaps(spark):
     ]
 
 
+def test_a_rule_with_a_blank_field_is_skipped(spark):
+    sound = dict(zip(schemas.RISK_RULES, ["set", "tired", "fatigue", ">", 1.0, 2]))
+    blanks = [{**sound, name: None} for name in schemas.RISK_RULES if name != "rule_set"]
+    rows = frame(spark, [{"fatigue": 5.0}], {"fatigue": "double"})
+    scored = score_rule_sets(rows, frame(spark, [sound, *blanks], schemas.RISK_RULES), keep=[])
+    assert tuples(scored) == [("set", 2, "low", "tired")]
+
+
 def test_a_long_rule_table_is_worked_off_in_pages(spark):
     sets = range(PAGE_SIZE + 3)
     tired = {"rule_name": "tired", "input_column": "fatigue", "comparison": ">", "threshold": 1.0}
