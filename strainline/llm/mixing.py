@@ -1,7 +1,8 @@
 """Mixing sources to target weights by capped water-filling and seeded repetition.
 
 A source that is to be seen 2.3 times gives every document twice, and a seeded sample holding
-three tenths of its words a third time. Documents are never cut.
+three tenths of its words a third time. Documents are never cut, so a source misses its target by
+a few words as a rule, and by half of its longest document at worst.
 """
 
 from collections.abc import Mapping, Sequence
