@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strainline.model.classifier import Classifier, predict
-from strainline.model.objective import NewtonSearch, Objective, minimise
+from strainline.model.objective import NewtonSearch, Objective
 from strainline.model.preparation import feature_medians, require_medians, tally_features
 from strainline.model.split import TEST, TRAIN
 from strainline.schemas import MODEL_FEATURES, RISK_LEVELS
@@ -24,9 +24,6 @@ from strainline.session import cached, run_together
 
 logger = logging.getLogger(__name__)
 
-# A first guess from about this many random rows saves half the passes. It never moves the optimum.
-_GUESS_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class Trial:
@@ -48,6 +45,7 @@ class Fit:
     medians: Mapping[str, float]
     classifier: Classifier = ()
     loss: float | None = None
+    converged: bool = False
 
     @property
     def obstacle(self) -> str | None:
@@ -63,6 +61,7 @@ class Fit:
     def conclude(self, search: NewtonSearch) -> None:
         """Adopt the result of a finished search."""
         self.classifier, self.loss = search.objective.classifier(search.best), search.loss
+        self.converged = search.converged
 
     def require_classifier(self) -> Classifier:
         """The classifier, or an error that says why there is none."""
@@ -76,19 +75,16 @@ def fit_trials(examples: DataFrame, trials: Sequence[Trial]) -> list[Fit]:
     """Fit each trial to its own rows of ``examples``, which should be a stored table."""
     fits = _learn_fills_and_counts(examples, trials)
     feasible = {fit.trial: fit for fit in fits if not fit.obstacle}
-    objectives = {trial: fit.objective() for trial, fit in feasible.items()}
+    searches = {trial: NewtonSearch(fit.objective()) for trial, fit in feasible.items()}
     rows = examples.select("split_name", label_index(), *MODEL_FEATURES)
-    guesses = _guess(rows, objectives) if objectives else {}
-    searches = {
-        trial: NewtonSearch(objective, guesses.get(trial.name))
-        for trial, objective in objectives.items()
-    }
     while running := {trial: search for trial, search in searches.items() if not search.done}:
         for search, sums in zip(running.values(), _sum_over_rows(rows, running)):
             search.advance(sums)
     for trial, search in searches.items():
         feasible[trial].conclude(search)
         logger.info("Fitted %s in %d passes, loss %.6g", trial.name, search.iterations, search.loss)
+        if not search.converged:
+            logger.warning("The fit of %s has not converged; look for absurd values", trial.name)
     return fits
 
 
@@ -144,27 +140,6 @@ def _learn_fills_and_counts(examples: DataFrame, trials: Sequence[Trial]) -> lis
     return [Fit(trial, level_rows[trial.train], medians[trial.train]) for trial in trials]
 
 
-def _guess(rows: DataFrame, objectives: Mapping[Trial, Objective]) -> dict[str, list[float]]:
-    by_name = {trial.name: objective for trial, objective in objectives.items()}
-
-    def fit_sample(sample: pa.Table) -> pa.Table:
-        name = sample["trial"][0].as_py()
-        point = minimise(by_name[name], *as_arrays(sample)).best
-        return pa.table({"trial": [name], "point": [point]})
-
-    shares = {name: min(1.0, _GUESS_ROWS / objective.rows) for name, objective in by_name.items()}
-    widest = max(shares.values())
-    guesses = (
-        rows.sample(widest, seed=0)
-        .withColumn("trial", F.explode(_lookup({trial.name: trial.train for trial in objectives})))
-        .sampleBy("trial", {name: share / widest for name, share in shares.items()}, seed=1)
-        .repartition(len(objectives), "trial")
-        .groupBy("trial")
-        .applyInArrow(fit_sample, "trial string, point array<double>")
-    )
-    return dict(guesses.collect())
-
-
 def _sum_over_rows(rows: DataFrame, searches: Mapping[Trial, NewtonSearch]) -> list[np.ndarray]:
     """One pass: for each search, the sums over its training rows at its candidate."""
 

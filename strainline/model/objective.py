@@ -1,7 +1,10 @@
 """The loss that the classifier minimises, and Newton's method on it.
 
 Loss, gradient and Hessian are sums over rows, so tasks compute them for their own rows and only
-the sums travel. Newton's method needs a handful of such passes, however the features are scaled.
+the sums travel. Newton's method needs about ten such passes, however the features are scaled.
+
+The sums are kept apart for each pair of levels. One absurd value can outweigh all other rows in
+one pair's sums, and would round the other pairs' parts away if they were added to it.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,16 +15,25 @@ from strainline.model.classifier import Classifier, Level
 from strainline.schemas import MODEL_FEATURES, RISK_LEVELS
 
 MAX_ITERATIONS = 1000
+_MAX_ITERATIONS_WITHOUT_GAIN = 120
+
+# A search has converged when one more step would lower the loss by less than the first share of it,
+# and the rows' pulls on every coefficient cancel but for the second share. The gain alone is tiny
+# too, far from the minimum, for as long as one absurd value dominates the Hessian.
+_TOLERANCE, _IMBALANCE = 1e-11, 5e-3
+
+# A loss that has risen by no more than this share is taken to differ by rounding alone.
+_ROUNDING = 1e-13
 
-# A search ends when one more step would lower the loss by less than this share of it.
-_TOLERANCE = 1e-11
+# The chances of a row this far out are already 0 or 1, and the square of more could overflow.
+_FARTHEST = 1e30
 
 # Keeps the Hessian invertible where rounding has flattened it.
 _DAMPING = 1e-13
 
 # One row of coefficients per level: its intercept, then a weight for each feature.
 _SHAPE = (len(RISK_LEVELS), 1 + len(MODEL_FEATURES))
-_LEVEL_PAIRS = np.triu_indices(len(RISK_LEVELS))
+_FIRST, _SECOND = np.triu_indices(len(RISK_LEVELS), k=1)
 
 
 class Objective:
@@ -48,45 +60,60 @@ class Objective:
         self.free = np.outer(counts > 0, [True, *(name in features for name in MODEL_FEATURES)])
         self.free[self.levels[0], : 1 if len(self.levels) > 2 else None] = False
         self.ridge = penalty * (np.nonzero(self.free)[1] > 0)
-
-        # At the origin all levels are equally likely. A guess that does worse is given up.
         self.origin = np.zeros(len(self.ridge))
-        self.loss_at_origin = self.rows * np.log(len(self.levels))
 
-    def scores(self, point: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """Each level's score for some rows. ``values`` has one row per feature, NaN for gaps."""
-        return self._scores(point, self._design(values))
+    def predict(self, point: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """Each row's likeliest level, the first by name if they tie.
+
+        ``values`` has one row per feature, NaN for gaps.
+        """
+        by_name = np.array(sorted(self.levels, key=RISK_LEVELS.__getitem__))
+        return by_name[(self._coefficients(point)[by_name] @ self._design(values)).argmax(axis=0)]
 
     def sums(self, point: np.ndarray, values: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        """Loss, gradient and Hessian of some labelled rows in one array, without the penalty."""
-        design = self._design(values)
-        scores = self._scores(point, design)
-        scores -= scores.max(axis=0)
-        odds = np.exp(scores)
+        """Some rows' loss, then each pair's gradient, the same without signs, and Hessian."""
+        design, coefficients = self._design(values), self._coefficients(point)
+        leads = np.full((len(RISK_LEVELS), len(labels)), -np.inf)
+        for level in self.levels:
+            own, ahead = labels == level, coefficients[self.levels] - coefficients[level]
+            leads[np.ix_(self.levels, own)] = ahead @ design[:, own]
+        peak = leads.max(axis=0)
+        odds = np.exp(leads - peak)
         total_odds = odds.sum(axis=0)
-        chances = odds / total_odds
+        first, second = odds[_FIRST] / total_odds, odds[_SECOND] / total_odds
 
         weights = self.level_weights[labels]
-        is_label = np.arange(len(RISK_LEVELS))[:, None] == labels
-        loss = np.sum(weights * (np.log(total_odds) - scores[labels, np.arange(len(labels))]))
-        gradient = ((chances - is_label) * weights) @ design.T
-        a, b = _LEVEL_PAIRS
-        curvature = weights * chances[a] * ((a == b)[:, None] - chances[b])
-        hessian = np.zeros(_SHAPE + _SHAPE)
-        hessian[a, :, b] = hessian[b, :, a] = (curvature[:, None] * design) @ design.T
-        return np.hstack([loss, gradient[self.free], hessian[self.free][:, self.free].ravel()])
+        is_first, is_second = labels == _FIRST[:, None], labels == _SECOND[:, None]
+        pulls = weights * (first * is_second - second * is_first)
+        hessians = ((weights * first * second)[:, None] * design) @ design.T
+        by_pair = np.dstack([pulls @ design.T, np.abs(pulls) @ np.abs(design.T), hessians])
+        return np.append(weights @ (np.log(total_odds) + peak), by_pair)
 
     def with_penalty(
-        self, point: np.ndarray, sums: np.ndarray
+        self, point: np.ndarray, sums: np.ndarray, axes: np.ndarray | None = None
     ) -> tuple[float, np.ndarray, np.ndarray]:
-        """The full loss, gradient and Hessian, given the sums over all rows."""
-        loss, gradient, hessian = sums[0], sums[1 : 1 + len(point)], sums[1 + len(point) :]
+        """The full loss, and its gradient and Hessian along the columns of ``axes``, if given."""
+        axes = np.eye(len(point)) if axes is None else axes
+        moves, (gradients, _, hessians) = self._pair_moves(axes), _by_pair(sums)
         return (
-            float(loss + self.ridge @ point**2 / 2),
-            gradient + self.ridge * point,
-            hessian.reshape(len(point), -1) + np.diag(self.ridge),
+            float(sums[0] + self.ridge @ point**2 / 2),
+            np.tensordot(gradients, moves) + (self.ridge * point) @ axes,
+            (moves.mT @ hessians @ moves).sum(axis=0) + (axes.T * self.ridge) @ axes,
         )
 
+    def total_pull(self, point: np.ndarray, sums: np.ndarray, axes: np.ndarray) -> np.ndarray:
+        """What the gradient along each axis would be if all rows and the penalty pulled one way."""
+        moves, (_, sizes, _) = np.abs(self._pair_moves(axes)), _by_pair(sums)
+        return np.tensordot(sizes, moves) + (self.ridge * (1 + np.abs(point))) @ axes
+
+    def steady_axes(self, sums: np.ndarray) -> np.ndarray:
+        """Axes on which each feature's two most curved pairs of levels have one to themselves."""
+        curvatures = np.diagonal(_by_pair(sums)[2], axis1=1, axis2=2)
+        levels, features = np.nonzero(self.free)
+        softest = curvatures.argmin(axis=0)[features]
+        moves_all = (levels != _FIRST[softest]) & (levels != _SECOND[softest])
+        return np.where(moves_all, features[:, None] == features, np.eye(len(features)))
+
     def classifier(self, point: np.ndarray) -> Classifier:
         """The classifier at a point, in the features' own units."""
         coefficients = self._coefficients(point)[self.levels]
@@ -99,12 +126,13 @@ class Objective:
 
     def _design(self, values: np.ndarray) -> np.ndarray:
         centred = np.where(np.isnan(values), 0.0, values - self.fills[:, None])
-        return np.vstack([np.ones(values.shape[1]), centred])
+        return np.vstack([np.ones(values.shape[1]), centred.clip(-_FARTHEST, _FARTHEST)])
 
-    def _scores(self, point: np.ndarray, design: np.ndarray) -> np.ndarray:
-        scores = np.full((len(RISK_LEVELS), design.shape[1]), -np.inf)
-        scores[self.levels] = self._coefficients(point)[self.levels] @ design
-        return scores
+    def _pair_moves(self, axes: np.ndarray) -> np.ndarray:
+        """How a step along each axis changes the difference of each pair's coefficients."""
+        moves = np.zeros((*_SHAPE, len(axes)))
+        moves[self.free] = axes
+        return moves[_FIRST] - moves[_SECOND]
 
     def _coefficients(self, point: np.ndarray) -> np.ndarray:
         coefficients = np.zeros(_SHAPE)
@@ -112,48 +140,54 @@ class Objective:
         return coefficients
 
 
+def _by_pair(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    by_pair = sums[1:].reshape(len(_FIRST), _SHAPE[1], -1)
+    return by_pair[:, :, 0], by_pair[:, :, 1], by_pair[:, :, 2:]
+
+
 class NewtonSearch:
-    """Proposes a ``candidate`` point and is told the sums there, until it is ``done``.
+    """Proposes a ``candidate`` point, first the origin, and is told the sums there, until ``done``.
 
-    It then holds the ``best`` point and its ``loss``. A step that does not help is halved, and
-    later steps grow back to full length gradually.
+    It then holds the ``best`` point and its ``loss``, and says whether it has ``converged``. A step
+    that does not help is halved, and later steps grow back to full length gradually.
     """
 
-    def __init__(self, objective: Objective, guess: Sequence[float] | None = None):
+    def __init__(self, objective: Objective):
         self.objective = objective
-        self.candidate = objective.origin if guess is None else np.array(guess)
-        self.best, self.loss = self.candidate, np.inf
-        self.iterations = 0
-        self._stride, self._expected_gain = 1.0, np.inf
+        self.best = self.candidate = objective.origin
+        self.loss, self.iterations, self.converged = np.inf, 0, False
+        self._step, self._stride, self._last_gain = objective.origin, 1.0, 0
 
     @property
     def done(self) -> bool:
-        """Whether another step would gain next to nothing, or none is allowed."""
-        return self._expected_gain < _TOLERANCE * self.loss or self.iterations == MAX_ITERATIONS
+        """Whether the search has converged, has long gained nothing, or has used up its steps."""
+        is_stuck = self.iterations - self._last_gain > _MAX_ITERATIONS_WITHOUT_GAIN
+        return self.converged or is_stuck or self.iterations >= MAX_ITERATIONS
 
     def advance(self, sums: np.ndarray) -> None:
         """Take in the sums at the candidate, and choose the next one."""
-        loss, gradient, hessian = self.objective.with_penalty(self.candidate, sums)
-        if self.iterations == 0 and self.candidate.any() and loss > self.objective.loss_at_origin:
-            self.candidate = self.objective.origin
-        elif loss < self.loss:
-            step = _newton_step(np.nan_to_num(gradient), np.nan_to_num(hessian))
+        axes = self.objective.steady_axes(sums)
+        loss, gradient, hessian = self.objective.with_penalty(self.candidate, sums, axes)
+        if loss <= self.loss * (1 + _ROUNDING):
+            step = _newton_step(gradient, hessian)
+            pull = self.objective.total_pull(self.candidate, sums, axes)
+            is_balanced = np.all(np.abs(gradient) <= _IMBALANCE * pull)
+            self.converged = bool(is_balanced and -gradient @ step / 2 < _TOLERANCE * loss)
+            if loss < self.loss * (1 - _TOLERANCE):
+                self._last_gain = self.iterations
             self.best, self.loss = self.candidate, loss
-            self._stride = min(1.0, 4 * self._stride)
-            self.candidate = self.best + self._stride * step
-            self._expected_gain = -gradient @ step / 2
+            self._step, self._stride = axes @ step, min(1.0, 4 * self._stride)
         else:
-            self.candidate = (self.best + self.candidate) / 2
             self._stride /= 2
-            self._expected_gain /= 2
+        self.candidate = self.best + self._stride * self._step
         self.iterations += 1
 
 
 def minimise(objective: Objective, values: np.ndarray, labels: np.ndarray) -> NewtonSearch:
-    """Finish a search on rows that one task holds, which may be a sample of the objective's."""
-    search, scale = NewtonSearch(objective), objective.rows / len(labels)
+    """Finish a search on rows that one task holds."""
+    search = NewtonSearch(objective)
     while not search.done:
-        search.advance(scale * objective.sums(search.candidate, values, labels))
+        search.advance(objective.sums(search.candidate, values, labels))
     return search
 
 

@@ -1,7 +1,7 @@
 """A classifier for every subject, fitted and tested on that subject's history alone.
 
 An ordinary history is fitted whole inside one task. One too long for that is fitted across the
-cluster, exactly as the pooled classifier is.
+cluster, exactly as the pooled classifier is. Both start, stop and break ties in the same way.
 """
 
 from collections.abc import Iterator, Sequence
@@ -29,7 +29,7 @@ from strainline.session import shuffle_partitions
 from strainline.sources.scratch import materialize, materialize_with, scratch_folder
 from strainline.sources.tables import arrow_schema, read_table, small_table
 
-# The status is trained, too_few_rows, empty_feature or one_level.
+# The status is trained, not_converged, too_few_rows, empty_feature or one_level.
 PERSONAL_FITS = {
     "subject_id": "bigint",
     "status": "string",
@@ -104,7 +104,7 @@ def _fit_in_task(history: pa.Table) -> dict:
     search = minimise(fit.objective(), values, labels)
     fit.conclude(search)
     values, labels = as_arrays(history.filter(~trains))
-    is_right = search.objective.scores(search.best, values).argmax(axis=0) == labels
+    is_right = search.objective.predict(search.best, values) == labels
     on_high_rows = is_right[labels == RISK_LEVELS.index("high")]
     high_recall = on_high_rows.mean() if len(on_high_rows) else 0.0
     return {**sizes, **_outcome(fit), "accuracy": is_right.mean(), "high_recall": high_recall}
@@ -142,4 +142,5 @@ def _fit_across_tasks(examples: DataFrame, subjects: Sequence[Row]) -> Iterator[
 
 def _outcome(fit: Fit) -> dict:
     levels = [level.as_row() for level in fit.classifier]
-    return {"status": fit.obstacle or "trained", "objective": fit.loss, "levels": levels}
+    status = fit.obstacle or ("trained" if fit.converged else "not_converged")
+    return {"status": status, "objective": fit.loss, "levels": levels}

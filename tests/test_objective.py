@@ -3,8 +3,8 @@
 import numpy as np
 import pytest
 
-from strainline.model.objective import NewtonSearch, Objective, minimise
-from strainline.schemas import MODEL_FEATURES
+from strainline.model.objective import Objective, minimise
+from strainline.schemas import MODEL_FEATURES, RISK_LEVELS
 
 
 @pytest.fixture
@@ -39,15 +39,49 @@ def test_sums_do_not_depend_on_how_rows_are_shared_out(problem):
     assert total == pytest.approx(objective.sums(point, values, labels))
 
 
-@pytest.mark.parametrize("factor", [0.9, 3.0, -50.0])
-def test_a_guess_good_or_bad_leads_to_the_same_optimum(problem, factor):
+def least_loss_beside_an_absurd_value(objective, values, labels, row: int) -> float:
+    """The limit as one value of the first feature grows without bound, found without the search.
+
+    In that limit the row costs nothing if no rival level has a greater weight for the feature, and
+    everything otherwise. So each set of rivals is tied to the row's level in turn, the other rows
+    are fitted by gradient descent, and the best fit that respects the order is taken.
+    """
+    others, own = np.arange(len(labels)) != row, labels[row]
+    centred = np.nan_to_num(values[:, others] - objective.fills[:, None])
+    design = np.vstack([np.ones(others.sum()), centred])
+    truth, weights = np.eye(3)[labels[others]].T, objective.level_weights[labels[others]]
+    losses, penalised = [], np.arange(len(design)) > 0
+    for tied in ([own], [own, own - 1], [own, own - 2], [0, 1, 2]):
+        fit = np.zeros((3, len(design)))
+        for _ in range(1500):
+            chances = np.exp(fit @ design) / np.exp(fit @ design).sum(axis=0)
+            fit -= (((chances - truth) * weights) @ design.T + fit * penalised) / len(labels)
+            fit[tied, 1] = fit[tied, 1].mean()
+        if fit[own, 1] == fit[:, 1].max():
+            losses.append(np.sum(fit[:, 1:] ** 2) / 2 - np.sum(weights * truth * np.log(chances)))
+    return min(losses)
+
+
+@pytest.mark.parametrize("level", [0, 1, 2])
+def test_one_absurd_value_does_not_keep_a_search_from_the_minimum(problem, level):
     objective, values, labels = problem
-    optimum = minimise(objective, values, labels)
-    search = NewtonSearch(objective, factor * optimum.best)
-    while not search.done:
-        search.advance(objective.sums(search.candidate, values, labels))
-    assert search.best == pytest.approx(optimum.best, abs=1e-4)
-    assert search.iterations < 15
+    row = np.argmax(labels == level)
+    least = least_loss_beside_an_absurd_value(objective, values, labels, row)
+    for reading in (1e9, 1e11, 1e12, 1e15):
+        values[0, row] = reading
+        search = minimise(objective, values, labels)
+        assert search.converged and search.loss == pytest.approx(least, rel=1e-6)
+
+
+def test_an_ordinary_search_takes_few_passes_and_a_cut_short_one_says_so(problem, monkeypatch):
+    assert minimise(*problem).iterations <= 10
+    monkeypatch.setattr("strainline.model.objective.MAX_ITERATIONS", 2)
+    assert not minimise(*problem).converged
+
+
+def test_tied_levels_go_by_name(problem):
+    objective, values, _ = problem
+    assert set(objective.predict(objective.origin, values)) == {RISK_LEVELS.index("high")}
 
 
 def test_a_reading_far_out_on_the_right_side_stops_mattering(problem):
