@@ -3,14 +3,21 @@
 from pyspark.sql import SparkSession
 
 from strainline import schemas
-from strainline.jobs.ingest import read_exports
+from strainline.jobs.ingest import export_uploads
 from strainline.operators.daily import reduce_to_days
-from strainline.operators.snapshots import current_rows, export_days, reduce_exports
+from strainline.operators.snapshots import newest_exports
 from strainline.sources import folders
 from strainline.sources.csv_tables import WrittenTable, publish_csv
-from strainline.sources.exports import rejected_exports
+from strainline.sources.exports import (
+    check_exports,
+    export_records,
+    is_usable,
+    parse_exports,
+    rejected_exports,
+)
 from strainline.sources.scratch import materialize
 from strainline.sources.tables import read_table, write_table
+from strainline.sources.uploads import EXPORTS
 
 DAILY_TABLE = "daily_metrics"
 
@@ -22,8 +29,14 @@ def daily_from_records(spark: SparkSession, records: str, output: str) -> Writte
 
 
 def daily_from_exports(spark: SparkSession, exports: str, output: str) -> WrittenTable:
-    """Reduce each subject's newest usable XML export to days, and list ``rejected_exports``."""
-    reduced = materialize(reduce_exports(read_exports(spark, exports)), "export-days")
-    write_table(rejected_exports(reduced), folders.child(output, "rejected_exports"))
-    days = export_days(current_rows(reduced))
+    """Reduce each subject's newest usable XML export to days, and list ``rejected_exports``.
+
+    The other exports are only checked for being well-formed.
+    """
+    uploads = export_uploads(spark, exports)
+    verdicts = materialize(check_exports(uploads), "verdicts")
+    write_table(rejected_exports(verdicts), folders.child(output, "rejected_exports"))
+    newest = newest_exports(verdicts.where(is_usable()))
+    current = parse_exports(uploads.join(newest, EXPORTS.identity, "left_semi"))
+    days = reduce_to_days(export_records(current), "export_id")
     return publish_csv(days, folders.child(output, DAILY_TABLE), schemas.DAY_KEY)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from strainline import schemas
 from strainline.operators.records import count_outcomes, tally_outcomes, unusable_records
 from strainline.operators.snapshots import changed_records, count_changes, link_exports
-from strainline.session import cached
 from strainline.sources import folders
 from strainline.sources.exports import (
+    check_exports,
     count_export_records,
     export_records,
     is_usable,
@@ -25,12 +25,17 @@ from strainline.sources.uploads import EXPORTS, SHEETS, no_uploads, read_uploads
 logger = logging.getLogger(__name__)
 
 
-def read_exports(spark: SparkSession, exports: str) -> DataFrame:
-    """Parse the exports at a path. An absent path means that none have been sent yet."""
+def export_uploads(spark: SparkSession, exports: str) -> DataFrame:
+    """The exports at a path, unopened. An absent path means that none have been sent yet."""
     if folders.exists(spark, exports):
-        return parse_exports(read_uploads(spark, exports, EXPORTS))
+        return read_uploads(spark, exports, EXPORTS)
     logger.warning("There are no exports at %s", exports)
-    return parse_exports(no_uploads(spark, EXPORTS))
+    return no_uploads(spark, EXPORTS)
+
+
+def read_exports(spark: SparkSession, exports: str) -> DataFrame:
+    """Parse the exports at a path, if there are any."""
+    return parse_exports(export_uploads(spark, exports))
 
 
 def read_sheets(spark: SparkSession, sheets: str) -> DataFrame:
@@ -40,10 +45,12 @@ def read_sheets(spark: SparkSession, sheets: str) -> DataFrame:
 
 def land_exports(spark: SparkSession, exports: str, output: str) -> DataFrame:
     """Land the records of XML exports as ``export_records``, and list ``rejected_exports``."""
-    with cached(read_exports(spark, exports)) as parsed:
-        written = write_tables(
-            output, export_records=export_records(parsed), rejected_exports=rejected_exports(parsed)
-        )
+    uploads = export_uploads(spark, exports)
+    written = write_tables(
+        output,
+        export_records=export_records(parse_exports(uploads)),
+        rejected_exports=rejected_exports(check_exports(uploads)),
+    )
     return written["export_records"]
 
 
@@ -57,21 +64,22 @@ def compare_exports(spark: SparkSession, exports: str, output: str) -> DataFrame
 
     Returns the counts per export.
     """
-    with cached(read_exports(spark, exports).where(is_usable())) as parsed:
-        record_count = F.sum(F.size("records")).alias("record_count")
-        files = parsed.groupBy(*EXPORTS.identity).agg(record_count)
-        linked = materialize(link_exports(files), "exports")
-        changes = changed_records(export_records(parsed), linked)
-        stored = write_table(changes, folders.child(output, "record_changes"))
-    return count_changes(stored, linked)
+    usable = read_exports(spark, exports).where(is_usable())
+    parsed = materialize(usable.withColumn("record_count", F.size("records")), "records")
+    files = parsed.groupBy(*EXPORTS.identity).agg(F.sum("record_count").alias("record_count"))
+    linked = materialize(link_exports(files), "exports")
+    changes = changed_records(export_records(parsed), linked)
+    return count_changes(write_table(changes, folders.child(output, "record_changes")), linked)
 
 
 def land_sheets(spark: SparkSession, sheets: str, output: str) -> DataFrame:
     """Land the lines of check-in sheets as ``sheet_checkins``, and list ``refused_sheets``."""
-    with cached(read_sheets(spark, sheets)) as parsed:
-        written = write_tables(
-            output, sheet_checkins=sheet_checkins(parsed), refused_sheets=refused_sheets(parsed)
-        )
+    uploads = read_uploads(spark, sheets, SHEETS)
+    written = write_tables(
+        output,
+        sheet_checkins=sheet_checkins(parse_sheets(uploads)),
+        refused_sheets=refused_sheets(uploads),
+    )
     return written["sheet_checkins"]
 
 

@@ -29,8 +29,9 @@ def newest_exports(files: DataFrame) -> DataFrame:
 
 def current_rows(reduced: DataFrame) -> DataFrame:
     """The rows of ``reduce_exports`` that belong to each subject's newest usable export."""
-    files = reduced.where(is_usable() & F.col("local_date").isNull())
-    return reduced.join(newest_exports(files), ["subject_id", "export_id"], "left_semi")
+    usable = reduced.where(is_usable())
+    files = usable.where(F.col("local_date").isNull())
+    return usable.join(newest_exports(files), ["subject_id", "export_id"], "left_semi")
 
 
 def export_days(reduced: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Spark's own XML source cannot promise that: it returns the leading records of a
 without complaint. So Spark distributes the files, and a strict parser reads each inside its task.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import islice
 from typing import BinaryIO
 from xml.parsers import expat
@@ -19,18 +19,24 @@ from strainline.sources.uploads import EXPORTS, parse_uploads
 RECORD_ELEMENT = "Record"
 RECORD_ATTRIBUTES = ("type", "value", "unit", "startDate", "endDate")
 
-# The columns that describe a file. The status is ok, missing or malformed.
+# The columns that describe a file. The status is ok, missing, malformed or misnamed.
 VERDICT = [*EXPORTS.identity, "status", "reason"]
 
 _RECORD = schemas.ddl(dict.fromkeys(schemas.RECORD_FIELDS, "string"))
 _PART = {"status": "string", "reason": "string", "records": f"array<struct<{_RECORD}>>"}
+_SOUND = {"status": "ok"}
 _PART_BYTES = 256 * 2**10
 _HELD_PARTS = 32
 
 
 def parse_exports(uploads: DataFrame) -> DataFrame:
     """At least one row per upload, with its ``VERDICT`` and an array of some of its ``records``."""
-    return parse_uploads(uploads, _parts_of_export, _PART)
+    return _with_verdict(parse_uploads(uploads, _parts_of_export, _PART))
+
+
+def check_exports(uploads: DataFrame) -> DataFrame:
+    """Each upload's ``VERDICT`` alone, which is several times quicker than reading its records."""
+    return _with_verdict(parse_uploads(uploads, _verdict_of_export, _PART)).select(*VERDICT)
 
 
 def is_usable() -> Column:
@@ -44,7 +50,7 @@ def export_records(exports: DataFrame) -> DataFrame:
 
 
 def rejected_exports(exports: DataFrame) -> DataFrame:
-    """One row per missing or malformed export, with the reason."""
+    """One row per export that cannot be used, with the reason."""
     return exports.where(~is_usable()).select(*VERDICT)
 
 
@@ -67,23 +73,42 @@ def count_export_records(exports: DataFrame) -> DataFrame:
     )
 
 
-def _parts_of_export(file: BinaryIO | None) -> Iterator[dict]:
+def _with_verdict(parts: DataFrame) -> DataFrame:
+    verdict = {
+        "status": F.coalesce("status", F.lit("misnamed")),
+        "reason": F.coalesce("reason", "misnamed"),
+    }
+    return parts.withColumns(verdict).drop("misnamed")
+
+
+def _verdict_of_export(file: BinaryIO | None) -> list[dict]:
+    if file is None:
+        return [{"status": "missing", "reason": "the file never arrived"}]
+    parser = expat.ParserCreate("utf-8")
+    file.seek(0)
+    try:
+        while text := file.read(_PART_BYTES):
+            parser.Parse(text)
+        parser.Parse(b"", True)
+    except expat.ExpatError as fault:
+        return [{"status": "malformed", "reason": str(fault)}]
+    return [_SOUND]
+
+
+def _parts_of_export(file: BinaryIO | None) -> Iterable[dict]:
     """Hold a small file's records back until its end; check a large file in a pass of its own."""
     if file is None:
-        yield {"status": "missing", "reason": "the file never arrived"}
-        return
+        return _verdict_of_export(file)
     try:
         parts = list(islice(_records_in_parts(file), _HELD_PARTS))
-        if len(parts) == _HELD_PARTS:
-            file.seek(0)
-            expat.ParserCreate("utf-8").ParseFile(file)
-            file.seek(0)
-            parts = _records_in_parts(file)
-    except expat.ExpatError as fault:
-        yield {"status": "malformed", "reason": str(fault)}
-        return
-    for records in parts:
-        yield {"status": "ok", "records": records}
+    except expat.ExpatError:
+        return _verdict_of_export(file)
+    if len(parts) == _HELD_PARTS:
+        if (verdict := _verdict_of_export(file)) != [_SOUND]:
+            return verdict
+        file.seek(0)
+        parts = _records_in_parts(file)
+    return ({**_SOUND, "records": records} for records in parts)
 
 
 def _records_in_parts(file: BinaryIO) -> Iterator[list[tuple]]:
@@ -92,6 +117,7 @@ def _records_in_parts(file: BinaryIO) -> Iterator[list[tuple]]:
             records.append(tuple(map(attributes.get, RECORD_ATTRIBUTES)))
 
     parser = expat.ParserCreate("utf-8")
+    parser.specified_attributes = True
     parser.StartElementHandler = on_element
     at_end = False
     while not at_end:

@@ -4,19 +4,26 @@ Spark's whole-file sources do not suit uploads: they list every file in one proc
 empty files without a trace, and cannot hold a file above 2 GB.
 """
 
+import hashlib
 import io
+import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import batched
 from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strainline.schemas import ddl
 from strainline.sources import folders
 from strainline.sources.tables import arrow_schema, small_table
 
+ENTRIES_PER_BATCH = 10_000
+
 _ENTRY = {"uri": "string", "is_file": "boolean", "size": "bigint", "modified": "timestamp"}
 _READ_BYTES = 2**20
 
@@ -48,36 +55,61 @@ class TaskFiles:
         with system.open_output_stream(path) as file:
             file.write(content)
 
+    def digest(self, uri: str) -> bytes:
+        """A digest of a file's content."""
+        with self.open(uri) as file:
+            return hashlib.file_digest(file, "sha256").digest()
+
     def entries(self, uri: str, recursive: bool) -> Iterator[dict]:
-        """Describe what lies in a folder, or a file itself."""
+        """Describe what lies in a folder, or a file itself, one sub-folder at a time."""
         system, path = self.locate(uri)
-        found = [system.get_file_info(path)]
-        if not found[0].is_file:
-            found = system.get_file_info(FileSelector(path, recursive=recursive))
-        for entry in found:
+        for entry in _children(system, path):
             entry_uri = uri + quote(entry.path.removeprefix(path))
-            yield dict(zip(_ENTRY, (entry_uri, entry.is_file, entry.size, entry.mtime)))
+            if recursive and entry.type == FileType.Directory:
+                yield from self.entries(entry_uri, recursive)
+            elif entry.type in (FileType.File, FileType.Directory):
+                yield dict(zip(_ENTRY, (entry_uri, entry.is_file, entry.size, entry.mtime)))
+
+
+def _children(system: FileSystem, path: str) -> Iterator[FileInfo]:
+    """A mounted folder is read entry by entry. Arrow can list any other only in one piece."""
+    if (itself := system.get_file_info(path)).is_file:
+        yield itself
+    elif isinstance(system, LocalFileSystem):
+        with os.scandir(path) as entries:
+            yield from (system.get_file_info(entry.path) for entry in entries)
+    else:
+        yield from system.get_file_info(FileSelector(path))
+
+
+def name_below(uri: Column, root: str) -> Column:
+    """The decoded part of a file's URI that lies below a root URI; at least the file's own name."""
+    depth = len([part for part in urlsplit(root).path.split("/") if part])
+    below = F.regexp_replace(uri, rf"\A[^/]*(//[^/]*)?/(?:[^/]+/){{0,{depth}}}", "")
+    return F.coalesce(F.try_url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))), below)
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``uri``, ``size`` and time ``modified`` of all files at or below a path.
+    """The ``uri``, ``size``, time ``modified`` and ``name`` of all files at or below a path.
 
     The folders directly below the path are shared out among tasks, which list them side by side.
     """
     folders.require(spark, path)
-    layout = arrow_schema(_ENTRY)
+    layout, root_uri = arrow_schema(_ENTRY), folders.qualified(spark, path)
 
     def descend(entries: DataFrame, recursive: bool) -> DataFrame:
         def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             files = TaskFiles()
             for batch in batches:
                 yield batch.filter(batch["is_file"]).cast(layout)
-                for uri, is_file in zip(batch["uri"].to_pylist(), batch["is_file"].to_pylist()):
-                    if not is_file:
-                        yield pa.RecordBatch.from_pylist([*files.entries(uri, recursive)], layout)
+                uris = batch["uri"].filter(pc.invert(batch["is_file"])).to_pylist()
+                found = (entry for uri in uris for entry in files.entries(uri, recursive))
+                for some in batched(found, ENTRIES_PER_BATCH):
+                    yield pa.RecordBatch.from_pylist(some, layout)
 
         return entries.mapInArrow(list_folders, ddl(_ENTRY))
 
-    root = small_table(spark, [{"uri": folders.qualified(spark, path), "is_file": False}], _ENTRY)
+    root = small_table(spark, [{"uri": root_uri, "is_file": False}], _ENTRY)
     top = descend(root, recursive=False).repartition(spark.sparkContext.defaultParallelism, "uri")
-    return descend(top, recursive=True).where("is_file").drop("is_file")
+    files = descend(top, recursive=True).where("is_file").drop("is_file")
+    return files.withColumn("name", name_below(F.col("uri"), root_uri))

@@ -8,7 +8,7 @@ import csv
 import io
 import sys
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, islice
 from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame
@@ -32,7 +32,7 @@ ANSWER_RANGES = {
     "intensity": (0, 10),
 }
 
-# The columns that describe a file. The status is accepted, missing, empty or bad_header.
+# The columns that describe a file. The status is accepted, missing, empty, bad_header or misnamed.
 VERDICT = ["file_id", "subject_id", "status", "missing_columns"]
 
 _PART = {"header": "array<string>", "lines": "array<struct<line_no bigint, fields array<string>>>"}
@@ -44,15 +44,20 @@ def parse_sheets(uploads: DataFrame) -> DataFrame:
 
     Only accepted sheets keep their lines.
     """
+    return _with_verdict(parse_uploads(uploads, _parts_of_sheet, _PART))
+
+
+def _with_verdict(parts: DataFrame) -> DataFrame:
     header = F.col("header")
     absent = F.array_except(F.lit(list(REQUIRED_COLUMNS)), header)
     status = (
-        F.when(header.isNull(), "missing")
+        F.when(F.col("misnamed").isNotNull(), "misnamed")
+        .when(header.isNull(), "missing")
         .when(F.size(header) == 0, "empty")
         .when(F.size(absent) > 0, "bad_header")
         .otherwise("accepted")
     )
-    return parse_uploads(uploads, _parts_of_sheet, _PART).withColumns(
+    return parts.withColumns(
         {
             "status": status,
             "missing_columns": F.when(status == "bad_header", F.array_join(absent, ",")),
@@ -76,9 +81,13 @@ def sheet_checkins(sheets: DataFrame) -> DataFrame:
     )
 
 
-def refused_sheets(sheets: DataFrame) -> DataFrame:
-    """One row per sheet that was not accepted, naming the required columns that it lacks."""
-    return sheets.where(F.col("status") != "accepted").select(*VERDICT).distinct()
+def refused_sheets(uploads: DataFrame) -> DataFrame:
+    """One row per sheet that is not accepted, with the columns it lacks or how it is ``misnamed``.
+
+    Only the beginning of each sheet is read.
+    """
+    beginnings = parse_uploads(uploads, lambda file: islice(_parts_of_sheet(file), 1), _PART)
+    return _with_verdict(beginnings).where("status != 'accepted'").select(*VERDICT, "misnamed")
 
 
 def assess_sheets(sheets: DataFrame) -> DataFrame:

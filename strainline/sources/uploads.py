@@ -1,10 +1,13 @@
 """Files that subjects send in, held either in a folder or in an archive table.
 
-In a folder, tags in a file's path say what it is, as in ``subject_42/upload_7-received_123.xml``,
-where the time is in epoch microseconds. Without its tag, the subject is ``SOLE_SUBJECT``, the id is
-a hash of the path, and the time is that of the last change. An upload whose content was lost is
+In a folder, tags in a file's path below that folder say what it is, as in
+``subject_42/upload_7-received_123.xml``, where the time is in epoch microseconds. The upload's id
+counts only in the file's own name. Without its tag, the subject is ``SOLE_SUBJECT``, the id is a
+hash of the path, and the time is that of the last change. An upload whose content was lost is
 marked by a file whose name ends in ``.xml.missing`` or ``.csv.missing``.
 
+A file is *misnamed* if a tag cannot be read, or if a file with other content has the same tags.
+
 An archive is a Parquet table, with a name ending in ``.parquet``, that has one row per file.
 
 Either way an upload is a row of its id, ``subject_id`` and ``received_at``, with the file's ``uri``
@@ -18,7 +21,7 @@ from itertools import batched
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strainline import schemas
@@ -29,6 +32,7 @@ from strainline.sources.tables import arrow_schema, read_table, small_table
 
 MISSING_SUFFIX = ".missing"
 
+_FILE_COLUMNS = ("uri", "twin", "misnamed")
 _TASK_BYTES = 128 * 2**20
 _PARTS_PER_BATCH = 128
 
@@ -75,47 +79,75 @@ def no_uploads(spark: SparkSession, kind: UploadKind) -> DataFrame:
 def uploads_in_archive(archive: DataFrame, kind: UploadKind) -> DataFrame:
     """The rows of an archive table as uploads."""
     content = F.col(kind.text_column).cast("binary").alias("content")
-    return archive.select(*kind.identity, F.lit(None).cast("string").alias("uri"), content)
+    not_in_a_folder = (F.lit(None).cast("string").alias(name) for name in _FILE_COLUMNS)
+    return archive.select(*kind.identity, *not_in_a_folder, content)
 
 
 def uploads_among(files: DataFrame, kind: UploadKind, tasks: int) -> DataFrame:
-    """The uploads in a table of files, given by ``uri`` and time ``modified``, dealt out to tasks.
+    """The uploads among files, given by ``uri``, ``name`` and time ``modified``, dealt to tasks.
 
-    An upload that was delivered to two places counts once.
+    Of files with the same tags the first by path counts, and the others name it as their ``twin``.
     """
-    uri = F.col("uri")
+    uri, name = F.col("uri"), F.col("name")
 
-    def tagged(tag: str) -> Column:
-        return F.regexp_extract(uri, rf"\A.*\b{tag}_(-?[0-9]+)\b", 1).try_cast("bigint")
+    def tag(pattern: str, text: Column = name) -> Column:
+        return F.nullif(F.regexp_extract(text, rf"(?s)\A.*(?<![A-Za-z0-9]){pattern}", 1), F.lit(""))
 
+    tags = (
+        tag("upload_(-?[0-9]+)", F.substring_index(name, "/", -1)),
+        tag("subject_(-?[A-Za-z0-9]+)"),
+        tag("received_(-?[0-9]+)"),
+    )
+    upload, subject, received = (text.try_cast("bigint") for text in tags)
+    unreadable = F.coalesce(*(F.when(text.try_cast("bigint").isNull(), text) for text in tags))
     identity = {
-        kind.id_column: F.coalesce(tagged("upload"), F.xxhash64(uri)),
-        "subject_id": F.coalesce(tagged("subject"), F.lit(schemas.SOLE_SUBJECT)),
-        "received_at": F.coalesce(F.timestamp_micros(tagged("received")), "modified"),
+        kind.id_column: F.coalesce(F.when(unreadable.isNull(), upload), F.xxhash64(uri)),
+        "subject_id": F.coalesce(subject, F.lit(schemas.SOLE_SUBJECT)),
+        "received_at": F.coalesce(F.timestamp_micros(received), "modified"),
     }
-    arrived = F.lower(uri).endswith(f".{kind.extension}")
+    arrived = F.lower(name).endswith(f".{kind.extension}")
+    first = F.first(uri).over(Window.partitionBy(*identity).orderBy(F.desc(arrived), uri))
     return (
-        files.where(arrived | uri.endswith(f".{kind.extension}{MISSING_SUFFIX}"))
+        files.where(arrived | name.endswith(f".{kind.extension}{MISSING_SUFFIX}"))
         .withColumns(identity)
         .repartition(tasks, *identity)
-        .groupBy(*identity)
-        .agg(F.max(F.when(arrived, uri)).alias("uri"), F.lit(None).cast("binary").alias("content"))
+        .withColumn("twin", F.nullif(first, uri))
+        .where(arrived | F.col("twin").isNull())
+        .select(
+            *identity,
+            F.when(arrived, uri).alias("uri"),
+            "twin",
+            F.concat(name, F.lit(" has the unreadable tag value "), unreadable).alias("misnamed"),
+            F.lit(None).cast("binary").alias("content"),
+        )
     )
 
 
 def parse_uploads(uploads: DataFrame, parse: Parser, part: schemas.Schema) -> DataFrame:
-    """One row for each part that ``parse`` yields, so a huge file never becomes a huge row."""
-    identity = dict(uploads.drop("uri", "content").dtypes)
+    """One row for each part that ``parse`` yields, so a huge file never becomes a huge row.
+
+    A file that equals its twin gives no row. A ``misnamed`` one gives a row with just the reason.
+    """
+    identity = dict(uploads.drop(*_FILE_COLUMNS, "content").dtypes)
+    part = {**part, "misnamed": "string"}
     part_layout = arrow_schema(part)
 
+    def parts_of_file(files: TaskFiles, uri, twin, misnamed, content) -> Iterator[Mapping]:
+        if misnamed:
+            yield {"misnamed": misnamed}
+        elif twin:
+            if files.digest(uri) != files.digest(twin):
+                yield {"misnamed": f"{uri} differs from {twin}, which has the same tags"}
+        elif uri is None and content is None:
+            yield from parse(None)
+        else:
+            with files.open(uri) if uri else io.BytesIO(content) as file:
+                yield from parse(file)
+
     def parts_of(batch: pa.RecordBatch, files: TaskFiles) -> Iterator[tuple[int, Mapping]]:
-        for position, (uri, content) in enumerate(zip(batch["uri"], batch["content"])):
-            if uri.is_valid or content.is_valid:
-                file = files.open(uri.as_py()) if uri.is_valid else io.BytesIO(content.as_py())
-                with file:
-                    yield from ((position, found) for found in parse(file))
-            else:
-                yield from ((position, found) for found in parse(None))
+        for position, cells in enumerate(zip(*batch.select([*_FILE_COLUMNS, "content"]).columns)):
+            for found in parts_of_file(files, *(cell.as_py() for cell in cells)):
+                yield position, found
 
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = TaskFiles()

@@ -3,10 +3,12 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from strainline.schemas import Schema, ddl
 from strainline.sources import folders
+from strainline.sources.files import name_below
 from strainline.sources.scratch import scratch_folder
 from strainline.sources.uploads import UploadKind, unpack_archive
 
@@ -30,25 +32,30 @@ def watch_table(
 def watch_files(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The ``uri`` and time ``modified`` of the files that appear in a folder, unless empty."""
+    """The ``uri``, time ``modified`` and ``name`` of non-empty files that appear in a folder."""
     files = _reader(spark, folder, files_per_batch).load(folder, "binaryFile", _FILE_LAYOUT)
-    return files.select("_metadata.file_path", "modificationTime").toDF("uri", "modified")
+    files = files.select("_metadata.file_path", "modificationTime").toDF("uri", "modified")
+    return files.withColumn("name", name_below(F.col("uri"), folders.qualified(spark, folder)))
 
 
 def replay_table(table: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream that arrives in about the given number of batches."""
+    """A stored table as a stream that arrives in about the given number of batches, or more."""
     spark = table.sparkSession
     folder = folders.child(scratch_folder(spark, "replay"), "rows")
     file_rows = min(math.ceil(table.count() / batches / _MIN_FILES_PER_BATCH), _MAX_FILE_ROWS)
     table.write.option("maxRecordsPerFile", file_rows).parquet(folder)
     files = len(folders.names_in(spark, folder)) - 1
-    return watch_table(spark, folder, dict(table.dtypes), math.ceil(files / batches))
+    return watch_table(spark, folder, dict(table.dtypes), _files_per_batch(files, batches))
 
 
 def replay_archive(archive: DataFrame, folder: str, kind: UploadKind) -> DataFrame:
-    """Unpack an archive into a folder, and stream that in ``REPLAY_BATCHES`` batches."""
+    """Unpack an archive into a folder, and stream that in ``REPLAY_BATCHES`` batches or more."""
     files = unpack_archive(archive, folder, kind)
-    return watch_files(archive.sparkSession, folder, math.ceil(files / REPLAY_BATCHES))
+    return watch_files(archive.sparkSession, folder, _files_per_batch(files, REPLAY_BATCHES))
+
+
+def _files_per_batch(files: int, batches: int) -> int:
+    return min(math.ceil(files / batches), FILES_PER_BATCH)
 
 
 def _reader(spark: SparkSession, folder: str, files_per_batch: int) -> DataStreamReader:

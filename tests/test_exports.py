@@ -134,3 +134,26 @@ def test_freely_named_files_take_their_subject_from_the_folder(spark, inbox, out
         (schemas.SOLE_SUBJECT, day(0), 70),
         (42, day(0), 55),
     ]
+
+
+def test_a_flat_folder_larger_than_a_listing_batch_keeps_subjects_apart(spark, inbox, monkeypatch):
+    monkeypatch.setattr("strainline.sources.files.ENTRIES_PER_BATCH", 4)
+    for subject in range(1, 12):
+        (inbox / f"subject_{subject}_export.xml").write_text(heart_rates(*range(subject)))
+    inspected = inspect_exports(spark, str(inbox))
+    assert tuples(inspected, "subject_id", "record_count") == [(n, n) for n in range(1, 12)]
+
+
+def test_clashing_and_unreadable_tags_are_listed(spark, inbox, output):
+    names = ["a-upload_1-received_0", "b-upload_1-received_0", "subject_ann", "upload_" + "9" * 20]
+    for value, name in enumerate(names):
+        (inbox / f"{name}.xml").write_text(heart_rates(value))
+    assert tuples(land_exports(spark, str(inbox), output), "export_id", "value_text") == [(1, "0")]
+    rejected = spark.read.parquet(f"{output}/rejected_exports").where("status = 'misnamed'")
+    reasons = [reason for (reason,) in tuples(rejected, "reason")]
+    assert all(name in reason for name, reason in zip(names[1:], reasons, strict=True))
+
+
+def test_a_default_in_the_document_type_is_no_value(spark, inbox, output):
+    (inbox / "a.xml").write_text('<!DOCTYPE x [<!ATTLIST Record unit CDATA "ms">]><x><Record/></x>')
+    assert tuples(land_exports(spark, str(inbox), output), "unit") == [(None,)]
