@@ -6,12 +6,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from strainline import schemas
-from strainline.functions.numbers import finite, whole_number
+from strainline.functions.numbers import parse_number, whole_number
 from strainline.functions.rows import exactly_named
 from strainline.functions.statistics import null_counts
+from strainline.functions.times import parse_date
 from strainline.session import cached
 from strainline.sources import folders
 
@@ -22,12 +23,10 @@ _DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 _ALIASES = {"date": "local_date"}
 
-# Flags are read as doubles at first, since a spreadsheet may have written 1 as 1.0.
-_READ_AS = {"int": "double"}
-
 # What tells apart the check-ins that come from sheets, which have no id.
 _LINE_ORIGIN = {"file_id": "bigint", "line_no": "bigint"}
 
@@ -56,10 +55,7 @@ def read_csv(
     if absent := [name for name in schema if name not in {*names, *optional, "subject_id"}]:
         raise ValueError(f"{path} lacks the required columns {', '.join(absent)}")
 
-    layout = StructType()
-    for written, name in zip(header, names):
-        kind = schema.get(name, "string")
-        layout.add(written, DataType.fromDDL(_READ_AS.get(kind, kind)))
+    layout = StructType([StructField(written, StringType()) for written in header])
     extras = [exactly_named(name) for name in names if name not in schema]
     reader = spark.read.options(
         **_DIALECT,
@@ -71,7 +67,7 @@ def read_csv(
     rows = reader.csv(path, layout).toDF(*names)
     if "subject_id" not in names:
         rows = rows.withColumn("subject_id", F.lit(schemas.SOLE_SUBJECT).cast("bigint"))
-    known = [_clean(name, kind) for name, kind in schema.items() if name in rows.columns]
+    known = [_typed(F.col(n), kind).alias(n) for n, kind in schema.items() if n in rows.columns]
     return rows.select(*known, *extras)
 
 
@@ -108,7 +104,8 @@ def publish_csv(rows: DataFrame, path: str, order: Sequence[Column | str]) -> Wr
     return written
 
 
-def _clean(name: str, kind: str) -> Column:
-    if kind == "double":
-        return finite(F.col(name)).alias(name)
-    return whole_number(F.col(name)).alias(name) if kind == "int" else F.col(name)
+def _typed(text: Column, kind: str) -> Column:
+    """Read a field as strictly as one of a sheet. A spreadsheet may write the flag 1 as 1.0."""
+    if kind in ("double", "int"):
+        return parse_number(text) if kind == "double" else whole_number(parse_number(text))
+    return parse_date(text) if kind == "date" else text.try_cast(kind)

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping
 from functools import partial
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,8 +15,17 @@ from strainline.sources import folders
 
 
 def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Read a Parquet file or folder; fail, naming the path, if it is absent."""
+    """Read a Parquet file or folder; fail, naming what is absent, if it or a column is."""
     folders.require(spark, path)
+    try:
+        stored = {name.lower() for name in spark.read.parquet(path).columns}
+    except AnalysisException as fault:
+        # A folder without any data file is an empty table.
+        if fault.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        stored = set(schema)
+    if absent := [name for name in schema if name not in stored]:
+        raise ValueError(f"{path} lacks the required columns {', '.join(absent)}")
     return spark.read.schema(ddl(schema)).parquet(path)
 
 

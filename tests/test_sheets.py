@@ -1,10 +1,14 @@
 """Reading check-in sheets. The damaged files here are made up for the tests."""
 
+import os
+from datetime import date
+
 import pytest
 
 from strainline import schemas
 from strainline.jobs.ingest import land_sheets
 from strainline.plans import uploads
+from strainline.sources.csv_tables import read_checkin_csv
 from tests.brute_force import checkins_in, lines_in
 from tests.building import SHEET_HEADER, as_arrow, read_rows
 from tests.comparing import assert_same, tuples
@@ -48,7 +52,7 @@ def test_extra_columns_are_kept_and_refusals_name_what_is_missing(spark, inbox,
     landed = land_sheets(spark, str(inbox), output)
     assert tuples(landed, "soreness", "extras") == [(2, {"weight.kg": "75", "mood": None})]
     refused = spark.read.parquet(f"{output}/refused_sheets")
-    assert tuples(refused) == [(2, schemas.SOLE_SUBJECT, "bad_header", "soreness,intensity")]
+    assert tuples(refused) == [(2, schemas.SOLE_SUBJECT, "bad_header", "soreness,intensity", None)]
 
 
 def test_long_sheets_and_long_notes_are_read_whole(spark, inbox, output):
@@ -59,6 +63,27 @@ def test_long_sheets_and_long_notes_are_read_whole(spark, inbox, output):
     assert rows == [(number, number, note if number == 2500 else None) for number in range(1, 2501)]
 
 
+def test_both_readers_type_a_dirty_sheet_alike(spark, inbox, output):
+    dates = ["2024-03", "2024", "2024-03-06 junk", "2024-03-07"]
+    lines = [f"{text},8d,0x1p3, 7 ,1.0,0.5,6.2e1" for text in dates]
+    (inbox / "mine.csv").write_text("\n".join([SHEET_HEADER, *lines]))
+    answers = (None, None, 7, 1, None, 62)
+    for rows in (land_sheets(spark, str(inbox), output), read_checkin_csv(spark, str(inbox))):
+        found = tuples(rows, "local_date", *schemas.CHECKIN_ANSWERS)
+        assert found == [(None, *answers)] * 3 + [(date(2024, 3, 7), *answers)]
+
+
+def test_folders_never_merge_sheets_that_were_unpacked_together(spark, tmp_path, output):
+    root = tmp_path / "subject_9" / "upload_2024" / "sheets"
+    (root / "upload_5").mkdir(parents=True)
+    for fatigue in (1, 2, 3):
+        sheet = root / "upload_5" / f"week {fatigue}.csv"
+        sheet.write_text(f"{SHEET_HEADER}\n2024-01-01,{fatigue},1,1,0,0,0")
+        os.utime(sheet, (1, 1))
+    landed = land_sheets(spark, str(root), output)
+    assert tuples(landed, "subject_id", "fatigue") == [(schemas.SOLE_SUBJECT, n) for n in (1, 2, 3)]
+
+
 def test_an_absent_folder_is_named(spark, tmp_path, output):
     with pytest.raises(FileNotFoundError, match="no-such-folder"):
         land_sheets(spark, str(tmp_path / "no-such-folder"), output)
