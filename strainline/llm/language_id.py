@@ -61,7 +61,7 @@ class _Letters:
     def ngrams(self, start: int, end: int) -> Iterator[np.ndarray]:
         """For each length, the bucket of the n-gram that ends at each character of a stretch.
 
-        An n-gram does not reach back beyond the gap before its word, and so never into another text.
+        An n-gram reaches back to the gap before its word at most, and so never into another text.
         """
         context = self.codes[max(start - _LONGEST_NGRAM, 0) : end]
         codes = np.pad(context, (end - start + _LONGEST_NGRAM - len(context), 0))

@@ -8,6 +8,7 @@ a few words as a rule, and by half of its longest document at worst.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -129,7 +130,7 @@ def _plan_sources(sized: DataFrame, mix: Mix) -> DataFrame:
 
 
 def _water_filled(sources: DataFrame, mix: Mix) -> Column:
-    """Each source's target: its weight times a level that rises until the caps' excess is placed."""
+    """Each source's target: its weight times a level that rises until all excess is placed."""
     weight, cap = F.col("weight"), F.col("source_size") * float(mix.max_epochs)
     level, open_sources = 0.0, None
     while True:
@@ -158,7 +159,7 @@ def _fill_last_lot(lot: pa.Table) -> pa.Table:
             chosen.append(draw)
             wanted -= size
         left -= size
-    return pa.table({"source": lot["source"][:1], "chosen": pa.array([chosen], pa.list_(pa.int64()))})
+    return pa.table({"source": lot["source"][:1], "chosen": [np.array(chosen, np.int64)]})
 
 
 def _with_copies(rows: DataFrame, sources: DataFrame) -> DataFrame:

@@ -74,8 +74,8 @@ class MultiIndex:
     def within_radius(self, queries: np.ndarray, wanted: int) -> list[np.ndarray]:
         """For each query code, all rows within the least Hamming radius that holds ``wanted``.
 
-        With ``m`` substrings, step ``r`` probes table ``r % m`` with ``r // m`` bits flipped. By the
-        pigeonhole principle, a code that steps 0 to ``r`` have not met differs in over ``r`` bits.
+        With ``m`` substrings, step ``r`` probes table ``r % m`` with ``r // m`` bits flipped. By
+        the pigeonhole principle, a code not met up to that step differs in over ``r`` bits.
         """
         steps, words = self._substrings * SUBSTRING_BITS + 1, _as_words(queries)
         distances = np.full(len(queries) * self._rows, steps, np.uint16)

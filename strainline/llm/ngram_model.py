@@ -86,8 +86,8 @@ def train_trigram_model(
 ) -> TrigramModel:
     """Count every trigram of every row, repeated rows included, in shards of ``shard_words``.
 
-    The vocabulary has up to ``max_words`` words that occur at least twice, and bounds what the
-    driver and each task hold beside a shard. Without rows, the model finds all words equally likely.
+    The vocabulary has up to ``max_words`` words that occur at least twice, and bounds what any one
+    process holds beside a shard. Without rows, the model finds all words equally likely.
     """
     if max_words > kn.MAX_VOCABULARY:
         raise ValueError(f"A vocabulary has {kn.MAX_VOCABULARY} words at most")

@@ -5,6 +5,7 @@ documents sends its trigrams to the shards that hold their counts, and gets back
 document and shard.
 """
 
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -83,13 +84,16 @@ def _score(docs: DataFrame, model: TrigramModel, copies: np.ndarray) -> DataFram
             texts = batch["text"].dictionary_encode()
             trigrams, owners = vocabulary.trigrams(texts.dictionary)
             roster = batch.drop_columns("text").append_column("text_number", texts.indices)
-            roster = roster.append_column("n_words", pa.array(np.bincount(owners) - 2).take(texts.indices))
-            turn = hash((block,))
+            lengths = pa.array(np.bincount(owners) - 2)
+            roster = roster.append_column("n_words", lengths.take(texts.indices))
+            # Scattering the block's number spreads blocks evenly over the copies of a shard.
+            turn = zlib.crc32(block.to_bytes(8))
             yield parcel(turn % shards, _serialised(roster), _ROSTER, block)
             asked = np.vstack([owners, trigrams])
             for shard, part in kn.by_shard(asked, kn.shard_of(*trigrams[1:], shards)):
                 part[0] = np.diff(part[0], prepend=0)
-                yield parcel(shard + turn % int(copies[shard]) * shards, pack(part), _TRIGRAMS, block)
+                address = shard + turn % int(copies[shard]) * shards
+                yield parcel(address, pack(part), _TRIGRAMS, block)
 
     def send_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):

@@ -109,7 +109,7 @@ def drop_near_copies(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame
 
 
 def _members(rows: DataFrame, name: Column, simhash: SimHash) -> DataFrame:
-    """Each distinct fingerprint with its ``first`` name, its ``copies`` and its group's ``root``."""
+    """Each distinct fingerprint, its ``first`` name, its ``copies`` and its group's ``root``."""
     distinct = rows.groupBy("fingerprint")
     distinct = distinct.agg(F.min(name).alias("first"), F.count("*").alias("copies"))
     distinct = materialize(distinct, "distinct")

@@ -98,12 +98,13 @@ def _among(words: Words, wanted: Collection[str]) -> np.ndarray:
 
 
 def features(words: Words, hits: Hits) -> np.ndarray:
-    """Per text, the logarithms of its hits' weight, of the most in one window, and of its length."""
+    """Per text, the logarithms of its hits' weight, the most in one window, and its length."""
     lengths = np.diff(words.offsets)
     window_ends = np.minimum(hits.places + 2 * BURST_WINDOW, words.offsets[hits.texts + 1])
     # Whole millionths add up exactly, so a text's sums do not depend on the texts before it.
     before = offsets_of(np.rint(hits.weights * 1e6).astype(np.int64))
     burst = np.zeros(len(lengths))
-    np.maximum.at(burst, hits.texts, before[np.searchsorted(hits.places, window_ends)] - before[:-1])
+    in_window = before[np.searchsorted(hits.places, window_ends)] - before[:-1]
+    np.maximum.at(burst, hits.texts, in_window)
     evidence = np.bincount(hits.texts, hits.weights, len(lengths))
     return np.log1p(np.column_stack([evidence, burst / 1e6, lengths]))

@@ -143,8 +143,9 @@ def _word_counts(examples: DataFrame) -> DataFrame:
             words = Words.of(batch["text"], tokens)
             texts, codes = _distinct_pairs(words.owners(), words.codes)
             toxic = batch["toxic"].to_numpy(zero_copy_only=False)[texts]
-            tallies = (np.bincount(codes[s], minlength=len(words.distinct)) for s in (toxic, ~toxic))
-            yield pa.record_batch([words.distinct.cast(pa.string()), *tallies], ["word", "toxic", "clean"])
+            names = words.distinct.cast(pa.string())
+            tallies = (np.bincount(codes[side], minlength=len(names)) for side in (toxic, ~toxic))
+            yield pa.record_batch([names, *tallies], ["word", "toxic", "clean"])
 
     return (
         examples.mapInArrow(count, "word string, toxic long, clean long")

@@ -51,7 +51,8 @@ class TrigramQuery:
             F.array_contains(trigrams, term) if isinstance(term, str) else term.met_by(trigrams)
             for term in self.terms
         )
-        return reduce(operator.and_ if self.needs_all else operator.or_, terms, F.lit(self.needs_all))
+        combine = operator.and_ if self.needs_all else operator.or_
+        return reduce(combine, terms, F.lit(self.needs_all))
 
 
 ANYTHING = TrigramQuery(True, ())
@@ -76,7 +77,7 @@ def required_trigrams(pattern: str) -> TrigramQuery:
         return ANYTHING
 
 
-# What is known of a part of a pattern: all the strings it can match, or else a query that they meet.
+# What is known of a part of a pattern: all the strings it can match, or a query that they meet.
 _Known = frozenset[str] | TrigramQuery
 _EMPTY_STRING = frozenset([""])
 

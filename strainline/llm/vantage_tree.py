@@ -53,7 +53,7 @@ def bit_counts(values: np.ndarray) -> np.ndarray:
 
 
 def build(points: np.ndarray, leaf_size: int, free_bits: int = ALL_BITS, spare: float = 0) -> Tree:
-    """Split points down to the leaf size, saving bits for ``spare`` more levels below the leaves."""
+    """Split points down to the leaf size, saving bits for ``spare`` levels below the leaves."""
     numbers = count()
 
     def grow(points: np.ndarray, free_bits: int) -> Tree:

@@ -1,6 +1,7 @@
-import hashlib
 import random
 from collections import defaultdict
+from hashlib import sha256
+from itertools import batched
 
 import duckdb
 import pytest
@@ -36,7 +37,7 @@ def digests(request, monkeypatch):
 
 def test_a_shard_grows_on_overflow_and_forgets_deleted_digests():
     chance, shard = random.Random(0), DigestShard()
-    live, deleted, unseen = ([chance.getrandbits(64) - 2**63 for _ in range(5000)] for _ in range(3))
+    live, deleted, unseen = batched((chance.getrandbits(64) - 2**63 for _ in range(15_000)), 5000)
     for digest in [*live, *deleted, *live]:
         shard.change(digest, 1)
     for digest in [*live, *deleted, *unseen]:
@@ -49,7 +50,7 @@ def test_a_shard_grows_on_overflow_and_forgets_deleted_digests():
 
 def test_copies_are_told_by_their_content(spark, digests):
     assert bag(find_copies(documents(spark, ROWS))) == bag(
-        (row[0], group[0][0], len(group), n == 0, hashlib.sha256((row[1] or "").encode()).hexdigest())
+        (row[0], group[0][0], len(group), n == 0, sha256((row[1] or "").encode()).hexdigest())
         for group in groups_of(ROWS)
         for n, row in enumerate(group)
     )

@@ -7,7 +7,7 @@ from strainline.llm.license_scan import Banding, scan_licenses
 from strainline.llm.license_templates import TEMPLATES, Template
 from tests.llm.building import bag, documents, odd_rows, plan_of, prose
 
-GRANT = max((template for template in TEMPLATES if template.license == "MIT"), key=lambda t: len(t.text))
+GRANT = next(template for template in TEMPLATES if template.text.startswith("Permission is hereby"))
 
 
 def shingles(text: str) -> set[tuple]:

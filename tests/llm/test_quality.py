@@ -24,14 +24,15 @@ class TextbookModel:
         for context_size in (2, 1, 0):
             n = Counter(counts.values())
             y = n[1] / (n[1] + 2 * n[2])
-            self.discounts[context_size] = [0, *(k - (k + 1) * y * n[k + 1] / n[k] for k in (1, 2, 3))]
+            discounts = (k - (k + 1) * y * n[k + 1] / n[k] for k in (1, 2, 3))
+            self.discounts[context_size] = [0, *discounts]
             for gram, count in counts.items():
                 self.following[gram[:-1]][gram[-1]] = count
             counts = Counter(gram[1:] for gram in counts)
 
     def trigrams(self, text: str) -> list[tuple]:
         words = (word.decode() for word in text.encode().split())
-        padded = ["<s>", "<s>", *(word if word in self.known else "<unk>" for word in words), "</s>"]
+        padded = ["<s>", "<s>", *(w if w in self.known else "<unk>" for w in words), "</s>"]
         return list(zip(padded, padded[1:], padded[2:]))
 
     def chance(self, context: tuple, word: str) -> float:
@@ -49,7 +50,7 @@ class TextbookModel:
 
     def perplexity(self, text: str | None) -> float | None:
         grams = self.trigrams(text or "")
-        chances = (self.chance(g[:2], g[2]) / (self.rare + 1 if g[2] == "<unk>" else 1) for g in grams)
+        chances = (self.chance(g[:2], g[2]) / (1 + self.rare * (g[2] == "<unk>")) for g in grams)
         return math.exp(-sum(map(math.log, chances)) / len(grams)) if len(grams) > 1 else None
 
 

@@ -34,7 +34,8 @@ def scattered_points() -> np.ndarray:
     for length, bits in [*[(1, 0)] * 300, *[(4, 6)] * 100, (120, 4)]:
         point = chance.getrandbits(64)
         for _ in range(length):
-            point ^= sum(1 << bit for bit in chance.sample(range(64), chance.randint(bits // 2, bits)))
+            flipped = chance.sample(range(64), chance.randint(bits // 2, bits))
+            point ^= sum(1 << bit for bit in flipped)
             points.add(point)
     return np.array([*points, *range(0, 1200, 3)], np.uint64)
 
@@ -66,7 +67,8 @@ def test_the_tree_finds_exactly_the_pairs_within_a_distance(distance):
 
 def test_the_tree_prunes_most_pairs_of_unrelated_points():
     points = np.random.default_rng(0).integers(0, 2**64, 30_000, np.uint64)
-    reached = vantage_tree.reach(vantage_tree.build(points, 16), points[:200], np.full(200, 4, "i1"))
+    tree = vantage_tree.build(points, 16)
+    reached = vantage_tree.reach(tree, points[:200], np.full(200, 4, np.int8))
     assert sum(len(leaf.points) * len(near) for leaf, near, _ in reached) < 0.15 * 200 * 30_000
 
 

@@ -42,7 +42,7 @@ def model(spark):
 def test_automata_find_the_term_with_the_least_edit_distance():
     chance = random.Random(0)
     terms, words = (
-        list(dict.fromkeys("".join(chance.choices("abé", k=chance.randint(2, 11))) for _ in range(n)))
+        sorted({"".join(chance.choices("abé", k=chance.randint(2, 11))) for _ in range(n)})
         for n in (25, 400)
     )
     found, edits = Lexicon(terms).nearest(pa.array(words))
@@ -90,5 +90,6 @@ def test_known_terms_work_without_any_example(spark):
 
 def test_held_out_accuracy_on_the_sample(spark, sample):
     scored = queries.toxicity_scores(spark, sample).where("held_out")
-    outcomes = bag(scored.join(load(spark, sample, "labels"), "doc_id").select("toxic", "predicted"))
+    labelled = scored.join(load(spark, sample, "labels"), "doc_id")
+    outcomes = bag(labelled.select("toxic", "predicted"))
     assert outcomes[1, 1] > outcomes[1, 0] and outcomes[0, 1] < 0.03 * outcomes[0, 0]
