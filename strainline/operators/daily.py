@@ -83,7 +83,9 @@ def daily_series(records: DataFrame, metric: str) -> DataFrame:
 
 def align_series(*series: DataFrame) -> DataFrame:
     """Put separately built daily series side by side, keeping the days of any of them."""
-    return reduce(lambda aligned, other: aligned.join(other, DAY_KEY, "full"), series)
+    stacked = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), series)
+    metrics = (F.max(name).alias(name) for name in stacked.drop(*DAY_KEY).columns)
+    return stacked.groupBy(*DAY_KEY).agg(*metrics)
 
 
 def reduce_without_copies(records: DataFrame) -> DataFrame:

@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from strainline.functions.numbers import parse_number
 from strainline.functions.rows import computed_once
 from strainline.functions.times import written_date
-from strainline.session import shuffle_partitions
 
 # Quantile sketches misplace a rank by at most one part in this many.
 QUANTILE_ACCURACY = 5000
 
+# Reading sketches are exact up to this many values, and misplace a rank by about 0.02% beyond.
+_READING_SKETCH_SIZE = 16_384
+
 # Subject sketches are exact up to 2**14 subjects, and have a standard error of 0.8% beyond.
 _SUBJECT_SKETCH_BITS = 14
 
-# A busy date's sketches are merged in this many tasks before one task merges the results.
+# A busy key's sketches are merged in this many tasks before one task merges the results.
 _MERGE_LANES = 32
 
 
@@ -25,17 +27,20 @@ def estimate_reading_quantiles(
 ) -> DataFrame:
     """Quantiles of the numbers in each record type. Every estimate is an observed value.
 
-    One task merges a type's sketches, so the input is coalesced to keep those few.
+    Every scan task sketches its own rows, and a type's sketches are merged in two steps.
     """
-    shares = [percent / 100 for percent in percents]
+    shares = F.lit([percent / 100 for percent in percents])
+    merged = F.kll_merge_agg_double("sketch", _READING_SKETCH_SIZE)
     return (
         records.select("record_type", computed_once(reading=parse_number(F.col("value_text"))))
         .dropna()
-        .coalesce(shuffle_partitions(records))
+        .withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        .groupBy("record_type", "lane")
+        .agg(F.kll_sketch_agg_double("reading", _READING_SKETCH_SIZE).alias("sketch"))
         .groupBy("record_type")
         .agg(
-            F.count("*").alias("value_count"),
-            F.percentile_approx("reading", shares, QUANTILE_ACCURACY).alias("estimates"),
+            F.kll_sketch_get_n_double(merged).alias("value_count"),
+            F.kll_sketch_get_quantile_double(merged, shares).alias("estimates"),
         )
         .select("record_type", "value_count", F.posexplode("estimates").alias("index", "estimate"))
         .select(
