@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,18 +33,12 @@ def track_baselines(
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        baseline = 0.0
-        for batch in batches:
-            deviations, baselines = [], []
-            for value, first in zip(batch["metric_value"].to_pylist(), batch["first"].to_pylist()):
-                if first:
-                    deviation, baseline = None, value
-                else:
-                    deviation = value - baseline
-                    baseline += rate * max(-max_deviation, min(max_deviation, deviation))
-                deviations.append(deviation)
-                baselines.append(baseline)
-            tracked = [pa.array(column, pa.float64()) for column in (deviations, baselines)]
+        carried = 0.0
+        for batch in filter(len, batches):
+            values, first = batch["metric_value"].to_numpy(), np.asarray(batch["first"])
+            deviations, baselines = _follow(values, first, carried, rate, max_deviation)
+            carried = baselines[-1]
+            tracked = pa.array(deviations, mask=first), pa.array(baselines)
             yield pa.record_batch([*batch.select(list(_VALUES)).columns, *tracked], list(_TRACKED))
 
     series = ["subject_id", "metric"]
@@ -54,3 +49,19 @@ def track_baselines(
         .sortWithinPartitions(*series, "local_date")
         .mapInArrow(scan, ddl(_TRACKED))
     )
+
+
+def _follow(
+    values: np.ndarray, first: np.ndarray, carried: float, rate: float, max_deviation: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Step all series of a batch together. The first may go on from the ``carried`` baseline."""
+    deviations, baselines = np.zeros(len(values)), values.copy()
+    goes_on = np.append(~first, False)
+    rows = np.flatnonzero(goes_on & np.append(True, first))
+    previous = np.where(rows > 0, values[rows - 1], carried)
+    while len(rows):
+        deviations[rows] = values[rows] - previous
+        baselines[rows] = previous + rate * deviations[rows].clip(-max_deviation, max_deviation)
+        rows = rows[goes_on[rows + 1]] + 1
+        previous = baselines[rows - 1]
+    return deviations, baselines
