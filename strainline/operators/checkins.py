@@ -1,10 +1,13 @@
 """Matching hand-entered check-ins with wearable days."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strainline.functions.numbers import finite, sum_if
 from strainline.operators.daily import finite_metrics
+from strainline.operators.ordering import Grouping
 from strainline.schemas import CHECKIN_ANSWERS, DAY_KEY
 
 _RATINGS = [name for name, kind in CHECKIN_ANSWERS.items() if kind == "double"]
@@ -29,6 +32,12 @@ def match_busy_days(days: DataFrame, checkins: DataFrame) -> DataFrame:
     return match_days(salted_days, checkins.withColumn("_salt", own_salt), "_salt").drop("_salt")
 
 
+def match_evenly(days: DataFrame, checkins: DataFrame) -> DataFrame:
+    """``match_days``, with the check-ins of crowded subjects spread over many tasks."""
+    grouping = Grouping.measure(checkins, "subject_id")
+    return grouping.route(checkins, partial(match_days, days), partial(match_busy_days, days))
+
+
 def history_order(rows: DataFrame) -> list[Column]:
     """The order of a subject's rows: by date, then by check-in."""
     return [F.asc_nulls_last(name) for name in ["local_date", *_tie_breakers(rows)]]

@@ -50,26 +50,35 @@ class Grouping:
         """
         group_rows = F.sum(F.lit(1) if size is None else size).alias("group_rows")
         largest = (
-            rows.groupBy(_marker(keys))
-            .agg(group_rows)
+            rows.withColumn("_marker", _marker(keys))
+            .rollup("_marker")
+            .agg(group_rows, F.grouping("_marker").alias("is_total"))
             .where(F.col("group_rows") > max_group_rows(rows))
-            .orderBy(F.desc("group_rows"))
-            .take(MAX_CROWDED_GROUPS)
+            .orderBy(F.desc("is_total"), F.desc("group_rows"))
+            .take(1 + MAX_CROWDED_GROUPS)
         )
-        if not largest:
-            return cls(keys)
-        fair_share = rows.agg(group_rows).first()[0] / shuffle_partitions(rows)
-        return cls(keys, tuple(marker for marker, count in largest if count > fair_share / 2))
+        fair_share = largest[0].group_rows / shuffle_partitions(rows) if largest else 0
+        return cls(keys, tuple(marker for marker, n, _ in largest[1:] if n > fair_share / 2))
 
     def route(self, rows: DataFrame, ordinary: Transform, crowded: Transform) -> DataFrame:
         """Send the rows of each kind of group through their own transform, and unite them."""
         if not self.crowded:
             return ordinary(rows)
+        is_crowded = self._is_crowded()
+        return ordinary(rows.where(~is_crowded)).unionByName(crowded(rows.where(is_crowded)))
+
+    def join(self, rows: DataFrame, table: DataFrame) -> DataFrame:
+        """Join rows with a table of one row per group. Those of crowded groups are broadcast."""
+        return self.route(
+            rows,
+            lambda own: own.join(table, list(self.keys)),
+            lambda own: own.join(F.broadcast(table.where(self._is_crowded())), list(self.keys)),
+        )
+
+    def _is_crowded(self) -> Column:
         marker = _marker(self.keys)
         is_crowded = marker.isNotNull() & marker.isin([m for m in self.crowded if m is not None])
-        if None in self.crowded:
-            is_crowded |= marker.isNull()
-        return ordinary(rows.where(~is_crowded)).unionByName(crowded(rows.where(is_crowded)))
+        return is_crowded | marker.isNull() if None in self.crowded else is_crowded
 
 
 def max_group_rows(rows: DataFrame) -> int:

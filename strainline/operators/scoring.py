@@ -1,19 +1,20 @@
 """Scoring rows for overload with rules that award points."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from strainline import schemas
 from strainline.functions.numbers import COMPARISONS, compare, finite
 from strainline.functions.rows import computed_once
-from strainline.operators.checkins import last_rows, match_days
+from strainline.operators.checkins import last_rows, match_evenly
 from strainline.operators.features import LOOKBACK_ROWS, add_features, combine
 from strainline.operators.paging import Page, apply_in_pages
 from strainline.sources.scratch import materialize
+from strainline.sources.tables import read_table
 
 # The least scores that are of medium and of high risk.
 MEDIUM_SCORE = 3
@@ -39,6 +40,8 @@ class Rule:
         return F.coalesce(holds, F.lit(False))
 
 
+STANDARD_SET = "standard"
+
 # The default rules. Heart rate is in beats per minute, variability in ms, load in minutes.
 STANDARD_RULES = (
     Rule("short_sleep", "sleep_hours", "<", 6, 2),
@@ -70,9 +73,34 @@ def add_risk(rows: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFra
     return scored.withColumn("risk_level", level_of(F.col("risk_score")))
 
 
-def score_checkins(days: DataFrame, checkins: DataFrame) -> DataFrame:
+def score_checkins(
+    days: DataFrame, checkins: DataFrame, rules: Sequence[Rule] = STANDARD_RULES
+) -> DataFrame:
     """Match days with check-ins, add the rolling features and score every row."""
-    return add_risk(combine(days, checkins))
+    return add_risk(combine(days, checkins), rules)
+
+
+def read_rules(spark: SparkSession, path: str, rule_set: str) -> Sequence[Rule]:
+    """The usable rules of one set in a rule table; without a path, the ``STANDARD_RULES``."""
+    if not path:
+        if rule_set != STANDARD_SET:
+            raise ValueError(f"The rule set {rule_set} needs a rule table")
+        return STANDARD_RULES
+    entries = read_table(spark, path, schemas.RISK_RULES).where(F.col("rule_set") == rule_set)
+    if not (rules := _usable_rules(entries.collect(), RULE_INPUTS)):
+        raise ValueError(f"{path} has no usable rule in the set {rule_set}")
+    return rules
+
+
+def _usable_rules(entries: Sequence[Row], columns: Collection[str]) -> list[Rule]:
+    return sorted(
+        Rule(entry.rule_name, entry.input_column, entry.comparison, entry.threshold, entry.points)
+        for entry in entries
+        if None not in entry.asDict().values()
+        and entry.input_column in columns
+        and entry.comparison in COMPARISONS
+        and math.isfinite(entry.threshold)
+    )
 
 
 def first_changes(changed: DataFrame) -> DataFrame:
@@ -84,19 +112,21 @@ def first_changes(changed: DataFrame) -> DataFrame:
     return materialize(earliest.dropna(), "changes")
 
 
-def rescore_since(days: DataFrame, checkins: DataFrame, changes: DataFrame) -> DataFrame:
+def rescore_since(
+    days: DataFrame, checkins: DataFrame, changes: DataFrame, rules: Sequence[Rule] = STANDARD_RULES
+) -> DataFrame:
     """Score just the rows that can have been affected, given the result of ``first_changes``.
 
     Of a subject's older rows only the few that feed the later windows are kept, and subjects
     without a change are left alone.
     """
-    touched = checkins.join(changes, "subject_id")
-    history = match_days(days.join(changes, "subject_id", "left_semi"), touched)
+    # A subject has one day per date, so unlike its check-ins those are safe to join by subject.
+    history = match_evenly(days.join(changes, "subject_id"), checkins)
     affected = F.col("local_date") >= F.col("since")
     # An affected row is a group of its own, so the limit thins out the older rows only.
     needed = last_rows(history, LOOKBACK_ROWS, F.when(affected, F.col("checkin_id")))
     featured = add_features(materialize(needed, "rescoring"))
-    return add_risk(featured.where(affected)).drop("since", "row_no", "group_rows")
+    return add_risk(featured.where(affected), rules).drop("since", "row_no", "group_rows")
 
 
 def score_rule_sets(rows: DataFrame, rule_table: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -107,14 +137,7 @@ def score_rule_sets(rows: DataFrame, rule_table: DataFrame, keep: Sequence[str])
     testable = set(RULE_INPUTS) & set(rows.columns)
 
     def verdict(rule_set: str, entries: Sequence[Row]) -> Column:
-        rules = sorted(
-            Rule(e.rule_name, e.input_column, e.comparison, e.threshold, e.points)
-            for e in entries
-            if None not in e.asDict().values()
-            and e.input_column in testable
-            and e.comparison in COMPARISONS
-            and math.isfinite(e.threshold)
-        )
+        rules = _usable_rules(entries, testable)
         fired = F.concat_ws(",", *(F.when(rule.fires(), rule.name) for rule in rules))
         return F.struct(
             F.lit(rule_set).alias("rule_set"),

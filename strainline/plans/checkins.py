@@ -25,7 +25,7 @@ def checkin_corrections_upsert(spark: SparkSession, warehouse: str) -> DataFrame
 
 def merge_checkins(spark: SparkSession, warehouse: str) -> DataFrame:
     """Every check-in that has a wearable day, next to that day's metrics."""
-    return checkins.match_days(*_both_sides(spark, warehouse)).select(*schemas.MATCHED)
+    return checkins.match_evenly(*_both_sides(spark, warehouse)).select(*schemas.MATCHED)
 
 
 def merge_coverage(spark: SparkSession, warehouse: str) -> DataFrame:

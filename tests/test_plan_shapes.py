@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strainline.jobs.ingest import read_sheets
+from strainline.operators.checkins import match_evenly
 from strainline.operators.daily import reduce_to_days
 from strainline.plans import history, models, records, risk
+from strainline.plans.days import align_daily_series
 from strainline.plans.inputs import scored_rows
 from strainline.schemas import DAILY, DAY_KEY
 from strainline.session import unless_configured
@@ -94,6 +96,21 @@ def test_a_crowded_subject_is_spread_over_all_tasks(spark, hostile, small_tasks)
     assert len(sizes) == 4 and max(sizes) < sum(sizes) / 2
 
 
+def test_a_crowded_subjects_check_ins_are_matched_in_all_tasks(spark, hostile, small_tasks):
+    with unless_configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        one_day = load(spark, hostile, "daily_history").where("subject_id = 5").first().local_date
+        same_date = load(spark, hostile, "checkins").withColumn("local_date", F.lit(one_day))
+        matched = match_evenly(load(spark, hostile, "daily_history"), same_date)
+        per_task = matched.where("subject_id = 5").groupBy(F.spark_partition_id()).count().collect()
+    sizes = [size for _, size in per_task]
+    assert len(sizes) == 4 and max(sizes) < sum(sizes) / 2
+
+
+def test_sketching_keeps_the_scans_tasks_and_aligning_needs_no_join(spark, sample, plan_of):
+    assert "Coalesce" not in plan_of(records.approx_reading_quantiles(spark, sample))
+    assert "Join" not in plan_of(align_daily_series(spark, sample))
+
+
 def test_only_the_wanted_subjects_versions_are_merged(spark, hostile, output, plan_of):
     table, days = KeyedTable(spark, output, DAILY, DAY_KEY), load(spark, hostile, "daily_history")
     for version in range(2):
