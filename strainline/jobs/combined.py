@@ -1,7 +1,9 @@
 """The second main job: from days and check-ins to the ``combined`` CSV and to risk scores."""
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,8 +12,8 @@ from strainline.functions.rows import exactly_named
 from strainline.operators.checkins import history_order
 from strainline.operators.daily import reduce_to_days
 from strainline.operators.features import add_features, combine
-from strainline.operators.scoring import add_risk, score_checkins
-from strainline.session import cached, run_together
+from strainline.operators.scoring import STANDARD_SET, add_risk, read_rules, score_checkins
+from strainline.session import run_together
 from strainline.sources import folders
 from strainline.sources.csv_tables import (
     WrittenTable,
@@ -38,18 +40,29 @@ class Combination:
 
 
 def combine_tables(spark: SparkSession, daily: str, checkins: str, output: str) -> Combination:
-    """Match the daily metrics CSV with a check-in CSV, and add baselines and training load."""
-    days = read_daily_csv(spark, daily).select(*schemas.DAILY)
+    """Match the daily metrics CSV with a check-in CSV, and add baselines and training load.
+
+    Further columns of both are kept. One whose name is taken gets ``_daily`` or ``_checkin`` added.
+    """
     answers = read_checkin_csv(spark, checkins).drop("entered_at")
-    with cached(days), cached(answers):
-        sizes = run_together(spark, days.count, answers.count)
-        written = _save_combined(combine(days, answers), output)
+    answers = _set_apart(answers, schemas.CHECKINS, schemas.DAILY, "checkin")
+    days = read_daily_csv(spark, daily).drop("export_id")
+    days = _set_apart(days, schemas.DAILY, answers.columns, "daily")
+    parse_once = (partial(materialize, side, "typed") for side in (days, answers))
+    days, answers = run_together(spark, *parse_once)
+    sizes = run_together(spark, days.count, answers.count)
+    written = _save_combined(combine(days, answers), output)
     logger.info("Of %d days and %d check-ins, %d rows matched", *sizes, written.row_count)
     return Combination(*sizes, written)
 
 
+def _set_apart(rows: DataFrame, own: Iterable[str], taken: Iterable[str], side: str) -> DataFrame:
+    clashing = {name.lower() for name in taken}.difference(own)
+    return rows.toDF(*(f"{n}_{side}" if n.lower() in clashing else n for n in rows.columns))
+
+
 def _save_combined(rows: DataFrame, output: str) -> WrittenTable:
-    """Write combined rows in subject and date order. Further check-in columns come last."""
+    """Write combined rows in subject and date order. Further columns come last."""
     known = [name for name in schemas.COMBINED if name in rows.columns]
     further = rows.drop(*known, "row_no", "group_rows").columns
     arranged = rows.select(*known, *map(exactly_named, further))
@@ -57,16 +70,30 @@ def _save_combined(rows: DataFrame, output: str) -> WrittenTable:
     return publish_csv(arranged, folders.child(output, COMBINED_TABLE), order)
 
 
-def load_scored(spark: SparkSession, combined: str) -> DataFrame:
+def load_scored(
+    spark: SparkSession, combined: str, rules: str = "", rule_set: str = STANDARD_SET
+) -> DataFrame:
     """Read the combined CSV and label it. Features are recomputed, so edits take effect."""
+    chosen = read_rules(spark, rules, rule_set)
     matched = read_combined_csv(spark, combined).drop(*schemas.ROLLING_FEATURES)
-    return add_risk(add_features(materialize(matched, "matched")))
+    return add_risk(add_features(materialize(matched, "matched")), chosen)
+
 
+def score_records(
+    spark: SparkSession,
+    records: str,
+    checkins: str,
+    output: str,
+    rules: str = "",
+    rule_set: str = STANDARD_SET,
+) -> DataFrame:
+    """Go from tables of raw records and check-ins straight to scored ``risk_days``.
 
-def score_records(spark: SparkSession, records: str, checkins: str, output: str) -> DataFrame:
-    """Go from tables of raw records and check-ins straight to scored ``risk_days``."""
+    The points come from the set ``rule_set`` of the table ``rules``, or from the standard rules.
+    """
     days = reduce_to_days(read_table(spark, records, schemas.RECORDS))
-    scored = score_checkins(days, read_table(spark, checkins, schemas.CHECKINS))
+    answers = read_table(spark, checkins, schemas.CHECKINS)
+    scored = score_checkins(days, answers, read_rules(spark, rules, rule_set))
     risk_days = scored.select(
         *schemas.DAY_KEY, "checkin_id", *schemas.METRICS, "fatigue", "soreness", *schemas.RISK
     )

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import fields
+from fractions import Fraction
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -11,53 +12,77 @@ from strainline.jobs.combined import COMBINED_TABLE, combine_tables
 from strainline.jobs.daily import DAILY_TABLE, daily_from_exports
 from strainline.jobs.ingest import land_sheets
 from strainline.jobs.training import Evaluation, train_pooled
+from strainline.model.split import MIN_ROWS, TRAIN_SHARE
+from strainline.operators.scoring import STANDARD_SET, read_rules
 from strainline.sources import folders
 from strainline.sources.csv_tables import write_csv
 from strainline.sources.files import list_files
+from strainline.sources.tables import read_table, small_table, write_table
 
 logger = logging.getLogger(__name__)
 
 CHECKIN_TABLE = "checkins"
 
+_RECEIPT = {"sources": "string"}
 
-def run_all(spark: SparkSession, exports: str, sheets: str, output: str) -> Evaluation:
+
+def run_all(
+    spark: SparkSession,
+    exports: str,
+    sheets: str,
+    output: str,
+    rules: str = "",
+    rule_set: str = STANDARD_SET,
+    train_share: Fraction = TRAIN_SHARE,
+    min_rows: int = MIN_ROWS,
+) -> Evaluation:
     """Go from XML exports and check-in sheets to a saved, evaluated classifier.
 
-    A stage is skipped if its tables were written to the end after its inputs last changed. So a
-    stopped run resumes at the first unfinished stage, and a half-written table is never read.
+    A stage is skipped if its tables were written to the end from the very files and settings that
+    it has now. So a stopped run resumes at the first unfinished stage, and a half-written or
+    outdated table is never read. The options are those of ``train_pooled``.
     """
     daily, checkins, combined = (
         folders.child(output, name) for name in (DAILY_TABLE, CHECKIN_TABLE, COMBINED_TABLE)
     )
     results = [folders.child(output, table.name) for table in fields(Evaluation)]
     stages = [
-        (daily_from_exports, [exports], [daily]),
-        (_checkins_from_sheets, [sheets], [checkins]),
-        (combine_tables, [daily, checkins], [combined]),
-        (train_pooled, [combined], results),
+        (daily_from_exports, [exports], [daily], []),
+        (_checkins_from_sheets, [sheets], [checkins], []),
+        (combine_tables, [daily, checkins], [combined], []),
+        (train_pooled, [combined], results, [rules, rule_set, train_share, min_rows]),
     ]
-    for job, inputs, tables in stages:
-        if _up_to_date(spark, tables, inputs):
+    rules_now = read_rules(spark, rules, rule_set)
+    for job, inputs, tables, options in stages:
+        receipt = folders.child(output, "receipts", job.__name__.lstrip("_"))
+        states = [_state_of(spark, path) for path in inputs]
+        sources = repr([states, options, rules_now] if options else states)
+        if _sources_of(spark, tables, receipt) == sources:
             logger.info("Keeping the finished %s", ", ".join(tables))
         else:
-            job(spark, *inputs, output)
+            job(spark, *inputs, output, *options)
+            write_table(small_table(spark, [{"sources": sources}], _RECEIPT).coalesce(1), receipt)
     return Evaluation(*map(spark.read.parquet, results))
 
 
 def _checkins_from_sheets(spark: SparkSession, sheets: str, output: str) -> None:
-    answers = land_sheets(spark, sheets, output).drop("notes", "extras")
+    """Every sheet has further columns of its own, so those share one field, as JSON."""
+    extras = F.when(F.size("extras") > 0, F.to_json("extras"))
+    answers = land_sheets(spark, sheets, output).withColumn("extras", extras)
     write_csv(answers, folders.child(output, CHECKIN_TABLE))
 
 
-def _up_to_date(spark: SparkSession, tables: Sequence[str], inputs: Sequence[str]) -> bool:
-    finished = [folders.finished_at(spark, table) for table in tables]
-    if None in finished:
-        return False
-    return all(_changed_at(spark, path) <= min(finished) for path in inputs)
+def _sources_of(spark: SparkSession, tables: Sequence[str], receipt: str) -> str | None:
+    """What the tables were made from; None unless all are finished and older than the receipt."""
+    finished = [folders.finished_at(spark, table) for table in (*tables, receipt)]
+    if None in finished or finished[-1] < max(finished):
+        return None
+    return read_table(spark, receipt, _RECEIPT).first().sources
 
 
-def _changed_at(spark: SparkSession, path: str) -> int:
-    """When a file below the path was last written, in epoch milliseconds."""
+def _state_of(spark: SparkSession, path: str) -> tuple | None:
+    """The path, the number of its files, and an order-free hash of their names, sizes and times."""
     if not folders.exists(spark, path):
-        return 0
-    return list_files(spark, path).agg(F.max(F.unix_millis("modified"))).first()[0] or 0
+        return None
+    described = F.xxhash64("uri", "size", "modified")
+    return path, *list_files(spark, path).agg(F.count("*"), F.bit_xor(described)).first()

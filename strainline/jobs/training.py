@@ -1,18 +1,25 @@
 """The third main job: from the combined CSV to saved and evaluated classifiers."""
 
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strainline import schemas
 from strainline.jobs.combined import load_scored
-from strainline.model.classifier import predict_with_stored, probability, save_classifier
+from strainline.model.classifier import (
+    predict_with_personal,
+    predict_with_stored,
+    probability,
+    save_classifier,
+)
 from strainline.model.evaluation import confusion_cells, report_levels, tally_predictions
 from strainline.model.fitting import Trial, fit_trials
 from strainline.model.personal import fit_each_subject
 from strainline.model.preparation import feature_medians, fill_gaps, tally_features
-from strainline.model.split import Split, split_by_time
+from strainline.model.split import MIN_ROWS, TRAIN_SHARE, Split, split_by_time
+from strainline.operators.scoring import STANDARD_SET
 from strainline.session import cached
 from strainline.sources import folders
 from strainline.sources.scratch import materialize
@@ -29,12 +36,21 @@ class Evaluation:
     confusion_matrix: DataFrame
 
 
-def train_pooled(spark: SparkSession, combined: str, output: str) -> Evaluation:
+def train_pooled(
+    spark: SparkSession,
+    combined: str,
+    output: str,
+    rules: str = "",
+    rule_set: str = STANDARD_SET,
+    train_share: Fraction = TRAIN_SHARE,
+    min_rows: int = MIN_ROWS,
+) -> Evaluation:
     """Fit one classifier to all subjects' earlier rows, save it, and test it on their later rows.
 
+    The labels come from the set ``rule_set`` of the table ``rules``, or from the standard rules.
     Fails with a ``ValueError`` if there are too few rows, a single level or an all-null feature.
     """
-    split = split_by_time(load_scored(spark, combined))
+    split = split_by_time(load_scored(spark, combined, rules, rule_set), train_share, min_rows)
     model = fit_and_save(split, output)
     sizes = split.examples.groupBy("split_name", "risk_level").agg(F.count("*").alias("row_count"))
     with cached(tally_predictions(predict_with_stored(split.test, model))) as tallies:
@@ -65,9 +81,11 @@ def fill_and_save(split: Split, output: str) -> DataFrame:
     return filled
 
 
-def train_personal(spark: SparkSession, combined: str, output: str) -> DataFrame:
+def train_personal(
+    spark: SparkSession, combined: str, output: str, rules: str = "", rule_set: str = STANDARD_SET
+) -> DataFrame:
     """Fit and test a classifier per subject: ``personal_models`` and ``personal_results``."""
-    return fit_each_and_save(load_scored(spark, combined), output)
+    return fit_each_and_save(load_scored(spark, combined, rules, rule_set), output)
 
 
 def fit_each_and_save(scored: DataFrame, output: str) -> DataFrame:
@@ -79,8 +97,14 @@ def fit_each_and_save(scored: DataFrame, output: str) -> DataFrame:
 
 
 def apply_models(spark: SparkSession, combined: str, models: str, output: str) -> DataFrame:
-    """Apply every classifier of a model table to the combined CSV, writing ``predictions``."""
-    model_table = read_table(spark, models, schemas.SAVED_MODELS)
+    """Apply every classifier of a model table to the combined CSV, writing ``predictions``.
+
+    Personal models, as ``train_personal`` saves them, are applied to their own subjects' rows.
+    """
+    folders.require(spark, models)
+    is_personal = "subject_id" in spark.read.parquet(models).columns
+    layout = schemas.PERSONAL_MODELS if is_personal else schemas.SAVED_MODELS
+    model_table = read_table(spark, models, layout)
     return predict_and_save(load_scored(spark, combined), model_table, output)
 
 
@@ -88,8 +112,9 @@ def predict_and_save(rows: DataFrame, model_table: DataFrame, output: str) -> Da
     """Do the work of ``apply_models`` on combined rows, and return the predictions as stored."""
     row_key = [name for name in (*schemas.DAY_KEY, "checkin_id") if name in rows.columns]
     predicted_level = F.col("predicted_level")
+    apply = predict_with_personal if "subject_id" in model_table.columns else predict_with_stored
     predictions = (
-        predict_with_stored(rows.select(*row_key, *schemas.MODEL_FEATURES), model_table)
+        apply(rows.select(*row_key, *schemas.MODEL_FEATURES), model_table)
         .where(predicted_level.isNotNull())
         .select(
             "model_name",

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strainline.functions.rows import computed_once, fan_out
+from strainline.operators.ordering import Grouping
 from strainline.operators.paging import Page, apply_in_pages
 from strainline.schemas import (
     FILL_COLUMNS,
@@ -84,6 +85,26 @@ def predict(
     places = range(max([1, *map(len, classifiers.values())]))
     names = F.lit(list(classifiers)) if applicable is None else applicable
     coefficients = _side_by_side(rows.sparkSession, classifiers, places)
+    named = rows.select("*", F.explode(names).alias("model_name"))
+    # The broadcast side is no larger than the classifiers that were passed in.
+    return _decide(named.join(F.broadcast(coefficients), "model_name"), named.columns, places)
+
+
+def predict_with_personal(rows: DataFrame, model_table: DataFrame) -> DataFrame:
+    """Like ``predict``, giving each row its own subject's classifier, under the name ``personal``.
+
+    The rows of subjects that have none are left out.
+    """
+    places, levels = range(len(RISK_LEVELS)), F.sort_array(F.collect_list(F.struct(*MODEL_LEVEL)))
+    numbered = (F.get(levels, p)[name].alias(f"{name}_{p}") for p in places for name in MODEL_LEVEL)
+    coefficients = model_table.groupBy("subject_id").agg(*numbered)
+    named = rows.withColumn("model_name", F.lit("personal"))
+    joined = Grouping.measure(rows, "subject_id").join(named, coefficients)
+    return _decide(joined, named.columns, places)
+
+
+def _decide(rows: DataFrame, kept: Sequence[str], places: range) -> DataFrame:
+    """Predict for rows that have their classifier's levels beside them in numbered columns."""
 
     def score(place: int) -> Column:
         terms = (
@@ -102,11 +123,8 @@ def predict(
     leads = computed_once(leads=F.array(*map(lead, places)))
     total_odds = sum(F.zeroifnull(F.exp(F.get("leads", place))) for place in places)
     best_place = F.array_position("leads", 0.0).cast("int") - 1
-    # The broadcast side is no larger than the classifiers that were passed in.
     return (
-        rows.select("*", F.explode(names).alias("model_name"))
-        .join(F.broadcast(coefficients), "model_name")
-        .select(*rows.columns, "model_name", scores)
+        rows.select(*kept, scores)
         .select("*", leads)
         .withColumn("predicted_level", F.get("level_names", best_place))
         .withColumn("log_total_odds", F.log(total_odds))

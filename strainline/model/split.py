@@ -57,6 +57,8 @@ def split_by_time(
     scored: DataFrame, share: Fraction = TRAIN_SHARE, min_rows: int = MIN_ROWS
 ) -> Split:
     """Store scored rows as examples and log the split. Fails below ``min_rows`` rows in all."""
+    if not 0 < share < 1:
+        raise ValueError(f"The share of training rows must lie between 0 and 1, not at {share}")
     wanted = [*DAY_KEY, "checkin_id", "row_no", "group_rows", *MODEL_FEATURES, "risk_level"]
     rows = with_split(scored.select(*(name for name in wanted if name in scored.columns)), share)
     counts = {name: F.count_if(F.col("split_name") == name) for name in (TRAIN, TEST)}

@@ -101,6 +101,7 @@ MODEL_LEVEL = {
     **dict.fromkeys(("intercept", *WEIGHT_COLUMNS, *FILL_COLUMNS), "double"),
 }
 SAVED_MODELS = {"model_name": "string", **MODEL_LEVEL}
+PERSONAL_MODELS = {"subject_id": "bigint", **MODEL_LEVEL}
 
 
 def ddl(schema: Schema) -> str:

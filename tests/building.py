@@ -19,6 +19,9 @@ NOON = datetime(2023, 12, 20, 12, tzinfo=UTC)
 STAGE = "HKCategoryValueSleepAnalysis"
 SHEET_HEADER = "date,fatigue,soreness,readiness,bjj,lifting,intensity"
 
+# A rule set of one rule, by which a fatigue of 7 alone means high risk.
+ANY_TIREDNESS = dict(zip(schemas.RISK_RULES, ["wary", "tired", "fatigue", ">=", 7.0, 6]))
+
 # A limit on the rows of one group per task that the small inputs exceed.
 SMALL_TASK_ROWS = "60"
 

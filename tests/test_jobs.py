@@ -1,6 +1,7 @@
 """What the batch jobs write and report, and how they behave when run again."""
 
 import logging
+import os
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -20,6 +21,7 @@ from strainline.jobs.upserts import (
 from strainline.sources.uploads import EXPORTS, SHEETS, unpack_archive
 from strainline.sources.warehouse import load, table_path
 from tests.building import (
+    ANY_TIREDNESS,
     SHEET_HEADER,
     at,
     checkin,
@@ -41,8 +43,8 @@ def interrupt_last_write(folder: str) -> None:
 
 def test_combining_reports_counts_and_loading_recomputes_features(spark, inbox, output, caplog):
     days, checkins = inbox / "days.csv", inbox / "checkins.csv"
-    metrics = "".join(f"{day(n)},60,,5,70\n" for n in range(3))
-    days.write_text(f"date,resting_hr,hrv,sleep_hours,workout_minutes\n{metrics}")
+    metrics = "".join(f"{day(n)},60,,5,70,9000,calm\n" for n in range(3))
+    days.write_text(f"date,resting_hr,hrv,sleep_hours,workout_minutes,steps,mood\n{metrics}")
     answers = "".join(f"{day(n)},8,1,1,0,0,0,fine\n" for n in (0, 2, 5, 6))
     checkins.write_text(f"{SHEET_HEADER},mood\n{answers}")
     with caplog.at_level(logging.INFO, "strainline"):
@@ -56,9 +58,9 @@ def test_combining_reports_counts_and_loading_recomputes_features(spark, inbox,
     lines = [parts[0][0], *(line for part in parts for line in part[1:])]
     stale.write_text("\n".join(lines).replace("140.0", "1.0"))
     scored = load_scored(spark, str(stale))
-    assert tuples(scored, "workout_load_3d_sum", "risk_score", "mood") == [
-        (70, 4, "fine"),
-        (140, 6, "fine"),
+    assert tuples(scored, "workout_load_3d_sum", "risk_score", "mood", "mood_daily", "steps") == [
+        (70, 4, "fine", "calm", "9000"),
+        (140, 6, "fine", "calm", "9000"),
     ]
 
 
@@ -81,9 +83,18 @@ def test_a_stopped_run_resumes_at_the_first_unfinished_stage(spark, hostile, inb
     next(Path(output).glob("combined/part-*")).write_text("half a li")
     assert run() == (cells, later_tables)
 
-    Path(exports, "upload_999-received_0.xml").write_text("<cut")
+    assert {"notes", "extras"} <= set(load_scored(spark, f"{output}/combined").columns)
+
+    backdated = Path(exports, "upload_999-received_0.xml")
+    backdated.write_text("<cut")
+    os.utime(backdated, (1, 1))
     assert run() == (cells, {"daily_metrics", "rejected_exports", *later_tables})
 
+    backdated.unlink()
+    with pytest.raises(FileNotFoundError, match="elsewhere"):
+        run_all(spark, exports, str(inbox / "elsewhere"), output)
+    assert spark.read.parquet(f"{output}/rejected_exports").where("export_id = 999").isEmpty()
+
 
 def test_exploration_writes_its_reports(spark, hostile, output):
     explore_records(spark, table_path(hostile, "wearable_records"), output)
@@ -169,7 +180,11 @@ def test_one_person_can_run_the_three_jobs_from_the_command_line(spark, inbox, o
 
     cli.main(["daily-from-exports", str(inbox / "Export.xml"), output])
     cli.main(["combine-tables", f"{output}/daily_metrics", str(inbox / "ratings.csv"), output])
-    cli.main(["train-pooled", f"{output}/combined", output])
+    rules = write_rows(inbox / "rules.parquet", [ANY_TIREDNESS], schemas.RISK_RULES)
+    options = ["--rules", rules, "--rule-set", "wary", "--train-share", "0.4"]
+    cli.main(["train-pooled", f"{output}/combined", output, *options])
+    sizes = [("test", "high", 13), ("test", "low", 5), ("train", "high", 9), ("train", "low", 3)]
+    assert tuples(spark.read.parquet(f"{output}/split_sizes")) == sizes
     cli.main(["apply-models", f"{output}/combined", f"{output}/model", output])
     assert "weighted avg" in capsys.readouterr().out
     assert spark.read.parquet(f"{output}/predictions").count() == 30

@@ -8,16 +8,25 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from strainline import schemas
-from strainline.jobs.training import fill_and_save, fit_and_save, fit_each_and_save
+from strainline.jobs.training import (
+    apply_models,
+    fill_and_save,
+    fit_and_save,
+    fit_each_and_save,
+    train_personal,
+)
 from strainline.model.classifier import list_terms, predict_with_stored, probability
 from strainline.model.fitting import Trial, fit_trials
 from strainline.model.preparation import weigh_levels
 from strainline.model.split import split_by_time
 from strainline.model.studies import search_penalty, validate_forward
+from strainline.operators.ordering import GROUP_ROWS_SETTING
 from strainline.plans import models
+from strainline.plans.inputs import combined_csv
 from strainline.schemas import MODEL_FEATURES, RISK_LEVELS
+from strainline.session import unless_configured
 from tests.brute_force import Problem, both_splits, checkins_in, days_of_newest_exports, examples_of
-from tests.building import NOON, as_arrow, day, read_rows
+from tests.building import NOON, SMALL_TASK_ROWS, as_arrow, day, read_rows
 from tests.comparing import tuples
 
 
@@ -133,6 +142,26 @@ def test_a_reading_that_overflows_does_not_stop_the_other_subjects(spark, output
     Problem(sound[:16]).assert_test_figures(found, sound[16:])
 
 
+def test_an_absurd_value_gives_the_same_minimum_in_a_task_and_across_tasks(spark, output):
+    subjects = [history(["low", "medium", "low", "high"] * 25, subject) for subject in (1, 2)]
+    subjects[0].loc[0, "fatigue"] = subjects[1].loc[3, "fatigue"] = 1e11
+    scored = spark.createDataFrame(pd.concat(subjects))
+    in_tasks = tuples(fit_each_and_save(scored, output))
+    with unless_configured(spark, {GROUP_ROWS_SETTING: SMALL_TASK_ROWS}):
+        across_tasks = tuples(fit_each_and_save(scored, output))
+    assert [row[1] for row in in_tasks] == ["trained", "trained"]
+    assert across_tasks == [pytest.approx(row) for row in in_tasks]
+
+
+def test_saved_personal_models_reproduce_their_accuracy(spark, hostile, small_tasks, output):
+    combined = combined_csv(spark, hostile)
+    reported = train_personal(spark, combined, output).where("status = 'trained'")
+    predicted = apply_models(spark, combined, f"{output}/personal_models", output).toPandas()
+    tested = both_splits(examples_of(hostile))[1].merge(predicted, on=["subject_id", "checkin_id"])
+    accuracy = (tested.risk_level == tested.predicted_level).groupby(tested.subject_id).mean()
+    assert accuracy.to_dict() == pytest.approx(dict(tuples(reported, "subject_id", "accuracy")))
+
+
 def test_walk_forward_folds(spark, warehouse):
     rows = examples_of(warehouse)
     found = {row.fold: row for row in models.walk_forward_validation(spark, warehouse).collect()}
