@@ -1,11 +1,14 @@
 """Parquet tables that change batch by batch.
 
 Each batch writes one numbered folder, a *version*, which counts once Spark has marked it finished.
-Earlier versions are never touched, so a stop loses nothing, and a batch that is run again under
+Earlier versions are never altered, so a stop loses nothing, and a batch that is run again under
 its number takes effect once.
+
+Files are sorted and cut into small pages, so a look-up of a few keys skips nearly all of them.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,52 +17,118 @@ from strainline.schemas import Schema, ddl
 from strainline.sources import folders
 from strainline.sources.tables import small_table
 
-# A keyed table is written out whole once in this many versions. Readers need nothing older.
+# Versions are folded together once in this many, so that readers open few folders.
 SNAPSHOT_INTERVAL = 16
 
+# More values than this are spread over most pages anyway, so filtering by them would gain nothing.
+_MAX_FILTER_VALUES = 256
+_SPAN = re.compile("[0-9]+-[0-9]+")
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1024"}
+
+
+def narrowed_to(rows: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:
+    """Let a scan skip rows that cannot join ``wanted``, by the columns that have few values."""
+    for name in columns:
+        values = wanted.select(name).dropna().distinct().limit(_MAX_FILTER_VALUES + 1).toArrow()
+        if len(values) <= _MAX_FILTER_VALUES:
+            rows = rows.where(F.col(name).isin(values[name].to_pylist()))
+    return rows
+
 
-class AppendTable:
-    """A table to which each version adds rows."""
+class _Versions:
+    """Numbered folders of rows, each file sorted by the columns ``order``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema):
-        self.spark, self.path, self.schema = spark, path, schema
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, order: Sequence[str]):
+        self.spark, self.path, self.schema, self.order = spark, path, schema, order
+        self._made: set[str] = set()
 
     def next_version(self) -> int:
         """The number of finished versions. They are written in order, starting with 0."""
         started = [int(name) for name in folders.names_in(self.spark, self.path) if name.isdigit()]
         last = max(started, default=0)
-        return last if folders.finished_at(self.spark, self._folder(last)) is None else last + 1
+        return last if folders.finished_at(self.spark, self.folder(last)) is None else last + 1
 
     def append(self, version: int, rows: DataFrame) -> None:
         """Write the next version, or the last one again."""
         expected = self.next_version()
         if version not in (expected - 1, expected):
             raise ValueError(f"{self.path} expects version {expected}, not {version}")
-        columns = (F.col(name).cast(kind) for name, kind in self.schema.items())
-        rows.select(*columns).write.mode("overwrite").parquet(self._folder(version))
+        self._write(rows, self.folder(version))
 
     def read(self, before: int | None = None, since: int = 0) -> DataFrame:
         """The rows of all finished versions, or of those in the given range."""
-        versions = range(since, self.next_version() if before is None else before)
-        if not versions:
+        paths = self.folders_for(since, self.next_version() if before is None else before)
+        if not paths:
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(ddl(self.schema)).parquet(*map(self._folder, versions))
+        return self.spark.read.schema(ddl(self.schema)).parquet(*paths)
+
+    def folder(self, *numbers: int) -> str:
+        return folders.child(self.path, "-".join(f"{number:010d}" for number in numbers))
+
+    def folders_for(self, since: int, before: int) -> list[str]:
+        return [self.folder(version) for version in range(since, before)]
+
+    def keep_only(self, needed: Collection[str]) -> None:
+        """Remove the other folders that this very object has made. Those of earlier runs stay."""
+        for path in self._made.difference(needed):
+            system, location = folders.locate(self.spark, path)
+            system.delete(location, True)
+        self._made.intersection_update(needed)
 
-    def _folder(self, version: int) -> str:
-        return folders.child(self.path, f"{version:010d}")
+    def _write(self, rows: DataFrame, path: str) -> None:
+        if not folders.exists(self.spark, path):
+            self._made.add(path)
+        columns = (F.col(name).cast(kind) for name, kind in self.schema.items())
+        ordered = rows.select(*columns).sortWithinPartitions(*self.order)
+        ordered.write.options(**_SMALL_PAGES).mode("overwrite").parquet(path)
+
+
+class AppendTable(_Versions):
+    """A table to which each version adds rows.
+
+    Each 16 versions are copied into one folder, each 16 of those into one, and so on. So both the
+    folders to read and the times that a row is copied grow with the logarithm of the versions.
+    """
+
+    def append(self, version: int, rows: DataFrame) -> None:
+        super().append(version, rows)
+        span = 1
+        while version > 0 and version % (span * SNAPSHOT_INTERVAL) == 0:
+            span *= SNAPSHOT_INTERVAL
+        if span > 1 and len(self.folders_for(version - span, version)) > 1:
+            # What is superseded now goes only next time, as a reader may still be at work on it.
+            self.keep_only(self.folders_for(0, version + 1))
+            merged = self.read(version, version - span).repartitionByRange(*self.order)
+            self._write(merged, self.folder(version - span, version))
+
+    def folders_for(self, since: int, before: int) -> list[str]:
+        """The fewest finished folders that hold just these versions."""
+        names = folders.names_in(self.spark, self.path)
+        spans = (tuple(map(int, name.split("-"))) for name in names if _SPAN.fullmatch(name))
+        longest = {
+            start: end
+            for start, end in spans
+            if end <= before and folders.finished_at(self.spark, self.folder(start, end))
+        }
+        paths = []
+        while since < before:
+            end = longest.get(since)
+            paths.append(self.folder(since, end) if end else self.folder(since))
+            since = end or since + 1
+        return paths
 
 
 class KeyedTable:
     """A table in which each version replaces or deletes the rows of some keys.
 
-    A version stores only those keys, so its cost follows the batch and not the table.
+    A version stores only those keys, so its cost follows the batch and not the table. Each 16th
+    holds the whole table, and readers then need nothing older.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, key: Sequence[str]):
         self.columns, self.key = list(schema), list(key)
-        self._changes = AppendTable(
-            spark, path, {**schema, "version": "bigint", "deleted": "boolean"}
-        )
+        layout = {**schema, "version": "bigint", "deleted": "boolean"}
+        self._changes = _Versions(spark, path, layout, key)
 
     def next_version(self) -> int:
         """The number of finished versions."""
@@ -102,16 +171,20 @@ class KeyedTable:
 
     def _commit(self, version: int, changes: DataFrame) -> None:
         changes = changes.withColumn("version", F.lit(version))
-        if version > 0 and version % SNAPSHOT_INTERVAL == 0:
-            stored = self.read(version, with_version=True).withColumn("deleted", F.lit(False))
-            changes = self._current(stored.unionByName(changes))
-        self._changes.append(version, changes)
+        if version == 0 or version % SNAPSHOT_INTERVAL:
+            self._changes.append(version, changes)
+            return
+        stored = self.read(version, with_version=True).withColumn("deleted", F.lit(False))
+        self._changes.append(version, self._current(stored.unionByName(changes)))
+        # The versions since the last snapshot stay, for readers and in case this one is repeated.
+        self._changes.keep_only(self._changes.folders_for(version - SNAPSHOT_INTERVAL, version + 1))
 
     def _merged(self, before: int, wanted: DataFrame | None = None) -> DataFrame:
         snapshot = max(before - 1, 0) // SNAPSHOT_INTERVAL * SNAPSHOT_INTERVAL
         changes = self._changes.read(before, since=snapshot)
         if wanted is not None:
-            changes = changes.join(wanted, [name for name in self.key if name in wanted.columns])
+            shared = [name for name in self.key if name in wanted.columns]
+            changes = narrowed_to(changes, wanted, shared[0]).join(wanted, shared)
         return self._current(changes) if before - snapshot > 1 else changes
 
     def _current(self, changes: DataFrame) -> DataFrame:

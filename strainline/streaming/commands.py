@@ -4,8 +4,11 @@ Each works off the files that have arrived since its last run. Given an interval
 keeps watching instead.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from strainline.operators.scoring import STANDARD_SET, read_rules
 from strainline.schemas import CHECKINS, DAILY, RECORDS, SAVED_MODELS
 from strainline.sources.tables import read_table
 from strainline.streaming.daily import ExportRefresh, LiveDailyMetrics
@@ -18,9 +21,8 @@ from strainline.streaming.sessions import LiveSleeps, SilenceWatch
 def follow_exports(spark: SparkSession, exports: str, output: str, every: str = "") -> DataFrame:
     """Keep each subject's daily metrics equal to the newest usable XML export in a folder."""
     job = ExportRefresh(spark, output)
-    days = job.run(watch_files(spark, exports), every=every)
-    job.list_rejected(exports)
-    return days
+    list_rejected = partial(job.list_rejected, exports)
+    return job.run(watch_files(spark, exports), every=every, chore=list_rejected)
 
 
 def follow_days(spark: SparkSession, records: str, output: str, every: str = "") -> DataFrame:
@@ -49,11 +51,21 @@ def follow_silences(spark: SparkSession, records: str, output: str, every: str =
 
 
 def follow_alerts(
-    spark: SparkSession, records: str, checkins: str, output: str, every: str = ""
+    spark: SparkSession,
+    records: str,
+    checkins: str,
+    output: str,
+    every: str = "",
+    rules: str = "",
+    rule_set: str = STANDARD_SET,
 ) -> DataFrame:
-    """Keep a table of high-risk alerts as records and check-ins arrive."""
+    """Keep a table of high-risk alerts as records and check-ins arrive.
+
+    The points come from the set ``rule_set`` of the table ``rules``, or from the standard rules.
+    Other rules affect only what is scored from then on; a new output folder rescores everything.
+    """
     streams = watch_table(spark, records, RECORDS), watch_table(spark, checkins, CHECKINS)
-    return RiskAlerts(spark, output).run(*streams, every=every)
+    return RiskAlerts(spark, output, read_rules(spark, rules, rule_set)).run(*streams, every=every)
 
 
 def follow_predictions(

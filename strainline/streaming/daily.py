@@ -59,7 +59,7 @@ class ExportRefresh(StreamJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.subjects = self.keyed_table("daily_metrics", _EXPORT_ROWS, ["subject_id"])
-        self.rejections = self.append_table("rejections", _REJECTED)
+        self.rejections = self.append_table("rejections", _REJECTED, ["subject_id", "export_id"])
 
     def absorb(self, batch: DataFrame, version: int) -> None:
         uploads = uploads_among(batch, EXPORTS, shuffle_partitions(batch))

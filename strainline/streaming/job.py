@@ -1,10 +1,11 @@
 """What all streaming jobs share: one output folder, one checkpoint and numbered batches."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strainline.schemas import Schema
 from strainline.session import SHUFFLE_PARTITIONS_SETTING, shuffle_partitions, unless_configured
@@ -25,10 +26,13 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output: str):
         self.spark, self.output = spark, output
 
-    def run(self, *streams: DataFrame, every: str = "") -> DataFrame:
+    def run(
+        self, *streams: DataFrame, every: str = "", chore: Callable[[], object] = lambda: None
+    ) -> DataFrame:
         """Work off what has arrived since the last run, and return the result.
 
         With an interval such as ``every="5 minutes"``, keep watching until the query is stopped.
+        ``chore`` is done once in each interval, whether or not anything arrives, and at the end.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
@@ -39,7 +43,13 @@ class StreamJob(ABC):
             .foreachBatch(self._on_batch)
         )
         with unless_configured(self.spark, _stream_settings(shuffle_partitions(streams[0]))):
-            writer.start().awaitTermination()
+            query, pause = writer.start(), _seconds_in(self.spark, every) if every else None
+            try:
+                while query.awaitTermination(pause) is False:
+                    chore()
+            finally:
+                query.stop()
+        chore()
         return self.result()
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -58,15 +68,20 @@ class StreamJob(ABC):
         """A table in the output folder whose rows are replaced by key."""
         return KeyedTable(self.spark, folders.child(self.output, name), schema, key)
 
-    def append_table(self, name: str, schema: Schema) -> AppendTable:
-        """A table in the output folder that only grows."""
-        return AppendTable(self.spark, folders.child(self.output, name), schema)
+    def append_table(self, name: str, schema: Schema, order: Sequence[str]) -> AppendTable:
+        """A table in the output folder that only grows, sorted for look-ups by ``order``."""
+        return AppendTable(self.spark, folders.child(self.output, name), schema, order)
 
     def _on_batch(self, batch: DataFrame, version: int) -> None:
         with short_lived_scratch():
             self.absorb(batch, version)
 
 
+def _seconds_in(spark: SparkSession, interval: str) -> int:
+    end = F.timestamp_seconds(F.lit(0)) + F.lit(interval).cast("interval")
+    return max(spark.range(1).select(F.unix_seconds(end)).first()[0], 1)
+
+
 def _stream_settings(tasks: int) -> dict[str, str]:
     return {
         SHUFFLE_PARTITIONS_SETTING: str(tasks),

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from strainline import schemas
 from strainline.functions.rows import computed_once
 from strainline.functions.times import HOUR_SECONDS, parse_instant, seconds_between, utc_hour
+from strainline.sources.scratch import materialize
+from strainline.sources.versioned import narrowed_to
 from strainline.streaming.job import StreamJob
 
 # A record that arrives more than this long after it started is late.
 LATE_HOURS = 72
 
 _RECORD = {name: kind for name, kind in schemas.RECORDS.items() if name != "received_at"}
+_LANDED_ORDER = ["day", "subject_id", "start_date"]
 _FAULT_COUNTS = dict.fromkeys(("untyped_count", "bad_start_count", "late_count"), "bigint")
 _HOUR = {"hour_start": "timestamp", "record_count": "bigint"}
 
@@ -25,21 +28,17 @@ class DistinctRecords(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.landed = self.append_table("records", {**_RECORD, "day": "int"})
+        self.landed = self.append_table("records", {**_RECORD, "day": "int"}, _LANDED_ORDER)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         day = F.zeroifnull(F.unix_date(F.substring("start_date", 1, 10).try_cast("date")))
         return stream.select(*_RECORD, day.alias("day"))
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        """Copies share their subject and start day, so only those landed rows are compared.
-
-        Files are sorted by day, which lets the scan skip the days that the batch lacks.
-        """
-        touched = batch.select("subject_id", "day").distinct()
-        days = touched.agg(F.collect_set("day")).first()[0]
-        same_days = self.landed.read(version).where(F.col("day").isin(days))
-        known = same_days.join(touched, touched.columns, "left_semi")
+        """Copies share their subject and start day, so only those landed rows are compared."""
+        touched = materialize(batch.select("subject_id", "day").distinct(), "touched")
+        in_reach = narrowed_to(self.landed.read(version), touched, *touched.columns)
+        known = in_reach.join(touched, touched.columns, "left_semi")
         unseen = (
             batch.withColumn("known", F.lit(False))
             .unionByName(known.withColumn("known", F.lit(True)))
@@ -60,17 +59,15 @@ class IngestQuality(StreamJob):
         super().__init__(spark, output)
         by_subject = {**_HOUR, "subject_id": "bigint", **_FAULT_COUNTS}
         by_hour = {**_HOUR, "subject_count": "bigint", **_FAULT_COUNTS}
-        self.tallies = self.append_table("subject_hours", by_subject)
+        self.tallies = self.append_table("subject_hours", by_subject, ["hour_start", "subject_id"])
         self.hours = self.keyed_table("hourly_quality", by_hour, ["hour_start"])
 
     def absorb(self, batch: DataFrame, version: int) -> None:
         self.tallies.append(version, self._tally(batch))
         touched = self.tallies.read(since=version).select("hour_start").distinct()
-        first_hour = touched.agg(F.min(F.unix_seconds("hour_start"))).first()[0]
         totals = (F.sum(name).alias(name) for name in ("record_count", *_FAULT_COUNTS))
         hours = (
-            self.tallies.read()
-            .where(F.col("hour_start") >= F.timestamp_seconds(F.lit(first_hour)))
+            narrowed_to(self.tallies.read(), touched, "hour_start")
             .join(touched, "hour_start", "left_semi")
             .groupBy("hour_start")
             .agg(F.count_distinct("subject_id").alias("subject_count"), *totals)

@@ -1,5 +1,6 @@
 """Alerts and predictions that stay current as records and check-ins arrive."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -7,12 +8,20 @@ from pyspark.sql import functions as F
 
 from strainline import schemas
 from strainline.model.classifier import predict_with_stored, probability
-from strainline.operators.checkins import last_rows, match_days
+from strainline.operators.checkins import last_rows, match_evenly
 from strainline.operators.daily import reduce_to_days
 from strainline.operators.features import CHRONIC_WIDTH, feature_columns, row_frames
-from strainline.operators.scoring import HIGH_SCORE, first_changes, rescore_since
+from strainline.operators.scoring import (
+    HIGH_SCORE,
+    STANDARD_RULES,
+    Rule,
+    first_changes,
+    rescore_since,
+)
 from strainline.schemas import DAY_KEY
-from strainline.session import cached, run_together
+from strainline.session import run_together
+from strainline.sources.scratch import materialize
+from strainline.sources.versioned import narrowed_to
 from strainline.streaming.job import StreamJob
 
 _ALERTS = {**schemas.DAY, "checkin_id": "bigint", "risk_score": "int"}
@@ -34,10 +43,11 @@ class RiskAlerts(StreamJob):
     date on, which raises, changes and withdraws alerts.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, rules: Sequence[Rule] = STANDARD_RULES):
         super().__init__(spark, output)
+        self.rules = rules
         self.days = self.keyed_table("daily_metrics", schemas.DAILY, DAY_KEY)
-        self.checkins = self.append_table("checkins", schemas.CHECKINS)
+        self.checkins = self.append_table("checkins", schemas.CHECKINS, [*DAY_KEY, "checkin_id"])
         self.alerts = self.keyed_table("alerts", _ALERTS, [*DAY_KEY, "checkin_id"])
 
     def prepare(self, records: DataFrame, checkins: DataFrame) -> DataFrame:
@@ -46,14 +56,16 @@ class RiskAlerts(StreamJob):
 
     def absorb(self, batch: DataFrame, version: int) -> None:
         is_day = F.col("checkin_id").isNull()
-        with cached(batch):
-            run_together(
-                self.spark,
-                partial(self.days.upsert, version, batch.where(is_day)),
-                partial(self.checkins.append, version, batch.where(~is_day)),
-            )
-            changes = first_changes(batch)
-        rescored = rescore_since(self.days.read(), self.checkins.read(), changes)
+        batch = materialize(batch, "arrivals")
+        run_together(
+            self.spark,
+            partial(self.days.upsert, version, batch.where(is_day)),
+            partial(self.checkins.append, version, batch.where(~is_day)),
+        )
+        changes = first_changes(batch)
+        days = self.days.read_for(changes.select("subject_id"), before=version + 1)
+        checkins = narrowed_to(self.checkins.read(), changes, "subject_id")
+        rescored = rescore_since(days, checkins, changes, self.rules)
         standing = self.alerts.read_for(changes, before=version)
         self.alerts.revise(
             version,
@@ -79,8 +91,9 @@ class LatestPredictions(StreamJob):
         self.predictions = self.keyed_table("predictions", _PREDICTIONS, ["subject_id"])
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        with cached(match_days(self.days, batch).select(*schemas.MATCHED)) as arrived:
-            self.recent.upsert(version, self._recent_with(arrived, version))
+        matched = match_evenly(narrowed_to(self.days, batch, *DAY_KEY), batch)
+        arrived = materialize(matched.select(*schemas.MATCHED), "arrivals")
+        self.recent.upsert(version, self._recent_with(arrived, version))
         changed = self.recent.changed_in(version)
         self.predictions.upsert(version, self._predict_latest(changed))
 

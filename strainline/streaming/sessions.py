@@ -7,7 +7,7 @@ from strainline.functions.times import HOUR_SECONDS, seconds_between
 from strainline.operators.intervals import fuse_intervals
 from strainline.operators.records import sleep_segments
 from strainline.operators.sleep import MAX_WAKE_SECONDS
-from strainline.sources.scratch import materialize, materialize_with
+from strainline.sources.scratch import materialize
 from strainline.streaming.job import StreamJob
 
 # A subject that uploads nothing for longer than this is silent.
@@ -53,35 +53,36 @@ class LiveSleeps(StreamJob):
 class SilenceWatch(StreamJob):
     """Reports subjects whose uploads have stopped, and closes the report when they resume.
 
-    Each run of uploads is stored with the silence that follows it. The present is the newest
-    arrival of any subject, so a subject falls silent without sending anything.
+    Each run of uploads is stored with the time of the next, which is null while the silence after
+    it is open. The present is the newest arrival of any subject. It is stored once and applied on
+    reading, so a subject falls silent without its rows being touched.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        layout = {**_SPAN, "resumed_at": "timestamp", "silent_hours": "double"}
-        self.runs = self.keyed_table("upload_runs", layout, _SPAN_KEY)
+        self.runs = self.keyed_table("upload_runs", {**_SPAN, "resumed_at": "timestamp"}, _SPAN_KEY)
+        self.clock = self.append_table("newest_arrivals", {"end_time": "timestamp"}, ["end_time"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("subject_id", "received_at", "received_at").toDF(*_SPAN)
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        stored = self.runs.read(version)
-        spans = stored.select(*_SPAN).unionByName(batch)
-        runs, newest = materialize_with(
-            fuse_intervals(spans, SILENCE_HOURS * HOUR_SECONDS, kept={}),
-            "upload-runs",
-            arrival=F.max(F.unix_micros("end_time")),
-        )
-        present = F.timestamp_micros(F.lit(newest["arrival"]).cast("bigint"))
+        arrived = materialize(self._fuse(batch), "upload-runs")
+        stored = self.runs.read_for(arrived.select("subject_id").distinct(), before=version)
+        runs = self._fuse(stored.select(*_SPAN).unionByName(arrived))
         in_order = Window.partitionBy("subject_id").orderBy("start_time")
-        hours = seconds_between(F.col("end_time"), F.coalesce("resumed_at", present)) / HOUR_SECONDS
-        followed = runs.withColumn("resumed_at", F.lead("start_time").over(in_order))
-        timed = followed.withColumn("silent_hours", F.when(hours > SILENCE_HOURS, hours))
-        self.runs.revise(version, stored, timed)
+        resumed_at = F.lead("start_time").over(in_order)
+        self.runs.revise(version, stored, runs.withColumn("resumed_at", resumed_at))
+        self.clock.append(version, arrived.agg(F.max("end_time").alias("end_time")))
 
     def result(self) -> DataFrame:
-        silences = self.runs.read().where(F.col("silent_hours").isNotNull())
-        return silences.select(
-            "subject_id", F.col("end_time").alias("silent_since"), "resumed_at", "silent_hours"
-        )
+        newest = self.clock.read().agg(F.max(F.unix_micros("end_time"))).first()[0]
+        present = F.timestamp_micros(F.lit(newest).cast("bigint"))
+        hours = seconds_between(F.col("end_time"), F.coalesce("resumed_at", present)) / HOUR_SECONDS
+        since, length = F.col("end_time").alias("silent_since"), hours.alias("silent_hours")
+        silences = self.runs.read().where(hours > SILENCE_HOURS)
+        return silences.select("subject_id", since, "resumed_at", length)
+
+    @staticmethod
+    def _fuse(spans: DataFrame) -> DataFrame:
+        return fuse_intervals(spans, SILENCE_HOURS * HOUR_SECONDS, kept={})

@@ -6,9 +6,12 @@ from pathlib import Path
 import pytest
 
 from strainline import schemas
+from strainline.jobs.combined import score_records
 from strainline.sources.warehouse import table_path
 from strainline.streaming import commands
+from strainline.streaming.daily import ExportRefresh
 from tests.building import (
+    ANY_TIREDNESS,
     at,
     checkin,
     day,
@@ -113,3 +116,31 @@ def test_only_a_newer_usable_export_replaces_a_subjects_days(spark, inbox, outpu
     assert run("upload_1-received_300.xml") == []
     assert run("upload_7-received_200.xml", 0) == []
     assert tuples(spark.read.parquet(f"{output}/rejected_exports"), "export_id") == [(8,), (9,)]
+
+
+def test_other_rules_move_both_scores_and_alerts(spark, inbox, output):
+    records = deliver(inbox / "records", [segment(-10, -2)])
+    checkins = deliver(inbox / "checkins", [checkin(7, 0, fatigue=7.0)], schemas.CHECKINS)
+    rules = deliver(inbox / "rules", [ANY_TIREDNESS], schemas.RISK_RULES)
+    wary = {"rules": rules, "rule_set": "wary"}
+    assert tuples(score_records(spark, records, checkins, output), "risk_level") == [("low",)]
+    assert tuples(score_records(spark, records, checkins, output, **wary), "risk_score") == [(6,)]
+    alerts = commands.follow_alerts(spark, records, checkins, output, **wary)
+    assert tuples(alerts) == [(1, day(0), 7, 6)]
+    with pytest.raises(ValueError, match="no usable rule in the set standard"):
+        score_records(spark, records, checkins, output, rules)
+
+
+def test_a_watching_stream_lists_an_empty_file_while_it_runs(spark, inbox, output, monkeypatch):
+    list_rejected, listed = ExportRefresh.list_rejected, []
+
+    def list_then_interrupt(job: ExportRefresh, folder: str) -> None:
+        listed.append((len(spark.streams.active), tuples(list_rejected(job, folder), "export_id")))
+        (inbox / "upload_9.xml").touch()
+        if len(listed) == 2:
+            raise InterruptedError
+
+    monkeypatch.setattr(ExportRefresh, "list_rejected", list_then_interrupt)
+    with pytest.raises(InterruptedError):
+        commands.follow_exports(spark, str(inbox), output, every="1 second")
+    assert listed == [(1, []), (1, [(9,)])] and not spark.streams.active

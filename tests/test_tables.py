@@ -6,11 +6,11 @@ import pytest
 
 from strainline import schemas
 from strainline.session import unless_configured
-from strainline.sources.csv_tables import publish_csv, read_checkin_csv, read_daily_csv
+from strainline.sources.csv_tables import publish_csv, read_checkin_csv, read_daily_csv, write_csv
 from strainline.sources.scratch import SHARED_FOLDER_SETTING, scratch_folder, short_lived_scratch
-from strainline.sources.tables import write_table
-from strainline.sources.versioned import SNAPSHOT_INTERVAL, KeyedTable
-from tests.building import SHEET_HEADER, daily, day, frame
+from strainline.sources.tables import read_table, write_table
+from strainline.sources.versioned import SNAPSHOT_INTERVAL, AppendTable, KeyedTable
+from tests.building import NOON, SHEET_HEADER, checkin, daily, day, frame
 from tests.comparing import tuples
 
 PAIRS = {"key": "int", "value": "int"}
@@ -64,6 +64,19 @@ def test_csv_parts_with_different_headers_are_not_mixed_up(spark, inbox):
         read_checkin_csv(spark, str(inbox)).collect()
 
 
+def test_csv_keeps_microseconds(spark, output):
+    checkins = frame(spark, [checkin(1, 0, entered=NOON.replace(microsecond=7))], schemas.CHECKINS)
+    write_csv(checkins, output)
+    assert tuples(read_checkin_csv(spark, output)) == tuples(checkins)
+
+
+def test_absent_table_columns_are_named(spark, inbox, output):
+    write_table(pairs(spark, {1: 1}), output)
+    with pytest.raises(ValueError, match="lacks the required columns other"):
+        read_table(spark, output, {**PAIRS, "other": "int"})
+    assert read_table(spark, str(inbox), PAIRS).isEmpty()
+
+
 def test_a_folder_of_other_files_is_never_replaced(spark, inbox):
     (inbox / "diary.txt").write_text("keep me")
     with pytest.raises(FileExistsError):
@@ -85,6 +98,29 @@ def test_a_keyed_table_follows_a_dictionary_across_a_snapshot(spark, output):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_an_append_table_is_compacted_and_removes_only_its_own_folders(spark, output, monkeypatch):
+    monkeypatch.setattr("strainline.sources.versioned.SNAPSHOT_INTERVAL", 2)
+    AppendTable(spark, output, PAIRS, ["key"]).append(0, pairs(spark, {0: 0}))
+    table = AppendTable(spark, output, PAIRS, ["key"])
+    for version in (1, 2, 3, 4, 4, 5, 6):
+        table.append(version, pairs(spark, {version: version}))
+    left = [[int(n) for n in folder.name.split("-")] for folder in sorted(Path(output).iterdir())]
+    assert left == [[0], [0, 4], [4], [4, 6], [5], [6]]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    assert tuples(table.read()) == [(n, n) for n in range(7)]
+    max(Path(output).glob("*-*/_SUCCESS")).unlink()
+    assert tuples(table.read(before=6)) == [(n, n) for n in range(6)]
+
+
+def test_a_keyed_table_removes_what_two_snapshots_supersede(spark, output, monkeypatch):
+    monkeypatch.setattr("strainline.sources.versioned.SNAPSHOT_INTERVAL", 2)
+    table = KeyedTable(spark, output, PAIRS, ["key"])
+    for version in (0, 1, 2, 3, 4, 4):
+        table.upsert(version, pairs(spark, {version % 4: version}))
+    assert sorted(int(folder.name) for folder in Path(output).iterdir()) == [2, 3, 4]
+    assert tuples(table.read()) == [(0, 4), (1, 1), (2, 2), (3, 3)]
+
+
 def test_an_unfinished_version_is_invisible_and_can_be_written_again(spark, output):
     table = KeyedTable(spark, output, PAIRS, ["key"])
     table.upsert(0, pairs(spark, {1: 1, 2: 2}))
