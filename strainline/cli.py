@@ -8,7 +8,17 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strainline.jobs import combined, daily, end_to_end, exploration, ingest, training, upserts
+from strainline.jobs import (
+    backfill,
+    combined,
+    daily,
+    end_to_end,
+    exploration,
+    ingest,
+    rule_sets,
+    training,
+    upserts,
+)
 from strainline.plans.catalog import named_queries
 from strainline.session import build_session
 from strainline.sources import folders
@@ -26,13 +36,17 @@ def query(spark: SparkSession, name: str, warehouse: str, output: str) -> DataFr
 
 COMMANDS = (
     end_to_end.run_all,
+    end_to_end.combine_uploads,
+    backfill.backfill_history,
     daily.daily_from_exports,
     daily.daily_from_records,
     combined.combine_tables,
     combined.score_records,
     training.train_pooled,
     training.train_personal,
+    rule_sets.train_rule_sets,
     training.apply_models,
+    training.apply_personal,
     exploration.explore_records,
     ingest.inspect_exports,
     ingest.land_exports,

@@ -45,9 +45,8 @@ def combine_tables(spark: SparkSession, daily: str, checkins: str, output: str)
     Further columns of both are kept. One whose name is taken gets ``_daily`` or ``_checkin`` added.
     """
     answers = read_checkin_csv(spark, checkins).drop("entered_at")
-    answers = _set_apart(answers, schemas.CHECKINS, schemas.DAILY, "checkin")
-    days = read_daily_csv(spark, daily).drop("export_id")
-    days = _set_apart(days, schemas.DAILY, answers.columns, "daily")
+    answers = _set_apart(answers, schemas.CHECKINS, schemas.EXPORT_DAILY, "checkin")
+    days = _set_apart(read_daily_csv(spark, daily), schemas.DAILY, answers.columns, "daily")
     parse_once = (partial(materialize, side, "typed") for side in (days, answers))
     days, answers = run_together(spark, *parse_once)
     sizes = run_together(spark, days.count, answers.count)

@@ -1,6 +1,6 @@
 """The first main job: from records or XML exports to the ``daily_metrics`` CSV."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from strainline import schemas
 from strainline.jobs.ingest import export_uploads
@@ -29,14 +29,16 @@ def daily_from_records(spark: SparkSession, records: str, output: str) -> Writte
 
 
 def daily_from_exports(spark: SparkSession, exports: str, output: str) -> WrittenTable:
-    """Reduce each subject's newest usable XML export to days, and list ``rejected_exports``.
+    """Reduce each subject's newest usable XML export to days, and list ``rejected_exports``."""
+    days = current_export_days(spark, exports, output)
+    return publish_csv(days, folders.child(output, DAILY_TABLE), schemas.DAY_KEY)
+
 
-    The other exports are only checked for being well-formed.
-    """
+def current_export_days(spark: SparkSession, exports: str, output: str) -> DataFrame:
+    """The days for ``daily_from_exports``. Older exports are only checked for being well-formed."""
     uploads = export_uploads(spark, exports)
     verdicts = materialize(check_exports(uploads), "verdicts")
     write_table(rejected_exports(verdicts), folders.child(output, "rejected_exports"))
     newest = newest_exports(verdicts.where(is_usable()))
     current = parse_exports(uploads.join(newest, EXPORTS.identity, "left_semi"))
-    days = reduce_to_days(export_records(current), "export_id")
-    return publish_csv(days, folders.child(output, DAILY_TABLE), schemas.DAY_KEY)
+    return reduce_to_days(export_records(current), "export_id")

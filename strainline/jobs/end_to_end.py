@@ -4,19 +4,22 @@ import logging
 from collections.abc import Sequence
 from dataclasses import fields
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from strainline.jobs.combined import COMBINED_TABLE, combine_tables
+from strainline.jobs.combined import COMBINED_TABLE, Combination, combine_tables
 from strainline.jobs.daily import DAILY_TABLE, daily_from_exports
 from strainline.jobs.ingest import land_sheets
 from strainline.jobs.training import Evaluation, train_pooled
 from strainline.model.split import MIN_ROWS, TRAIN_SHARE
 from strainline.operators.scoring import STANDARD_SET, read_rules
+from strainline.session import run_together
 from strainline.sources import folders
 from strainline.sources.csv_tables import write_csv
 from strainline.sources.files import list_files
+from strainline.sources.sheets import with_extra_columns
 from strainline.sources.tables import read_table, small_table, write_table
 
 logger = logging.getLogger(__name__)
@@ -65,10 +68,16 @@ def run_all(
     return Evaluation(*map(spark.read.parquet, results))
 
 
+def combine_uploads(spark: SparkSession, exports: str, sheets: str, output: str) -> Combination:
+    """Go from XML exports and check-in sheets to the ``combined`` CSV, with all further columns."""
+    stages = (daily_from_exports, exports), (_checkins_from_sheets, sheets)
+    run_together(spark, *(partial(job, spark, uploads, output) for job, uploads in stages))
+    tables = (folders.child(output, name) for name in (DAILY_TABLE, CHECKIN_TABLE))
+    return combine_tables(spark, *tables, output)
+
+
 def _checkins_from_sheets(spark: SparkSession, sheets: str, output: str) -> None:
-    """Every sheet has further columns of its own, so those share one field, as JSON."""
-    extras = F.when(F.size("extras") > 0, F.to_json("extras"))
-    answers = land_sheets(spark, sheets, output).withColumn("extras", extras)
+    answers = with_extra_columns(land_sheets(spark, sheets, output))
     write_csv(answers, folders.child(output, CHECKIN_TABLE))
 
 

@@ -18,7 +18,7 @@ from strainline.model.evaluation import confusion_cells, report_levels, tally_pr
 from strainline.model.fitting import Trial, fit_trials
 from strainline.model.personal import fit_each_subject
 from strainline.model.preparation import feature_medians, fill_gaps, tally_features
-from strainline.model.split import MIN_ROWS, TRAIN_SHARE, Split, split_by_time
+from strainline.model.split import MIN_ROWS, TRAIN_SHARE, Split, split_by_time, with_split
 from strainline.operators.scoring import STANDARD_SET
 from strainline.session import cached
 from strainline.sources import folders
@@ -96,6 +96,30 @@ def fit_each_and_save(scored: DataFrame, output: str) -> DataFrame:
     return written["personal_results"]
 
 
+def apply_personal(spark: SparkSession, combined: str, trained: str, output: str) -> DataFrame:
+    """Write ``personal_predictions`` from the folder that ``train_personal`` has filled.
+
+    Every row of a subject that was seen in training stays, with that subject's ``status``. Without
+    a classifier its prediction is null.
+    """
+    return predict_each_and_save(load_scored(spark, combined), trained, output)
+
+
+def predict_each_and_save(scored: DataFrame, trained: str, output: str) -> DataFrame:
+    """Do the work of ``apply_personal`` on scored rows, and return the predictions as stored."""
+    spark, status_layout = scored.sparkSession, {"subject_id": "bigint", "status": "string"}
+    statuses = read_table(spark, folders.child(trained, "personal_results"), status_layout)
+    models = read_table(spark, folders.child(trained, "personal_models"), schemas.PERSONAL_MODELS)
+    subjects = statuses.join(models, "subject_id", "left")
+    predictions = predict_with_personal(with_split(scored), subjects)
+    has_model = F.col("predicted_level").isNotNull()
+    chances = (F.when(has_model, probability(n)).alias(f"p_{n}") for n in schemas.RISK_LEVELS)
+    predictions = predictions.select(
+        *_row_key(scored), "split_name", "status", "risk_level", "predicted_level", *chances
+    )
+    return write_table(predictions, folders.child(output, "personal_predictions"))
+
+
 def apply_models(spark: SparkSession, combined: str, models: str, output: str) -> DataFrame:
     """Apply every classifier of a model table to the combined CSV, writing ``predictions``.
 
@@ -110,8 +134,7 @@ def apply_models(spark: SparkSession, combined: str, models: str, output: str) -
 
 def predict_and_save(rows: DataFrame, model_table: DataFrame, output: str) -> DataFrame:
     """Do the work of ``apply_models`` on combined rows, and return the predictions as stored."""
-    row_key = [name for name in (*schemas.DAY_KEY, "checkin_id") if name in rows.columns]
-    predicted_level = F.col("predicted_level")
+    row_key, predicted_level = _row_key(rows), F.col("predicted_level")
     apply = predict_with_personal if "subject_id" in model_table.columns else predict_with_stored
     predictions = (
         apply(rows.select(*row_key, *schemas.MODEL_FEATURES), model_table)
@@ -125,3 +148,8 @@ def predict_and_save(rows: DataFrame, model_table: DataFrame, output: str) -> Da
         )
     )
     return write_table(predictions, folders.child(output, "predictions"))
+
+
+def _row_key(rows: DataFrame) -> list[str]:
+    identifying = (*schemas.DAY_KEY, "checkin_id", "file_id", "line_no")
+    return [name for name in identifying if name in rows.columns]

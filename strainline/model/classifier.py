@@ -93,14 +93,16 @@ def predict(
 def predict_with_personal(rows: DataFrame, model_table: DataFrame) -> DataFrame:
     """Like ``predict``, giving each row its own subject's classifier, under the name ``personal``.
 
-    The rows of subjects that have none are left out.
+    The rows of subjects that the table lacks are left out. Further columns of the table must
+    describe the subject, and are passed on.
     """
     places, levels = range(len(RISK_LEVELS)), F.sort_array(F.collect_list(F.struct(*MODEL_LEVEL)))
     numbered = (F.get(levels, p)[name].alias(f"{name}_{p}") for p in places for name in MODEL_LEVEL)
-    coefficients = model_table.groupBy("subject_id").agg(*numbered)
+    further = model_table.drop("subject_id", *MODEL_LEVEL).columns
+    coefficients = model_table.groupBy("subject_id", *further).agg(*numbered)
     named = rows.withColumn("model_name", F.lit("personal"))
     joined = Grouping.measure(rows, "subject_id").join(named, coefficients)
-    return _decide(joined, named.columns, places)
+    return _decide(joined, [*named.columns, *further], places)
 
 
 def _decide(rows: DataFrame, kept: Sequence[str], places: range) -> DataFrame:

@@ -94,7 +94,7 @@ def report_levels(tallies: DataFrame) -> DataFrame:
 
 
 def headline_figures(tallies: DataFrame) -> DataFrame:
-    """One row per model: its test rows, accuracy, macro F1 and recall of high-risk rows."""
+    """One row per model: its test rows, accuracy, macro F1 and figures for high risk."""
 
     def figure(name: str, label: str) -> Column:
         return F.max(F.when(F.col("label") == label, F.col(name)))
@@ -106,6 +106,7 @@ def headline_figures(tallies: DataFrame) -> DataFrame:
             figure("support", MACRO_AVERAGE).alias("test_rows"),
             figure("accuracy", MACRO_AVERAGE).alias("accuracy"),
             figure("f1", MACRO_AVERAGE).alias("macro_f1"),
+            figure("precision", "high").alias("high_precision"),
             figure("recall", "high").alias("high_recall"),
         )
     )

@@ -54,6 +54,11 @@ class Fit:
             return "empty_feature"
         return "one_level" if np.count_nonzero(self.level_rows) < 2 else None
 
+    @property
+    def status(self) -> str:
+        """The obstacle, or else ``trained`` or ``not_converged``."""
+        return self.obstacle or ("trained" if self.converged else "not_converged")
+
     def objective(self) -> Objective:
         """What the trial minimises."""
         return Objective(self.level_rows, self.medians, self.trial.features, self.trial.penalty)

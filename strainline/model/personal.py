@@ -142,5 +142,4 @@ def _fit_across_tasks(examples: DataFrame, subjects: Sequence[Row]) -> Iterator[
 
 def _outcome(fit: Fit) -> dict:
     levels = [level.as_row() for level in fit.classifier]
-    status = fit.obstacle or ("trained" if fit.converged else "not_converged")
-    return {"status": status, "objective": fit.loss, "levels": levels}
+    return {"status": fit.status, "objective": fit.loss, "levels": levels}

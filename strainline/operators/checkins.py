@@ -88,7 +88,8 @@ def match_coverage(days: DataFrame, checkins: DataFrame) -> DataFrame:
 
 
 def _tie_breakers(checkins: DataFrame) -> list[str]:
-    """Lines from sheets have no id. They go by their answers, then by where they stood."""
-    if "checkin_id" in checkins.columns:
+    """Lines from sheets have no id. They go by their scored ratings, then by where they stood."""
+    if "checkin_id" in checkins.columns and "file_id" not in checkins.columns:
         return ["checkin_id"]
-    return [name for name in (*CHECKIN_ANSWERS, "file_id", "line_no") if name in checkins.columns]
+    order = ("checkin_id", "fatigue", "soreness", "file_id", "line_no", *CHECKIN_ANSWERS)
+    return [name for name in dict.fromkeys(order) if name in checkins.columns]

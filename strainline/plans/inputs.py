@@ -1,10 +1,13 @@
 """The inputs that many queries start from."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strainline.operators.features import combine
 from strainline.operators.scoring import add_risk
 from strainline.schemas import COMBINED
+from strainline.session import run_together
 from strainline.sources.csv_tables import write_csv
 from strainline.sources.scratch import scratch_folder
 from strainline.sources.uploads import EXPORTS, SHEETS, unpack_archive
@@ -30,6 +33,11 @@ def as_files(spark: SparkSession, warehouse: str, archive: str) -> str:
     return folder
 
 
+def upload_folders(spark: SparkSession, warehouse: str) -> list[str]:
+    """Scratch folders with the warehouse's exports and with its sheets."""
+    return run_together(spark, *(partial(as_files, spark, warehouse, n) for n in _UPLOAD_KINDS))
+
+
 def as_csv(rows: DataFrame) -> str:
     """A scratch folder that holds the rows as CSV."""
     folder = scratch_folder(rows.sparkSession, "csv")

@@ -1,26 +1,24 @@
 """Queries that prepare, fit, apply and evaluate classifiers."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strainline.jobs import end_to_end, training
+from strainline.jobs import end_to_end, rule_sets, training
 from strainline.model import drift, evaluation, forecast, personal, studies
 from strainline.model.classifier import list_terms, predict_with_stored, probability
 from strainline.model.preparation import weigh_levels
 from strainline.model.split import is_training_row, split_by_time
 from strainline.operators.sketches import estimate_medians
 from strainline.plans.inputs import (
-    as_files,
     combined_csv,
     combined_rows,
     output_folder,
     scored_rows,
+    upload_folders,
 )
 from strainline.schemas import DAY_KEY, MODEL_FEATURES, RISK_LEVELS
-from strainline.session import run_together
-from strainline.sources.warehouse import load
+from strainline.sources.scratch import materialize
+from strainline.sources.warehouse import load, table_path
 
 _ROW_KEY = (*DAY_KEY, "checkin_id")
 
@@ -78,11 +76,7 @@ def train_and_evaluate(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def files_to_evaluated_model(spark: SparkSession, warehouse: str) -> DataFrame:
     """The confusion matrix of a classifier trained all the way from uploaded files."""
-    exports, sheets = run_together(
-        spark,
-        partial(as_files, spark, warehouse, "export_files"),
-        partial(as_files, spark, warehouse, "checkin_files"),
-    )
+    exports, sheets = upload_folders(spark, warehouse)
     cells = end_to_end.run_all(spark, exports, sheets, output_folder(spark)).confusion_matrix
     actual_rows = F.sum("row_count").over(Window.partitionBy("actual_level")).alias("actual_rows")
     return cells.select("actual_level", "predicted_level", "row_count", actual_rows)
@@ -93,6 +87,19 @@ def train_personal_models(spark: SparkSession, warehouse: str) -> DataFrame:
     return training.fit_each_and_save(scored_rows(spark, warehouse), output_folder(spark))
 
 
+def personal_model_scoring(spark: SparkSession, warehouse: str) -> DataFrame:
+    """What each subject's own classifier, saved and read back, predicts for all of its rows."""
+    scored, output = materialize(scored_rows(spark, warehouse), "scored"), output_folder(spark)
+    training.fit_each_and_save(scored, output)
+    return training.predict_each_and_save(scored, output, output)
+
+
+def rules_to_evaluated_model(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Under each configured rule set, the number of alerts and how well a classifier learns it."""
+    inputs = (table_path(warehouse, name) for name in ("daily_history", "checkins", "risk_rules"))
+    return rule_sets.train_rule_sets(spark, *inputs, output_folder(spark))
+
+
 def personal_versus_pooled(spark: SparkSession, warehouse: str) -> DataFrame:
     """For each subject, what a classifier of its own gains over the pooled one."""
     return personal.compare_with_pooled(split_by_time(scored_rows(spark, warehouse)).examples)

@@ -5,9 +5,15 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from strainline import schemas
-from strainline.jobs import combined, upserts
+from strainline.jobs import backfill, combined, upserts
 from strainline.operators import features, risk_history, rule_analysis, scoring
-from strainline.plans.inputs import combined_csv, combined_rows, output_folder, scored_rows
+from strainline.plans.inputs import (
+    combined_csv,
+    combined_rows,
+    output_folder,
+    scored_rows,
+    upload_folders,
+)
 from strainline.sources.warehouse import load, table_path
 
 RESCORE_CUTOFF = datetime(2024, 2, 1, tzinfo=UTC)
@@ -25,6 +31,21 @@ def records_to_risk_days(spark: SparkSession, warehouse: str) -> DataFrame:
     return combined.score_records(spark, records, checkins, output_folder(spark))
 
 
+def full_history_backfill(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Each subject's whole scored history, from all three sources of days and both of check-ins."""
+    history, records, checkins = (
+        table_path(warehouse, name) for name in ("daily_history", "wearable_records", "checkins")
+    )
+    exports, sheets = upload_folders(spark, warehouse)
+    inputs = history, records, exports, checkins, sheets
+    return backfill.backfill_history(spark, *inputs, output_folder(spark)).select(
+        *("subject_id", "row_no", "local_date", "checkin_id", "day_source"),
+        *schemas.METRICS,
+        *("fatigue", "soreness"),
+        *schemas.RISK,
+    )
+
+
 def incremental_rescore(spark: SparkSession, warehouse: str) -> DataFrame:
     """The stored scores after the check-ins entered from ``RESCORE_CUTOFF`` on were applied."""
     history, checkins = table_path(warehouse, "daily_history"), table_path(warehouse, "checkins")

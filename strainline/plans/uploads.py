@@ -1,10 +1,12 @@
 """Queries on uploaded XML exports and check-in sheets."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strainline.jobs import daily, ingest
-from strainline.plans.inputs import as_files, output_folder
-from strainline.sources.csv_tables import read_daily_csv
+from strainline import schemas
+from strainline.jobs import daily, end_to_end, ingest
+from strainline.plans.inputs import as_files, output_folder, upload_folders
+from strainline.sources.csv_tables import read_combined_csv, read_daily_csv
 from strainline.sources.exports import rejected_exports
 from strainline.sources.warehouse import table_path
 
@@ -49,3 +51,20 @@ def checkin_file_validation(spark: SparkSession, warehouse: str) -> DataFrame:
     """Per sheet, whether it is usable, which columns it lacks and how many lines are doubtful."""
     sheets = as_files(spark, warehouse, "checkin_files")
     return ingest.validate_sheets(spark, sheets, output_folder(spark))
+
+
+def files_to_combined_dataset(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The combined table made from uploaded files, with each row's origin, notes and weight."""
+    exports, sheets = upload_folders(spark, warehouse)
+    made = end_to_end.combine_uploads(spark, exports, sheets, output_folder(spark))
+    rows = read_combined_csv(spark, made.combined.path)
+    weight = F.get_json_object("extras", "$.weight_kg").alias("weight_kg")
+    return rows.select(
+        *schemas.DAY_KEY,
+        *("export_id", "file_id", "line_no"),
+        *schemas.METRICS,
+        *schemas.CHECKIN_ANSWERS,
+        "notes",
+        "weight_kg" if "weight_kg" in rows.columns else weight,
+        *schemas.ROLLING_FEATURES,
+    )

@@ -84,8 +84,9 @@ def read_checkin_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_combined_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read matched days and check-ins, with or without their rolling features."""
-    optional = ["checkin_id", *_LINE_ORIGIN, *schemas.ROLLING_FEATURES]
-    return read_csv(spark, path, {**schemas.COMBINED, **_LINE_ORIGIN}, optional)
+    origins = {"export_id": "bigint", **_LINE_ORIGIN}
+    optional = ["checkin_id", *origins, *schemas.ROLLING_FEATURES]
+    return read_csv(spark, path, {**schemas.COMBINED, **origins}, optional)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

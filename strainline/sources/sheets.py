@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from strainline.functions.numbers import parse_number, whole_number
 from strainline.functions.rows import computed_once
 from strainline.functions.times import parse_date
-from strainline.schemas import CHECKIN_ANSWERS
+from strainline.schemas import CHECKIN_ANSWERS, CHECKINS, COMBINED, RISK
 from strainline.sources.uploads import parse_uploads
 
 REQUIRED_COLUMNS = ("date", *CHECKIN_ANSWERS)
@@ -35,6 +35,11 @@ ANSWER_RANGES = {
 # The columns that describe a file. The status is accepted, missing, empty, bad_header or misnamed.
 VERDICT = ["file_id", "subject_id", "status", "missing_columns"]
 
+MAX_EXTRA_COLUMNS = 200
+
+# Names that mean something of their own on the way to the combined table.
+_LATER_COLUMNS = (*CHECKINS, *COMBINED, *RISK, "export_id", "row_no", "group_rows")
+
 _PART = {"header": "array<string>", "lines": "array<struct<line_no bigint, fields array<string>>>"}
 _PART_LINES = 1000
 
@@ -81,6 +86,26 @@ def sheet_checkins(sheets: DataFrame) -> DataFrame:
     )
 
 
+def with_extra_columns(checkins: DataFrame) -> DataFrame:
+    """Give the most common ``extras`` of stored ``sheet_checkins`` columns of their own.
+
+    The rest, and those whose names are taken or unfit for a header, stay in ``extras`` as JSON.
+    """
+    names = checkins.select(F.explode(F.map_keys("extras")).alias("name"))
+    fit = names.where(F.col("name").rlike(r"\A[\p{L}\p{N}]\P{Cc}*\z")).groupBy("name").count()
+    taken, own = {*checkins.columns, *_LATER_COLUMNS}, []
+    for name, _ in fit.orderBy(F.desc("count"), "name").take(MAX_EXTRA_COLUMNS):
+        if name.lower() not in taken:
+            taken.add(name.lower())
+            own.append(name)
+    rest = F.map_filter("extras", lambda name, text: ~name.isin(own) & text.isNotNull())
+    return checkins.select(
+        *checkins.drop("extras").columns,
+        *(F.try_element_at("extras", F.lit(name)).alias(name) for name in own),
+        F.when(F.size(rest) > 0, F.to_json(rest)).alias("extras"),
+    )
+
+
 def refused_sheets(uploads: DataFrame) -> DataFrame:
     """One row per sheet that is not accepted, with the columns it lacks or how it is ``misnamed``.
 

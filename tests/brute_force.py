@@ -71,9 +71,10 @@ def checkins_in(file: dict) -> list[dict]:
             **file,
             "local_date": _date(fields.get("date", "")),
             **{n: _number(fields.get(n, ""), kind) for n, kind in schemas.CHECKIN_ANSWERS.items()},
-            "notes": fields.get("notes") or None,
+            **{name: fields.get(name) or None for name in ("notes", "weight_kg")},
+            "line_no": line_no,
         }
-        for fields in by_name
+        for line_no, fields in enumerate(by_name, start=1)
     ]
 
 

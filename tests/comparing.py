@@ -11,9 +11,9 @@ from strainline.sources.warehouse import TABLES, table_path
 
 
 def run_sql(warehouse: str, statement: str, **replaced: pa.Table) -> pa.Table:
-    """Run a statement on a warehouse, some of whose tables may be replaced."""
+    """Run a statement on a warehouse, whose tables may be replaced or added to."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in {*TABLES, *replaced}:
             if name in replaced:
                 connection.register(name, replaced[name])
             else:
