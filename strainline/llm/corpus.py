@@ -33,6 +33,6 @@ def whole_row(docs: DataFrame) -> Column:
 
 
 def tie_break(docs: DataFrame) -> Column:
-    """An order for rows of equal id and text, by what their other columns hold."""
-    others = (exactly_named(name) for name in docs.columns if name != "text")
-    return F.to_json(F.struct(*others)).alias("tie_break")
+    """An order for ``whole_row`` structs of equal id and text, by what their other columns hold."""
+    others = (F.col("row")[name].alias(name) for name in docs.columns if name != "text")
+    return F.to_json(F.struct(*others))

@@ -150,12 +150,13 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows that ``find_copies`` keeps, with all their columns."""
-    rows = docs.select(whole_row(docs), tie_break(docs), "doc_id", text_digest())
+    rows = docs.select(whole_row(docs), "doc_id", text_digest())
+    # Rows with and without a hit need the same columns of the join, and so share one shuffle.
     marked = _mark_hits(rows, _repeated_digests(docs))
     keepers = (
         marked.where("hit")
         .groupBy("digest", _content())
-        .agg(F.max_by("row", F.struct("doc_id", "tie_break")).alias("row"))
+        .agg(F.max_by("row", F.struct("row.doc_id", tie_break(docs))).alias("row"))
     )
     return marked.where(~F.col("hit")).select("row").union(keepers.select("row")).select("row.*")
 

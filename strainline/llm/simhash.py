@@ -100,9 +100,9 @@ def drop_near_copies(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame
     members = _members(rows, F.col("identity"), simhash)
     keepers = members.groupBy("root").agg(F.min("first").alias("identity"))
     return (
-        docs.select(identity, whole_row(docs), tie_break(docs))
+        docs.select(identity, whole_row(docs))
         .groupBy("identity")
-        .agg(F.min_by("row", "tie_break").alias("row"))
+        .agg(F.min_by("row", tie_break(docs)).alias("row"))
         .join(keepers.hint("shuffle_hash"), "identity", "left_semi")
         .select("row.*")
     )

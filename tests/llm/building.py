@@ -1,11 +1,14 @@
 """Small corpora for the tests. Every text, insult and credential in them is made up."""
 
 import random
+import re
 from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from strainline.session import unless_configured
+
 DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
 )
@@ -71,3 +74,12 @@ def whole(rows: list[tuple]) -> Counter:
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffles_of_whole_rows(rows: DataFrame) -> list[str]:
+    """The keys of each shuffle that carries a filter's documents with their texts."""
+    spark = rows.sparkSession
+    with unless_configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        execution = rows.select("*")._jdf.queryExecution()
+        plan = spark._jvm.PythonSQLUtils.explainString(execution, "formatted")
+    return re.findall(r"\) Exchange\nInput .*\b(?:row|valueWith\w+)#.*\nArguments: (.*)", plan)

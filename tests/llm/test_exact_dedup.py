@@ -11,7 +11,7 @@ from strainline.llm import exact_dedup, queries
 from strainline.llm.corpus import load, whole_text
 from strainline.llm.cuckoo import CuckooFilter, DigestShard
 from strainline.llm.exact_dedup import DigestIndex, drop_copies, drop_stored, find_copies
-from tests.llm.building import bag, documents, odd_rows, whole
+from tests.llm.building import bag, documents, odd_rows, shuffles_of_whole_rows, whole
 
 ROWS = [
     *enumerate(["a", "A", "a ", "a", "é", "é", *["many"] * 30]),
@@ -57,7 +57,10 @@ def test_copies_are_told_by_their_content(spark, digests):
 
 
 def test_one_whole_row_of_each_text_stays(spark, digests):
-    assert bag(drop_copies(documents(spark, ROWS))) == whole([g[0] for g in groups_of(ROWS)])
+    kept = drop_copies(documents(spark, ROWS))
+    assert bag(kept) == whole([group[0] for group in groups_of(ROWS)])
+    of_all_rows, of_hits = shuffles_of_whole_rows(kept)
+    assert "salt" in of_all_rows and "salt" not in of_hits
 
 
 def test_a_saved_index_follows_insertions_and_deletions(spark, output, monkeypatch):
