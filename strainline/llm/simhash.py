@@ -93,17 +93,21 @@ def find_near_copies(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame
 
 def drop_near_copies(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     """Exactly one row of each component, one with the smallest id. A null id loses to any other."""
-    identity = F.struct(
-        F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")
-    ).alias("identity")
-    rows = materialize(docs.select(identity, simhash.column()), "fingerprints")
-    members = _members(rows, F.col("identity"), simhash)
-    keepers = members.groupBy("root").agg(F.min("first").alias("identity"))
+    identity = {
+        "unnamed": F.col("doc_id").isNull(),
+        "name": F.zeroifnull("doc_id"),
+        "text_hash": F.xxhash64("text"),
+    }
+    keys = [key.alias(name) for name, key in identity.items()]
+    rows = docs.select(F.struct(*keys).alias("identity"), simhash.column())
+    members = _members(materialize(rows, "fingerprints"), F.col("identity"), simhash)
+    keepers = members.groupBy("root").agg(F.min("first").alias("first")).select("first.*")
+    # Repeated rows are merged on the very keys of the join, so the texts are shuffled once.
     return (
-        docs.select(identity, whole_row(docs))
-        .groupBy("identity")
+        docs.select(*keys, whole_row(docs))
+        .groupBy(*identity)
         .agg(F.min_by("row", tie_break(docs)).alias("row"))
-        .join(keepers.hint("shuffle_hash"), "identity", "left_semi")
+        .join(keepers.hint("shuffle_hash"), list(identity))
         .select("row.*")
     )
 

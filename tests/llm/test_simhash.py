@@ -9,7 +9,7 @@ import xxhash
 from strainline.llm import simhash, vantage_tree
 from strainline.llm.components import smallest_connected
 from strainline.llm.simhash import SimHash, drop_near_copies, find_near_copies, spanning_links
-from tests.llm.building import bag, documents, odd_rows, prose, whole
+from tests.llm.building import bag, documents, odd_rows, prose, shuffles_of_whole_rows, whole
 
 
 def fingerprint(text: str | None) -> int:
@@ -93,6 +93,7 @@ def test_components_of_documents_with_odd_rows(spark):
 def test_one_whole_row_of_each_component_stays(spark):
     kept = drop_near_copies(documents(spark, near_copies()))
     assert bag(kept) == whole([first_of(component) for component in components_of(near_copies())])
+    assert len(shuffles_of_whole_rows(kept)) == 1
 
 
 def test_an_empty_table_and_impossible_settings(spark):
