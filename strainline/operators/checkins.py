@@ -25,7 +25,10 @@ def match_days(days: DataFrame, checkins: DataFrame, *also_on: str) -> DataFrame
 
 
 def match_busy_days(days: DataFrame, checkins: DataFrame) -> DataFrame:
-    """``match_days`` for a few subjects with huge numbers of check-ins, salted over many tasks."""
+    """``match_days`` for a few subjects with huge numbers of check-ins, salted over many tasks.
+
+    Every day is copied once per salt, so pass only the days of those subjects.
+    """
     every_salt = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
     own_salt = F.pmod(F.hash(*_tie_breakers(checkins)), F.lit(_SALTS))
     salted_days = days.withColumn("_salt", every_salt).hint("shuffle_hash")
@@ -35,7 +38,8 @@ def match_busy_days(days: DataFrame, checkins: DataFrame) -> DataFrame:
 def match_evenly(days: DataFrame, checkins: DataFrame) -> DataFrame:
     """``match_days``, with the check-ins of crowded subjects spread over many tasks."""
     grouping = Grouping.measure(checkins, "subject_id")
-    return grouping.route(checkins, partial(match_days, days), partial(match_busy_days, days))
+    match_crowded = partial(match_busy_days, grouping.crowded_part(days))
+    return grouping.route(checkins, partial(match_days, days), match_crowded)
 
 
 def history_order(rows: DataFrame) -> list[Column]:

@@ -103,11 +103,11 @@ def combine(days: DataFrame, checkins: DataFrame) -> DataFrame:
 
     Both tables grow with the cohort and look deceptively small on disk, so neither is broadcast.
     """
-    history = _feature_history(checkins)
-    return Grouping.measure(checkins, "subject_id").route(
+    history, subjects = _feature_history(checkins), Grouping.measure(checkins, "subject_id")
+    return subjects.route(
         checkins,
         ordinary=lambda rows: history.in_one_task(match_days(days.hint("merge"), rows)),
-        crowded=lambda rows: history.in_chunks(match_busy_days(days, rows)),
+        crowded=lambda rows: history.in_chunks(match_busy_days(subjects.crowded_part(days), rows)),
     )
 
 

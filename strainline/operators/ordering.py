@@ -72,9 +72,13 @@ class Grouping:
         return self.route(
             rows,
             lambda own: own.join(table, list(self.keys)),
-            lambda own: own.join(F.broadcast(table.where(self._is_crowded())), list(self.keys)),
+            lambda own: own.join(F.broadcast(self.crowded_part(table)), list(self.keys)),
         )
 
+    def crowded_part(self, rows: DataFrame) -> DataFrame:
+        """The rows of any table with these keys that belong to the crowded groups."""
+        return rows.where(self._is_crowded())
+
     def _is_crowded(self) -> Column:
         marker = _marker(self.keys)
         is_crowded = marker.isNotNull() & marker.isin([m for m in self.crowded if m is not None])
