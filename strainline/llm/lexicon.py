@@ -10,6 +10,9 @@ import pyarrow.compute as pc
 MAX_WORD_LETTERS = 31
 MAX_EDITS = 2
 
+# A term that ends in this is a stem: it stands for every word that begins with the rest of it.
+STEM_MARK = "-"
+
 _MASKS_AT_ONCE = 1 << 22
 _TERM = -1
 
@@ -19,15 +22,24 @@ def allowed_edits(term: str) -> int:
     return 0 if len(term) < 5 else 1 if len(term) < 9 else MAX_EDITS
 
 
+def stems_of(words: pa.Array, letters: int) -> pa.Array:
+    """Each word's first letters as a stem, or null if it has fewer."""
+    stems = pc.utf8_replace_slice(words, letters, np.iinfo(np.int32).max, STEM_MARK)
+    return pc.if_else(pc.greater_equal(pc.utf8_length(words), letters), stems, None)
+
+
 class Lexicon:
     """Terms in a trie. Only words of up to ``MAX_WORD_LETTERS`` letters are matched loosely."""
 
     def __init__(self, terms: Sequence[str]):
         self.terms = list(terms)
+        self.is_stem = np.array([term.endswith(STEM_MARK) for term in terms], bool)
+        self._stem_letters = sorted({len(terms[n]) - 1 for n in np.flatnonzero(self.is_stem)})
         self._letters = np.array(sorted({0, *map(ord, "".join(terms))}), np.uint32)
         self._trie = {}
         for number, term in enumerate(terms):
-            if allowed_edits(term) and len(term) <= MAX_WORD_LETTERS + MAX_EDITS:
+            reachable = len(term) <= MAX_WORD_LETTERS + MAX_EDITS
+            if allowed_edits(term) and reachable and not self.is_stem[number]:
                 node = self._trie
                 for letter in np.searchsorted(self._letters, list(map(ord, term))).tolist():
                     node = node.setdefault((letter, allowed_edits(term)), {})
@@ -36,9 +48,10 @@ class Lexicon:
     def nearest(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each word, the number of the nearest term within its allowed edits, and the edits.
 
-        The number is -1 if there is no such term. Of equally near terms, the first is taken.
+        Of equally near terms, the first is taken. A word near none gets its longest stem, with no
+        edits, or else the number -1.
         """
-        found = pc.index_in(words, pa.array(self.terms, words.type)).fill_null(-1).to_numpy().copy()
+        found = self._numbers(words).copy()
         edits = np.where(found < 0, MAX_EDITS + 1, 0)
         lengths = pc.utf8_length(words).to_numpy()
         open_words = np.flatnonzero((found < 0) & (lengths >= 4) & (lengths <= MAX_WORD_LETTERS))
@@ -50,8 +63,15 @@ class Lexicon:
                 tied = (distance == edits[places]) & (term < found[places])
                 better = places[(distance < edits[places]) | tied]
                 found[better], edits[better] = term, distance
+        for letters in reversed(self._stem_letters):
+            stems = self._numbers(stems_of(words, letters))
+            inflected = (found < 0) & (stems >= 0)
+            found[inflected], edits[inflected] = stems[inflected], 0
         return found, edits
 
+    def _numbers(self, spellings: pa.Array) -> np.ndarray:
+        return pc.index_in(spellings, pa.array(self.terms, spellings.type)).fill_null(-1).to_numpy()
+
     def _intersect(self, words: pa.Array, lengths: np.ndarray):
         """Feed each path of the trie to the automata of all words, dropping those that die.
 

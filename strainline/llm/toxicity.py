@@ -1,11 +1,12 @@
 """Scoring documents for abuse, with a lexicon and a calibration learned from labelled examples.
 
-A score depends on the text alone. It rests on terms, so abuse in words that neither the examples
-nor the given terms contain goes unnoticed.
+A score depends on the text alone. It rests on terms, their misspellings and their stems, so abuse
+in words unlike any in the examples or the given terms goes unnoticed.
 """
 
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strainline.llm.batches import Words, offsets_of, per_text, run_starts, text_slices
 from strainline.llm.corpus import unicode_text
-from strainline.llm.lexicon import MAX_WORD_LETTERS, Lexicon
+from strainline.llm.lexicon import MAX_WORD_LETTERS, STEM_MARK, Lexicon, stems_of
 from strainline.llm.toxic_evidence import FEATURES, TermMatcher, features, tokens
 from strainline.sources.scratch import materialize, materialize_with
 
@@ -94,12 +95,16 @@ def train_toxicity(
     known_terms: Collection[str] = (),
     max_examples: int = 50_000,
     max_terms: int = 20_000,
+    stem_letters: Collection[int] = range(4, 8),
 ) -> ToxicityModel:
     """Learn from the documents for which ``labels`` gives ``toxic`` as 0 or 1.
 
     An id labelled both ways is toxic, and rows without id or label are ignored. If there are more
     than ``max_examples`` labelled ids, that many are chosen by their hash. The model holds up to
     ``max_terms`` learned terms, the single words in ``known_terms``, and as many harmless words.
+
+    In an inflected language each form of an insult may be too rare to be learned. So the beginnings
+    of words, of the lengths in ``stem_letters``, are candidates too, and catch forms never seen.
     """
     examples, totals = materialize_with(
         _examples(docs, labels, max_examples),
@@ -107,8 +112,8 @@ def train_toxicity(
         toxic=F.count_if("toxic"),
         clean=F.count_if(~F.col("toxic")),
     )
-    counts = materialize(_word_counts(examples), "words")
-    weights = _learn_terms(examples, _candidates(counts, max_terms, **totals))
+    counts = materialize(_word_counts(examples, stem_letters), "words")
+    weights = _learn_terms(examples, _candidates(counts, max_terms, **totals), stem_letters)
     weights |= {word: 1.0 for term in known_terms for word in tokens(term)}
     matcher = TermMatcher(weights, _harmless_neighbours(counts, Lexicon(list(weights)), max_terms))
 
@@ -135,17 +140,23 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     return labelled.groupBy("doc_id", "toxic").agg(F.max(unicode_text()).alias("text"))
 
 
-def _word_counts(examples: DataFrame) -> DataFrame:
-    """In how many ``toxic`` and how many ``clean`` examples each ``word`` occurs."""
+def _word_counts(examples: DataFrame, stem_letters: Collection[int]) -> DataFrame:
+    """In how many ``toxic`` and how many ``clean`` examples each ``word`` or stem occurs."""
+
+    def tally(names: pa.Array, codes: np.ndarray, toxic: np.ndarray) -> pa.RecordBatch:
+        tallies = (np.bincount(codes[side], minlength=len(names)) for side in (toxic, ~toxic))
+        return pa.record_batch([names.cast(pa.string()), *tallies], ["word", "toxic", "clean"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words = Words.of(batch["text"], tokens)
             texts, codes = _distinct_pairs(words.owners(), words.codes)
-            toxic = batch["toxic"].to_numpy(zero_copy_only=False)[texts]
-            names = words.distinct.cast(pa.string())
-            tallies = (np.bincount(codes[side], minlength=len(names)) for side in (toxic, ~toxic))
-            yield pa.record_batch([names, *tallies], ["word", "toxic", "clean"])
+            toxic = batch["toxic"].to_numpy(zero_copy_only=False)
+            yield tally(words.distinct, codes, toxic[texts])
+            for letters in set(stem_letters):
+                stems = stems_of(words.distinct, letters).dictionary_encode("encode")
+                owners, numbers = _distinct_pairs(texts, stems.indices.to_numpy()[codes])
+                yield tally(stems.dictionary, numbers, toxic[owners])
 
     return (
         examples.mapInArrow(count, "word string, toxic long, clean long")
@@ -155,6 +166,10 @@ def _word_counts(examples: DataFrame) -> DataFrame:
     )
 
 
+def _is_stem() -> Column:
+    return F.col("word").endswith(STEM_MARK)
+
+
 def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of two arrays of 32-bit numbers, sorted and without repeats."""
     pairs = np.sort(first << 32 | second)
@@ -163,7 +178,10 @@ def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray,
 
 
 def _candidates(counts: DataFrame, most: int, toxic: int, clean: int) -> pa.Table:
-    """Words that go with toxic examples, the strongest first, each with a smoothed precision."""
+    """Words and stems that go with toxic examples, each with a smoothed precision.
+
+    The strongest come first, and of equally strong ones those that match the fewest words.
+    """
     seen = F.col("toxic") + F.col("clean")
 
     def surprise(label: str, total: int) -> Column:
@@ -174,37 +192,50 @@ def _candidates(counts: DataFrame, most: int, toxic: int, clean: int) -> pa.Tabl
         counts.where(F.col("toxic") / seen > max(_MIN_PRECISION, toxic / max(toxic + clean, 1)))
         .withColumn("g", surprise("toxic", toxic) + surprise("clean", clean))
         .where(F.col("g") >= _MIN_G)
-        .orderBy(F.desc("g"), "word")
+        .orderBy(F.desc("g"), F.when(_is_stem(), -F.length("word")).asc_nulls_first(), "word")
         .limit(most)
         .select("word", (F.col("toxic") / (seen + 1)).alias("precision"))
         .toArrow()
     )
 
 
-def _learn_terms(examples: DataFrame, candidates: pa.Table) -> dict[str, float]:
+def _learn_terms(
+    examples: DataFrame, candidates: pa.Table, stem_letters: Collection[int]
+) -> dict[str, float]:
+    """Each toxic example's strongest words, and its strongest stem if that beats them all."""
     ranked = candidates["word"].combine_chunks().cast(pa.large_string())
+    unranked = len(ranked)
+
+    def rank(spellings: pa.Array) -> np.ndarray:
+        return pc.index_in(spellings, ranked).fill_null(unranked).to_numpy()
 
     def name_strongest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words = Words.of(batch["text"], tokens)
-            ranks = pc.index_in(words.distinct, ranked).fill_null(-1).to_numpy()[words.codes]
-            texts, ranks = _distinct_pairs(words.owners()[ranks >= 0], ranks[ranks >= 0])
-            stronger = np.arange(len(texts)) - np.searchsorted(texts, texts)
-            yield pa.record_batch({"rank": ranks[stronger < _TERMS_PER_EXAMPLE]})
+            whole = rank(words.distinct)
+            as_stems = (rank(stems_of(words.distinct, letters)) for letters in stem_letters)
+            best = reduce(np.minimum, as_stems, whole)
+            for by_word, most in ((whole, _TERMS_PER_EXAMPLE), (best, 1)):
+                ranks = by_word[words.codes]
+                found = ranks < unranked
+                texts, ranks = _distinct_pairs(words.owners()[found], ranks[found])
+                stronger = np.arange(len(texts)) - np.searchsorted(texts, texts)
+                yield pa.record_batch({"rank": ranks[stronger < most]})
 
     named = examples.where("toxic").mapInArrow(name_strongest, "rank long").distinct().toArrow()
     return {row["word"]: row["precision"] for row in candidates.take(named["rank"]).to_pylist()}
 
 
 def _harmless_neighbours(counts: DataFrame, lexicon: Lexicon, most: int) -> list[str]:
-    """Words that are spelled nearly like a term but occur mostly in clean examples."""
+    """Words that pass for a term's misspelling or inflection but occur mostly in clean examples."""
+    stems = np.flatnonzero(lexicon.is_stem)
 
     def near_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             terms, edits = lexicon.nearest(batch["word"])
-            yield batch.filter((terms >= 0) & (edits > 0))
+            yield batch.filter((terms >= 0) & (edits > 0) | np.isin(terms, stems))
 
-    near = counts.where("clean > toxic").mapInArrow(near_terms, counts.schema)
+    near = counts.where("clean > toxic").where(~_is_stem()).mapInArrow(near_terms, counts.schema)
     return [row.word for row in near.orderBy(F.desc("clean"), "word").take(most)]
 
 

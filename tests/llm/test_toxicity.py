@@ -64,6 +64,26 @@ def test_misspellings_count_but_a_harmless_neighbour_does_not(model):
     assert found["score"][0] > 0.5 > found["score"][1]
 
 
+def test_a_word_gets_its_longest_stem_only_if_no_term_is_near():
+    lexicon = Lexicon(["snarg-", "snargle-", "snarglet"])
+    words = ["snarglet", "snarglit", "snargleworthy", "snargish", "snarg", "snar", "unsnargled"]
+    found, edits = lexicon.nearest(pa.array(words))
+    assert found.tolist() == [2, 2, 1, 0, 0, -1, -1]
+    assert edits[:5].tolist() == [0, 1, 0, 0, 0]
+
+
+def test_forms_that_are_each_too_rare_teach_their_stem(spark):
+    forms = [f"snargle{a}{b}x" for a in "aeiou" for b in "bdglmn"]
+    toxic = [page(n, *forms[n::10]) for n in range(10)]
+    clean = [page(n, *["snarglesham"] * (n < 103)) for n in range(100, 200)]
+    labels = spark.createDataFrame([(n, int(n < 10)) for n in range(110)], LABELS)
+    model = train_toxicity(documents(spark, list(enumerate(toxic + clean))), labels)
+    unseen = page(0, "snarglers", "snarglesome", "snargledom")
+    found = model.assess(pa.array([unseen, page(0, *["snarglesham"] * 3)]))
+    assert found["terms"].to_pylist() == [["snargle-"], []]
+    assert found["score"][0] > 0.5 > found["score"][1]
+
+
 def test_quotation_scores_below_plain_use_and_abuse_above(model):
     wordings = ('she wrote "what a {}" there', "what a {}", "you are a {}", '"fine" {} "day"')
     texts = [page(0, *map(wording.format, INSULTS[:3])) for wording in wordings]
