@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from strainline.llm.corpus import whole_row, whole_text
 from strainline.llm.joins import MAX_BROADCAST_VALUES, join_spread
+from strainline.operators.ordering import rank_all
 from strainline.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -29,9 +30,9 @@ _VALUES_PER_SOURCE = 12
 class Mix:
     """What to mix.
 
-    ``weight`` is evaluated on a table of each ``source`` and its ``source_size``; null and negative
-    weights count as zero. The mix aims at ``scale`` times the words of the input, and takes no
-    source more than ``max_epochs`` times.
+    ``weight`` is evaluated on a table of each ``source``, its ``source_size`` and its ``place``,
+    from 1, in code point order with null last. Null and negative weights count as zero. The mix
+    aims at ``scale`` times the input's words, and takes no source more than ``max_epochs`` times.
     """
 
     weight: Column
@@ -51,8 +52,8 @@ def named_weights(weights: Mapping[str | None, float]) -> Column:
 
 def repeating_weights(pattern: Sequence[float]) -> Column:
     """Weights dealt out in turn to the sources, in code point order with null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.lit(list(map(float, pattern)))[place % len(pattern)]
+    turn = ((F.col("place") - 1) % len(pattern)).cast("int")
+    return F.lit(list(map(float, pattern)))[turn]
 
 
 def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
@@ -94,10 +95,11 @@ def _plan_sources(sized: DataFrame, mix: Mix) -> DataFrame:
     Those are all documents in the lots before ``last_lot``, and the ``chosen`` draws in it.
     """
     documents, source_size, target = F.col("documents"), F.col("source_size"), F.col("target")
+    totals = sized.groupBy("origin")
+    totals = totals.agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
+    # Sources may be as many as a crawl's hosts, so no single task numbers them.
     sources = (
-        sized.groupBy("origin")
-        .agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
-        .select("*", "origin.source")
+        rank_all(totals.select("*", "origin.source"), [F.asc_nulls_last("source")], "place")
         .withColumn("weight", F.greatest(mix.weight.cast("double"), F.lit(0.0)))
         .withColumn("lots", F.ceil(F.least(documents / _LOT_DOCUMENTS, F.sqrt(documents))))
     )

@@ -30,6 +30,12 @@ def test_excess_is_reshared_until_no_source_is_above_its_cap(spark):
     assert taken(planned) == Counter({"B": 30, "a": 220, "b": 110, "é": 540, None: 200})
 
 
+def test_weights_repeat_in_order_over_sources_that_many_tasks_number(spark):
+    rows = sources_of(**{f"host{n:03}": 80 for n in reversed(range(300))})
+    planned = plan_mix(documents(spark, rows), Mix(repeating_weights([5, 2, 1]))).orderBy("source")
+    assert [row.target for row in planned.collect()[::8]] == pytest.approx([150, 60, 30] * 100)
+
+
 def test_a_mix_that_the_caps_cannot_hold_ends_at_the_caps(spark):
     mix = Mix(named_weights({"a": 100, "b": 1}), scale=1.5, max_epochs=2.5)
     planned = plan_mix(documents(spark, sources_of(a=20, b=40, c=100)), mix).collect()
