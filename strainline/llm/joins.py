@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strainline.session import shuffle_partitions
@@ -16,9 +16,35 @@ HOT_KEY_ROWS = 500
 MAX_HOT_KEYS = 2_000
 
 
-def broadcast_if_small(table: DataFrame, values: int) -> DataFrame:
-    """Mark a table that was counted to hold so many values for broadcasting, if they are few."""
-    return F.broadcast(table) if values <= MAX_BROADCAST_VALUES else table
+def keep_listed(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose id is in a stored table of one integer column. A null id is never listed.
+
+    A short list is broadcast. Against a long one, only the rows that pass ``sift`` are shuffled.
+    """
+    if ids.count() <= MAX_BROADCAST_VALUES:
+        return rows.join(F.broadcast(ids), ids.columns, "left_semi")
+    return sift(rows, ids).join(ids.hint("shuffle_hash"), ids.columns, "left_semi")
+
+
+def sift(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """All rows whose id is listed and some others, found without moving any row.
+
+    Each id sets two bits in one word of a Bloom filter whose size is fixed, so that it can always
+    be broadcast. The longer the list, the more unlisted rows pass.
+    """
+    (key,) = ids.columns
+
+    def word(table: DataFrame) -> Column:
+        return F.pmod(F.xxhash64(table[key].cast("long")), F.lit(MAX_BROADCAST_VALUES // 2))
+
+    def bits(table: DataFrame) -> Column:
+        places = (F.pmod(F.hash(F.lit(seed), table[key].cast("long")), 64) for seed in (1, 2))
+        first, second = (F.call_function("shiftleft", F.lit(1).cast("long"), n) for n in places)
+        return first.bitwiseOR(second)
+
+    sieve = ids.groupBy(word(ids).alias("word")).agg(F.bit_or(bits(ids)).alias("bits"))
+    passes = (word(rows) == sieve["word"]) & (sieve["bits"].bitwiseAND(bits(rows)) == bits(rows))
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
 
 
 def join_spread(

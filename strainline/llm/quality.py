@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from strainline.llm import kneser_ney as kn
 from strainline.llm.batches import rows_of, run_starts, text_slices
 from strainline.llm.corpus import unicode_text
-from strainline.llm.joins import broadcast_if_small, join_spread
+from strainline.llm.joins import join_spread, keep_listed
 from strainline.llm.language_id import UNDETERMINED
 from strainline.llm.ngram_model import PARCEL, TrigramModel, deliver, parcel, store
 from strainline.llm.packing import pack, unpack
@@ -39,8 +39,7 @@ _UNIT = 2.0**-24
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows whose id ``labels`` gives ``quality`` 1, and never 0."""
     verdicts = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    ids = materialize(verdicts.where("quality = 1").select("doc_id"), "trusted")
-    return docs.join(broadcast_if_small(ids, ids.count()), "doc_id", "left_semi")
+    return keep_listed(docs, materialize(verdicts.where("quality = 1").select("doc_id"), "trusted"))
 
 
 def measure_perplexity(docs: DataFrame, model: TrigramModel, passes: int = 4) -> DataFrame:
