@@ -7,7 +7,7 @@ from strainline import schemas
 from strainline.jobs import daily, end_to_end, ingest
 from strainline.plans.inputs import as_files, output_folder, upload_folders
 from strainline.sources.csv_tables import read_combined_csv, read_daily_csv
-from strainline.sources.exports import rejected_exports
+from strainline.sources.exports import check_exports, rejected_exports
 from strainline.sources.warehouse import table_path
 
 
@@ -19,7 +19,8 @@ def xml_export_ingest(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def xml_bad_input(spark: SparkSession, warehouse: str) -> DataFrame:
     """The archived exports that give no records because they are missing or malformed, and why."""
-    return rejected_exports(ingest.read_exports(spark, table_path(warehouse, "export_files")))
+    uploads = ingest.export_uploads(spark, table_path(warehouse, "export_files"))
+    return rejected_exports(check_exports(uploads))
 
 
 def export_inspection(spark: SparkSession, warehouse: str) -> DataFrame:
