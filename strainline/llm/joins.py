@@ -23,7 +23,8 @@ def keep_listed(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """
     if ids.count() <= MAX_BROADCAST_VALUES:
         return rows.join(F.broadcast(ids), ids.columns, "left_semi")
-    return sift(rows, ids).join(ids.hint("shuffle_hash"), ids.columns, "left_semi")
+    # No hash join is asked for: the list has no bound, and only a sort can spill.
+    return sift(rows, ids).join(ids, ids.columns, "left_semi")
 
 
 def sift(rows: DataFrame, ids: DataFrame) -> DataFrame:
