@@ -7,6 +7,10 @@ That is enough to score a text with one look-up per word, because
     P(word | far near) = backoff(far near) * (discounted count / freed count + P(word | near))
 
 and the first factor can be charged at the previous word, whose trigram ends in ``far near``.
+
+For a pair that was never seen, P(word | near) is backoff(near) * unigram(word). Both factors are
+charged to single words, as their cost. A shard only adds what its own pairs gain over that, and so
+needs no figures of any other words.
 """
 
 from collections.abc import Iterator
@@ -21,16 +25,16 @@ UNKNOWN, START, END, ANY, FIRST_WORD = range(5)
 
 NO_RECORDS = np.empty((7, 0), np.int64)
 
-_ID_BITS = 21
-MAX_VOCABULARY = (1 << _ID_BITS) - FIRST_WORD
+ID_BITS = 32
+
+# Logarithms travel as whole multiples of this, so their sum is the same in any order.
+LOG_UNIT = 2.0**-24
+
+# Per word: the sum of the continuation counts of the pairs that it begins; how many of those are 1,
+# 2 and more; and the pairs that it ends.
+WORD_TALLIES = ("total", "once", "twice", "more", "preceded")
 
-# Per word: the pairs that it begins, by their continuation counts; the pairs that it ends; and the
-# trigrams that have it in the middle, by their counts.
-WORD_TALLIES = (
-    *("total", "pairs", "pairs_1", "pairs_2", "pairs_3", "pairs_4"),
-    "preceded",
-    *("trigrams_1", "trigrams_2", "trigrams_3", "trigrams_4"),
-)
+SPECTRUM_SIZE = 6
 
 # For counts of 0, 1, 2 and more, where a text is too small to estimate discounts from.
 _FALLBACK_DISCOUNTS = np.array([0.0, 0.5, 1.0, 1.5])
@@ -59,16 +63,15 @@ def shard_of(first: np.ndarray, second: np.ndarray, shards: int) -> np.ndarray:
 
 def by_shard(columns: np.ndarray, shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard's part of a table, in the table's order."""
-    order = np.argsort(shards, kind="stable")
+    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     for rows in np.split(order, run_starts(shards[order]))[1:]:
         yield int(shards[rows[0]]), columns.take(rows, axis=1)
 
 
 def add_up(counted: np.ndarray) -> np.ndarray:
     """Merge equal trigrams in rows of far, near, word and count. The result is sorted."""
-    keys = _key(*counted[:3])
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
+    order, keys = _sort(*counted[:3])
+    starts = run_starts(keys)
     return np.vstack([counted[:3, order[starts]], np.add.reduceat(counted[3, order], starts)])
 
 
@@ -89,20 +92,32 @@ def as_records(counted: np.ndarray) -> np.ndarray:
 
 def in_order(records: np.ndarray) -> np.ndarray:
     """Records sorted by near, word and far."""
-    return records.take(np.argsort(_key(*records[:3])), axis=1)
+    return records.take(_sort(*records[:3])[0], axis=1)
 
 
 def word_tallies(records: np.ndarray) -> np.ndarray:
     """A shard's part of the ``WORD_TALLIES``, under a first row of word ids."""
-    near, word, _, count = records[:4, records[2] != ANY]
-    starts = run_starts(_key(near, word))
-    first, second, continued = near[starts], word[starts], np.diff(starts, append=len(near))
-    sized = [first[continued == n] for n in (1, 2, 3, 4)], [near[count == n] for n in (1, 2, 3, 4)]
-    size = records[:2].max() + 1
-    tallied = (near, first, *sized[0], second, *sized[1])
-    tallies = np.stack([np.bincount(ids, minlength=size) for ids in tallied])
-    seen = np.flatnonzero(tallies.any(axis=0))
-    return np.vstack([seen, tallies[:, seen]])
+    starts, continued = _pairs_of(records)
+    ids, places = np.unique(records[:2].take(starts, axis=1).ravel(), return_inverse=True)
+    near, word = np.split(places, 2)
+    sized = near[continued == 1], near[continued == 2], near[continued > 2]
+    tallied = np.repeat(near, continued), *sized, word[continued > 0]
+    return np.stack([ids, *(np.bincount(some, minlength=len(ids)) for some in tallied)])
+
+
+def spectrum(counts: np.ndarray) -> np.ndarray:
+    """How many of the counts are 1, 2, 3, 4 and more, and their sum."""
+    return np.append(np.bincount(np.minimum(counts, 5), minlength=6)[1:], counts.sum())
+
+
+def spectra(records: np.ndarray) -> np.ndarray:
+    """The ``spectrum`` of a shard's continuation counts, followed by that of its trigram counts."""
+    return np.append(spectrum(_pairs_of(records)[1]), spectrum(records[3][records[2] != ANY]))
+
+
+def in_units(logarithms: np.ndarray) -> np.ndarray:
+    """Logarithms as whole multiples of ``LOG_UNIT``."""
+    return np.rint(logarithms / LOG_UNIT).astype(np.int64)
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
@@ -115,59 +130,100 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class WordLevel:
-    """The part of a model that every task holds: the discounts, and three numbers for each word."""
+class Smoothing:
+    """The part of a model that every task holds. Its size does not depend on the vocabulary."""
 
-    unigram: np.ndarray
-    backoff: np.ndarray
-    total: np.ndarray
+    word_discounts: np.ndarray
     pair_discounts: np.ndarray
     trigram_discounts: np.ndarray
+    pairs: int
+    least_chance: float
 
     @classmethod
-    def of(cls, tallies: np.ndarray) -> "WordLevel":
-        """From the ``WORD_TALLIES`` of all shards together, with a column for every id."""
-        total, pairs, *pair_sizes, preceded = tallies[:7]
-        taken = discounts(*(np.sum(preceded == n) for n in (1, 2, 3, 4)))[np.minimum(preceded, 3)]
-        unigram = np.full(len(total), 1 / (len(total) - len([START, ANY])))
-        if preceded.any():
-            unigram = (preceded - taken + taken.sum() * unigram) / preceded.sum()
-        pair_discounts, (once, twice) = discounts(*map(np.sum, pair_sizes)), pair_sizes[:2]
-        freed = pair_discounts[1:] @ np.stack([once, twice, pairs - once - twice])
+    def of(
+        cls, words: np.ndarray, pairs: np.ndarray, trigrams: np.ndarray, known_words: int
+    ) -> "Smoothing":
+        """From the ``spectrum`` of each order, over all shards together."""
+        taken = [discounts(*sizes[:4]) for sizes in (words, pairs, trigrams)]
+        total = int(words[-1])
+        freed = taken[0][[1, 2, 3, 3, 3]] @ words[:-1] / total if total else 1.0
+        return cls(*taken, total, freed / (known_words + len([UNKNOWN, END])))
+
+    def word_level(self, tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The unigram chances and the backoffs of words, given their whole ``WORD_TALLIES``."""
+        total, preceded = tallies[0], tallies[-1]
+        kept = preceded - self.word_discounts[np.minimum(preceded, 3)]
+        freed = self.pair_discounts[1:] @ tallies[1:4]
         backoff = np.where(total > 0, freed / np.maximum(total, 1), 1.0)
-        return cls(unigram, backoff, total, pair_discounts, discounts(*tallies[7:].sum(axis=1)))
+        return kept / max(self.pairs, 1) + self.least_chance, backoff
+
+    def costs(self, tallies: np.ndarray) -> np.ndarray:
+        """What each use of these words takes off a text's log probability, ``in_units``."""
+        unigram, backoff = self.word_level(tallies)
+        return in_units(-np.log(unigram * backoff))
+
+    def special_costs(self, tallies: np.ndarray, rare_words: int) -> np.ndarray:
+        """The ``costs`` of the ids below ``FIRST_WORD``.
+
+        A start is not predicted, and an unknown word shares its chance with all rare ones.
+        """
+        unigram, backoff = self.word_level(tallies)
+        unigram[START] = 1
+        unigram[UNKNOWN] /= rare_words + 1
+        return in_units(-np.log(unigram * backoff))
 
 
 class ShardScorer:
-    """One shard's sorted records, joined with trigrams by binary search."""
+    """One shard's sorted records, joined with trigrams by binary search.
+
+    ``tallies`` has the whole ``WORD_TALLIES`` of the words in its pairs, under a row of their ids.
+    """
+
+    def __init__(self, records: np.ndarray, tallies: np.ndarray, smoothing: Smoothing):
+        tallies = tallies.take(np.argsort(tallies[0]), axis=1)
+        self._ids, self._totals = tallies[0], np.maximum(tallies[1], 1)
+        self._unigram, self._backoff = smoothing.word_level(tallies[1:])
 
-    def __init__(self, records: np.ndarray, words: WordLevel):
         near, word, far, count = records[:4]
-        freed, context = words.trigram_discounts[1:] @ records[4:], far == ANY
-        self._words, self._trigrams = words, _key(near, word, far)
-        self._boosts = (count - words.trigram_discounts[np.minimum(count, 3)]) / freed
-
-        starts = run_starts(_key(near, word))
-        continued = np.add.reduceat(~context, starts, dtype=np.int64)
-        kept = continued - words.pair_discounts[np.minimum(continued, 3)]
-        backoffs = np.add.reduceat(np.where(context, np.log(freed / count), 0), starts)
-        self._pairs = _key(near[starts], word[starts])
-        # A last entry stands for every pair that was never seen.
-        self._pair_chances = np.append(kept / np.maximum(words.total[near[starts]], 1), 0)
-        self._log_backoffs = np.append(backoffs, 0)
+        freed, context = smoothing.trigram_discounts[1:] @ records[4:], far == ANY
+        self._boosts = (count - smoothing.trigram_discounts[np.minimum(count, 3)]) / freed
+
+        starts, continued = _pairs_of(records)
+        self._pairs, self._numbers = _key(near[starts], word[starts]), np.arange(len(starts))
+        self._trigrams = _key(np.repeat(self._numbers, np.diff(starts, append=len(far))), far)
+        self._kept = continued - smoothing.pair_discounts[np.minimum(continued, 3)]
+        self._log_backoffs = np.add.reduceat(np.where(context, np.log(freed / count), 0), starts)
 
     def log_terms(self, far: np.ndarray, near: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Terms that add up, over all trigrams of a text, to the logarithm of its probability."""
-        pairs = look_up(self._pairs, np.arange(len(self._pairs)), _key(near, word), -1)
-        chances = self._pair_chances[pairs] + self._words.backoff[near] * self._words.unigram[word]
-        seen = np.flatnonzero(pairs >= 0)
-        trigrams = _key(near[seen], word[seen], far[seen])
-        chances[seen] += look_up(self._trigrams, self._boosts, trigrams, 0.0)
-        return np.where(word == START, 0, np.log(chances)) + self._log_backoffs[pairs]
-
-
-def _key(*ids: np.ndarray) -> np.ndarray:
-    key = ids[0].astype(np.int64)
-    for more in ids[1:]:
-        key = key << _ID_BITS | more
-    return key
+        """Terms whose sum over a text, less its words' costs, is the log of its probability."""
+        pairs = look_up(self._pairs, self._numbers, _key(near, word), -1)
+        terms, seen = np.zeros(len(pairs)), np.flatnonzero(pairs >= 0)
+        pairs, (near, word) = pairs[seen], np.searchsorted(self._ids, [near[seen], word[seen]])
+        gain = self._kept[pairs] / self._totals[near]
+        gain += look_up(self._trigrams, self._boosts, _key(pairs, far[seen]), 0.0)
+        charged = self._backoff[near] * self._unigram[word]
+        terms[seen] = np.log1p(gain / charged) + self._log_backoffs[pairs]
+        return terms
+
+
+def _pairs_of(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each pair's sorted records start, and how many different words come before it."""
+    starts = run_starts(_key(*records[:2]))
+    return starts, np.add.reduceat(records[2] != ANY, starts, dtype=np.int64)
+
+
+def _sort(first: np.ndarray, second: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts triples of ids, and keys in that order that tell them apart.
+
+    Three ids do not fit in a key, so the first two are replaced by their pair's rank.
+    """
+    pairs = _key(first, second)
+    order = np.argsort(pairs)
+    pairs = pairs[order]
+    keys = _key(np.cumsum(pairs != np.roll(pairs, 1)), last[order])
+    within = np.argsort(keys, kind="stable")
+    return order[within], keys[within]
+
+
+def _key(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return (first.astype(np.int64, copy=False) << ID_BITS | second).view(np.uint64)

@@ -1,161 +1,146 @@
-"""Training a Kneser-Ney trigram model whose counts stay spread over the cluster."""
+"""Training a Kneser-Ney trigram model whose words and counts stay spread over the cluster."""
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strainline.llm import kneser_ney as kn
-from strainline.llm.batches import in_groups, rows_of, text_slices
+from strainline.llm.batches import in_groups, rows_of
 from strainline.llm.corpus import unicode_text
-from strainline.llm.packing import pack, unpack
-from strainline.session import unless_configured
-from strainline.sources.scratch import materialize
+from strainline.llm.packing import pack, pack_sorted, unpack, unpack_sorted
+from strainline.llm.parcels import PARCEL, deliver, deserialised, parcel, store, stored_briefly
+from strainline.llm.vocabulary import COSTS, Vocabulary
 
-PARCEL = "address long, kind long, sender long, content binary"
-
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _TRIGRAMS_AT_ONCE = 1 << 20
-_MAX_WORD_LENGTH = 64
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """The most frequent words, most frequent first. ``rare_words`` others share the unknown id."""
 
-    words: pa.Array
-    rare_words: int
-    text_words: int
-
-    def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The trigrams of some texts, and the number of each one's text."""
-        words, lengths = split_words(texts)
-        places = pc.index_in(words, self.words).fill_null(kn.UNKNOWN - kn.FIRST_WORD)
-        return kn.trigrams_of(places.to_numpy() + kn.FIRST_WORD, lengths)
+# What a parcel holds. All tallies must reach a task before it is asked for their sums.
+_TALLIES, _ASKED, _ANSWER = range(3)
 
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """``shards`` has each ``shard``'s packed ``records``; ``loads`` its look-ups per text."""
+    """``shards`` has each ``shard``'s packed ``records``; ``loads`` its look-ups per text.
+
+    ``tallies`` has parcels for each shard with the whole model's tallies of the words in its pairs.
+    The vocabulary has the known words' costs, and ``special_costs`` those of the ids below theirs.
+    """
 
     vocabulary: Vocabulary
-    word_level: kn.WordLevel
+    smoothing: kn.Smoothing
+    special_costs: np.ndarray
     shards: DataFrame
+    tallies: DataFrame
     loads: np.ndarray
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """What stands between white space, case and punctuation included, and how many in each text."""
-    pieces = pc.ascii_split_whitespace(texts)
-    filled = pc.not_equal(pieces.flatten(), "")
-    owners = pieces.value_parent_indices().filter(filled).to_numpy()
-    return pieces.flatten().filter(filled), np.bincount(owners, minlength=len(texts))
-
-
-def parcel(address: int, content: bytes, kind: int = 0, sender: int = 0) -> pa.RecordBatch:
-    """One row of packed data on its way to the task that handles ``address``."""
-    row = {"address": address, "kind": kind, "sender": sender, "content": content}
-    return pa.RecordBatch.from_pylist([row])
-
-
-def deliver(parcels: DataFrame, tasks: int, handle: Callable, schema: str = PARCEL) -> DataFrame:
-    """Call ``handle`` with each address and its parcels, which stream by in order of their kind."""
-
-    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for address, received in groupby(rows_of(batches), itemgetter("address")):
-            yield from handle(address, received)
-
-    ordered = parcels.repartition(tasks, "address").sortWithinPartitions("address", "kind")
-    return ordered.mapInArrow(receive, schema)
-
-
-def store(rows: DataFrame, label: str) -> DataFrame:
-    """Like ``materialize``, and have Spark free the shuffle files behind the rows at once."""
-    with unless_configured(rows.sparkSession, _RELEASE_SHUFFLES):
-        return materialize(rows, label)
-
-
-def train_trigram_model(
-    trusted: DataFrame, max_words: int = 1 << 17, shard_words: int = 1 << 19
-) -> TrigramModel:
+def train_trigram_model(trusted: DataFrame, shard_words: int = 1 << 19) -> TrigramModel:
     """Count every trigram of every row, repeated rows included, in shards of ``shard_words``.
 
-    The vocabulary has up to ``max_words`` words that occur at least twice, and bounds what any one
-    process holds beside a shard. Without rows, the model finds all words equally likely.
+    Every word that occurs at least twice has its own counts, and the others teach the model what to
+    expect of unknown words. Without rows, the model finds all words equally likely.
     """
-    if max_words > kn.MAX_VOCABULARY:
-        raise ValueError(f"A vocabulary has {kn.MAX_VOCABULARY} words at most")
     texts = trusted.select(unicode_text().alias("text"))
-    vocabulary = _vocabulary(texts, max_words)
+    vocabulary = Vocabulary.of(texts)
     count = vocabulary.text_words // shard_words + 1
+    with stored_briefly(vocabulary.encode(texts), "encoded") as blocks:
+        shards = store(_count_trigrams(blocks, count), "trigrams")
+    numbers, loads, ended = map(np.asarray, shards.select("shard", "load", "texts").toArrow())
+    per_text = np.bincount(numbers, loads, count) / max(ended.sum(), 1)
+
+    tallies = store(_tally_words(shards, vocabulary), "tallies")
+    by_word, by_pair = (tallies.where(F.col("kind") == kind) for kind in (_TALLIES, _ANSWER))
+    smoothing, special_costs = _smoothing(shards, by_word, vocabulary)
+
+    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows_of(batches):
+            yield parcel(row["address"], pack(smoothing.costs(unpack(row["content"]))[None]), COSTS)
 
-    def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            trigrams, _ = vocabulary.trigrams(batch["text"])
-            trigrams = trigrams[:, trigrams[2] != kn.START]
-            counted = kn.add_up(np.vstack([trigrams, np.ones_like(trigrams[0])]))
+    priced = store(vocabulary.shards.union(by_word.mapInArrow(price, PARCEL)), "costs")
+    vocabulary = replace(vocabulary, shards=priced)
+    return TrigramModel(vocabulary, smoothing, special_costs, shards, by_pair, per_text)
+
+
+def _count_trigrams(blocks: DataFrame, count: int) -> DataFrame:
+    def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in rows_of(batches):
+            trigrams, owners = kn.trigrams_of(unpack(block["ids"])[0], unpack(block["texts"])[0])
+            repeats = np.bincount(deserialised(block["roster"])["text_number"].to_numpy())
+            counted = np.vstack([trigrams, repeats[owners]])
+            counted = kn.add_up(counted.compress(trigrams[2] != kn.START, axis=1))
             for shard, part in kn.by_shard(counted, kn.shard_of(*counted[:2], count)):
-                yield parcel(shard, pack(part))
+                yield parcel(shard, pack_sorted(part))
 
     def count_contexts(_: int, parcels: Iterator[dict]) -> Iterator[pa.RecordBatch]:
-        counted, parts = np.empty((4, 0), np.int64), (unpack(p["content"]) for p in parcels)
+        counted, parts = np.empty((4, 0), np.int64), (unpack_sorted(p["content"]) for p in parcels)
         for some in in_groups(parts, lambda part: part.shape[1], _TRIGRAMS_AT_ONCE):
             counted = kn.add_up(np.hstack([counted, *some]))
         records = kn.as_records(counted)
         for shard, part in kn.by_shard(records, kn.shard_of(*records[:2], count)):
-            yield parcel(shard, pack(part))
+            yield parcel(shard, pack_sorted(part))
 
     def assemble(shard: int, parcels: Iterator[dict]) -> Iterator[pa.RecordBatch]:
-        records = kn.in_order(np.hstack([unpack(p["content"]) for p in parcels]))
-        packed = {"records": pack(records), "tallies": pack(kn.word_tallies(records))}
+        records = kn.in_order(np.hstack([unpack_sorted(p["content"]) for p in parcels]))
+        held = {"records": pack_sorted(records), "spectra": kn.spectra(records)}
         _, word, far, uses = records[:4]
         sizes = {"load": uses[far != kn.ANY].sum(), "texts": uses[word == kn.END].sum()}
-        yield pa.RecordBatch.from_pylist([{"shard": shard, **sizes, **packed}])
+        yield pa.RecordBatch.from_pylist([{"shard": shard, **sizes, **held}])
 
-    records = deliver(texts.mapInArrow(count_slices, PARCEL), count, count_contexts)
-    layout = "shard long, load long, texts long, records binary, tallies binary"
-    shards = store(deliver(records, count, assemble, layout), "trigrams")
-    numbers, loads, ended = map(np.asarray, shards.select("shard", "load", "texts").toArrow())
-    per_text = np.bincount(numbers, loads, count) / max(ended.sum(), 1)
-    word_level = _word_level(shards, len(vocabulary.words) + kn.FIRST_WORD)
-    return TrigramModel(vocabulary, word_level, shards, per_text)
-
-
-def _vocabulary(texts: DataFrame, most: int) -> Vocabulary:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            counted = split_words(batch["text"])[0].value_counts()
-            yield pa.record_batch(counted.flatten(), ["word", "uses"])
-
-    counts = texts.mapInArrow(count, "word string, uses long").groupBy("word")
-    counts = store(counts.agg(F.sum("uses").alias("uses")), "words")
-    # There are no more distinct counts than about the square root of the number of words.
-    spectrum = sorted(counts.groupBy("uses").count().collect(), reverse=True)
-    distinct = np.cumsum([words for _, words in spectrum], dtype=np.int64)
-    too_rare = max([1, *(uses for (uses, _), words in zip(spectrum, distinct) if words > most)])
-    kept = counts.where((F.col("uses") > too_rare) & (F.length("word") <= _MAX_WORD_LENGTH))
-    words = kept.toArrow().sort_by([("uses", "descending"), ("word", "ascending")])["word"]
-    return Vocabulary(
-        words.combine_chunks(),
-        rare_words=int(distinct.max(initial=0)) - len(words),
-        text_words=sum(uses * words for uses, words in spectrum),
-    )
-
-
-def _word_level(shards: DataFrame, ids: int) -> kn.WordLevel:
-    names = ["id", *kn.WORD_TALLIES]
+    records = deliver(blocks.mapInArrow(count_blocks, PARCEL), count, count_contexts)
+    layout = "shard long, load long, texts long, records binary, spectra array<long>"
+    return deliver(records, count, assemble, layout)
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(list(unpack(row["tallies"])), names) for row in rows_of(batches))
 
-    parts = shards.select("tallies").mapInArrow(spread, ", ".join(f"{n} long" for n in names))
-    seen, *sums = parts.groupBy("id").sum(*kn.WORD_TALLIES).toArrow().columns
-    tallies = np.zeros((len(sums), ids), np.int64)
-    tallies[:, seen.to_numpy()] = [column.to_numpy() for column in sums]
-    return kn.WordLevel.of(tallies)
+def _tally_words(shards: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Sum each word's tallies in its vocabulary shard, and tell the shards that they came from."""
+    count, places = vocabulary.shard_count, vocabulary.places
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows_of(batches):
+            tallies = kn.word_tallies(unpack_sorted(row["records"]))
+            for home, part in kn.by_shard(tallies, tallies[0] % count):
+                yield parcel(home, pack_sorted(part), _TALLIES)
+                yield parcel(home, pack(np.diff(part[:1], prepend=0)), _ASKED, row["shard"])
+
+    def add_up(home: int, parcels: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(kn.WORD_TALLIES), places), np.int64)
+        for received in parcels:
+            if received["kind"] == _TALLIES:
+                part = unpack_sorted(received["content"])
+                sums[:, part[0] // count] += part[1:]
+            else:
+                ids = np.cumsum(unpack(received["content"]))
+                content = pack_sorted(np.vstack([ids, sums[:, ids // count]]))
+                yield parcel(received["sender"], content, _ANSWER)
+        yield parcel(home, pack(sums), _TALLIES)
+
+    return deliver(shards.select("shard", "records").mapInArrow(spread, PARCEL), count, add_up)
+
+
+def _smoothing(
+    shards: DataFrame, tallies: DataFrame, vocabulary: Vocabulary
+) -> tuple[kn.Smoothing, np.ndarray]:
+    """The figures that hold for the whole model, and the costs of the ids that are no words."""
+    count, special = vocabulary.shard_count, np.arange(kn.FIRST_WORD)
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows_of(batches):
+            sums = unpack(row["content"])
+            own = sums[:, special // count] * (special % count == row["address"])
+            yield pa.record_batch({"figures": [np.append(kn.spectrum(sums[-1]), own)]})
+
+    figures = tallies.mapInArrow(summarise, "figures array<long>")
+    figures = _sum_arrays(figures, kn.SPECTRUM_SIZE + len(kn.WORD_TALLIES) * len(special))
+    words, special_tallies = np.split(figures, [kn.SPECTRUM_SIZE])
+    pairs, trigrams = np.split(_sum_arrays(shards.select("spectra"), 2 * kn.SPECTRUM_SIZE), 2)
+    smoothing = kn.Smoothing.of(words, pairs, trigrams, vocabulary.known_words)
+    special_tallies = special_tallies.reshape(-1, len(special))
+    return smoothing, smoothing.special_costs(special_tallies, vocabulary.rare_words)
+
+
+def _sum_arrays(arrays: DataFrame, size: int) -> np.ndarray:
+    sums = dict(arrays.select(F.posexplode(*arrays.columns)).groupBy("pos").sum("col").collect())
+    return np.array([sums.get(place, 0) for place in range(size)])

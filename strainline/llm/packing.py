@@ -33,3 +33,21 @@ def unpack(packed: bytes) -> np.ndarray:
         for place in range(width):
             column[:, place] = next(planes)
     return octets.view("<i8")[:, :, 0]
+
+
+def pack_sorted(columns: np.ndarray) -> bytes:
+    """Like ``pack`` for a table sorted by its first two columns, whose steps take less room."""
+    steps = columns.copy()
+    steps[0, 1:] -= columns[0, :-1]
+    steps[1, 1:] -= columns[1, :-1] * (steps[0, 1:] == 0)
+    return pack(steps)
+
+
+def unpack_sorted(packed: bytes) -> np.ndarray:
+    """The matrix that ``pack_sorted`` was given."""
+    columns = unpack(packed)
+    first, second = columns[:2]
+    sums = np.cumsum(second)
+    columns[1] = sums - np.maximum.accumulate((sums - second) * (first > 0))
+    columns[0] = np.cumsum(first)
+    return columns

@@ -1,8 +1,8 @@
 """Judging documents by their perplexity under a model of trusted text.
 
-Neither the model nor the corpus need fit on one machine, and no text is shuffled. Each block of
-documents sends its trigrams to the shards that hold their counts, and gets back one sum per
-document and shard.
+Neither the model, its vocabulary nor the corpus need fit on one machine. Each block of documents
+gets its words' ids and costs from the vocabulary's shards. It then sends its trigrams to the shards
+that hold their counts, and gets back one sum per document and shard.
 """
 
 import zlib
@@ -11,7 +11,6 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +19,17 @@ from strainline.llm.batches import rows_of, run_starts, text_slices
 from strainline.llm.corpus import unicode_text
 from strainline.llm.joins import join_spread, keep_listed
 from strainline.llm.language_id import UNDETERMINED
-from strainline.llm.ngram_model import PARCEL, TrigramModel, deliver, parcel, store
-from strainline.llm.packing import pack, unpack
+from strainline.llm.ngram_model import TrigramModel
+from strainline.llm.packing import pack, unpack, unpack_sorted
+from strainline.llm.parcels import (
+    PARCEL,
+    deliver,
+    deserialised,
+    parcel,
+    serialised,
+    store,
+    stored_briefly,
+)
 from strainline.operators.quantiles import exact_quantiles
 from strainline.session import shuffle_partitions
 from strainline.sources.scratch import materialize
@@ -29,11 +37,8 @@ from strainline.sources.scratch import materialize
 # A shard that expects more look-ups than this is copied, and the copies share them.
 LOOKUPS_PER_TASK = 1 << 24
 
-# What a parcel holds. A shard's records must reach a task first, and a block's roster likewise.
-_RECORDS, _ROSTER, _TRIGRAMS, _SUMS = range(4)
-
-# Logarithms travel as whole multiples of this, so their sum is the same in any order.
-_UNIT = 2.0**-24
+# What a parcel holds. A shard's own data must reach a task first, and a block's roster likewise.
+_RECORDS, _TALLIES, _ROSTER, _TRIGRAMS, _SUMS = range(5)
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -53,7 +58,11 @@ def measure_perplexity(docs: DataFrame, model: TrigramModel, passes: int = 4) ->
     """
     copies = (model.loads * docs.count() / passes / LOOKUPS_PER_TASK).astype(int) + 1
     part = F.pmod(F.xxhash64("doc_id"), F.lit(passes))
-    scored = (store(_score(docs.where(part == n), model, copies), "scores") for n in range(passes))
+    rows, scored = docs.select("doc_id", "lang", unicode_text().alias("text")), []
+    layout = f"{rows.drop('text').schema.toDDL()}, n_words long, perplexity double"
+    for n in range(passes):
+        with stored_briefly(model.vocabulary.encode(rows.where(part == n)), "encoded") as blocks:
+            scored.append(store(_score(blocks, model, copies, layout), "scores"))
     return reduce(lambda earlier, later: earlier.union(later), scored)
 
 
@@ -72,72 +81,65 @@ def classify_quality(scored: DataFrame, keep_share: float = 0.9) -> DataFrame:
     return joined.select(*scored.columns, "threshold", kept)
 
 
-def _score(docs: DataFrame, model: TrigramModel, copies: np.ndarray) -> DataFrame:
+def _score(blocks: DataFrame, model: TrigramModel, copies: np.ndarray, layout: str) -> DataFrame:
     """``copies`` says how often each shard is held. Copy ``n`` is at ``shard + n * shards``."""
-    vocabulary, word_level, shards = model.vocabulary, model.word_level, len(copies)
-    rarity = np.log(vocabulary.rare_words + 1)
+    smoothing, special, shards = model.smoothing, model.special_costs, len(copies)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(text_slices(batches)):
-            block = TaskContext.get().partitionId() << 24 | number
-            texts = batch["text"].dictionary_encode()
-            trigrams, owners = vocabulary.trigrams(texts.dictionary)
-            roster = batch.drop_columns("text").append_column("text_number", texts.indices)
-            lengths = pa.array(np.bincount(owners) - 2)
-            roster = roster.append_column("n_words", lengths.take(texts.indices))
+        for row in rows_of(batches):
+            block, (lengths, costs) = row["block"], unpack(row["texts"])
+            trigrams, owners = kn.trigrams_of(unpack(row["ids"])[0], lengths)
+            unknown = np.bincount(owners[trigrams[2] == kn.UNKNOWN], minlength=len(lengths))
+            costs = costs + unknown * special[kn.UNKNOWN] + special[kn.START] + special[kn.END]
+            roster = deserialised(row["roster"])
+            for name, values in (("n_words", lengths), ("cost", costs)):
+                roster = roster.append_column(name, pa.array(values).take(roster["text_number"]))
             # Scattering the block's number spreads blocks evenly over the copies of a shard.
             turn = zlib.crc32(block.to_bytes(8))
-            yield parcel(turn % shards, _serialised(roster), _ROSTER, block)
+            yield parcel(turn % shards, serialised(roster), _ROSTER, block)
             asked = np.vstack([owners, trigrams])
             for shard, part in kn.by_shard(asked, kn.shard_of(*trigrams[1:], shards)):
                 part[0] = np.diff(part[0], prepend=0)
                 address = shard + turn % int(copies[shard]) * shards
                 yield parcel(address, pack(part), _TRIGRAMS, block)
 
-    def send_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in rows_of(batches):
-            for copy in range(copies[row["shard"]]):
-                yield parcel(row["shard"] + copy * shards, row["records"], _RECORDS)
+    def to_copies(packed: DataFrame, kind: int) -> DataFrame:
+        shard, content = map(F.col, packed.columns)
+        last = shard + (F.get(F.lit(copies), shard.cast("int")) - 1) * shards
+        address = F.explode(F.sequence(shard, last, F.lit(shards)))
+        parcels = packed.select(address, F.lit(kind), F.lit(0), content)
+        return parcels.toDF("address", "kind", "sender", "content")
 
     def answer(_: int, parcels: Iterator[dict]) -> Iterator[pa.RecordBatch]:
-        scorer = kn.ShardScorer(kn.NO_RECORDS, word_level)
+        records, tallies, scorer = kn.NO_RECORDS, [kn.word_tallies(kn.NO_RECORDS)], None
         for received in parcels:
             if received["kind"] == _RECORDS:
-                scorer = kn.ShardScorer(unpack(received["content"]), word_level)
+                records = unpack_sorted(received["content"])
+            elif received["kind"] == _TALLIES:
+                tallies.append(unpack_sorted(received["content"]))
             elif received["kind"] == _ROSTER:
                 yield parcel(received["sender"], received["content"], _ROSTER)
             else:
+                scorer = scorer or kn.ShardScorer(records, np.hstack(tallies), smoothing)
                 steps, far, near, word = unpack(received["content"])
-                terms = scorer.log_terms(far, near, word) - rarity * (word == kn.UNKNOWN)
                 starts = run_starts(np.cumsum(steps))
-                sums = np.add.reduceat(np.rint(terms / _UNIT).astype(np.int64), starts)
+                sums = np.add.reduceat(kn.in_units(scorer.log_terms(far, near, word)), starts)
                 content = pack(np.stack([steps[starts], sums < 0, np.abs(sums)]))
                 yield parcel(received["sender"], content, _SUMS)
 
-    # Sorting brings copies of a text together, to be scored once, and makes a task that is run
-    # again cut the same blocks.
-    rows = docs.select("doc_id", "lang", unicode_text().alias("text"))
-    asked = rows.sortWithinPartitions(F.xxhash64("text"), "doc_id", "lang").mapInArrow(ask, PARCEL)
-    records = model.shards.select("shard", "records").mapInArrow(send_records, PARCEL)
-    answers = deliver(records.union(asked), int(copies.sum()), answer)
-    layout = f"{rows.drop('text').schema.toDDL()}, n_words long, perplexity double"
-    return deliver(answers, shuffle_partitions(docs), _conclude, layout)
+    held = to_copies(model.shards.select("shard", "records"), _RECORDS)
+    held = held.union(to_copies(model.tallies.select("address", "content"), _TALLIES))
+    answers = deliver(held.union(blocks.mapInArrow(ask, PARCEL)), int(copies.sum()), answer)
+    return deliver(answers, shuffle_partitions(blocks), _conclude, layout)
 
 
 def _conclude(_: int, parcels: Iterator[dict]) -> Iterator[pa.RecordBatch]:
     """Add up the shards' answers for one block."""
-    roster = pa.ipc.open_stream(next(parcels)["content"]).read_next_batch()
+    roster = deserialised(next(parcels)["content"])
     totals = np.zeros(len(roster), np.int64)
     for steps, negative, sizes in (unpack(received["content"]) for received in parcels):
         totals[np.cumsum(steps)] += np.where(negative, -sizes, sizes)
     words = roster["n_words"].to_numpy()
-    perplexity = np.exp(-_UNIT * totals[roster["text_number"].to_numpy()] / (words + 1))
-    perplexity = pa.array(perplexity, mask=words == 0)
-    yield roster.drop_columns("text_number").append_column("perplexity", perplexity)
-
-
-def _serialised(batch: pa.RecordBatch) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema) as stream:
-        stream.write_batch(batch)
-    return sink.getvalue().to_pybytes()
+    costs = roster["cost"].to_numpy() - totals[roster["text_number"].to_numpy()]
+    perplexity = pa.array(np.exp(kn.LOG_UNIT * costs / (words + 1)), mask=words == 0)
+    yield roster.drop_columns(["text_number", "cost"]).append_column("perplexity", perplexity)

@@ -5,7 +5,7 @@ from functools import cache
 import numpy as np
 import pytest
 
-from strainline.llm import quality
+from strainline.llm import kneser_ney, quality
 from strainline.llm.ngram_model import train_trigram_model
 from strainline.llm.packing import pack, unpack
 from strainline.llm.quality import classify_quality, measure_perplexity, trusted_documents
@@ -86,6 +86,41 @@ def test_sharded_perplexities_equal_the_textbook_ones(spark, monkeypatch):
     assert [tuple(row) for row in found] == [pytest.approx(row) for row in expected]
 
 
+def assert_textbook_perplexities(spark, texts: list[str], probes: list[str]) -> list[float]:
+    model = train_trigram_model(documents(spark, list(enumerate(texts))))
+    scored = measure_perplexity(documents(spark, list(enumerate(probes))), model, passes=1)
+    found = [row.perplexity for row in sorted(scored.collect())]
+    assert found == pytest.approx(list(map(TextbookModel(texts).perplexity, probes)))
+    return found
+
+
+def test_every_repeated_word_of_a_large_vocabulary_has_its_own_counts(spark):
+    # Made up for the test: 140,000 words that occur twice, and phrases that recur in new contexts.
+    chance, words = np.random.default_rng(0), [f"w{n}" for n in range(140_000)]
+    texts = [" ".join(some) for _ in range(2) for some in np.split(chance.permutation(words), 1400)]
+    texts += trusted_texts()
+    junk = " ".join(f"junk{n}" for n in range(100))
+    seen, unseen, _ = assert_textbook_perplexities(spark, texts, [texts[0], junk, texts[-1]])
+    assert seen < unseen
+
+
+def test_a_long_repeated_word_has_its_own_counts(spark):
+    texts = [*trusted_texts(), *["x" * 65] * 2]
+    seen, unseen = assert_textbook_perplexities(spark, texts, ["x" * 65, "y" * 65])
+    assert seen < unseen
+
+
+def test_a_block_without_words(spark):
+    assert assert_textbook_perplexities(spark, trusted_texts(), [" ", ""]) == [None, None]
+
+
+def test_trigrams_of_large_ids_stay_apart():
+    trigrams = np.random.default_rng(0).choice([4, 5, 4 + 2**21, 4 + 2**31, 2**32 - 1], (3, 500))
+    counted = kneser_ney.add_up(np.vstack([trigrams, np.ones(500, np.int64)]))
+    expected = sorted(Counter(map(tuple, trigrams.T.tolist())).items())
+    assert counted.T.tolist() == [[*trigram, count] for trigram, count in expected]
+
+
 def test_each_language_has_its_own_threshold_and_ties_stay(spark):
     rows = [("aa", 1.0), ("aa", 2.0), ("aa", 2.0), ("aa", 9.0), ("aa", None), ("cc", None)]
     rows += [("bb", 100.0), ("bb", 200.0), (None, 5.0)]
