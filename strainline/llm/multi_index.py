@@ -33,12 +33,13 @@ class Rotation:
 
     @classmethod
     def learn(cls, sample: np.ndarray, substrings: int, seed: int) -> "Rotation":
-        """Turn the sample as close as it gets to the corners of a cube.
+        """Turn the centred sample as close as it gets to the corners of a cube.
 
         Codes may have more bits than the vectors have dimensions.
         """
         directions = _scaled(sample)
         directions /= np.linalg.norm(directions, axis=1, keepdims=True)
+        directions -= directions.sum(axis=0) / max(len(sample), 1)
         shape = (sample.shape[1], substrings * SUBSTRING_BITS)
         matrix = _nearest_rotation(np.random.default_rng(seed).standard_normal(shape))
         for _ in range(_ROTATION_STEPS):
@@ -53,7 +54,8 @@ class Rotation:
 
 
 def _scaled(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    largest = np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.where(largest > 0, largest, 1)
 
 
 def _nearest_rotation(matrix: np.ndarray) -> np.ndarray:

@@ -3,6 +3,9 @@
 Codes track angles only. So vectors are sharded by length first: within a shard, the smallest angles
 are then also the largest products. Every block of queries is put to every shard, and the best of
 the shards' answers are kept.
+
+A shard's vectors are centred before coding, so that no bits are spent on what they all share. That
+lowers all of a query's products by the same amount. Centring the query would change their order.
 """
 
 import math
@@ -26,6 +29,10 @@ from strainline.sources.tables import arrow_schema, small_table
 # fewer than 7,000 such bands.
 _BAND_RATIO = 1.25
 
+# A shard widens its search until each of so many queries of a block has this recall in it.
+_TRIAL_QUERIES = 64
+_LEAST_RECALL = 0.9
+
 _QUERIES_PER_BLOCK = 8192
 _PAIRS_AT_ONCE = 1 << 19
 _FOUND = {"query_id": "bigint", "vec_id": "bigint", "score": "double"}
@@ -85,7 +92,7 @@ class VectorIndex:
         layout = {"band": "bigint", "first": "int", "shards": "int"}
         placed = vectors.join(F.broadcast(small_table(rows.sparkSession, bands, layout)), "band")
         shard = (F.col("first") + F.pmod(F.hash("vec_id"), "shards")).alias("shard")
-        entries = placed.select(shard, "vec_id", "embedding", _code(rotation))
+        entries = _with_centred_codes(placed.select(shard, "vec_id", "embedding"), rotation)
         return cls(materialize(entries, "codes"), shard_count, rotation)
 
     def search(self, queries: DataFrame, count: int, rerank: int = 30) -> DataFrame:
@@ -94,7 +101,8 @@ class VectorIndex:
         Queries are rows like the indexed ones, and only usable ones of the same width are answered.
         A query never finds its own id, and gets all other rows if there are fewer than ``count``.
         Scores are exact inner products, and ties go to the smaller id. Each shard scores at least
-        ``rerank`` times ``count`` rows for a query; raise that for a higher recall.
+        ``rerank`` times ``count`` rows for a query, and doubles that until each of a sample of the
+        queries finds nine tenths of what an exhaustive search of the shard does.
         """
         rotation, layout = self.rotation, arrow_schema(_FOUND)
 
@@ -129,31 +137,61 @@ def _search_shard(
     entries: pa.Table, asked: pa.Table, rotation: Rotation, count: int, rerank: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each query, its id beside the ids and scores of its best rows in one shard."""
-    if not len(entries):
+    if not len(entries) or not len(asked):
         return
     ids, vectors = entries["vec_id"].to_numpy(), _matrix(entries["embedding"], rotation.width)
     index = MultiIndex(_matrix(entries["code"], rotation.substrings).view(np.uint16))
-    for some in asked.to_batches(_PAIRS_AT_ONCE // len(ids) + 1):
-        codes = _matrix(some["code"], rotation.substrings).view(np.uint16)
-        retrieved = index.within_radius(codes, rerank * count + 1)
-        queries = zip(some["vec_id"].to_pylist(), _matrix(some["embedding"], rotation.width))
-        for (query_id, query), rows in zip(queries, retrieved):
-            rows = rows[ids[rows] != query_id]
-            # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
-            scores = (vectors[rows] * query).sum(axis=1)
-            best = np.lexsort([ids[rows], -scores])[:count]
-            yield np.full(len(best), query_id), ids[rows[best]], scores[best]
+
+    def search(table: pa.Table, wanted: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for some in table.to_batches(_PAIRS_AT_ONCE // len(ids) + 1):
+            if wanted < len(ids):
+                codes = _matrix(some["code"], rotation.substrings).view(np.uint16)
+                retrieved = index.within_radius(codes, wanted)
+            else:
+                retrieved = [np.arange(len(ids))] * len(some)
+            queries = zip(some["vec_id"].to_pylist(), _matrix(some["embedding"], rotation.width))
+            for (query_id, query), rows in zip(queries, retrieved):
+                rows = rows[ids[rows] != query_id]
+                # Unlike a matrix product, this gives equal vectors equal scores wherever they are.
+                scores = (vectors[rows] * query).sum(axis=1)
+                best = np.lexsort([ids[rows], -scores])[:count]
+                yield np.full(len(best), query_id), ids[rows[best]], scores[best]
+
+    drawn = np.random.default_rng(0).permutation(len(asked))[:_TRIAL_QUERIES]
+    trials, wanted = asked.sort_by("vec_id").take(drawn), rerank * count + 1
+    exact = [best for _, best, _ in search(trials, len(ids))]
+    while wanted < len(ids) and any(
+        np.isin(best, found).sum() < _LEAST_RECALL * len(best)
+        for best, (_, found, _) in zip(exact, search(trials, wanted))
+    ):
+        wanted *= 2
+    yield from search(asked, wanted)
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return np.asarray(pc.list_flatten(lists)).reshape(-1, width)
 
 
+def _encoded(vectors: np.ndarray, rotation: Rotation) -> pa.Array:
+    codes = rotation.encode(vectors).astype(np.int16).ravel()
+    return pa.FixedSizeListArray.from_arrays(codes, rotation.substrings).cast(pa.list_(pa.int16()))
+
+
+def _with_centred_codes(entries: DataFrame, rotation: Rotation) -> DataFrame:
+    def encode(shard: pa.Table) -> pa.Table:
+        # In a fixed order the mean is the same in every run, and scaling keeps it finite.
+        shard = shard.sort_by("vec_id")
+        vectors = _matrix(shard["embedding"], rotation.width)
+        vectors = vectors / np.abs(vectors).max()
+        return shard.append_column("code", _encoded(vectors - vectors.mean(axis=0), rotation))
+
+    shards = entries.repartition(shuffle_partitions(entries), "shard").groupBy("shard")
+    return shards.applyInArrow(encode, f"{ddl(dict(entries.dtypes))}, code array<smallint>")
+
+
 def _code(rotation: Rotation) -> Column:
     def encode(embeddings: pa.Array) -> pa.Array:
-        codes = rotation.encode(_matrix(embeddings, rotation.width)).astype(np.int16).ravel()
-        lists = pa.FixedSizeListArray.from_arrays(codes, rotation.substrings)
-        return lists.cast(pa.list_(pa.int16()))
+        return _encoded(_matrix(embeddings, rotation.width), rotation)
 
     return F.arrow_udf(encode, "array<smallint>")("embedding").alias("code")
 

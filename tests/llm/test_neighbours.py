@@ -51,6 +51,19 @@ def test_recall_over_many_shards_and_blocks_with_unequal_lengths(spark, monkeypa
     assert recall(found.collect(), vectors, range(0, 12_000, 200), 10) >= 0.9
 
 
+@pytest.mark.parametrize("clustered", [8_000, 24_000])
+def test_recall_in_a_dense_cluster_with_unequal_lengths(spark, clustered):
+    # Made up for the test: the first rows lie at a cosine of about 0.8 to each other.
+    chance = np.random.default_rng(0)
+    vectors = chance.normal(size=(24_000, 64))
+    vectors[:clustered] += 2
+    vectors *= chance.uniform(0.9, 1.4, (24_000, 1)) / np.linalg.norm(vectors, axis=1)[:, None]
+    rows = spark.createDataFrame(pa.table({"vec_id": range(24_000), "embedding": list(vectors)}))
+    found = VectorIndex.of(rows).search(rows.where("vec_id % 50 = 0"), 20).collect()
+    assert recall(found, vectors, range(0, clustered, 50), 20) >= 0.9
+    assert recall(found, vectors, range(0, 24_000, 50), 20) >= 0.9
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0] * 3]
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0, 5.0]), (1, [-1.0, 0.5])]
