@@ -22,13 +22,15 @@ class SecretRule:
     """A Java regular expression that never matches the empty string.
 
     The secret is ``group``, which must end where the match ends; put what follows in a lookahead.
-    Matches are taken from the left without overlap, and then dropped if the secret is too short.
+    Matches are taken from the left without overlap, and then dropped if ``measured_group``, which
+    by default is the secret, is shorter than ``min_length``.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    measured_group: int | None = None
 
 
 # Assignments to a telling name, cloud access key ids, and long runs of hexadecimal digits.
@@ -37,8 +39,8 @@ BASE_RULES = (
         "assign",
         r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
         r"([A-Za-z0-9+/_.=-]+)",
-        group=2,
         min_length=6,
+        measured_group=2,
     ),
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}"),
@@ -78,7 +80,9 @@ def scan_secrets(
     candidates = materialize(index.candidates(selective), "candidates")
 
     def literal(order: int, rule: SecretRule) -> Column:
-        return _struct(**asdict(rule), order=order, everywhere=rule.kind not in selective)
+        measured = rule.group if rule.measured_group is None else rule.measured_group
+        fields = asdict(rule) | {"measured_group": measured}
+        return _struct(**fields, order=order, everywhere=rule.kind not in selective)
 
     possible = F.filter(
         F.array(*(literal(order, rule) for order, rule in enumerate(rules))),
@@ -101,11 +105,15 @@ def _spans(text: Column, rule: Column) -> Column:
     def span(length: Column, end: Column) -> Column:
         return _struct(start=end - length, order=rule["order"], end=end, kind=rule["kind"])
 
+    def unless_short(found: Column, length: Column) -> Column:
+        return F.when(length >= rule["min_length"], found)
+
     def place(matches: Column) -> Column:
         gaps = F.slice(F.split(text, rule["pattern"]), 1, F.size(matches))
         ends = running_totals(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + match))
         spans = F.zip_with(lengths(rule["group"]), ends, span)
-        long_enough = F.filter(spans, lambda s: s["end"] - s["start"] >= rule["min_length"])
+        measured = F.zip_with(spans, lengths(rule["measured_group"]), unless_short)
+        long_enough = F.filter(measured, lambda found: found.isNotNull())
         return F.when(F.size(matches) > 0, long_enough).otherwise(F.array())
 
     return bound(lengths(F.lit(0)), place)

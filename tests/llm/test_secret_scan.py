@@ -28,7 +28,7 @@ def scanned_fully(text: str | None, rules=DEFAULT_RULES) -> tuple:
         (match.start(rule.group), order, rule.kind, match.end(rule.group))
         for order, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
-        if len(match[rule.group]) >= rule.min_length
+        if len(match[rule.measured_group or rule.group]) >= rule.min_length
     )
     return tuple((kind, start, end) for start, _, kind, end in spans)
 
@@ -67,11 +67,26 @@ def test_the_scan_equals_a_full_one_and_runs_no_python(spark):
     scan = scan_secrets(documents(spark, rows))
     found = listed(scan)
     assert found == bag((row[0], scanned_fully(row[1])) for row in rows)
-    assert found[7, (("assign", 10, 16),)] == 20
+    assert found[7, (("assign", 2, 16),)] == 20
     assert {span[0] for _, spans in found for span in spans} == {r.kind for r in DEFAULT_RULES}
     assert not re.search("Python|InArrow|InPandas", plan_of(scan))
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_is_measured(spark, tmp_path):
+    nested = f"token={'a' * 24} api_key: AKIA{'B' * 16}"
+    cases = [
+        ("😀 Password = 'abcdef'", (1, 0, 0), "assign:2:20"),
+        ("password = abcde", (0, 0, 0), ""),
+        (nested, (2, 1, 1), "assign:0:30,hex:6:30,assign:31:60,access:40:60"),
+    ]
+    docs = documents(spark, [(n, case[0]) for n, case in enumerate(cases)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert bag(queries.secret_spans(spark, str(tmp_path))) == bag(
+        (n, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for n, (_, counts, spans) in enumerate(cases)
+    )
+
+
 def test_a_full_index_serves_rules_it_was_not_built_for(spark):
     rules = [SecretRule("pin", r"PIN ([0-9]+)", group=1, min_length=4)]
     docs = documents(spark, [(1, "my PIN 1234"), (2, "pin 1234"), (3, "PIN 12"), (4, "nothing")])
