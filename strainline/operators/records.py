@@ -13,6 +13,9 @@ UNUSABLE_OUTCOMES = ("no_type", "bad_time", "bad_length", "not_a_number")
 
 _PREVIEW_ORDER = ("received_at", "start_date", "record_type", "end_date", "value_text", "unit")
 
+# Subjects share this many cut-off times, so that their table can always be broadcast.
+CUTOFF_SLOTS = 1 << 20
+
 
 def is_type(*record_types: str) -> Column:
     """Whether the record's type is exactly one of the given ones."""
@@ -144,9 +147,35 @@ def most_frequent_types(type_counts: DataFrame, limit: int = 20) -> DataFrame:
 def first_records(records: DataFrame, limit: int = 3) -> DataFrame:
     """Each subject's earliest received records, in an order that does not depend on storage.
 
-    Spark applies the limit before the shuffle too, so a huge subject sends few rows per task.
+    Only records that arrived early enough to be among the first are sorted. Where many of them tie,
+    Spark deals them out by size, splitting a huge subject, and applies the limit to each part too.
     """
+    # Dealing by the subject itself would serve the window as well, and so forbid that split.
+    early = _early_records(records, limit).withColumn("_deal", F.xxhash64("subject_id"))
+    dealt = early.hint("rebalance", "_deal")
     by_arrival = Window.partitionBy("subject_id").orderBy(*map(F.asc_nulls_last, _PREVIEW_ORDER))
     row_no = F.row_number().over(by_arrival).alias("row_no")
-    numbered = records.select("subject_id", row_no, *schemas.RECORD_FIELDS, "received_at")
+    numbered = dealt.select("subject_id", row_no, *schemas.RECORD_FIELDS, "received_at")
     return numbered.where(F.col("row_no") <= limit)
+
+
+def _early_records(records: DataFrame, limit: int) -> DataFrame:
+    """Each subject's ``limit`` earliest records, their ties and some others, without a sort.
+
+    Arrival times are hashed into lanes. Each lane's earliest time is that of a different record, so
+    nothing later than ``limit`` of them can be among the first. A subject with fewer lanes has no
+    cut-off, and subjects that share a slot get the most lenient of theirs.
+    """
+    arrival = F.col("received_at")
+    lane = F.pmod(F.xxhash64(arrival), F.lit(2 * max(limit, 1)))
+    slot = F.pmod(F.xxhash64("subject_id"), F.lit(CUTOFF_SLOTS)).alias("_slot")
+    cutoffs = (
+        records.groupBy("subject_id", lane)
+        .agg(F.min(arrival).alias("earliest"))
+        .groupBy("subject_id")
+        .agg(F.get(F.sort_array(F.collect_list("earliest")), limit - 1).alias("cutoff"))
+        .groupBy(slot)
+        .agg(F.when(F.every(F.isnotnull("cutoff")), F.max("cutoff")).alias("_cutoff"))
+    )
+    joined = records.select("*", slot).join(F.broadcast(cutoffs), "_slot", "left")
+    return joined.where(F.isnull("_cutoff") | (arrival <= F.col("_cutoff"))).drop(*cutoffs.columns)

@@ -1,10 +1,13 @@
 """From raw records to days and sleeps, on cases worked out by hand."""
 
+import random
 from datetime import date
 
+import pytest
+
 from strainline import schemas
 from strainline.operators.daily import reduce_to_days
-from strainline.operators.records import of_type
+from strainline.operators.records import first_records, of_type
 from strainline.operators.sleep import assemble_sleeps, hrv_by_sleep_state
 from strainline.schemas import EXERCISE_TYPE, HRV_TYPE, RESTING_HR_TYPE, SLEEP_TYPE
 from tests.building import STAGE, at, day, frame, record, segment, stamp
@@ -55,3 +58,42 @@ def test_a_reading_is_asleep_from_a_segments_start_until_just_before_its_end(spa
     readings = [record(HRV_TYPE, value, stamp(at(hour))) for value, hour in [("40", 1), ("60", 2)]]
     records = frame(spark, [segment(1, 2), segment(1, 2), *readings], schemas.RECORDS)
     assert tuples(hrv_by_sleep_state(records)) == [(1, day(0), 1, 40, 1, 60)]
+
+
+def rows_sorted_or_shuffled(plan, counted: bool = False) -> int:
+    """The most rows that went into any one sort or shuffle of a plan that has run."""
+    made, children = plan.metrics().get("numOutputRows"), plan.children()
+    own = made.get().value() if counted and made.isDefined() else 0
+    counted = plan.nodeName() in ("Sort", "Exchange") or (counted and not made.isDefined())
+    below = [children.apply(n) for n in range(children.size())]
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        below = [plan.executedPlan()]
+    elif plan.nodeName().endswith("QueryStage"):
+        below = [plan.plan()]
+    return max([own, *(rows_sorted_or_shuffled(child, counted) for child in below)])
+
+
+def test_a_preview_does_not_sort_or_shuffle_whole_histories(spark):
+    rows = [record(HRV_TYPE, str(n), None, subject=n % 2, received=at(n)) for n in range(4000)]
+    preview = first_records(frame(spark, rows, schemas.RECORDS))
+    assert sorted(row.value_text for row in preview.collect()) == list("012345")
+    assert 6 <= rows_sorted_or_shuffled(preview._jdf.queryExecution().executedPlan()) < 100
+
+
+@pytest.mark.parametrize("slots, limit", [(1 << 20, 3), (1 << 20, 1), (16, 3), (1, 7), (16, 0)])
+def test_a_preview_is_exact_with_ties_repeats_and_nulls(spark, monkeypatch, slots, limit):
+    monkeypatch.setattr("strainline.operators.records.CUTOFF_SLOTS", slots)
+    chance, rows, expected = random.Random(0), [], {}
+    for subject in [None, *range(60)]:
+        times = [None, *map(at, range(chance.choice([0, 1, 4, 50, 500])))]
+        own = [(chance.choice(times), chance.choice(["a", "é", None])) for _ in range(80)]
+        own = own[: chance.choice([1, 2, 5, 80, 80, 80])]
+        rows += [record(HRV_TYPE, v, None, subject=subject, received=time) for time, v in own]
+        own.sort(key=lambda pair: [(cell is None, cell) for cell in pair])
+        for row_no, (time, value) in enumerate(own[:limit], 1):
+            expected[subject, row_no] = time, value
+    found = first_records(frame(spark, rows, schemas.RECORDS), limit).toArrow().to_pylist()
+    assert len(found) == len(expected)
+    assert expected == {
+        (row["subject_id"], row["row_no"]): (row["received_at"], row["value_text"]) for row in found
+    }
