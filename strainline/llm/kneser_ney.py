@@ -95,6 +95,17 @@ def in_order(records: np.ndarray) -> np.ndarray:
     return records.take(_sort(*records[:3])[0], axis=1)
 
 
+def by_frequency(triples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct columns of three rows, most frequent first, and each column's place there."""
+    order, keys = _sort(*triples)
+    starts = run_starts(keys)
+    uses = np.diff(starts, append=len(keys))
+    ranked = np.argsort(-uses, kind="stable")
+    places = np.empty(len(keys), np.int64)
+    places[order] = np.repeat(np.argsort(ranked), uses)
+    return triples.take(order[starts[ranked]], axis=1), places
+
+
 def word_tallies(records: np.ndarray) -> np.ndarray:
     """A shard's part of the ``WORD_TALLIES``, under a first row of word ids."""
     starts, continued = _pairs_of(records)
@@ -181,8 +192,7 @@ class ShardScorer:
 
     def __init__(self, records: np.ndarray, tallies: np.ndarray, smoothing: Smoothing):
         tallies = tallies.take(np.argsort(tallies[0]), axis=1)
-        self._ids, self._totals = tallies[0], np.maximum(tallies[1], 1)
-        self._unigram, self._backoff = smoothing.word_level(tallies[1:])
+        unigram, backoff = smoothing.word_level(tallies[1:])
 
         near, word, far, count = records[:4]
         freed, context = smoothing.trigram_discounts[1:] @ records[4:], far == ANY
@@ -191,18 +201,25 @@ class ShardScorer:
         starts, continued = _pairs_of(records)
         self._pairs, self._numbers = _key(near[starts], word[starts]), np.arange(len(starts))
         self._trigrams = _key(np.repeat(self._numbers, np.diff(starts, append=len(far))), far)
-        self._kept = continued - smoothing.pair_discounts[np.minimum(continued, 3)]
         self._log_backoffs = np.add.reduceat(np.where(context, np.log(freed / count), 0), starts)
 
+        near, word = np.searchsorted(tallies[0], [near[starts], word[starts]])
+        kept = continued - smoothing.pair_discounts[np.minimum(continued, 3)]
+        self._gains = kept / np.maximum(tallies[1, near], 1)
+        self._charged = backoff[near] * unigram[word]
+
     def log_terms(self, far: np.ndarray, near: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Terms whose sum over a text, less its words' costs, is the log of its probability."""
-        pairs = look_up(self._pairs, self._numbers, _key(near, word), -1)
-        terms, seen = np.zeros(len(pairs)), np.flatnonzero(pairs >= 0)
-        pairs, (near, word) = pairs[seen], np.searchsorted(self._ids, [near[seen], word[seen]])
-        gain = self._kept[pairs] / self._totals[near]
+        """Terms whose sum over a text, less its words' costs, is the log of its probability.
+
+        Ask for many at once: they are searched in sorted order, which stays in the CPU's cache.
+        """
+        keys = _key(near, word)
+        order = np.argsort(keys)
+        pairs = look_up(self._pairs, self._numbers, keys[order], -1)
+        terms, seen, pairs = np.zeros(len(keys)), order[pairs >= 0], pairs[pairs >= 0]
+        gain = self._gains[pairs]
         gain += look_up(self._trigrams, self._boosts, _key(pairs, far[seen]), 0.0)
-        charged = self._backoff[near] * self._unigram[word]
-        terms[seen] = np.log1p(gain / charged) + self._log_backoffs[pairs]
+        terms[seen] = np.log1p(gain / self._charged[pairs]) + self._log_backoffs[pairs]
         return terms
 
 

@@ -13,6 +13,7 @@ from strainline.llm.batches import in_groups, rows_of
 from strainline.llm.corpus import unicode_text
 from strainline.llm.packing import pack, pack_sorted, unpack, unpack_sorted
 from strainline.llm.parcels import PARCEL, deliver, deserialised, parcel, store, stored_briefly
+from strainline.llm.record_packing import pack_records, unpack_records
 from strainline.llm.vocabulary import COSTS, Vocabulary
 
 _TRIGRAMS_AT_ONCE = 1 << 20
@@ -84,7 +85,7 @@ def _count_trigrams(blocks: DataFrame, count: int) -> DataFrame:
 
     def assemble(shard: int, parcels: Iterator[dict]) -> Iterator[pa.RecordBatch]:
         records = kn.in_order(np.hstack([unpack_sorted(p["content"]) for p in parcels]))
-        held = {"records": pack_sorted(records), "spectra": kn.spectra(records)}
+        held = {"records": pack_records(records), "spectra": kn.spectra(records)}
         _, word, far, uses = records[:4]
         sizes = {"load": uses[far != kn.ANY].sum(), "texts": uses[word == kn.END].sum()}
         yield pa.RecordBatch.from_pylist([{"shard": shard, **sizes, **held}])
@@ -100,7 +101,7 @@ def _tally_words(shards: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
-            tallies = kn.word_tallies(unpack_sorted(row["records"]))
+            tallies = kn.word_tallies(unpack_records(row["records"]))
             for home, part in kn.by_shard(tallies, tallies[0] % count):
                 yield parcel(home, pack_sorted(part), _TALLIES)
                 yield parcel(home, pack(np.diff(part[:1], prepend=0)), _ASKED, row["shard"])

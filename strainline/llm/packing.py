@@ -18,7 +18,7 @@ def pack(columns: np.ndarray) -> bytes:
     parts = [bytes([len(widths), *widths])]
     for column, width in zip(octets, widths):
         for plane in column.T[:width]:
-            parts.append(stream.compress(plane.tobytes()))
+            parts.append(stream.compress(plane.copy()))
             parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*parts, stream.flush()])
 

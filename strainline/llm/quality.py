@@ -8,6 +8,7 @@ that hold their counts, and gets back one sum per document and shard.
 import zlib
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strainline.llm import kneser_ney as kn
-from strainline.llm.batches import rows_of, run_starts, text_slices
+from strainline.llm.batches import in_groups, rows_of, run_starts
 from strainline.llm.corpus import unicode_text
 from strainline.llm.joins import join_spread, keep_listed
 from strainline.llm.language_id import UNDETERMINED
@@ -30,6 +31,7 @@ from strainline.llm.parcels import (
     store,
     stored_briefly,
 )
+from strainline.llm.record_packing import unpack_records
 from strainline.operators.quantiles import exact_quantiles
 from strainline.session import shuffle_partitions
 from strainline.sources.scratch import materialize
@@ -37,6 +39,8 @@ from strainline.sources.scratch import materialize
 # A shard that expects more look-ups than this is copied, and the copies share them.
 LOOKUPS_PER_TASK = 1 << 24
 
+_LOOKUPS_AT_ONCE = 1 << 17
+
 # What a parcel holds. A shard's own data must reach a task first, and a block's roster likewise.
 _RECORDS, _TALLIES, _ROSTER, _TRIGRAMS, _SUMS = range(5)
 
@@ -111,21 +115,17 @@ def _score(blocks: DataFrame, model: TrigramModel, copies: np.ndarray, layout: s
         return parcels.toDF("address", "kind", "sender", "content")
 
     def answer(_: int, parcels: Iterator[dict]) -> Iterator[pa.RecordBatch]:
-        records, tallies, scorer = kn.NO_RECORDS, [kn.word_tallies(kn.NO_RECORDS)], None
+        records, tallies = kn.NO_RECORDS, [kn.word_tallies(kn.NO_RECORDS)]
         for received in parcels:
             if received["kind"] == _RECORDS:
-                records = unpack_sorted(received["content"])
+                records = unpack_records(received["content"])
             elif received["kind"] == _TALLIES:
                 tallies.append(unpack_sorted(received["content"]))
             elif received["kind"] == _ROSTER:
                 yield parcel(received["sender"], received["content"], _ROSTER)
             else:
-                scorer = scorer or kn.ShardScorer(records, np.hstack(tallies), smoothing)
-                steps, far, near, word = unpack(received["content"])
-                starts = run_starts(np.cumsum(steps))
-                sums = np.add.reduceat(kn.in_units(scorer.log_terms(far, near, word)), starts)
-                content = pack(np.stack([steps[starts], sums < 0, np.abs(sums)]))
-                yield parcel(received["sender"], content, _SUMS)
+                scorer = kn.ShardScorer(records, np.hstack(tallies), smoothing)
+                yield from _sum_terms(scorer, chain([received], parcels))
 
     held = to_copies(model.shards.select("shard", "records"), _RECORDS)
     held = held.union(to_copies(model.tallies.select("address", "content"), _TALLIES))
@@ -133,6 +133,18 @@ def _score(blocks: DataFrame, model: TrigramModel, copies: np.ndarray, layout: s
     return deliver(answers, shuffle_partitions(blocks), _conclude, layout)
 
 
+def _sum_terms(scorer: kn.ShardScorer, parcels: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    """Answer each block's trigrams with one sum per text, looking up several blocks at a time."""
+    asked = ((received["sender"], unpack(received["content"])) for received in parcels)
+    for some in in_groups(asked, lambda question: question[1].shape[1], _LOOKUPS_AT_ONCE):
+        terms = kn.in_units(scorer.log_terms(*np.hstack([part[1:] for _, part in some])))
+        ends = np.cumsum([part.shape[1] for _, part in some])
+        for (sender, (steps, *_)), own in zip(some, np.split(terms, ends)):
+            starts = run_starts(np.cumsum(steps))
+            sums = np.add.reduceat(own, starts)
+            yield parcel(sender, pack(np.stack([steps[starts], sums < 0, np.abs(sums)])), _SUMS)
+
+
 def _conclude(_: int, parcels: Iterator[dict]) -> Iterator[pa.RecordBatch]:
     """Add up the shards' answers for one block."""
     roster = deserialised(next(parcels)["content"])

@@ -7,8 +7,9 @@ import pytest
 
 from strainline.llm import kneser_ney, quality
 from strainline.llm.ngram_model import train_trigram_model
-from strainline.llm.packing import pack, unpack
+from strainline.llm.packing import pack, pack_sorted, unpack
 from strainline.llm.quality import classify_quality, measure_perplexity, trusted_documents
+from strainline.llm.record_packing import pack_records, unpack_records
 from tests.llm.building import bag, documents, odd_rows, prose
 
 
@@ -152,3 +153,29 @@ def test_empty_tables(spark):
 def test_packing_loses_nothing(rows):
     columns = np.random.default_rng(0).integers(0, [[1], [256], [257], [2**63 - 1]], (4, rows))
     assert np.array_equal(unpack(pack(columns)), columns)
+
+
+def records_of(trigrams: np.ndarray, uses: int = 1) -> np.ndarray:
+    counted = np.vstack([trigrams, np.full(trigrams.shape[1], uses)])
+    return kneser_ney.as_records(kneser_ney.add_up(counted))
+
+
+def test_packing_a_shard_loses_nothing():
+    chance = np.random.default_rng(0)
+    ids = [kneser_ney.UNKNOWN, kneser_ney.START, kneser_ney.END, 4, 5, 300, 2**31, 2**32 - 1]
+    for uses in (1, 2**40):
+        records = records_of(chance.choice(ids, (3, 600)), uses)
+        is_context, draws = records[2] == kneser_ney.ANY, chance.random(records.shape[1])
+        for held in (is_context, ~is_context, draws < 0, draws < 0.2, draws < 1):
+            assert np.array_equal(unpack_records(pack_records(records[:, held])), records[:, held])
+
+
+def test_a_stored_model_is_well_below_the_size_of_its_packed_columns(spark):
+    # Made up for the test: numbers as words, a few of them frequent and most of them rare.
+    words = np.random.default_rng(0).zipf(1.3, (1000, 200)) % 5000
+    texts = documents(spark, [(n, " ".join(map(str, text))) for n, text in enumerate(words)])
+    model = train_trigram_model(texts)
+    blocks = model.vocabulary.encode(texts.select("text")).collect()
+    grams = [kneser_ney.trigrams_of(unpack(b.ids)[0], unpack(b.texts)[0])[0] for b in blocks]
+    (shard,) = model.shards.collect()
+    assert len(shard.records) < 0.85 * len(pack_sorted(records_of(np.hstack(grams))))
