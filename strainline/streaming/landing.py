@@ -35,10 +35,15 @@ class DistinctRecords(StreamJob):
         return stream.select(*_RECORD, day.alias("day"))
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        """Copies share their subject and start day, so only those landed rows are compared."""
-        touched = materialize(batch.select("subject_id", "day").distinct(), "touched")
-        in_reach = narrowed_to(self.landed.read(version), touched, *touched.columns)
-        known = in_reach.join(touched, touched.columns, "left_semi")
+        """Copies share their subject and start day, so only those landed rows are compared.
+
+        Finding them takes a pass over the batch. The first batch has none to find and is read once.
+        """
+        known = self.landed.read(version)
+        if version > 0:
+            touched = materialize(batch.select("subject_id", "day").distinct(), "touched")
+            in_reach = narrowed_to(known, touched, *touched.columns)
+            known = in_reach.join(touched, touched.columns, "left_semi")
         unseen = (
             batch.withColumn("known", F.lit(False))
             .unionByName(known.withColumn("known", F.lit(True)))

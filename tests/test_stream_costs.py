@@ -85,3 +85,10 @@ def test_a_small_batch_on_a_large_store(spark, hostile, inbox, output, kind, inp
         absorb(0, 0, STORED_ROWS)
         costs = rows_read_and_written(spark, lambda: absorb(1, STORED_ROWS, STORED_ROWS + 1), inbox)
     assert 0 < costs[0] < STORED_ROWS / 10 and 0 < costs[1] < 100
+
+
+def test_the_first_batch_of_records_is_read_once(spark, inbox, output):
+    job = DistinctRecords(spark, output)
+    records = write_table(cohort(spark, 0, SUBJECTS, schemas.RECORDS), f"{output}/arrived")
+    costs = rows_read_and_written(spark, lambda: job.absorb(job.prepare(records), 0), inbox)
+    assert costs == (SUBJECTS, SUBJECTS)

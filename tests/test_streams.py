@@ -1,6 +1,7 @@
 """Streaming jobs, restarted between deliveries and made to repeat batches."""
 
 import uuid
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -10,12 +11,14 @@ from strainline.jobs.combined import score_records
 from strainline.sources.warehouse import table_path
 from strainline.streaming import commands
 from strainline.streaming.daily import ExportRefresh
+from strainline.streaming.landing import DistinctRecords
 from tests.building import (
     ANY_TIREDNESS,
     at,
     checkin,
     day,
     export_text,
+    frame,
     read_rows,
     record,
     segment,
@@ -69,6 +72,27 @@ def test_a_restart_neither_loses_nor_repeats_input(
     assert_same(run(slice(1, None, 2)), defined(hostile, definition))
 
 
+@pytest.mark.parametrize("first_rows", [0, 3, 6])
+def test_odd_records_land_once_whichever_batch_brings_them(spark, output, first_rows):
+    # Made up for the test: records with null, empty and unreadable fields.
+    odd = [
+        {"subject_id": 1},
+        {"subject_id": 1, "unit": ""},
+        {"subject_id": 1, "start_date": "soon"},
+        {"subject_id": 1, "start_date": "Soon"},
+        {"subject_id": 1, "start_date": stamp(at(0))},
+        {"subject_id": 2},
+    ]
+    unowned = {"subject_id": None, "unit": "ms"}
+    first, later = ([*odd[:first_rows], unowned], odd) if first_rows else ([], [*odd, unowned])
+    job = DistinctRecords(spark, output)
+    for version, rows in [(0, first), (0, first), (1, later), (2, [])]:
+        job.absorb(job.prepare(frame(spark, rows * 2, schemas.RECORDS)), version)
+    landed = job.result()
+    expected = {tuple(map(row.get, landed.columns)) for row in [*odd, unowned]}
+    assert Counter(map(tuple, landed.collect())) == Counter(expected)
+
+
 def test_a_late_segment_fuses_two_stored_sleeps(spark, inbox, output):
     def run(*segments):
         sleeps = commands.follow_sleeps(spark, deliver(inbox, list(segments)), output)
