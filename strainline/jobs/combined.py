@@ -5,7 +5,8 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from strainline import schemas
 from strainline.functions.rows import exactly_named
@@ -13,7 +14,7 @@ from strainline.operators.checkins import history_order
 from strainline.operators.daily import reduce_to_days
 from strainline.operators.features import add_features, combine
 from strainline.operators.scoring import STANDARD_SET, add_risk, read_rules, score_checkins
-from strainline.session import run_together
+from strainline.session import run_together, side_session
 from strainline.sources import folders
 from strainline.sources.csv_tables import (
     WrittenTable,
@@ -44,17 +45,24 @@ def combine_tables(spark: SparkSession, daily: str, checkins: str, output: str)
 
     Further columns of both are kept. One whose name is taken gets ``_daily`` or ``_checkin`` added.
     """
+    spark = side_session(spark)
     answers = read_checkin_csv(spark, checkins).drop("entered_at")
     answers = _set_apart(answers, schemas.CHECKINS, schemas.EXPORT_DAILY, "checkin")
     days = _set_apart(read_daily_csv(spark, daily), schemas.DAILY, answers.columns, "daily")
-    parse_once = (partial(materialize, side, "typed") for side in (days, answers))
-    days, answers = run_together(spark, *parse_once)
-    sizes = run_together(spark, days.count, answers.count)
+    parsed = run_together(spark, partial(_parse_once, days), partial(_parse_once, answers))
+    (days, answers), sizes = zip(*parsed)
     written = _save_combined(combine(days, answers), output)
     logger.info("Of %d days and %d check-ins, %d rows matched", *sizes, written.row_count)
     return Combination(*sizes, written)
 
 
+def _parse_once(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Store the typed rows of a ``side_session``, and count them while they are written."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, F.count("*").alias("rows")), "typed")
+    return stored, seen.get["rows"]
+
+
 def _set_apart(rows: DataFrame, own: Iterable[str], taken: Iterable[str], side: str) -> DataFrame:
     clashing = {name.lower() for name in taken}.difference(own)
     return rows.toDF(*(f"{n}_{side}" if n.lower() in clashing else n for n in rows.columns))

@@ -34,6 +34,14 @@ def build_session(
     return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def side_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session and its settings, for work that uses an ``Observation``.
+
+    In Spark 4.1 that leaves a session unserialisable, and MLlib models then fail to predict in it.
+    """
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all of the session's tasks run in one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
