nearest_neighbours: share hash probes among queries

Symptom: The neighbour search spent three quarters of its CPU in Python, nearly all of it in the stage that searches the shards.
Evidence: On 51,282 vectors it took 1332 CPU seconds a GB (JVM 269, Python 1023, GC 13), with 22 task seconds in that stage. Each query opened the same buckets and gathered the same codes as the other queries of its batch.
Fix: A step of multi-index probing opens a bucket once for the whole batch, compares a row with the batch when it is first met, and stops when no row is left. Radii and candidates are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 314 -> 240 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 6404 -> 2182 s, shuffle 4.29 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 2.04 GB, longest task 108 -> 28 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 251 -> 212 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -13,6 +13,7 @@ from strainline.llm.batches import offsets_of, ranges
 SUBSTRING_BITS = 12
 
 _ROTATION_STEPS = 15
+_ROWS_AT_ONCE = 512
 _VALUES = np.arange(1 << SUBSTRING_BITS, dtype=np.uint16)
 _FLIPS = [_VALUES[np.bitwise_count(_VALUES) == bits] for bits in range(SUBSTRING_BITS + 1)]
 
@@ -78,32 +79,43 @@ class MultiIndex:
 
         With ``m`` substrings, step ``r`` probes table ``r % m`` with ``r // m`` bits flipped. By
         the pigeonhole principle, a code not met up to that step differs in over ``r`` bits.
+
+        The queries share their probes: a step opens a bucket once for all of them, and a row is
+        compared with all of them when it is first met. So pass a few dozen at a time.
         """
-        steps, words = self._substrings * SUBSTRING_BITS + 1, _as_words(queries)
-        distances = np.full(len(queries) * self._rows, steps, np.uint16)
+        steps, wanted = self._substrings * SUBSTRING_BITS + 1, min(wanted, self._rows)
+        words, everyone = _as_words(queries), np.arange(len(queries))
+        distances = np.full((self._rows, len(queries)), steps, np.uint16)
         at_distance = np.zeros((len(queries), steps), np.int64)
-        radii, searching = np.zeros(len(queries), int), np.arange(len(queries))
+        searching, unmet = everyone, np.ones(self._rows, bool)
         for radius in range(steps):
             flips, table = divmod(radius, self._substrings)
-            keys = queries[searching, table, None] ^ _FLIPS[flips]
-            sizes = self._sizes[table][keys]
-            rows = self._postings[table][ranges(self._starts[table][keys].ravel(), sizes.ravel())]
-            pairs = np.repeat(searching * self._rows, sizes.sum(axis=1)) + rows
-            pairs = pairs[distances[pairs] == steps]
-
-            askers, rows = np.divmod(pairs, self._rows)
-            found = np.zeros(len(pairs), np.uint16)
-            for own, asked in zip(self._words, words):
-                found += np.bitwise_count(own[rows] ^ asked[askers])
-            distances[pairs] = found
-            np.add.at(at_distance.reshape(-1), askers * steps + found, 1)
-
-            radii[searching] = radius
-            enough = at_distance[searching, : radius + 1].sum(axis=1) >= min(wanted, self._rows)
-            if not len(searching := searching[~enough]):
+            rows = self._rows_with(table, queries[searching, table, None] ^ _FLIPS[flips])
+            rows = rows[unmet[rows]]
+            unmet[rows] = False
+
+            for start in range(0, len(rows), _ROWS_AT_ONCE):
+                some = rows[start : start + _ROWS_AT_ONCE]
+                distances[some] = found = self._distances(some, words)
+                np.add.at(at_distance.reshape(-1), (everyone * steps + found).ravel(), 1)
+
+            searching = np.flatnonzero(at_distance[:, : radius + 1].sum(axis=1) < wanted)
+            if not len(searching) or not unmet.any():
                 break
-        inside = distances.reshape(len(queries), -1) <= radii[:, None]
-        return [np.flatnonzero(row) for row in inside]
+        radii = (at_distance.cumsum(axis=1) < wanted).sum(axis=1)
+        return [np.flatnonzero(inside) for inside in (distances <= radii).T]
+
+    def _rows_with(self, table: int, values: np.ndarray) -> np.ndarray:
+        """The rows that one table lists under any of the values, each row once."""
+        keys = np.flatnonzero(np.bincount(values.ravel()))
+        return self._postings[table][ranges(self._starts[table][keys], self._sizes[table][keys])]
+
+    def _distances(self, rows: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The Hamming distance from each of the rows to each query."""
+        found = np.zeros((len(rows), words.shape[1]), np.uint16)
+        for own, asked in zip(self._words, words):
+            found += np.bitwise_count(own[rows, None] ^ asked)
+        return found
 
 
 def _as_words(codes: np.ndarray) -> np.ndarray:

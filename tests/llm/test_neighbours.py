@@ -5,7 +5,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from strainline.llm import neighbours, queries
+from strainline.llm import multi_index, neighbours, queries
+from strainline.llm.batches import ranges
 from strainline.llm.corpus import load
 from strainline.llm.multi_index import MultiIndex, Rotation
 from strainline.llm.neighbours import VectorIndex
@@ -37,6 +38,43 @@ def test_probing_retrieves_every_code_within_the_radius(wanted):
         assert rows.tolist() == np.flatnonzero(distances <= radius).tolist()
 
 
+@pytest.mark.parametrize(("rows", "wanted"), [(1, 5), (1500, 1), (1500, 700), (1500, 701)])
+def test_a_query_gets_the_same_rows_alone_and_among_others(rows, wanted):
+    codes = np.random.default_rng(0).integers(0, 4096, (rows, 5), np.uint16)
+    codes[:700] = codes[0]
+    index, asked = MultiIndex(codes), np.concatenate([codes[::300], codes[::300] ^ 4095])
+    for query, found in zip(asked, index.within_radius(asked, wanted), strict=True):
+        distances = np.bitwise_count(codes ^ query).sum(axis=1)
+        inside = np.flatnonzero(distances <= np.sort(distances)[:wanted][-1]).tolist()
+        assert found.tolist() == index.within_radius(query[None], wanted)[0].tolist() == inside
+
+
+@pytest.fixture
+def fetched(monkeypatch) -> list[int]:
+    """The number of rows that each step of probing takes from its table."""
+    counts = []
+
+    def counting(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        counts.append(lengths.sum())
+        return ranges(starts, lengths)
+
+    monkeypatch.setattr(multi_index, "ranges", counting)
+    return counts
+
+
+def test_queries_share_their_probes(fetched):
+    codes = np.random.default_rng(0).integers(0, 4096, (4000, 20), np.uint16)
+    MultiIndex(codes).within_radius(codes[:64], 300)
+    assert 0 < sum(fetched) < 20 * len(codes)
+
+
+def test_probing_passes_over_far_rows_when_enough_are_near(fetched):
+    codes = np.random.default_rng(0).integers(0, 4096, (4000, 20), np.uint16)
+    codes[:64, 1:] = codes[0, 1:]
+    MultiIndex(codes).within_radius(codes[:64], 10)
+    assert 0 < sum(fetched) < len(codes) / 4
+
+
 def test_the_learned_rotation_keeps_lengths_and_angles():
     rotation = Rotation.learn(np.random.default_rng(0).normal(size=(5, 16)), substrings=4, seed=0)
     assert rotation.matrix @ rotation.matrix.T == pytest.approx(np.eye(16), abs=1e-9)
