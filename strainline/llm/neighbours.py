nearest_neighbours: sort only the candidates that can be best

Symptom: Reranking multiplied out and fully sorted 600 or more candidates per query and shard to keep 20.
Evidence: On 51,282 vectors, with probes already shared, Python still took 455 of 842 CPU seconds a GB, and the search stage 10 task seconds.
Fix: Screen the candidates with one matrix product, keeping all within rounding of the best, and score and sort only those as before. Scores and ties are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 314 -> 240 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 6404 -> 2182 s, shuffle 4.29 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 2.04 GB, longest task 108 -> 28 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 251 -> 212 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -141,6 +141,7 @@ def _search_shard(
         return
     ids, vectors = entries["vec_id"].to_numpy(), _matrix(entries["embedding"], rotation.width)
     index = MultiIndex(_matrix(entries["code"], rotation.substrings).view(np.uint16))
+    largest = np.abs(vectors).max()
 
     def search(table: pa.Table, wanted: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         for some in table.to_batches(_PAIRS_AT_ONCE // len(ids) + 1):
@@ -152,8 +153,9 @@ def _search_shard(
             queries = zip(some["vec_id"].to_pylist(), _matrix(some["embedding"], rotation.width))
             for (query_id, query), rows in zip(queries, retrieved):
                 rows = rows[ids[rows] != query_id]
-                # Unlike a matrix product, this gives equal vectors equal scores wherever they are.
-                scores = (vectors[rows] * query).sum(axis=1)
+                if len(rows) > count:
+                    rows = rows[_may_be_best(vectors[rows], query, count, largest)]
+                scores = _scores(vectors, rows, query)
                 best = np.lexsort([ids[rows], -scores])[:count]
                 yield np.full(len(best), query_id), ids[rows[best]], scores[best]
 
@@ -168,6 +170,24 @@ def _search_shard(
     yield from search(asked, wanted)
 
 
+def _may_be_best(vectors: np.ndarray, query: np.ndarray, count: int, largest: float) -> np.ndarray:
+    """Which vectors a quick matrix product puts among the ``count`` best, or within rounding of it.
+
+    No component of the vectors is greater in size than ``largest``. Where a product might overflow,
+    the slack is infinite and all are kept.
+    """
+    rough, double = vectors @ query, np.finfo(float)
+    slack = 4 * len(query) * largest * np.abs(query).sum() * double.eps + double.tiny
+    return ~(rough < np.partition(rough, -count)[-count] - slack)
+
+
+def _scores(vectors: np.ndarray, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Unlike a matrix product, this gives equal vectors equal scores wherever they are."""
+    products = vectors[rows]
+    products *= query
+    return products.sum(axis=1)
+
+
 def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return np.asarray(pc.list_flatten(lists)).reshape(-1, width)
 

@@ -80,6 +80,38 @@ def test_the_learned_rotation_keeps_lengths_and_angles():
     assert rotation.matrix @ rotation.matrix.T == pytest.approx(np.eye(16), abs=1e-9)
 
 
+def search_one_shard(vectors: np.ndarray, asked: int, count: int) -> list:
+    """Search a shard exhaustively for its first rows. Ids run against the order of the rows."""
+    rotation = Rotation.learn(vectors, substrings=8, seed=0)
+    columns = [np.arange(len(vectors))[::-1], list(vectors), neighbours._encoded(vectors, rotation)]
+    shard = pa.table(columns, ["vec_id", "embedding", "code"])
+    return list(neighbours._search_shard(shard, shard[:asked], rotation, count, len(vectors)))
+
+
+def test_only_the_contenders_are_scored_exactly_and_sorted(monkeypatch):
+    lexsort, sizes = np.lexsort, []
+    monkeypatch.setattr(np, "lexsort", lambda keys: sizes.append(len(keys[0])) or lexsort(keys))
+    search_one_shard(np.random.default_rng(0).normal(size=(500, 33)), asked=5, count=10)
+    assert set(sizes) == {10}
+
+
+@pytest.mark.parametrize("scale", [1e-200, 1e-161, 1, 3e153, 1e200])
+def test_screening_keeps_ties_and_extreme_scores_as_they_are(scale):
+    # Made up for the test: copies, and rows whose products with the first differ by rounding only.
+    chance = np.random.default_rng(0)
+    vectors = chance.normal(size=(500, 33))
+    vectors[100:300] = chance.permuted(np.tile(vectors[1] + 1, (200, 1)), axis=1)
+    vectors[0], vectors[300:400] = 1, vectors[2]
+    vectors *= scale
+    ids = np.arange(500)[::-1]
+    with np.errstate(all="ignore"):
+        for own, (_, found, scores) in enumerate(search_one_shard(vectors, asked=5, count=10)):
+            products = (vectors * vectors[own]).sum(axis=1)
+            best = [row for row in np.lexsort([ids, -products]) if row != own][:10]
+            assert found.tolist() == ids[best].tolist()
+            np.testing.assert_array_equal(scores, products[best])
+
+
 def test_recall_over_many_shards_and_blocks_with_unequal_lengths(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "_QUERIES_PER_BLOCK", 25)
     chance = np.random.default_rng(0)
