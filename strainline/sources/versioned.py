@@ -27,11 +27,25 @@ _SMALL_PAGES = {"parquet.page.row.count.limit": "1024"}
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:
-    """Let a scan skip rows that cannot join ``wanted``, by the columns that have few values."""
-    for name in columns:
-        values = wanted.select(name).dropna().distinct().limit(_MAX_FILTER_VALUES + 1).toArrow()
-        if len(values) <= _MAX_FILTER_VALUES:
-            rows = rows.where(F.col(name).isin(values[name].to_pylist()))
+    """Let a scan skip rows that cannot join ``wanted``, by the columns that have few values.
+
+    One pass lists the values of one column after another. A column with many may crowd out those
+    after it, which then take a further pass, so name the columns with the fewest values first.
+    """
+    if not columns:
+        return rows
+    listed = (
+        wanted.groupingSets([[name] for name in columns], *columns)
+        .agg(F.grouping_id())
+        .orderBy(*map(F.asc_nulls_last, columns))
+        .limit((_MAX_FILTER_VALUES + 1) * len(columns))
+        .toArrow()
+    )
+    for place, name in enumerate(columns):
+        values = listed[name].drop_null()
+        if len(values) > _MAX_FILTER_VALUES:
+            return narrowed_to(rows, wanted, *columns[place + 1 :])
+        rows = rows.where(F.col(name).isin(values.to_pylist()))
     return rows
 
 

@@ -42,7 +42,7 @@ class DistinctRecords(StreamJob):
         known = self.landed.read(version)
         if version > 0:
             touched = materialize(batch.select("subject_id", "day").distinct(), "touched")
-            in_reach = narrowed_to(known, touched, *touched.columns)
+            in_reach = narrowed_to(known, touched, "day", "subject_id")
             known = in_reach.join(touched, touched.columns, "left_semi")
         unseen = (
             batch.withColumn("known", F.lit(False))

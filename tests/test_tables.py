@@ -1,5 +1,6 @@
 """CSV tables, versioned tables and scratch folders."""
 
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -9,9 +10,10 @@ from strainline.session import unless_configured
 from strainline.sources.csv_tables import publish_csv, read_checkin_csv, read_daily_csv, write_csv
 from strainline.sources.scratch import SHARED_FOLDER_SETTING, scratch_folder, short_lived_scratch
 from strainline.sources.tables import read_table, write_table
-from strainline.sources.versioned import SNAPSHOT_INTERVAL, AppendTable, KeyedTable
+from strainline.sources.versioned import SNAPSHOT_INTERVAL, AppendTable, KeyedTable, narrowed_to
 from tests.building import NOON, SHEET_HEADER, checkin, daily, day, frame
 from tests.comparing import tuples
+from tests.measuring import rows_read_and_written
 
 PAIRS = {"key": "int", "value": "int"}
 
@@ -148,3 +150,22 @@ def test_a_deployments_settings_are_left_alone(spark):
         assert spark.conf.get("spark.sql.shuffle.partitions") != "99"
         assert spark.conf.get("spark.example") == "on"
     assert spark.conf.get("spark.example", None) is None
+
+
+def test_narrowing_by_two_columns_reads_the_wanted_rows_once(spark, inbox, output):
+    wanted = write_table(pairs(spark, {n: n % 5 for n in range(1000)}), output)
+    costs = rows_read_and_written(spark, lambda: narrowed_to(wanted, wanted, "value", "key"), inbox)
+    assert costs == (1000, 0)
+
+
+@pytest.mark.parametrize(
+    "sizes", [(0, 0), (3, 0), (256, 256), (256, 257), (257, 256), (3, 600), (512, 9), (600, 600)]
+)
+def test_narrowing_filters_by_every_column_with_few_values(spark, sizes):
+    # Made up for the test: repeated rows, with nulls where a column has run out of values.
+    wanted = [[n if n < size else None for size in sizes] for n in range(max(sizes))] * 2
+    stored = list(product([None, 0, 2, 8, 255, 256, 700], repeat=2))
+    tables = (frame(spark, [dict(zip(PAIRS, row)) for row in t], PAIRS) for t in (stored, wanted))
+    assert tuples(narrowed_to(*tables, *PAIRS)) == [
+        row for row in stored if all(size > 256 or n in range(size) for n, size in zip(row, sizes))
+    ]
